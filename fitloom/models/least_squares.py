@@ -180,7 +180,8 @@ def _solve(mean: np.ndarray, scatter: np.ndarray) -> tuple[np.ndarray, np.ndarra
     informative = strengths[:, :, None] > _RANK_TOLERANCE
     loadings = directions.mT @ (xy / norms) / np.where(informative, strengths[:, :, None], np.inf)
     slopes = directions @ loadings / norms
-    idle = directions * ~informative.mT * varies / norms
+    # Noise in an idle direction would leak the slopes of unrelated features into collinear ones.
+    idle = np.where(~informative.mT & (np.abs(directions) > _RANK_TOLERANCE), directions, 0) / norms
     slopes = np.where(varies, slopes - idle @ (np.linalg.pinv(idle) @ slopes), 0.0)
 
     explained = (slopes.mT @ xy)[:, 0, 0]

@@ -67,7 +67,8 @@ def _upper_triangle(lists: DataFrame) -> DataFrame:
     at_limit = (F.abs(r) > 1) | (F.col("position_x") == F.col("position_y"))
     r = F.when(at_limit, F.signum(r)).otherwise(r)
     return (
-        lists.mapInArrow(_partition_moments, _PARTIAL_SCHEMA)
+        lists.toDF("values")
+        .mapInArrow(_partition_moments, _PARTIAL_SCHEMA)
         .withColumns({"offset_x": offset("x"), "offset_y": offset("y")})
         .groupBy(*pair)
         .agg(F.sum(n).alias("n_pairs"), F.when(varies("x") & varies("y"), r).alias("r"))

@@ -55,11 +55,12 @@ def arrow_table(name: str, rows: list) -> pa.Table:
 
 
 def deliver(data_dir, name: str, rows: list | pa.Table) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table. It appears whole, since a stream may be watching."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(table, folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def load(data_dir, name: str) -> pa.Table:
