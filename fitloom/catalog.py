@@ -1,7 +1,7 @@
 """Every query and job by name, for the command line."""
 
 from fitloom.plans import model_export, wide_matrix
-from fitloom.plans.flowers import classification_job, classifiers, guesses, profile_job
+from fitloom.plans.flowers import classification_job, classifiers, guesses, model_audit, profile_job
 from fitloom.plans.flowers import features as flower_features
 from fitloom.plans.flowers import profile as flower_profile
 from fitloom.plans.flowers import saved_models as flower_models
@@ -21,6 +21,7 @@ _LISTED = (
     flower_features.decode_species,
     flower_features.petal_features,
     flower_features.standard_scaling,
+    flower_profile.preview_flowers,
     flower_profile.species_means,
     flower_profile.flower_correlations,
     flower_profile.flower_histograms,
@@ -50,6 +51,8 @@ _LISTED = (
     flower_models.score_saved_svm,
     flower_models.measurement_shift_stability,
     flower_models.resumed_network_training,
+    model_audit.saved_classifier_report,
+    model_audit.suspect_labels,
     ingest.house_csv_ingest,
     ingest.csv_file_round_trip,
     ingest.csv_type_inference,
@@ -60,6 +63,7 @@ _LISTED = (
     house_features.growing_table_split,
     house_profile.preview_houses,
     house_profile.house_column_profile,
+    house_profile.house_correlations,
     house_profile.price_by_house_size,
     house_profile.approx_feature_quantiles,
     changes.house_upsert,
@@ -81,6 +85,7 @@ _LISTED = (
     estimates.approx_error_quantiles,
     price_models.score_saved_price_network,
     price_models.score_saved_boosted_trees,
+    price_models.saved_regressor_comparison,
     price_models.network_fine_tuning,
     wide_matrix.wide_matrix_correlations,
     readings.stream_flower_ingest,

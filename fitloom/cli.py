@@ -1,49 +1,79 @@
-"""The command line: list the jobs, or run one over a folder of input tables."""
+"""Run a job over a folder of input tables, or a study over a table of your own."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from fitloom.catalog import JOBS
+from fitloom.plans import own_tables
 from fitloom.session import build_session
 from fitloom.streaming.runtime import Pace
 
+_STUDIES = {
+    "profile": own_tables.profile,
+    "classify": own_tables.classify,
+    "regress": own_tables.regress,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:<31}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:<31}{_purpose(job)}")
         return
 
-    job = JOBS[options.job]
+    job, settings = _call(options)
     accepted = inspect.signature(job).parameters
-    if options.every and "pace" not in accepted:
-        parser.error(f"--every applies to streaming jobs, and {options.job} is not one")
+    for setting, flag in (("output_dir", "--output"), ("pace", "--every")):
+        if setting in settings and setting not in accepted:
+            parser.error(f"{flag} does not apply to {job.__name__}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
 
     spark = build_session(options.master)
-    offered = {"output_dir": options.output, "pace": Pace(every=options.every)}
-    result = job(spark, options.data, **{name: offered[name] for name in offered.keys() & accepted})
+    result = job(spark, options.data, **settings)
     if options.result:
         result.write.parquet(options.result)
         result = spark.read.parquet(options.result)
     result.show(options.show, truncate=40)
 
 
+def _call(options: argparse.Namespace) -> tuple[Callable, dict]:
+    """The function that the command names, and the keyword arguments that were given for it."""
+    if options.command == "run":
+        job, settings = JOBS[options.job], {"pace": options.every and Pace(every=options.every)}
+    else:
+        job = _STUDIES[options.command]
+        settings = {"label": options.label, "features": options.features, "key": options.key}
+    settings["output_dir"] = options.output
+    return job, {name: value for name, value in settings.items() if value is not None}
+
+
+def _purpose(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
 def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--output", help="where to store tables; give it again to resume")
+    common.add_argument("--result", help="a new folder for the whole result, as Parquet")
+    common.add_argument("--show", type=int, default=20, help="how many rows to print")
+    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
     parser = argparse.ArgumentParser(prog="fitloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="say what each job does")
-    run = commands.add_parser("run", help="run one job and show its result")
+    commands.add_parser("list", help="Say what each job does.")
+    run = commands.add_parser("run", parents=[common], help="Run one job and show its result.")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'fitloom list'")
     run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--output", help="where the job stores its tables; give it again to resume")
-    run.add_argument("--result", help="a new folder for the whole result, as Parquet")
-    run.add_argument("--every", help="keep a streaming job running at this interval, e.g. '1 minute'")
-    run.add_argument("--show", type=int, default=20, help="how many rows to print")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    run.add_argument("--every", help="keep a stream running at this interval, e.g. '1 minute'")
+    for name, job in _STUDIES.items():
+        study = commands.add_parser(name, parents=[common], help=_purpose(job))
+        study.add_argument("data", metavar="TABLE", help="a file or folder: *.csv, or else Parquet")
+        study.add_argument("--label", required=name != "profile", help="the class or target column")
+        study.add_argument("--features", nargs="+", help="by default, all other numeric columns")
+        study.add_argument("--key", help="a unique column to split by; else rows are numbered")
     return parser

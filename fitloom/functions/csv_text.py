@@ -4,46 +4,59 @@
 one and takes ``1d`` or ``0x1p3`` for numbers. A quarantine has to see those faults instead.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import ColumnOrName, column
-from fitloom.functions.numeric import finite
 
 # Spellings of a gap, compared without outer spaces and case.
 MISSING_MARKERS = ("", "na", "n/a", "nan", "null")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
-_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Atomic and possessive groups keep matching linear and off the stack, however long a field is.
+# A field with doubled quotes reads as several quoted runs in a row.
+_FIELD = r'(?:"[^"]*")++|(?>[^",\r\n]*)'
+_INTEGER = r"\A(?> *[+-]?[0-9]+ *)\z"
+_DECIMAL = r"\A(?> *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *)\z"
+_GAP = rf"(?i)\A *+(?:{'|'.join(MISSING_MARKERS)}) *+\z"
+
+
+def leading_fields(record: ColumnOrName) -> Column:
+    """The record's fields, still quoted, up to the first one whose quoting is broken."""
+    terminated = F.concat(column(record), F.lit(","))
+    return F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
 
 
-def split_record(record: ColumnOrName, width: int) -> Column:
-    """The record's fields, still quoted; null unless it has ``width`` well-quoted fields."""
-    text = column(record)
-    well_shaped = text.rlike(rf"\A(?:(?:{_FIELD}),){{{width - 1}}}(?:{_FIELD})\z")
-    terminated = F.concat(text, F.lit(","))
-    return F.when(well_shaped, F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1))
+def is_well_shaped(record: ColumnOrName, fields: ColumnOrName, width: int) -> Column:
+    """Whether the record consists of its ``leading_fields`` alone, and has ``width`` of them."""
+    found = column(fields)
+    return (F.size(found) == width) & (F.array_join(found, ",") == column(record))
 
 
 def unquoted(field: ColumnOrName) -> Column:
-    """A field from ``split_record`` without its enclosing and doubled quotes."""
+    """One of the ``leading_fields`` without its enclosing and doubled quotes."""
     text = column(field)
     inner = F.substring(text, F.lit(2), F.length(text) - 2)
     return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
 
-def present(field: ColumnOrName) -> Column:
+def is_gap(field: ColumnOrName) -> Column:
+    """Whether the field spells a missing value."""
+    return column(field).rlike(_GAP)
+
+
+def as_string(field: ColumnOrName) -> Column:
     """The field unchanged, or null if it spells a gap."""
-    text = column(field)
-    return F.when(~text.rlike(rf"(?i)\A *+(?:{'|'.join(MISSING_MARKERS)}) *+\z"), text)
+    return F.when(~is_gap(field), column(field))
 
 
 def as_double(field: ColumnOrName) -> Column:
     """The field as a double; null unless it is a finite decimal number in ASCII digits."""
     text = column(field)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    # Unlike a comparison within ``when``, ``nullif`` has the text parsed only once.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def as_bigint(field: ColumnOrName) -> Column:

@@ -2,72 +2,58 @@
 
 A pass turns each partition into one vector of sums, such as a gradient or a histogram, and Spark
 adds the vectors up. Only that total, whose size depends on the model alone, leaves the cluster.
-The blocks of a lost executor are rebuilt from the input table like any cached DataFrame.
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from fitloom.functions.names import column
-from fitloom.functions.numeric import all_finite
+from fitloom.models.examples import TrainingRows
+from fitloom.sources.shared import cached, checkpointed
 
+# Arrays whose last axis runs over the same rows.
 Block = tuple[np.ndarray, ...]
 
 _BLOCK_ROWS = 1 << 18
-_MIN_PARTITIONS = 4
-_MAX_PARTITION_ROWS = 1 << 21
 _FAN_IN = 64
-_SUMS_SCHEMA = "part int, sums binary"
-
-
-class NoTrainingRows(ValueError):
-    """A model was asked to learn from an empty table."""
-
-    def __init__(self) -> None:
-        super().__init__("there are no rows to train on")
+_BLOCKS_SCHEMA = StructType().add("block", BinaryType())
+_SUMS_SCHEMA = StructType().add("part", IntegerType()).add("sums", BinaryType())
 
 
 @dataclass(frozen=True)
 class RowBlocks:
-    """Cached blocks of rows; as a context manager it frees the cache on leaving."""
+    """A table with one block to a row, and the numbers of training and held-out rows in them."""
 
     frame: DataFrame
     partitions: int
     n_train: int
     n_held_out: int
 
-    def __enter__(self) -> "RowBlocks":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.release()
-
-    def release(self) -> None:
-        self.frame.unpersist()
-
-    def map(self, convert: Callable[[Block], Block]) -> "RowBlocks":
+    @contextmanager
+    def map(self, convert: Callable[[Block], Block]) -> Iterator["RowBlocks"]:
         """A second cache that holds every block converted."""
 
         def run(batches):
             return (_encoded(convert(block)) for block in _decoded(batches))
 
-        return replace(self, frame=self.frame.mapInArrow(run, self.frame.schema).persist())
+        with cached(self.frame.mapInArrow(run, _BLOCKS_SCHEMA)) as converted:
+            yield replace(self, frame=converted)
 
     def sum_blocks(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The flat sum of ``summarize`` over all blocks."""
         return self.sum_partitions(lambda _, blocks: sum(map(summarize, blocks)))
 
     def sum_partitions(self, summarize: Callable[[int, Iterator[Block]], np.ndarray]) -> np.ndarray:
-        """The flat sum of ``summarize(number, blocks)`` over all partitions; a plain 0 adds nothing.
+        """The flat sum of ``summarize(number, blocks)`` over all partitions; 0 adds nothing.
 
         The vectors are added as a tree, so nobody receives many of them, and in a fixed order, so
         reruns agree to the last digit.
@@ -84,77 +70,19 @@ class RowBlocks:
         return sum(np.frombuffer(row.sums) for row in sums.collect())
 
 
+@contextmanager
 def training_blocks(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    classes: int | None = None,
-    held_out: Column | None = None,
-    key: str | None = None,
-    convert: Callable[[Block], Block] = tuple,
-) -> RowBlocks:
-    """Cache ``training_rows`` as blocks of ``convert((features by rows, labels, held out))``."""
-    rows, *sizes = training_rows(df, features, label, classes, held_out, key)
-    packed = rows.mapInArrow(partial(_pack, convert), "block binary")
-    return RowBlocks(packed.persist(), *sizes)
-
-
-def training_rows(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    classes: int | None = None,
-    held_out: Column | None = None,
-    key: str | None = None,
-) -> tuple[DataFrame, int, int, int]:
-    """Check a training table and spread it evenly.
-
-    Returns the columns ``x0, x1, ..., label, held_out`` and the numbers of partitions, training
-    rows and held-out rows. With ``classes``, labels must be codes below it. With a unique ``key``,
-    rows are placed and ordered by it, so a randomised fit gives the same model however the input
-    is laid out. Without one, a table that is already spread evenly is not shuffled.
-    """
-    inputs = [column(name).cast("double").alias(f"x{at}") for at, name in enumerate(features)]
-    flag = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    columns = [*inputs, column(label).cast("double").alias("label"), flag.alias("held_out")]
-    rows = df.select(*columns)
-    n, n_held_out, largest = _checked_sizes(rows, classes)
-
-    partitions = partitions_for(n)
-    if key is not None:
-        keyed = df.select(*columns, F.xxhash64(column(key)).alias("place"))
-        rows = keyed.repartition(partitions, "place").sortWithinPartitions("place").drop("place")
-    elif largest > 2 * n / partitions:
-        rows = rows.repartition(partitions)
-    else:
-        rows = rows.coalesce(partitions)
-    return rows, partitions, n - n_held_out, n_held_out
-
-
-def partitions_for(n_rows: int) -> int:
-    """How many partitions to train on: more and larger ones as rows grow, up to a bounded size."""
-    balanced = 2 ** int(math.log2(max(math.sqrt(n_rows) / 48, _MIN_PARTITIONS)))
-    return max(balanced, math.ceil(n_rows / _MAX_PARTITION_ROWS))
-
-
-def _checked_sizes(rows: DataFrame, classes: int | None) -> tuple[int, int, int]:
-    """The numbers of all rows, of held-out rows and of rows in the largest partition."""
-    usable = all_finite(rows.columns[:-1])
-    if classes is not None:
-        usable &= F.col("label").isin(*range(classes))
-    per_partition = rows.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("n"),
-        F.count_if(usable).alias("usable"),
-        F.count_if("held_out").alias("held_out"),
-    )
-    n, n_usable, n_held_out, largest = per_partition.agg(
-        F.sum("n"), F.sum("usable"), F.sum("held_out"), F.max("n")
-    ).first()
-    if n == n_held_out:
-        raise NoTrainingRows()
-    if n_usable < n:
-        raise ValueError(f"{n - n_usable:,} training rows lack a feature or a valid label")
-    return n, n_held_out, largest
+    table: TrainingRows, convert: Callable[[Block], Block] = tuple
+) -> Iterator[RowBlocks]:
+    """The table as checkpointed blocks of ``convert((features by rows, labels, held out))``."""
+    with checkpointed(table.rows.mapInArrow(partial(_pack, convert), _BLOCKS_SCHEMA)) as frame:
+        yield RowBlocks(frame, table.partitions, table.n_train, table.n_held_out)
+
+
+def slices(block: Block, rows: int) -> Iterator[Block]:
+    """Views of a block, few enough ``rows`` at a time for the work on them to stay in cache."""
+    for start in range(0, block[0].shape[-1], rows):
+        yield tuple(array[..., start : start + rows] for array in block)
 
 
 def _pack(convert: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

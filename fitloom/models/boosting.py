@@ -7,29 +7,30 @@ takes a pass over the table for every level of every tree.
 Here a new tree starts in every pass while the earlier ones go on growing, so 100 trees of depth 5
 take 104 passes instead of 500. A tree chooses its upper splits against the earlier trees as far as
 they have grown. They are complete by the time its leaves are fitted, so the leaves are exact.
+
+During training, features are replaced by the numbers of their bins, and so are thresholds.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fitloom.models.blocks import Block, RowBlocks, training_blocks
-from fitloom.models.trees import Node, TreeEnsemble
+from fitloom.models.blocks import Block, RowBlocks, slices, training_blocks
+from fitloom.models.examples import training_rows
+from fitloom.models.trees import Branch, Tree, TreeEnsemble, reached_leaves, sum_of_leaves
 from fitloom.operators.columns import long_form
 from fitloom.operators.profile import approx_percentiles
 
 _BINS = 256
-_NO_SPLIT = _BINS - 1
 _MAX_DEPTH = 10
 
-# Cached residuals are renewed this often, so that a pass walks only the trees finished since.
+# Cached residuals are renewed this often, so that a pass applies only the trees finished since.
 _PASSES_PER_CACHE = 12
-_CACHE_SIZED_ROWS = 32_768
+_SLICE_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -58,115 +59,108 @@ def fit_boosted_grid(
     df: DataFrame, features: Sequence[str], label: str, grid: Sequence[Boosting]
 ) -> list[TreeEnsemble]:
     """Fit a model for each of the settings. They share their passes over the table."""
-    edges = _bin_edges(df, features)
-    with training_blocks(df, features, label, convert=partial(_binned, edges)) as binned:
-        (total,) = binned.sum_blocks(lambda block: block[1].sum(axis=1))
-        mean = float(total) / binned.n_train
-        boosters = [_Booster(settings) for settings in grid]
+    table, edges = training_rows(df, features, label), _bin_edges(df, features)
+    boosters = [_Booster(settings) for settings in grid]
+    with training_blocks(table, partial(_binned, edges)) as binned:
+        mean = binned.sum_blocks(_label_sum).item() / binned.n_train
         while any(booster.growing for booster in boosters):
-            finished = [tuple(booster.finished) for booster in boosters]
-            # Each cache derives from the binned rows, so lineage does not grow with the passes.
-            with binned.map(partial(_with_residuals, mean, finished)) as residuals:
-                _grow(residuals, boosters, len(features))
-    return [booster.ensemble(features, edges, mean) for booster in boosters]
-
+            _grow(binned, boosters, mean, len(features))
+    return [TreeEnsemble(tuple(features), booster.real_trees(edges, mean)) for booster in boosters]
 
-class _Tree(NamedTuple):
-    """A full binary tree: per level, every node's feature and last bin on the left; and leaves."""
 
-    levels: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
-    values: np.ndarray = np.zeros(1)
+class _Growing(NamedTuple):
+    """An unfinished tree, with the numbers of its leaves and of the passes that it has had."""
 
-    def leaves(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf of each row, given its bins as features by rows."""
-        n = codes.shape[1]
-        at, rows = np.zeros(n, dtype=np.intp), np.arange(n)
-        for features, bins in self.levels:
-            right = codes.take((features * n).take(at) + rows) > bins.take(at)
-            at += at + right
-        return at
+    tree: Tree = 0.0
+    leaves: int = 1
+    levels: int = 0
 
 
 @dataclass
 class _Booster:
+    """One model during training. ``growing`` lists the oldest tree first."""
+
     settings: Boosting
-    finished: list[_Tree] = field(default_factory=list)
-    growing: list[_Tree] = field(default_factory=lambda: [_Tree()])
+    finished: list[Tree] = field(default_factory=list)
+    growing: list[_Growing] = field(default_factory=lambda: [_Growing()])
 
     def advance(self, histograms: Iterator[np.ndarray]) -> None:
         """Add a level to each growing tree, and start the next tree."""
-        self.growing = [_deepened(tree, next(histograms), self.settings) for tree in self.growing]
-        if self.growing and len(self.growing[0].levels) == self.settings.max_depth:
-            self.finished.append(self.growing.pop(0))
+        self.growing = [_deepened(own, next(histograms), self.settings) for own in self.growing]
+        if self.growing and self.growing[0].levels == self.settings.max_depth:
+            self.finished.append(self.growing.pop(0).tree)
         started = len(self.finished) + len(self.growing)
         if started < self.settings.trees and (self.settings.overlap or not self.growing):
-            self.growing.append(_Tree())
-
-    def ensemble(self, features: Sequence[str], edges: list, mean: float) -> TreeEnsemble:
-        first, *others = self.finished
-        trees = [first._replace(values=first.values + mean), *others]
-        nodes = (node for at, tree in enumerate(trees) for node in _nodes(at, tree, features, edges))
-        return TreeEnsemble(tuple(features), tuple(nodes))
-
-
-def _grow(residuals: RowBlocks, boosters: list[_Booster], width: int) -> None:
-    """Make the passes that one cache of residuals serves."""
-    cached = [len(booster.finished) for booster in boosters]
-    for _ in range(_PASSES_PER_CACHE):
-        sizes = [len(tree.values) for booster in boosters for tree in booster.growing]
-        if not sizes:
-            return
-        work = [(b.finished[done:], b.growing) for b, done in zip(boosters, cached)]
-        sums = residuals.sum_blocks(partial(_histograms, work)).reshape(2, width, -1, _BINS)
-        histograms = iter(np.split(sums, np.cumsum(sizes), axis=2))
-        for booster in boosters:
-            booster.advance(histograms)
-
-
-def _deepened(tree: _Tree, histogram: np.ndarray, settings: Boosting) -> _Tree:
-    """The tree with each leaf split where that lowers the penalised squared error most.
-
-    ``histogram`` holds row counts and residual sums by feature, leaf and bin. A leaf that no split
-    improves sends all its rows to the left.
+            self.growing.append(_Growing())
+
+    def real_trees(self, edges: list[np.ndarray], mean: float) -> tuple[Tree, ...]:
+        """The trees with thresholds in the features' units, and the mean added to the first."""
+
+        def real(tree: Tree, offset: float) -> Tree:
+            if not isinstance(tree, Branch):
+                return tree + offset
+            threshold = edges[tree.feature][tree.threshold].item()
+            children = real(tree.left, offset), real(tree.right, offset)
+            return Branch(tree.feature, threshold, *children)
+
+        return tuple(real(tree, 0.0 if at else mean) for at, tree in enumerate(self.finished))
+
+
+def _grow(binned: RowBlocks, boosters: list[_Booster], mean: float, width: int) -> None:
+    """Cache the residuals of the finished trees, and make the passes that this cache serves."""
+    applied = [tuple(booster.finished) for booster in boosters]
+    # Each cache derives from the binned rows, so lineage does not grow with the passes.
+    with binned.map(partial(_with_residuals, mean, applied)) as residuals:
+        for _ in range(_PASSES_PER_CACHE):
+            sizes = [own.leaves for booster in boosters for own in booster.growing]
+            if not sizes:
+                return
+            work = [(b.finished[len(done) :], b.growing) for b, done in zip(boosters, applied)]
+            sums = residuals.sum_blocks(partial(_histograms, work)).reshape(2, width, -1, _BINS)
+            histograms = iter(np.split(sums, np.cumsum(sizes), axis=2))
+            for booster in boosters:
+                booster.advance(histograms)
+
+
+def _deepened(growing: _Growing, histogram: np.ndarray, settings: Boosting) -> _Growing:
+    """The tree with each of its leaves replaced by its entry of ``_best_splits``."""
+    splits = list(_best_splits(histogram, settings))
+    from_the_left = iter(splits)
+
+    def grown(tree: Tree) -> Tree:
+        if isinstance(tree, Branch):
+            return tree._replace(left=grown(tree.left), right=grown(tree.right))
+        return next(from_the_left)
+
+    added = sum(isinstance(split, Branch) for split in splits)
+    return _Growing(grown(growing.tree), growing.leaves + added, growing.levels + 1)
+
+
+def _best_splits(histogram: np.ndarray, settings: Boosting) -> Iterator[Tree]:
+    """Each leaf, split where that lowers the penalised squared error most, or else only refitted.
+
+    ``histogram`` holds row counts and residual sums by feature, leaf and bin.
     """
 
     def weight(side: np.ndarray) -> np.ndarray:
         rows, residual = side
-        return np.where(rows > 0, residual / (np.maximum(rows, 1) + settings.leaf_penalty), 0.0)
+        return residual / (np.maximum(rows, 1) + settings.leaf_penalty)
+
+    def value(side: np.ndarray) -> float:
+        return settings.learning_rate * weight(side).item()
 
-    left = histogram.transpose(0, 2, 1, 3).cumsum(axis=-1)
+    left = histogram.cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left
-    gain = weight(left) * left[1] + weight(right) * right[1] - weight(whole) * whole[1]
-    gain = np.where((left[0] > 0) & (right[0] > 0), gain, 0.0).reshape(len(tree.values), -1)
-    features, bins = np.divmod(gain.argmax(axis=1), _BINS)
-    bins = np.where(gain.max(axis=1) > 0, bins, _NO_SPLIT)
-
-    leaves = np.arange(len(tree.values))
-    weights = np.column_stack([weight(side[:, leaves, features, bins]) for side in (left, right)])
-    levels = (*tree.levels, (features, bins.astype(np.uint8)))
-    return _Tree(levels, settings.learning_rate * weights.ravel())
-
-
-def _nodes(number: int, tree: _Tree, features: Sequence[str], edges: list) -> list[Node]:
-    """The tree's nodes with real thresholds, leaving out those that do not split."""
-    nodes, numbers = [], count()
-
-    def visit(level: int, at: int) -> int:
-        while level < len(tree.levels) and tree.levels[level][1][at] == _NO_SPLIT:
-            level, at = level + 1, 2 * at
-        own = next(numbers)
-        if level == len(tree.levels):
-            nodes.append(Node(number, own, leaf_value=float(tree.values[at])))
+    gains = weight(left) * left[1] + weight(right) * right[1] - weight(whole) * whole[1]
+    gains[(left[0] == 0) | (right[0] == 0)] = 0.0
+    for leaf, own in enumerate(gains.swapaxes(0, 1)):
+        feature, last_bin = divmod(int(own.argmax()), _BINS)
+        if own[feature, last_bin] > 0:
+            sides = (value(side[:, feature, leaf, last_bin]) for side in (left, right))
+            yield Branch(feature, last_bin, *sides)
         else:
-            feature, last_bin = (choice[at] for choice in tree.levels[level])
-            threshold = float(edges[feature][last_bin])
-            children = visit(level + 1, 2 * at), visit(level + 1, 2 * at + 1)
-            nodes.append(Node(number, own, features[feature], threshold, *children))
-        return own
-
-    visit(0, 0)
-    return sorted(nodes, key=lambda node: node.node)
+            yield value(whole[:, feature, leaf, 0])
 
 
 def _bin_edges(df: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
@@ -178,41 +172,42 @@ def _bin_edges(df: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
 
 def _binned(edges: list[np.ndarray], block: Block) -> Block:
     inputs, labels, _ = block
-    codes = [np.searchsorted(ends, values) for ends, values in zip(edges, inputs)]
-    return np.array(codes, dtype=np.uint8), labels[None, :]
+    bins = [np.searchsorted(ends, values) for ends, values in zip(edges, inputs)]
+    return np.array(bins, dtype=np.uint8), labels
+
+
+def _label_sum(block: Block) -> np.ndarray:
+    _, labels = block
+    return labels.sum(keepdims=True)
 
 
-def _with_residuals(mean: float, finished: list[Sequence[_Tree]], block: Block) -> Block:
+def _with_residuals(mean: float, models: list[Sequence[Tree]], block: Block) -> Block:
     """The block's bins, and a row of residuals for each model."""
-    residuals = np.repeat(block[1] - mean, len(finished), axis=0)
-    for codes, part in _slices((block[0], residuals)):
-        for residual, trees in zip(part, finished):
-            for tree in trees:
-                residual -= tree.values.take(tree.leaves(codes))
-    return block[0], residuals
-
-
-def _histograms(work: list[tuple[list[_Tree], list[_Tree]]], block: Block) -> np.ndarray:
-    """Row counts and residual sums, by feature and by leaf and bin of all growing trees in turn."""
-    cells = sum(len(tree.values) for _, growing in work for tree in growing) * _BINS
-    sums = np.zeros((2, len(block[0]), cells))
-    for codes, residuals in _slices(block):
+    parts = [
+        [labels - mean - sum_of_leaves(trees, bins) for trees in models]
+        for bins, labels in slices(block, _SLICE_ROWS)
+    ]
+    return block[0], np.concatenate(parts, axis=1)
+
+
+def _histograms(work: list[tuple[list[Tree], list[_Growing]]], block: Block) -> np.ndarray:
+    """Row counts and residual sums, by feature and by leaf and bin of all growing trees in turn.
+
+    For each model, ``work`` has the trees that its cached residuals lack, and its growing ones.
+    """
+    leaves = sum(own.leaves for _, growing in work for own in growing)
+    counts, sums = totals = np.zeros((2, len(block[0]), leaves * _BINS))
+    for bins, residuals in slices(block, _SLICE_ROWS):
         start = 0
         for residual, (recent, growing) in zip(residuals, work):
-            for tree in recent if growing else ():
-                residual = residual - tree.values.take(tree.leaves(codes))
-            for tree in growing:
-                leaves, size = tree.leaves(codes), len(tree.values) * _BINS
-                for feature, cell in enumerate(leaves * _BINS + codes):
-                    sums[0, feature, start : start + size] += np.bincount(cell, None, size)
-                    sums[1, feature, start : start + size] += np.bincount(cell, residual, size)
-                residual = residual - tree.values.take(leaves)
+            residual = residual - sum_of_leaves(recent, bins)
+            for own in growing:
+                values, reached = reached_leaves(own.tree, bins)
+                size, first_cells = own.leaves * _BINS, reached * _BINS
+                for feature, own_bins in enumerate(bins):
+                    cells = first_cells + own_bins
+                    counts[feature, start : start + size] += np.bincount(cells, None, size)
+                    sums[feature, start : start + size] += np.bincount(cells, residual, size)
+                residual -= values.take(reached)
                 start += size
-    return sums
-
-
-def _slices(block: Block) -> Iterator[Block]:
-    codes, residuals = block
-    for start in range(0, codes.shape[1], _CACHE_SIZED_ROWS):
-        rows = slice(start, start + _CACHE_SIZED_ROWS)
-        yield np.ascontiguousarray(codes[:, rows]), residuals[:, rows]
+    return totals

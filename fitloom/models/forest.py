@@ -3,45 +3,38 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import DEFAULT_SEED
-from fitloom.functions.numeric import all_finite, finite
-from fitloom.models.blocks import training_rows
+from fitloom.functions.numeric import varies
+from fitloom.models.examples import DistinctRows, distinct_rows, partitions_for
+from fitloom.models.trees import TreeEnsemble
+from fitloom.sources.shared import scratch_folder
 from fitloom.sources.small import small_table
 
-_VECTOR, _CLASS = "_features", "_class"
+# MLlib caches a bootstrap count per row and tree, so a row takes the room of about this many.
+_ROW_COST = 10
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees that pick the class with the highest mean probability."""
+    """Trees that pick the class of highest mean probability, and each feature's share in them."""
 
-    features: tuple[str, ...]
-    model: RandomForestClassificationModel
+    ensemble: TreeEnsemble
+    shares: tuple[float, ...]
 
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add the predicted class code; null if an input is missing."""
-        filled = F.array(*(F.coalesce(finite(name), F.lit(0.0)) for name in self.features))
-        scored = self.model.transform(df.withColumn(_VECTOR, array_to_vector(filled)))
-        code = F.when(all_finite(self.features), F.col(_CLASS).cast("bigint"))
-        return scored.withColumn(out, code).drop(_VECTOR, _CLASS)
+        return self.ensemble.transform(df, out)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of a tree's impurity decrease, averaged over trees that split."""
-        shares = self.model.featureImportances.toArray().tolist()
-        return small_table(spark, zip(self.features, shares), "feature string, importance double")
-
-    def save(self, path: str) -> None:
-        self.model.save(path)
-
-    @classmethod
-    def load(cls, path: str, features: Sequence[str]) -> "Forest":
-        return cls(tuple(features), RandomForestClassificationModel.load(path))
+        rows = zip(self.ensemble.features, self.shares)
+        return small_table(spark, rows, "feature string, importance double")
 
 
 def fit_random_forest(
@@ -49,50 +42,86 @@ def fit_random_forest(
     features: Sequence[str],
     label: str,
     classes: int,
-    key: str,
     trees: int = 100,
     max_depth: int = 8,
     max_bins: int = 64,
+    bundle_share: float = 1e-5,
     seed: int = DEFAULT_SEED,
 ) -> Forest:
     """Grow Gini trees on bootstrap samples, trying the square root of the features at each split.
 
     The depth is bounded because unpruned trees grow with the table, and a model has to fit on
-    every executor. The unique ``key`` makes the result independent of row order and partitioning.
+    every executor. The result does not depend on row order or partitioning.
+
+    The bootstrap draws equal rows in bundles of up to ``bundle_share`` of the table, weighted by
+    their size. Every row keeps its expected weight, and the work grows with the number of distinct
+    rows only. With a share of 0, or in a small table, each row is drawn by itself.
     """
-    rows, *_ = training_rows(df, features, label, classes, key=key)
-    examples = rows.select(
-        array_to_vector(F.array(*rows.columns[: len(features)])).alias(_VECTOR),
-        F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}}),
+    with distinct_rows(df, features, label, classes) as table:
+        inputs = _varying_inputs(table)
+        learner = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=trees,
+            maxDepth=max_depth,
+            maxBins=max_bins,
+            impurity="gini",
+            # MLlib's own 'sqrt' takes the next higher whole number.
+            featureSubsetStrategy=str(math.isqrt(len(features))),
+            seed=seed,
+        )
+        model = learner.fit(_bundles(table, inputs, classes, bundle_share))
+    used = [name for name, own in zip(features, table.inputs) if own in inputs]
+    shares = dict(zip(used, model.featureImportances.toArray().tolist()))
+    with scratch_folder(df.sparkSession) as folder:
+        model.save(folder)
+        nodes = _saved_nodes(df.sparkSession, folder, used)
+        ensemble = TreeEnsemble.from_table(nodes, "forest", features, classes)
+    return Forest(ensemble, tuple(shares.get(name, 0.0) for name in features))
+
+
+def _varying_inputs(table: DistinctRows) -> list[str]:
+    """Constant features are kept from MLlib, which ends a branch when it has drawn only those."""
+    found = table.rows.agg(*map(varies, table.inputs)).first()
+    return list(compress(table.inputs, found)) or table.inputs
+
+
+def _bundles(table: DistinctRows, inputs: list[str], classes: int, share: float) -> DataFrame:
+    """``features, label, weight``: each distinct row, once for every bundle of its copies."""
+    n = sum(table.class_sizes.values())
+    size = max(1, math.floor(share * n))
+    bundles = F.ceil(F.col("copies") / size)
+    order = ["label", *inputs, "bundle"]
+    partitions = partitions_for(_ROW_COST * min(n, table.n_distinct + n // size))
+    codes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    return (
+        table.rows.withColumn("bundle", F.explode(F.sequence(F.lit(1), bundles)))
+        .repartition(partitions, *order)
+        # Sorted neighbours also take like paths through the trees, which makes passes faster.
+        .sortWithinPartitions(*order)
+        .select(
+            array_to_vector(F.array(*inputs)).alias("features"),
+            F.col("label").alias("label", metadata=codes),
+            (F.col("copies") / bundles).alias("weight"),
+        )
     )
-    learner = RandomForestClassifier(
-        featuresCol=_VECTOR,
-        predictionCol=_CLASS,
-        probabilityCol="",
-        rawPredictionCol="",
-        numTrees=trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        impurity="gini",
-        # MLlib's own 'sqrt' takes the next higher whole number.
-        featureSubsetStrategy=str(math.isqrt(len(features))),
-        seed=seed,
-    )
-    return Forest(tuple(features), learner.fit(examples))
 
 
-def forest_nodes(spark: SparkSession, path: str, features: Sequence[str], name: str) -> DataFrame:
-    """The forest saved at ``path`` in the layout of ``saved_trees``, where a leaf holds one class."""
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    splits = F.col("leftChild") >= 0
-    return nodes.select(
-        (F.shiftleft(F.col("treeID").cast("bigint"), 32) + F.col("id") + 1).alias("node_id"),
-        F.lit(name).alias("model_name"),
+def _saved_nodes(spark: SparkSession, folder: str, features: Sequence[str]) -> DataFrame:
+    """A saved model's nodes; MLlib hands them to Python in no other way.
+
+    As a ``TreeEnsemble`` they are stored like other trees, and score several times faster.
+    """
+    weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, own: total + own)
+    shares = F.transform("impurityStats", lambda own: F.zeroifnull(F.try_divide(own, weight)))
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    return saved.select(
+        F.lit("forest").alias("model_name"),
         F.col("treeID").alias("tree"),
         F.col("id").alias("node"),
         F.get(F.lit(list(features)), "split.featureIndex").alias("feature"),
-        F.when(splits, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.when(splits, F.col("leftChild")).alias("left_node"),
-        F.when(splits, F.col("rightChild")).alias("right_node"),
-        F.when(~splits, F.col("prediction")).alias("leaf_value"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.col("leftChild").alias("left_node"),
+        F.col("rightChild").alias("right_node"),
+        F.col("prediction").alias("leaf_value"),
+        shares.alias("class_shares"),
     )

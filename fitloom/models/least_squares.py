@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
 from fitloom.functions.numeric import all_finite, linear_combination
-from fitloom.models.blocks import NoTrainingRows
+from fitloom.models.examples import NoTrainingRows
 from fitloom.sources.small import collect_at_most, small_table
 
 INTERCEPT = "intercept"

@@ -43,7 +43,7 @@ def backtest(
 
 
 def feature_ablation(split: Split, features: Sequence[str], label: str) -> DataFrame:
-    """``compare_models`` on the test side of the full fit, 'none', and of one without each feature."""
+    """The test side's ``compare_models`` for the full fit, 'none', and one without each feature."""
     moments = table_moments(split.train, features, label)
     predictions = {
         left_out: moments.fit([name for name in features if name != left_out]).prediction()

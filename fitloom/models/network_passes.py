@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.models.blocks import Block, RowBlocks
+from fitloom.models.blocks import Block, RowBlocks, slices
 from fitloom.models.network import Network, softmax
 
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
@@ -23,7 +23,7 @@ _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 _REPLICA_ROWS = 8_192
 _MAX_RATE_FACTOR = 8
 
-_CACHE_SIZED_ROWS = 4_096
+_SLICE_ROWS = 4_096
 
 
 class Scores(NamedTuple):
@@ -140,7 +140,7 @@ def _train_replicas(
 def _side_sums(network: Network, block: Block) -> np.ndarray:
     """The sums of loss and metric over a block's training rows, then over its held-out rows."""
     layers, sums = network.layers(), np.zeros((2, 2))
-    for inputs, labels, held_out in _slices(block):
+    for inputs, labels, held_out in slices(block, _SLICE_ROWS):
         sides = np.stack([~held_out, held_out]).astype(float)
         sums += sides @ _row_scores(_forward(layers, inputs)[-1], labels).T
     return sums.ravel()
@@ -151,18 +151,13 @@ def _scores_and_gradient(network: Network, block: Block) -> np.ndarray:
     gradient = np.empty_like(network.parameters)
     layers, slopes = network.layers(), network.layers(gradient)
     sums = np.zeros(2 + len(gradient))
-    for inputs, labels, _ in _slices(block):
+    for inputs, labels, _ in slices(block, _SLICE_ROWS):
         activations = _forward(layers, inputs)
         _backward(layers, activations, _output_slope(activations[-1], labels), slopes)
         sums += np.append(_row_scores(activations[-1], labels).sum(axis=1), gradient)
     return sums
 
 
-def _slices(block: Block) -> Iterator[Block]:
-    for start in range(0, block[0].shape[-1], _CACHE_SIZED_ROWS):
-        yield tuple(array[..., start : start + _CACHE_SIZED_ROWS] for array in block)
-
-
 def _forward(layers: list, inputs: np.ndarray) -> list[np.ndarray]:
     """The inputs and every layer's outputs, as units by rows."""
     activations = [inputs]

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import DEFAULT_SEED
 from fitloom.models.blocks import RowBlocks, training_blocks
+from fitloom.models.examples import training_rows
 from fitloom.models.network import Network
 from fitloom.models.network_passes import run_epoch, score_sides, whole_table_step
 from fitloom.models.network_progress import Checkpoints, Progress, Record
@@ -134,10 +136,10 @@ def network_blocks(
     label: str,
     held_out: Column | None = None,
     key: str | None = None,
-) -> RowBlocks:
+) -> AbstractContextManager[RowBlocks]:
     """The ``training_blocks`` of a network's inputs."""
     classes = network.widths[-1] if network.is_classifier else None
-    return training_blocks(df, network.features, label, classes, held_out, key)
+    return training_blocks(training_rows(df, network.features, label, classes, held_out, key))
 
 
 def _run_epochs(

@@ -5,15 +5,22 @@ make generated methods too large for the JVM to compile, and run several times s
 """
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import ColumnOrName, column
 
 
+class Model(Protocol):
+    """Anything fitted that adds its prediction to a table as the column ``out``."""
+
+    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame: ...
+
+
 def model_outputs(
     predict: Callable[[np.ndarray], np.ndarray], inputs: Sequence[ColumnOrName]
 ) -> Column:

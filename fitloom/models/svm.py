@@ -1,38 +1,20 @@
-"""A linear support vector machine with one hyperplane for each pair of classes.
+"""A linear support vector machine with one hyperplane for each pair of classes."""
 
-``LinearSVC`` takes two classes at a time, needs hundreds of passes for each pair and does not say
-how far from the optimum it stopped. Here one pass serves all pairs: it sums the derivatives of a
-smoothed hinge loss (Chen and Mangasarian, 1996) for a Newton step, and the terms of the dual
-objective. The dual bounds the optimum from below, so the fit stops at a proven accuracy.
-"""
-
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations
 from operator import add
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import argmax
 from fitloom.functions.numeric import all_finite, linear_combination
-from fitloom.models.blocks import Block, training_blocks
 from fitloom.sources.small import collect_at_most, small_table
 from fitloom.sources.tables import SCHEMAS
 
-_log = logging.getLogger(__name__)
-
-_MAX_PASSES = 200
-
-# Every pass tries these fractions of the Newton step, so the line search needs no pass of its own.
-_STEP_SIZES = np.array([1, 1 / 2, 1 / 6, 0])
-_FIRST_SMOOTHING, _SHARPENING = 0.25, 3
-_CACHE_SIZED_ROWS = 8_192
-
 
 class Hyperplane(NamedTuple):
     """Votes for ``class_b`` where ``weights . x + intercept`` is above 0, else for ``class_a``."""
@@ -104,125 +86,3 @@ class LinearSvm:
             raise ValueError(f"{name} does not hold one unit for each of {len(pairs)} class pairs")
         planes = (Hyperplane(*pairs[row.unit], row.weights, row.bias) for row in rows)
         return cls(tuple(features), tuple(range(classes)), tuple(planes))
-
-
-def fit_linear_svm(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    classes: int,
-    c: float = 1.0,
-    tolerance: float = 1e-4,
-) -> LinearSvm:
-    """Minimise ``|w|^2 / 2 + c * sum(hinge loss)`` for each pair of the class codes that occur.
-
-    The intercept is not penalised. Each objective ends at most ``tolerance``, relatively, above
-    its optimum.
-    """
-    with training_blocks(df, features, label, classes) as blocks:
-        sizes = blocks.sum_blocks(partial(_class_sizes, classes))
-        present = np.flatnonzero(sizes).tolist()
-        searches = [_Search(pair, len(features), c, tolerance) for pair in combinations(present, 2)]
-        for _ in range(_MAX_PASSES):
-            active = [search for search in searches if search.gap > tolerance]
-            if not active:
-                break
-            trials = [(search.pair, search.candidates(), search.smoothing) for search in active]
-            sums = blocks.sum_blocks(partial(_trial_sums, trials))
-            for search, own in zip(active, sums.reshape(len(active), len(_STEP_SIZES), -1)):
-                search.advance(own)
-        else:
-            _log.warning("stopped up to %.2g above the optimum", max(s.gap for s in searches))
-    planes = (s.best._replace(n_train=int(sizes[list(s.pair)].sum())) for s in searches)
-    return LinearSvm(tuple(features), tuple(present), tuple(planes))
-
-
-class _Search:
-    """Newton's method for one pair. A point is the weights followed by the intercept."""
-
-    def __init__(self, pair: tuple[int, int], width: int, c: float, tolerance: float) -> None:
-        self.pair, self.c, self.tolerance = pair, c, tolerance
-        self.point, self.newton = np.zeros((2, width + 1))
-        self.reach = 1.0
-        self.penalised = np.append(np.ones(width), 0.0)
-        self.smoothing = _FIRST_SMOOTHING
-        self.best = Hyperplane(*pair, [0.0] * width, 0.0, objective=np.inf)
-        self.lower_bound = 0.0
-
-    @property
-    def gap(self) -> float:
-        return self.best.objective / self.lower_bound - 1 if self.lower_bound else np.inf
-
-    def candidates(self) -> np.ndarray:
-        return self.point + _STEP_SIZES[:, None] * self.reach * self.newton
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Move to the best candidate, given their ``_trial_sums``, and plan the next step."""
-        points, size = self.candidates(), len(self.point)
-        hinge, smooth, pull_a, pull_b, curvature = np.split(
-            self.c * sums, [1, 2, 2 + size, 2 + 2 * size], axis=1
-        )
-        penalty = (points * points) @ self.penalised / 2
-        for point, objective, a, b in zip(points, penalty + hinge[:, 0], pull_a, pull_b):
-            self.lower_bound = max(self.lower_bound, _dual_objective(a, b))
-            if objective < self.best.objective:
-                *weights, intercept = point.tolist()
-                self.best = Hyperplane(*self.pair, weights, intercept, objective=float(objective))
-
-        chosen = np.argmin(penalty + smooth[:, 0])
-        self.point = points[chosen]
-        gradient = self.penalised * self.point - pull_a[chosen] - pull_b[chosen]
-        hessian = np.diag(self.penalised) + curvature[chosen].reshape(size, size)
-        newton = -np.linalg.solve(hessian, gradient)
-        # Where every candidate overshot, the same step is tried again, shorter.
-        stuck = np.array_equal(newton, self.newton)
-        self.reach = self.reach * _STEP_SIZES[-2] / 3 if stuck else 1.0
-        self.newton = newton
-        # Sharpen while the smoothing distorts by more than the tolerance, and than a step gains.
-        distortion = smooth[chosen, 0] - hinge[chosen, 0]
-        if distortion > max(-gradient @ newton, self.tolerance * self.best.objective):
-            self.smoothing /= _SHARPENING
-
-
-def _dual_objective(pull_a: np.ndarray, pull_b: np.ndarray) -> float:
-    """A lower bound, after scaling both classes' multipliers to the equal sums that it needs."""
-    mass_a, mass_b = -pull_a[-1], pull_b[-1]
-    if min(mass_a, mass_b) <= 0:
-        return 0.0
-    direction = pull_a[:-1] / mass_a + pull_b[:-1] / mass_b
-    squared = direction @ direction
-    mass = min(mass_a, mass_b, 2 / squared if squared else np.inf)
-    return float(2 * mass - mass * mass * squared / 2)
-
-
-def _class_sizes(classes: int, block: Block) -> np.ndarray:
-    _, labels, _ = block
-    return np.bincount(labels.astype(int), minlength=classes)
-
-
-def _trial_sums(trials: list, block: Block) -> np.ndarray:
-    """Per pair and candidate: hinge loss, smoothed loss, each class's pull, and the curvature."""
-    inputs, labels, _ = block
-    extended = np.vstack([inputs, np.ones(len(labels))])
-    results = []
-    for (a, b), points, smoothing in trials:
-        loss_a, pull_a, bend_a = _class_sums(-extended.compress(labels == a, 1), points, smoothing)
-        loss_b, pull_b, bend_b = _class_sums(extended.compress(labels == b, 1), points, smoothing)
-        curvature = (bend_a + bend_b).reshape(len(points), -1)
-        results.append(np.hstack([loss_a + loss_b, pull_a, pull_b, curvature]))
-    return np.stack(results)
-
-
-def _class_sums(signed: np.ndarray, points: np.ndarray, smoothing: float) -> tuple:
-    count, size = points.shape
-    losses, pull, bend = (np.zeros((count, *shape)) for shape in ([2], [size], [size, size]))
-    for start in range(0, signed.shape[1], _CACHE_SIZED_ROWS):
-        rows = signed[:, start : start + _CACHE_SIZED_ROWS]
-        shortfall = 1 - points @ rows
-        root = np.sqrt(shortfall * shortfall + 4 * smoothing**2)
-        hinge = np.maximum(shortfall, 0)
-        smooth = hinge + 2 * smoothing**2 / (root + np.abs(shortfall))
-        losses += np.column_stack([hinge.sum(axis=1), smooth.sum(axis=1)])
-        pull += (smooth / root) @ rows.T
-        bend += ((2 * smoothing**2 / (root * root * root))[:, None, :] * rows) @ rows.T
-    return losses, pull, bend

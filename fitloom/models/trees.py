@@ -1,8 +1,8 @@
-"""Ensembles of decision trees given as tables of nodes, and their use on a table."""
+"""Decision trees: their stored form as a table of nodes, and their use on a table."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +14,29 @@ from fitloom.models.scoring import model_outputs
 from fitloom.sources.small import collect_at_most, small_table
 from fitloom.sources.tables import SCHEMAS
 
-# An ensemble is sent to every executor, at about 40 bytes a node.
+# An ensemble is sent to every executor, at about 30 bytes a node.
 _MAX_NODES = 2_000_000
-_CACHE_SIZED_WALKS = 16_384
+
+
+class Branch(NamedTuple):
+    """Rows go left where the feature with this number is at most the threshold."""
+
+    feature: int
+    threshold: float
+    left: "Tree"
+    right: "Tree"
+
+
+# A regressor's leaf is a number, and a classifier's is its share of a vote for each class.
+Leaf = float | tuple[float, ...]
+Tree = Branch | Leaf
 
 
 class Node(NamedTuple):
-    """Rows go left where the feature is at most the threshold. Children have higher numbers."""
+    """A branch or a leaf as it is stored. Node 0 is the root, and children have higher numbers.
+
+    A classifier's ``leaf_value`` is a class code. Without ``class_shares``, it gets the whole vote.
+    """
 
     tree: int
     node: int
@@ -29,14 +45,21 @@ class Node(NamedTuple):
     left_node: int | None = None
     right_node: int | None = None
     leaf_value: float | None = None
+    class_shares: Sequence[float] | None = None
+
+    def leaf(self, classes: int | None) -> Leaf:
+        if classes is None:
+            return self.leaf_value
+        whole_vote = (float(code == self.leaf_value) for code in range(classes))
+        return tuple(self.class_shares or whole_vote)
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Trees whose leaves are added up or, given ``classes``, vote for the class code they hold."""
+    """Trees whose leaves are added up: to a number or, given ``classes``, to votes."""
 
     features: tuple[str, ...]
-    nodes: tuple[Node, ...]
+    trees: tuple[Tree, ...]
     classes: int | None = None
 
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
@@ -44,81 +67,83 @@ class TreeEnsemble:
 
         The lowest code wins a tied vote.
         """
-        predict = partial(_predict, _flatten(self.nodes, self.features), self.classes)
-        outputs = model_outputs(predict, self.features)
+        sums = model_outputs(self._predict, self.features)
         if self.classes is None:
-            return df.withColumn(out, F.get(outputs, 0))
-        voted = df.withColumn("votes", outputs.cast("array<bigint>"))
-        return voted.withColumn(out, argmax("votes"))
+            return df.withColumn(out, F.get(sums, 0))
+        return df.withColumn("votes", sums).withColumn(out, argmax("votes"))
+
+    def _predict(self, inputs: np.ndarray) -> np.ndarray:
+        return np.atleast_2d(sum_of_leaves(self.trees, inputs).T)
+
+    @property
+    def nodes(self) -> Iterator[Node]:
+        """Every tree's nodes, numbered level by level."""
+        for number, root in enumerate(self.trees):
+            queue = [root]
+            for at, node in enumerate(queue):
+                if isinstance(node, Branch):
+                    children = len(queue), len(queue) + 1
+                    queue += node.left, node.right
+                    yield Node(number, at, self.features[node.feature], node.threshold, *children)
+                elif self.classes is None:
+                    yield Node(number, at, leaf_value=node)
+                else:
+                    yield Node(number, at, leaf_value=float(np.argmax(node)), class_shares=node)
 
     def to_table(self, spark: SparkSession, name: str) -> DataFrame:
-        """One row per node, in the layout of ``saved_trees``."""
+        """One row per node: the columns of ``saved_trees``, and ``class_shares``."""
         rows = ((number, name, *node) for number, node in enumerate(self.nodes, start=1))
-        return small_table(spark, rows, SCHEMAS["saved_trees"])
+        return small_table(spark, rows, f"{SCHEMAS['saved_trees']}, class_shares array<double>")
+
+    @classmethod
+    def from_nodes(
+        cls, features: Sequence[str], nodes: Iterable[Node], classes: int | None = None
+    ) -> "TreeEnsemble":
+        """Join stored nodes up into trees, children first."""
+        subtrees = defaultdict(dict)
+        for node in sorted(nodes, key=lambda node: (node.tree, -node.node)):
+            built = subtrees[node.tree]
+            if node.feature is None:
+                built[node.node] = node.leaf(classes)
+            else:
+                children = built[node.left_node], built[node.right_node]
+                built[node.node] = Branch(features.index(node.feature), node.threshold, *children)
+        return cls(tuple(features), tuple(built[0] for built in subtrees.values()), classes)
 
     @classmethod
     def from_table(
         cls, nodes: DataFrame, name: str, features: Sequence[str], classes: int | None = None
     ) -> "TreeEnsemble":
-        """Load the model ``name`` from a table in the layout of ``saved_trees``."""
-        own = nodes.where(F.col("model_name") == name).select(*Node._fields)
+        """Load the model ``name`` from a table in the layout of ``saved_trees`` or ``to_table``."""
+        fields = Node._fields if "class_shares" in nodes.columns else Node._fields[:-1]
+        own = nodes.where(F.col("model_name") == name).select(*fields)
         rows = collect_at_most(own, _MAX_NODES, "tree nodes")
         if not rows:
             raise ValueError(f"no trees are stored for {name}")
-        return cls(tuple(features), tuple(Node(*row) for row in rows), classes)
-
-
-class _FlatTrees(NamedTuple):
-    """All nodes in shared arrays. A leaf is its own child, and the deepest tree comes first."""
-
-    roots: np.ndarray
-    depths: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    value: np.ndarray
-
-
-def _flatten(nodes: Sequence[Node], features: Sequence[str]) -> _FlatTrees:
-    nodes = sorted(nodes, key=lambda node: (node.tree, node.node))
-    places = {(node.tree, node.node): place for place, node in enumerate(nodes)}
-    feature, heights = np.zeros((2, len(nodes)), dtype=np.intp)
-    threshold, value = np.zeros((2, len(nodes)))
-    children = np.repeat(np.arange(len(nodes))[:, None], 2, axis=1)
-    for place, node in reversed(list(enumerate(nodes))):
-        if node.feature is None:
-            value[place] = node.leaf_value
-            continue
-        left, right = places[node.tree, node.left_node], places[node.tree, node.right_node]
-        feature[place], threshold[place] = features.index(node.feature), node.threshold
-        children[place] = left, right
-        heights[place] = 1 + max(heights[left], heights[right])
-    roots = np.flatnonzero([node.node == 0 for node in nodes])
-    roots = roots[np.argsort(-heights[roots], kind="stable")]
-    return _FlatTrees(roots, heights[roots], feature, threshold, children.ravel(), value)
-
-
-def _predict(trees: _FlatTrees, classes: int | None, inputs: np.ndarray) -> np.ndarray:
-    outputs = np.empty((classes or 1, inputs.shape[1]))
-    step = max(1, _CACHE_SIZED_WALKS // len(trees.roots))
-    for start in range(0, inputs.shape[1], step):
-        rows = slice(start, start + step)
-        leaves = _leaf_values(trees, inputs[:, rows])
-        if classes is None:
-            # A running sum adds in the same order for a batch of any size.
-            outputs[0, rows] = leaves.cumsum(axis=0)[-1]
-        else:
-            outputs[:, rows] = [(leaves == code).sum(axis=0) for code in range(classes)]
-    return outputs
-
-
-def _leaf_values(trees: _FlatTrees, inputs: np.ndarray) -> np.ndarray:
-    """The leaves reached, as trees by rows. All walks descend together, one level at a time."""
-    width, n = inputs.shape
-    values, row_starts = inputs.T.ravel(), np.arange(n) * width
-    at = np.repeat(trees.roots[:, None], n, axis=1)
-    for level in range(trees.depths[0]):
-        walking = at[: np.count_nonzero(trees.depths > level)]
-        tested = values.take(row_starts + trees.feature.take(walking))
-        walking[:] = trees.children.take(2 * walking + (tested > trees.threshold.take(walking)))
-    return trees.value.take(at)
+        return cls.from_nodes(features, (Node(*row) for row in rows), classes)
+
+
+def reached_leaves(tree: Tree, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A tree's leaves from left to right, and the one that each row reaches, by position.
+
+    ``inputs`` is a matrix of features by rows. Every branch is tested on every row: for shallow
+    trees, such plain array operations are several times faster than following each row's path.
+    """
+    values = []
+
+    def position(node: Tree) -> np.ndarray | np.integer:
+        if not isinstance(node, Branch):
+            values.append(node)
+            return np.min_scalar_type(len(values)).type(len(values) - 1)
+        left, right = position(node.left), position(node.right)
+        goes_right = (inputs[node.feature] > node.threshold).view(np.uint8)
+        return left + goes_right * (right - left)
+
+    reached = np.broadcast_to(position(tree), inputs.shape[1]).astype(np.intp)
+    return np.array(values), reached
+
+
+def sum_of_leaves(trees: Iterable[Tree], inputs: np.ndarray) -> np.ndarray | int:
+    """For each row, the sum of the leaves that it reaches; a plain 0 if there are no trees."""
+    found = (reached_leaves(tree, inputs) for tree in trees)
+    return sum(leaves.take(reached, axis=0) for leaves, reached in found)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.names import column
 from fitloom.operators.columns import select_columns
 from fitloom.sources.folders import OutputFolder
+from fitloom.sources.shared import cached
 
 _VERSION = "version="
 
@@ -58,14 +59,11 @@ def merge_changes(store: OutputFolder, base: DataFrame, log: ChangeLog) -> DataF
     else:
         stored = base.withColumn(log.withdrawn, F.lit(False))
 
-    winners.persist()
-    try:
+    with cached(winners):
         if not versions or winners.count():
             kept = stored.join(winners, log.key, "left_anti")
             merged = kept.unionByName(winners, allowMissingColumns=True)
             stored = store.write(f"{_VERSION}{max(versions, default=0) + 1}", merged)
-    finally:
-        winners.unpersist()
     return select_columns(stored.where(~column(log.withdrawn)), base.columns)
 
 

@@ -58,6 +58,12 @@ def decode_label(df: DataFrame, code: str, names: Sequence[str], out: str) -> Da
     return df.withColumn(out, class_name(code, names))
 
 
+def encode_label(df: DataFrame, label: str, values: Sequence, out: str) -> DataFrame:
+    """Add each label's position in ``values`` as its class code, or null if it is not there."""
+    position = F.array_position(F.lit(list(values)), column(label))
+    return df.withColumn(out, F.nullif(position, F.lit(0)) - 1)
+
+
 def with_product(df: DataFrame, left: str, right: str, out: str) -> DataFrame:
     """Add the product of two columns, or null where it is not a finite number."""
     return df.withColumn(out, product(left, right))

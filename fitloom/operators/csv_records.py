@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,11 @@ from fitloom.functions.names import column
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
-_CONVERTERS = {"double": csv_text.as_double, "bigint": csv_text.as_bigint, "string": column}
+_CONVERTERS = {
+    "double": csv_text.as_double,
+    "bigint": csv_text.as_bigint,
+    "string": csv_text.as_string,
+}
 
 
 def parse_records(df: DataFrame, text: str, schema: StructType) -> DataFrame:
@@ -26,17 +30,24 @@ def parse_records(df: DataFrame, text: str, schema: StructType) -> DataFrame:
     kinds = {field.name: field.dataType.simpleString() for field in schema}
     if unknown := sorted(set(kinds.values()) - set(_CONVERTERS)):
         raise ValueError(f"cannot read CSV fields as {', '.join(unknown)}")
-    texts = {name: f"_text{at}" for at, name in enumerate(kinds)}
-    converted = _with_fields(df, text, list(texts.values())).withColumns(
-        {name: _CONVERTERS[kind](texts[name]) for name, kind in kinds.items()}
+    texts = {f"_text{at}": csv_text.unquoted(F.get("_fields", at)) for at in range(len(kinds))}
+    sources = dict(zip(kinds, texts))
+    values = {name: _CONVERTERS[kind](sources[name]) for name, kind in kinds.items()}
+    readable = reduce(
+        and_, (F.isnotnull(column(name)) | csv_text.is_gap(sources[name]) for name in kinds)
     )
-    unreadable = reduce(or_, (F.isnotnull(texts[name]) & F.isnull(column(name)) for name in kinds))
-    status = F.when(F.isnull("_fields"), BAD_SHAPE).when(unreadable, BAD_NUMBER).otherwise(OK)
+    status = F.when(F.isnull("_fields"), BAD_SHAPE).when(readable, OK).otherwise(BAD_NUMBER)
     accepted = F.col("status") == OK
-    return converted.withColumn("status", status).select(
-        *map(column, df.columns),
-        "status",
-        *(F.when(accepted, column(name)).alias(name) for name in kinds),
+    return (
+        _with_fields(df, text, len(kinds))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("status", status)
+        .select(
+            *map(column, df.columns),
+            "status",
+            *(F.when(accepted, column(name)).alias(name) for name in kinds),
+        )
     )
 
 
@@ -46,38 +57,40 @@ def infer_field_types(df: DataFrame, text: str, names: Sequence[str], by: str) -
     A field is 'bigint' if it has only integers and no gap, 'double' if all that it has are finite
     numbers, and else 'string'.
     """
-    values = (
-        df.select(column(by), F.posexplode(csv_text.split_record(text, len(names))))
-        .withColumn("col", csv_text.unquoted("col"))
-        .withColumn("value", csv_text.present("col"))
-    )
-    counts = values.groupBy(column(by), "pos").agg(
-        F.count("*").alias("n"),
-        F.count("value").alias("n_present"),
-        F.count(csv_text.as_bigint("value")).alias("n_integers"),
-        F.count(csv_text.as_double("value")).alias("n_numbers"),
+    counts = (
+        _with_fields(df, text, len(names))
+        .select(column(by), F.posexplode("_fields").alias("_at", "_quoted"))
+        .withColumn("_text", csv_text.unquoted("_quoted"))
+        .withColumn("_number", csv_text.as_double("_text"))
+        .groupBy(column(by), "_at")
+        .agg(
+            F.count("*").alias("n"),
+            F.count("_number").alias("n_numbers"),
+            F.count(
+                F.when(F.col("_number") == F.rint("_number"), csv_text.as_bigint("_text"))
+            ).alias("n_integers"),
+            F.count_if(F.isnull("_number") & csv_text.is_gap("_text")).alias("n_missing"),
+        )
     )
+    n_present = F.col("n") - F.col("n_missing")
     inferred = (
         F.when(F.col("n_integers") == F.col("n"), "bigint")
-        .when(F.col("n_numbers") == F.col("n_present"), "double")
+        .when(F.col("n_numbers") == n_present, "double")
         .otherwise("string")
     )
     return counts.select(
         column(by),
-        F.get(F.lit(list(names)), "pos").alias("field"),
-        "n_present",
-        (F.col("n") - F.col("n_present")).alias("n_missing"),
+        F.get(F.lit(list(names)), "_at").alias("field"),
+        n_present.alias("n_present"),
+        "n_missing",
         inferred.alias("inferred_type"),
     )
 
 
-def _with_fields(df: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
-    """Add the list ``_fields``, and each field's text, or null for a gap, under ``names``."""
+def _with_fields(df: DataFrame, text: str, width: int) -> DataFrame:
+    """Add ``_fields``, the list of the still quoted fields; null unless they are well shaped."""
     # Exploding a one-element list pins the split: a later filter on the status is not pushed
     # below it, where it would split the record again for every field that it mentions.
-    fields = F.explode(F.array(csv_text.split_record(text, len(names))))
-    return (
-        df.withColumn("_fields", fields)
-        .withColumns({name: csv_text.unquoted(F.get("_fields", at)) for at, name in enumerate(names)})
-        .withColumns({name: csv_text.present(name) for name in names})
-    )
+    split = df.withColumn("_fields", F.explode(F.array(csv_text.leading_fields(text))))
+    well_shaped = csv_text.is_well_shaped(text, "_fields", width)
+    return split.withColumn("_fields", F.when(well_shaped, F.col("_fields")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column, quoted
+from fitloom.functions.numeric import finite
 from fitloom.operators.columns import long_form
 from fitloom.sources.small import collect_at_most, small_table
 
@@ -37,11 +38,11 @@ def class_densities(
     """
     if points < 2:
         raise ValueError(f"a curve needs at least two points, got {points}")
-    values = long_form(df.where(column(by).isNotNull()), features, keep=[by])
-    curves = _fit_curves(values, by, points)
+    labelled = df.where(column(by).isNotNull())
+    curves = _fit_curves(labelled, features, by, points)
     value, bandwidth = F.col("value"), F.col("bandwidth")
 
-    placed = values.join(F.broadcast(curves), ["feature", by])
+    placed = long_form(labelled, features, keep=[by]).join(F.broadcast(curves), ["feature", by])
     if exact:
         masses = placed.groupBy("curve", "value").agg(F.count("*").alias("n"))
     else:
@@ -72,28 +73,33 @@ def class_densities(
     )
 
 
-def _fit_curves(values: DataFrame, by: str, points: int) -> DataFrame:
+def _fit_curves(df: DataFrame, features: Sequence[str], by: str, points: int) -> DataFrame:
     """Each curve's number, grid, bandwidth and normalising constant, as a table of checked size."""
-    summary = values.groupBy("feature", column(by)).agg(
-        F.count("*"), F.stddev_samp("value"), F.min("value"), F.max("value")
-    )
-    groups = collect_at_most(summary, _MAX_CURVES, "density curves")
+
+    def summary(feature: str) -> Column:
+        value = finite(feature)
+        figures = F.count(value), F.stddev_samp(value), F.min(value), F.max(value)
+        return F.struct(F.lit(feature), *figures)
+
+    per_class = df.groupBy(column(by)).agg(F.array(*map(summary, features)).alias("_summaries"))
+    per_curve = per_class.select(column(by), F.inline("_summaries"))
+    groups = collect_at_most(per_curve, _MAX_CURVES, "density curves")
     totals = Counter()
-    for feature, _, n, *_ in groups:
+    for _, feature, n, *_ in groups:
         totals[feature] += n
 
     curves = []
-    for feature, label, n, deviation, low, high in groups:
-        if low < high and deviation > 0:
+    for label, feature, n, deviation, low, high in groups:
+        if low != high and deviation > 0:
             bandwidth = deviation * n**-0.2
             start, end = low - _MARGIN * bandwidth, high + _MARGIN * bandwidth
             step = (end - start) / (points - 1)
             norm = totals[feature] * bandwidth * math.sqrt(2 * math.pi)
             curves.append((len(curves), feature, label, start, step, bandwidth, norm))
     return small_table(
-        values.sparkSession,
+        df.sparkSession,
         curves,
-        f"curve int, feature string, {quoted(by)} {values.schema[by].dataType.simpleString()}, "
+        f"curve int, feature string, {quoted(by)} {df.schema[by].dataType.simpleString()}, "
         "start double, step double, bandwidth double, norm double",
     )
 

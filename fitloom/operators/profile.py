@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
-from fitloom.functions.numeric import finite, varies
+from fitloom.functions.numeric import finite
 from fitloom.operators.columns import numeric_columns
-from fitloom.sources.small import small_table
 
 _MAX_SKETCHES = 4_096
 
@@ -29,25 +28,32 @@ def column_profile(df: DataFrame, features: Sequence[str] | None = None) -> Data
     the mean and exactly 0 as the deviation.
     """
     features = features or numeric_columns(df)
-    numbers = df.select(*(column(name).cast("double").alias(name) for name in features))
-    values = numbers.unpivot([], list(map(column, features)), "feature", "raw")
-    # A placeholder per feature, which is not counted, gives an empty table its rows too.
-    placeholders = small_table(df.sparkSession, zip(features), "feature string")
-    values = values.withColumn("counted", F.lit(True)).unionByName(placeholders, True)
-    spread = varies("value")
-    return (
-        values.withColumn("value", finite("raw"))
-        .groupBy("feature")
-        .agg(
-            (F.count("counted") - F.count("raw")).alias("n_null"),
-            F.count_if(F.isnan("raw")).alias("n_nan"),
-            (F.count("raw") - F.count_if(F.isnan("raw")) - F.count("value")).alias("n_infinite"),
-            F.count("value").alias("n_finite"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.when(spread, F.avg("value")).otherwise(F.min("value")).alias("mean"),
-            F.when(spread, F.stddev_pop("value")).when(~spread, 0.0).alias("deviation"),
-        )
+    raw = {f"raw{at}": column(name).cast("double") for at, name in enumerate(features)}
+    values = {f"value{at}": finite(name) for at, name in enumerate(raw)}
+
+    def summary(feature: str, raw: str, value: str) -> Column:
+        kinds = F.count("*"), F.count(raw), F.count_if(F.isnan(raw)), F.count(value)
+        figures = F.min(value), F.max(value), F.avg(value), F.stddev_pop(value)
+        return F.struct(F.lit(feature), *kinds, *figures)
+
+    # Aggregating the columns side by side, without a key, is far faster than stacking them first.
+    summaries = (
+        df.withColumns(raw)
+        .withColumns(values)
+        .agg(F.array(*map(summary, features, raw, values)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .toDF("feature", "n", "n_present", "n_nan", "n_finite", "low", "high", "mean", "deviation")
+    )
+    return summaries.selectExpr(
+        "feature",
+        "n - n_present AS n_null",
+        "n_nan",
+        "n_present - n_nan - n_finite AS n_infinite",
+        "n_finite",
+        "low AS min_value",
+        "high AS max_value",
+        "if(low = high, low, mean) AS mean",
+        "if(low = high, 0D, deviation) AS deviation",
     )
 
 

@@ -52,8 +52,9 @@ def class_separation(
             F.try_divide(f"wins{a}_{b}", n_a.cast("double") * n_b).alias("auc"),
         )
 
+    within_range = Window.partitionBy("feature", "range").orderBy("value")
     per_range = (
-        _with_counts_before(distinct, sizes, Window.partitionBy("feature", "range").orderBy("value"))
+        _with_counts_before(distinct, sizes, within_range)
         .groupBy("feature", "range")
         .agg(*totals, *(wins_within(*pair) for pair in pairs))
     )

@@ -1,33 +1,11 @@
 """The whole flower study as one restartable run."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fitloom.concurrency import run_together
-from fitloom.functions.numeric import all_finite
-from fitloom.models.forest import Forest
-from fitloom.models.network import Network
-from fitloom.models.network_progress import Checkpoints
-from fitloom.models.svm import LinearSvm
-from fitloom.operators import classification_metrics as metrics
-from fitloom.operators.split import Split
-from fitloom.plans.flowers import classifiers
-from fitloom.plans.flowers.data import (
-    CLASSES,
-    FEATURES,
-    has_known_species,
-    is_usable,
-    prepare_flowers,
-    read_flowers,
-    species_names,
-)
+from fitloom.plans.flowers.data import STUDY, read_flowers, species_names
 from fitloom.plans.runs import open_run
-from fitloom.sources.folders import OutputFolder
-
-_MODELS = ("network", "forest", "svm")
-_BY = ["model", "scope"]
 
 
 def flower_classification_job(
@@ -35,93 +13,12 @@ def flower_classification_job(
 ) -> DataFrame:
     """Train all three classifiers on one split; returns their scores on train, test and all rows.
 
-    Every stage is stored, and a rerun goes on from the stages that exist:
-
-    - ``row_counts`` (how many flowers are unusable, and why), ``scaler`` and ``prepared``;
-    - ``network`` (with history, loss and accuracy gap), ``forest`` (with importances) and ``svm``;
-    - ``predictions``, ``confusion``, ``class_report`` and ``summary``.
-
-    ``scale_on='train'`` keeps the test flowers out of the scaling statistics.
+    Checks the inputs' columns, derives the petal features and stores the stages that
+    ``ClassificationStudy.run`` lists. ``scale_on='train'`` keeps the test flowers out of the
+    scaling statistics.
     """
+    study = replace(STUDY, scale_on=scale_on)
     flowers, names = read_flowers(spark, data_dir), species_names(spark, data_dir)
     job = f"flower_classification_job-scaled_on_{scale_on}"
     output = open_run(spark, data_dir, output_dir, job, ["flowers", "species"])
-    output.write("row_counts", _row_counts(flowers))
-    split = Split.of(output.table("prepared", partial(_prepare, output, flowers, scale_on)))
-
-    network, forest, svm = run_together(
-        spark,
-        partial(_stored_network, output.child("network"), split),
-        partial(_stored_forest, output.child("forest"), split),
-        partial(_stored_svm, output.child("svm"), split),
-    )
-    scored = split.rows
-    for name, model in zip(_MODELS, (network, forest, svm)):
-        scored = model.transform(scored, name)
-    predictions = output.write(
-        "predictions", scored.select("flower_id", "side", "target", "probabilities", *_MODELS)
-    )
-
-    classifiers.write_network_scores(output.child("network"), predictions, "network")
-    confusion = output.write("confusion", _confusion(predictions, names))
-    report = output.write("class_report", metrics.classification_report(confusion, names, _BY))
-    return output.write("summary", _summary(confusion, report))
-
-
-def _row_counts(flowers: DataFrame) -> DataFrame:
-    n = F.count("*")
-    return flowers.agg(
-        n.alias("n_flowers"),
-        (n - F.count_if(is_usable())).alias("n_unusable"),
-        F.count_if(~all_finite(FEATURES)).alias("n_lacking_feature"),
-        (n - F.count_if(has_known_species())).alias("n_lacking_species"),
-    )
-
-
-def _prepare(output: OutputFolder, flowers: DataFrame, scale_on: str) -> DataFrame:
-    scaler, split = prepare_flowers(flowers, scale_on)
-    output.write("scaler", scaler.to_table(output.spark))
-    return split.rows
-
-
-def _stored_network(folder: OutputFolder, split: Split) -> Network:
-    trained = classifiers.train_network(split, checkpoints=Checkpoints(folder.child("progress")))
-    folder.write("units", trained.network.to_table(folder.spark, "network"))
-    folder.write("history", trained.history(folder.spark))
-    return trained.network
-
-
-def _stored_forest(folder: OutputFolder, split: Split) -> Forest:
-    folder.publish("model", lambda path: classifiers.train_forest(split.train).save(path))
-    forest = Forest.load(folder.location("model"), FEATURES)
-    folder.write("importances", forest.importances(folder.spark))
-    return forest
-
-
-def _stored_svm(folder: OutputFolder, split: Split) -> LinearSvm:
-    def fit() -> DataFrame:
-        return classifiers.train_svm(split.train).to_table(folder.spark, "svm", CLASSES)
-
-    return LinearSvm.from_table(folder.table("units", fit), "svm", FEATURES, CLASSES)
-
-
-def _confusion(predictions: DataFrame, names: list[str]) -> DataFrame:
-    stacked = predictions.unpivot(["side", "target"], _MODELS, "model", "prediction")
-    counts = (
-        metrics.outcome_counts(stacked, "target", by=["model", "side"])
-        .withColumn("scope", F.explode(F.array("side", F.lit("all"))))
-        .groupBy(*_BY, "actual", "predicted")
-        .agg(F.sum("n").alias("n"))
-    )
-    return metrics.with_class_names(metrics.confusion_matrix(counts, _BY), names)
-
-
-def _summary(confusion: DataFrame, report: DataFrame) -> DataFrame:
-    n_rows = F.sum("n")
-    n_correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")))
-    totals = confusion.groupBy(*_BY).agg(
-        n_rows.alias("n_rows"), n_correct.alias("n_correct"), (n_correct / n_rows).alias("accuracy")
-    )
-    # A species that neither occurs nor is predicted has no row in the report, and counts as 0.
-    species_rows = report.where(F.isnotnull("name")).groupBy(*_BY)
-    return totals.join(species_rows.agg((F.sum("f1") / CLASSES).alias("macro_f1")), _BY)
+    return study.run(flowers, names, output)

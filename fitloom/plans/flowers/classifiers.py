@@ -1,32 +1,28 @@
 """The three flower classifiers, each trained and judged on the same standardised split."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.concurrency import run_together
-from fitloom.models.forest import Forest, fit_random_forest
-from fitloom.models.network_progress import Checkpoints
-from fitloom.models.network_training import TrainedNetwork, fit_neural_classifier
-from fitloom.models.svm import LinearSvm, fit_linear_svm
+from fitloom.models.scoring import Model
+from fitloom.models.trees import TreeEnsemble
 from fitloom.operators import classification_metrics as metrics
 from fitloom.operators.columns import decode_label
 from fitloom.operators.scaling import Scaler, fit_standard_scaler
-from fitloom.operators.split import Split, is_test
+from fitloom.operators.split import Split
 from fitloom.plans.flowers.data import (
     CLASSES,
     FEATURES,
     MEASUREMENTS,
-    is_usable,
-    prepare_flowers,
+    STUDY,
     read_flowers,
     species_names,
-    split_flowers,
     with_reading_features,
 )
 from fitloom.plans.runs import empty_without_training_rows, open_run
-from fitloom.sources.folders import OutputFolder
 from fitloom.sources.small import small_table
 from fitloom.sources.tables import read_table
 
@@ -34,39 +30,25 @@ _CLASSIFIED = "flower_id bigint, target bigint, prediction bigint, predicted_nam
 _VARIANTS = "variant string, n_train bigint, n_test bigint, test_loss double, test_accuracy double"
 
 
-def train_network(
-    split: Split, features: Sequence[str] = FEATURES, checkpoints: Checkpoints | None = None
-) -> TrainedNetwork:
-    """The test side also decides when to stop, so its scores are slightly optimistic."""
-    return fit_neural_classifier(
-        split.rows, features, "target", CLASSES, "flower_id", is_test(), checkpoints=checkpoints
-    )
-
-
-def train_forest(flowers: DataFrame) -> Forest:
-    return fit_random_forest(flowers, FEATURES, "target", CLASSES, "flower_id")
-
-
-def train_svm(flowers: DataFrame) -> LinearSvm:
-    return fit_linear_svm(flowers, FEATURES, "target", CLASSES)
-
-
 @empty_without_training_rows(
     "flower_id bigint, side string, target bigint, probabilities array<double>, prediction bigint"
 )
 def neural_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the network and score both sides. Stores ``predictions``, ``loss`` and ``accuracy_gap``."""
+    """Train the network and score both sides.
+
+    Stores ``predictions``, each side's ``loss`` and accuracy, and the ``accuracy_gap``.
+    """
     output = open_run(spark, data_dir, output_dir, "neural_classifier", ["flowers"])
 
     def predict() -> DataFrame:
         split = _standard_split(spark, data_dir)
-        scored = train_network(split).transform(split.rows)
+        scored = STUDY.train_network(split).transform(split.rows)
         return scored.select("flower_id", "side", "target", "probabilities", "prediction")
 
     predictions = output.table("predictions", predict)
-    write_network_scores(output, predictions, "prediction")
+    STUDY.write_network_scores(output, predictions, "prediction")
     return predictions
 
 
@@ -78,7 +60,7 @@ def forest_classifier(
 
     Stores ``predictions``, ``confusion`` and ``class_report``, which includes the accuracy.
     """
-    return _classify_test_side(spark, data_dir, output_dir, "forest_classifier", train_forest)
+    return _classify_test_side(spark, data_dir, output_dir, "forest_classifier", STUDY.train_forest)
 
 
 @empty_without_training_rows(_CLASSIFIED)
@@ -87,7 +69,7 @@ def svm_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Stores ``predictions``, ``confusion`` and ``class_report``, which includes the accuracy.
     """
-    return _classify_test_side(spark, data_dir, output_dir, "svm_classifier", train_svm)
+    return _classify_test_side(spark, data_dir, output_dir, "svm_classifier", STUDY.train_svm)
 
 
 @empty_without_training_rows(
@@ -96,13 +78,13 @@ def svm_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
 )
 def classifier_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's scores after each epoch, marking the epoch whose weights are restored."""
-    return train_network(_standard_split(spark, data_dir)).history(spark)
+    return STUDY.train_network(_standard_split(spark, data_dir)).history(spark)
 
 
 @empty_without_training_rows("feature string, importance double")
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the forest's splits."""
-    return train_forest(_standard_split(spark, data_dir).train).importances(spark)
+    return STUDY.train_forest(_standard_split(spark, data_dir).train).importances(spark)
 
 
 @empty_without_training_rows(
@@ -111,19 +93,20 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def svm_hyperplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximum-margin plane between each pair of species."""
-    planes = train_svm(_standard_split(spark, data_dir).train).hyperplanes(spark)
+    planes = STUDY.train_svm(_standard_split(spark, data_dir).train).hyperplanes(spark)
     return planes.select("class_a", "class_b", "n_train", "weights", "intercept", "objective")
 
 
 @empty_without_training_rows(_VARIANTS)
 def derived_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What scaling and the derived petal features add to the network's test scores."""
-    raw = split_flowers(read_flowers(spark, data_dir))
-    scaled = raw.with_rows(fit_standard_scaler(raw.rows, FEATURES).transform(raw.rows))
+    raw = STUDY.split(read_flowers(spark, data_dir))
+    _, scaled = STUDY.scale(raw)
+    measured_only = replace(STUDY, features=MEASUREMENTS)
     variants = {
-        "raw": partial(train_network, raw, MEASUREMENTS),
-        "scaled": partial(train_network, scaled, MEASUREMENTS),
-        "derived": partial(train_network, scaled, FEATURES),
+        "raw": partial(measured_only.train_network, raw),
+        "scaled": partial(measured_only.train_network, scaled),
+        "derived": partial(STUDY.train_network, scaled),
     }
     rows = (
         (variant, raw.n_train, raw.n_test, trained.kept.val_loss, trained.kept.val_metric)
@@ -142,12 +125,14 @@ def label_new_flowers(
     inputs = ["flowers", "flower_feed", "species"]
     output = open_run(spark, data_dir, output_dir, "label_new_flowers", inputs)
     model = output.child("model")
-    flowers = read_flowers(spark, data_dir).where(is_usable())
+    flowers = read_flowers(spark, data_dir).where(STUDY.is_usable())
     scales = model.table("scaler", lambda: fit_standard_scaler(flowers, FEATURES).to_table(spark))
     scaler = Scaler.from_table(scales, FEATURES)
-    model.publish("forest", lambda path: train_forest(scaler.transform(flowers)).save(path))
-    forest = Forest.load(model.location("forest"), FEATURES)
 
+    def fit() -> DataFrame:
+        return STUDY.train_forest(scaler.transform(flowers)).ensemble.to_table(spark, "forest")
+
+    forest = TreeEnsemble.from_table(model.table("forest", fit), "forest", FEATURES, CLASSES)
     feed = with_reading_features(read_table(spark, data_dir, "flower_feed"))
     readings = feed.select("reading_id", *FEATURES).distinct()
     predictions = forest.transform(scaler.transform(readings)).select("reading_id", "prediction")
@@ -156,19 +141,17 @@ def label_new_flowers(
     return output.write("labelled_readings", labelled)
 
 
-def write_network_scores(output: OutputFolder, predictions: DataFrame, prediction: str) -> None:
-    """Store each side's ``loss`` and accuracy, and the ``accuracy_gap`` between the sides."""
-    output.write("loss", metrics.cross_entropy_and_accuracy(predictions, "target", by=["side"]))
-    output.write("accuracy_gap", metrics.accuracy_gap(predictions, "target", prediction))
-
-
 def _standard_split(spark: SparkSession, data_dir: str) -> Split:
-    _, split = prepare_flowers(read_flowers(spark, data_dir))
+    _, split = STUDY.scale(STUDY.split(read_flowers(spark, data_dir)))
     return split
 
 
 def _classify_test_side(
-    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, train
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    job: str,
+    train: Callable[[DataFrame], Model],
 ) -> DataFrame:
     output = open_run(spark, data_dir, output_dir, job, ["flowers", "species"])
     names = species_names(spark, data_dir)

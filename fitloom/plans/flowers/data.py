@@ -1,21 +1,20 @@
-"""The flower tables as the study sees them: features, known species and the shared split."""
+"""The flower tables as the study sees them: their features and species."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.functions.numeric import all_finite
 from fitloom.operators.columns import expand_features, with_product, with_ratio
-from fitloom.operators.scaling import Scaler, fit_standard_scaler
-from fitloom.operators.split import Split, train_test_split
 from fitloom.plans.sql_parts import each, finite_sql
 from fitloom.sources.small import collect_at_most
 from fitloom.sources.tables import read_table
+from fitloom.studies.classification import ClassificationStudy
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 FEATURES = (*MEASUREMENTS, "petal_area", "petal_ratio")
 NUMERIC_COLUMNS = (*FEATURES, "target")
 CLASSES = 3
 
+STUDY = ClassificationStudy("flower_id", FEATURES, "target", CLASSES)
+
 
 def species_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The species' names, listed by class code."""
@@ -25,10 +24,6 @@ def species_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [names[code] for code in range(CLASSES)]
 
 
-def has_known_species() -> Column:
-    return F.col("target").between(0, CLASSES - 1)
-
-
 def with_petal_features(df: DataFrame) -> DataFrame:
     """Add the petal's size and shape, which tell species apart where lengths overlap."""
     sized = with_product(df, "petal_length", "petal_width", "petal_area")
@@ -45,26 +40,6 @@ def with_reading_features(feed: DataFrame) -> DataFrame:
     return with_petal_features(expand_features(feed, "measurements", MEASUREMENTS))
 
 
-def is_usable() -> Column:
-    """Whether a flower can be trained on: it has all features and a known species."""
-    return all_finite(FEATURES) & has_known_species()
-
-
-def split_flowers(flowers: DataFrame) -> Split:
-    """The usable flowers, unscaled, with 30% held out."""
-    usable = flowers.where(is_usable()).select("flower_id", *FEATURES, "target")
-    return train_test_split(usable, "flower_id")
-
-
-def prepare_flowers(flowers: DataFrame, scale_on: str = "all") -> tuple[Scaler, Split]:
-    """``split_flowers``, standardised by the statistics of 'all' its rows or of its 'train' side."""
-    if scale_on not in ("all", "train"):
-        raise ValueError(f"scale_on must be 'all' or 'train', not {scale_on!r}")
-    split = split_flowers(flowers)
-    scaler = fit_standard_scaler(split.rows if scale_on == "all" else split.train, FEATURES)
-    return scaler, split.with_rows(scaler.transform(split.rows))
-
-
 _PETAL_FEATURES_SQL = f"""
     {finite_sql("petal_length * petal_width")} AS petal_area,
     {finite_sql("petal_length / nullif(petal_width, 0)")} AS petal_ratio"""

@@ -10,8 +10,8 @@ from fitloom.functions.arrays import argmax, finite_maximum, has_length
 from fitloom.operators import classification_metrics as metrics
 from fitloom.operators.columns import with_argmax
 from fitloom.operators.joins import join_log
-from fitloom.plans.flowers.data import CLASSES, has_known_species, species_names
-from fitloom.plans.sql_parts import argmax_sql
+from fitloom.plans.flowers.data import CLASSES, STUDY, species_names
+from fitloom.plans.sql_parts import argmax_sql, class_report_sql
 from fitloom.sources.tables import read_table
 
 _BY_MODEL = ["model_name"]
@@ -77,7 +77,7 @@ def anomalous_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """``flower_id, target`` of the flowers against which a guess can be judged."""
     flowers = read_table(spark, data_dir, "flowers")
-    return flowers.where(has_known_species()).select("flower_id", "target")
+    return flowers.where(STUDY.has_class()).select("flower_id", "target")
 
 
 def _judged(spark: SparkSession, data_dir: str, said: Column, *keep: str) -> DataFrame:
@@ -107,9 +107,7 @@ JUDGED_GUESSES_SQL = f"""(
     SELECT g.*, target, CASE WHEN len(chances) = 3 THEN {argmax_sql("chances")} END AS favoured
     FROM {_GUESSES_SQL} g JOIN flowers USING (flower_id) WHERE target IN (0, 1, 2))"""
 
-_CODES_AND_CLASSES_SQL = f"""
-    coded AS (SELECT * FROM {JUDGED_GUESSES_SQL} WHERE guessed IS NOT NULL),
-    classes AS (SELECT DISTINCT model_name, unnest([target, guessed]) AS code FROM coded)"""
+_CODED_GUESSES_SQL = f"SELECT * FROM {JUDGED_GUESSES_SQL} WHERE guessed IS NOT NULL"
 
 MOST_PROBABLE_CLASS_SQL = f"""
     SELECT guess_id, {argmax_sql("chances")} AS prediction, list_max(chances) AS confidence
@@ -137,29 +135,14 @@ GENERALIZATION_GAP_SQL = f"""
     WHERE correct IS NOT NULL AND side IN ('train', 'test') GROUP BY model_name"""
 
 CONFUSION_COUNTS_SQL = f"""
-    WITH {_CODES_AND_CLASSES_SQL}
+    WITH coded AS ({_CODED_GUESSES_SQL}),
+    classes AS (SELECT DISTINCT model_name, unnest([target, guessed]) AS code FROM coded)
     SELECT a.model_name, a.code AS actual, p.code AS predicted, count(guess_id) AS n
     FROM classes a JOIN classes p USING (model_name)
     LEFT JOIN coded c ON c.model_name = a.model_name AND target = a.code AND guessed = p.code
     GROUP BY ALL"""
 
-PER_CLASS_REPORT_SQL = f"""
-    WITH {_CODES_AND_CLASSES_SQL},
-    scores AS (
-        SELECT model_name, code, count(*) FILTER (target = code) AS support,
-               coalesce(avg((target = code)::INT) FILTER (guessed = code), 0) AS p,
-               coalesce(avg((guessed = code)::INT) FILTER (target = code), 0) AS r,
-               coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1
-        FROM classes JOIN coded USING (model_name) GROUP BY model_name, code)
-    SELECT model_name, code::VARCHAR AS label, name, p AS precision, r AS recall, f1, support
-    FROM scores LEFT JOIN species ON target = code
-    UNION ALL SELECT model_name, 'macro avg', NULL, avg(p), avg(r), avg(f1), sum(support)::BIGINT
-    FROM scores GROUP BY model_name
-    UNION ALL SELECT model_name, 'weighted avg', NULL, weighted_avg(p, support),
-                     weighted_avg(r, support), weighted_avg(f1, support), sum(support)::BIGINT
-    FROM scores GROUP BY model_name
-    UNION ALL SELECT model_name, 'accuracy', NULL, NULL, NULL, accuracy, n
-    FROM ({MODEL_ACCURACY_SQL})"""
+PER_CLASS_REPORT_SQL = class_report_sql(_CODED_GUESSES_SQL)
 
 ANOMALOUS_FLOWERS_SQL = f"""
     SELECT flower_id, target, count(DISTINCT model_name) AS n_models, count(*) AS n_guesses,

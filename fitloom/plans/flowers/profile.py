@@ -9,7 +9,7 @@ from fitloom.operators.correlation import correlations
 from fitloom.operators.density import class_densities
 from fitloom.operators.histograms import histograms, pair_bins, scatter_points
 from fitloom.operators.profile import group_means
-from fitloom.operators.sampling import sample_per_class
+from fitloom.operators.sampling import head, sample_per_class
 from fitloom.operators.separation import class_separation
 from fitloom.plans.flowers.data import (
     CLASSES,
@@ -17,15 +17,21 @@ from fitloom.plans.flowers.data import (
     FLOWER_FEATURES_SQL,
     MEASUREMENTS,
     NUMERIC_COLUMNS,
-    has_known_species,
+    STUDY,
     read_flowers,
     species_names,
 )
-from fitloom.plans.sql_parts import all_finite_sql, each
+from fitloom.plans.sql_parts import all_finite_sql, correlations_sql, each
 
 _SAMPLE_PER_SPECIES = 150
 
 
+def preview_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five flowers with the smallest ids, with their derived features and species names."""
+    first = head(read_flowers(spark, data_dir).select("flower_id", *NUMERIC_COLUMNS), "flower_id")
+    return decode_label(first, "target", species_names(spark, data_dir), "name")
+
+
 def species_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical values of each species: its number of flowers and the mean of every column."""
     averaged = (*MEASUREMENTS, "target", "petal_area", "petal_ratio")
@@ -80,12 +86,12 @@ def species_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blank_unknown_targets(flowers: DataFrame) -> DataFrame:
     """Make codes that are no species missing, so that they do not distort the code's profile."""
-    return flowers.withColumn("target", F.when(has_known_species(), F.col("target")))
+    return flowers.withColumn("target", F.when(STUDY.has_class(), F.col("target")))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flowers of a known ``species``. They are grouped by its code, and only results get names."""
-    flowers = read_flowers(spark, data_dir).where(has_known_species())
+    flowers = read_flowers(spark, data_dir).where(STUDY.has_class())
     return flowers.withColumn("species", F.col("target"))
 
 
@@ -103,19 +109,6 @@ def present_values_sql(rows: str, key: str) -> str:
              UNPIVOT (value FOR feature IN ({", ".join(NUMERIC_COLUMNS)}))"""
 
 
-def correlations_sql(values: str) -> str:
-    return f"""
-        WITH v AS ({values}), names AS (SELECT unnest({list(NUMERIC_COLUMNS)}) AS name),
-        found AS (
-            SELECT x.feature AS feature_x, y.feature AS feature_y, count(*) AS n_pairs,
-                   CASE WHEN min(x.value) < max(x.value) AND min(y.value) < max(y.value)
-                        THEN corr(x.value, y.value) END AS r
-            FROM v x JOIN v y USING (id) GROUP BY ALL)
-        SELECT feature_x, feature_y, coalesce(n_pairs, 0) AS n_pairs, r
-        FROM (SELECT x.name AS feature_x, y.name AS feature_y FROM names x, names y)
-        LEFT JOIN found USING (feature_x, feature_y)"""
-
-
 def _bins_sql(bins: int) -> str:
     """``feature, bin, lo, hi, closed`` over the values ``v``."""
     return f"""
@@ -143,12 +136,17 @@ _NAMED_MEASUREMENTS_SQL = f"""
     SELECT id, name, feature, value FROM ({_VALUES_SQL}) JOIN species ON target = code
     WHERE feature IN {MEASUREMENTS}"""
 
+PREVIEW_FLOWERS_SQL = f"""
+    SELECT flower_id, {each("f.{0}", MEASUREMENTS)}, petal_area, petal_ratio, f.target, name
+    FROM flowers f JOIN {FLOWER_FEATURES_SQL} USING (flower_id)
+    LEFT JOIN species s ON s.target = f.target ORDER BY flower_id LIMIT 5"""
+
 SPECIES_MEANS_SQL = f"""
     SELECT name, count(*) AS n_flowers, {each("avg({0}) AS {0}", MEASUREMENTS)},
            avg(target) AS target, avg(petal_area) AS petal_area, avg(petal_ratio) AS petal_ratio
     FROM {FLOWER_FEATURES_SQL} JOIN species USING (target) GROUP BY name"""
 
-FLOWER_CORRELATIONS_SQL = correlations_sql(_VALUES_SQL)
+FLOWER_CORRELATIONS_SQL = correlations_sql(_VALUES_SQL, NUMERIC_COLUMNS)
 
 FLOWER_HISTOGRAMS_SQL = histograms_sql(_VALUES_SQL)
 

@@ -1,17 +1,10 @@
 """The profiling run: from the raw feed of readings to the tables behind every plot."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.concurrency import run_together
 from fitloom.functions.arrays import has_length
 from fitloom.operators.columns import decode_label
-from fitloom.operators.correlation import correlations
-from fitloom.operators.density import class_densities
-from fitloom.operators.histograms import histograms, pair_bins
-from fitloom.operators.profile import group_means
 from fitloom.plans.flowers.data import (
     MEASUREMENTS,
     NUMERIC_COLUMNS,
@@ -19,15 +12,12 @@ from fitloom.plans.flowers.data import (
     species_names,
     with_reading_features,
 )
-from fitloom.plans.flowers.profile import (
-    blank_unknown_targets,
-    correlations_sql,
-    histograms_sql,
-    present_values_sql,
-)
+from fitloom.plans.flowers.profile import blank_unknown_targets, histograms_sql, present_values_sql
 from fitloom.plans.runs import open_run
+from fitloom.plans.sql_parts import correlations_sql
 from fitloom.sources.small import small_table
 from fitloom.sources.tables import read_table
+from fitloom.studies.profiling import profile_table
 
 
 def flower_profile_job(
@@ -42,18 +32,10 @@ def flower_profile_job(
     feed, names = read_table(spark, data_dir, "flower_feed"), species_names(spark, data_dir)
     output = open_run(spark, data_dir, output_dir, "flower_profile_job", ["flower_feed", "species"])
     readings = output.write("readings", _named_readings(feed, names))
-    labelled = readings.where(F.isnotnull("name"))
-    profiles = {
-        "means": lambda: _means_of_every_species(labelled, names),
-        "correlations": lambda: correlations(readings, NUMERIC_COLUMNS),
-        "histograms": lambda: histograms(readings, NUMERIC_COLUMNS),
-        "densities": lambda: class_densities(labelled, MEASUREMENTS, "name"),
-        "pair_counts": lambda: pair_bins(labelled, MEASUREMENTS, "name"),
-        "wrong_lengths": lambda: _wrong_lengths(feed),
-    }
-    steps = (partial(output.table, name, build) for name, build in profiles.items())
-    stored = dict(zip(profiles, run_together(spark, *steps)))
-    return _summary(stored["means"], stored["correlations"], stored["histograms"])
+    output.write("wrong_lengths", _wrong_lengths(feed))
+    stored = profile_table(readings, output, NUMERIC_COLUMNS, by="name", paired=MEASUREMENTS)
+    means = small_table(spark, zip(names), "name string").join(stored["means"], "name", "left")
+    return _summary(means, stored["correlations"], stored["histograms"])
 
 
 def _named_readings(feed: DataFrame, names: list[str]) -> DataFrame:
@@ -69,12 +51,6 @@ def _wrong_lengths(feed: DataFrame) -> DataFrame:
     return by_length.agg(F.count_distinct("reading_id").alias("n_readings"))
 
 
-def _means_of_every_species(labelled: DataFrame, names: list[str]) -> DataFrame:
-    species = small_table(labelled.sparkSession, zip(names), "name string")
-    means = group_means(labelled, ["name"], NUMERIC_COLUMNS, count="n_readings")
-    return species.join(means, "name", "left").fillna(0, "n_readings")
-
-
 def _summary(means: DataFrame, correlated: DataFrame, counted: DataFrame) -> DataFrame:
     def section(name: str, table: DataFrame, feature: str, item: str, value: str) -> DataFrame:
         return table.select(
@@ -98,5 +74,6 @@ READING_PROFILE_SQL = f"""
     SELECT 'mean' AS section, f.feature, name AS item, avg(value) AS value
     FROM (SELECT *, unnest({list(NUMERIC_COLUMNS)}) AS feature FROM species) f
     LEFT JOIN ({_VALUES_SQL}) v ON v.feature = f.feature AND code = target GROUP BY ALL
-    UNION ALL SELECT 'correlation', feature_x, feature_y, r FROM ({correlations_sql(_VALUES_SQL)})
+    UNION ALL SELECT 'correlation', feature_x, feature_y, r
+    FROM ({correlations_sql(_VALUES_SQL, NUMERIC_COLUMNS)})
     UNION ALL SELECT 'histogram', feature, bin::VARCHAR, n FROM ({histograms_sql(_VALUES_SQL)})"""

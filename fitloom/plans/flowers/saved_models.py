@@ -16,7 +16,7 @@ from fitloom.plans.flowers.data import (
     FEATURES,
     FLOWER_FEATURES_SQL,
     MEASUREMENTS,
-    is_usable,
+    STUDY,
     read_flowers,
     with_petal_features,
 )
@@ -44,6 +44,15 @@ def saved_network(spark: SparkSession, data_dir: str) -> Network:
     return Network.from_table(read_table(spark, data_dir, "saved_units"), NETWORK, FEATURES)
 
 
+def saved_forest(spark: SparkSession, data_dir: str) -> TreeEnsemble:
+    nodes = read_table(spark, data_dir, "saved_trees")
+    return TreeEnsemble.from_table(nodes, FOREST, FEATURES, CLASSES)
+
+
+def saved_svm(spark: SparkSession, data_dir: str) -> LinearSvm:
+    return LinearSvm.from_table(read_table(spark, data_dir, "saved_units"), SVM, FEATURES, CLASSES)
+
+
 def score_saved_flower_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flower's class probabilities and class under the saved network."""
     scored = saved_network(spark, data_dir).transform(_scaled_flowers(spark, data_dir))
@@ -52,16 +61,13 @@ def score_saved_flower_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flower's votes and class under the saved forest."""
-    nodes = read_table(spark, data_dir, "saved_trees")
-    forest = TreeEnsemble.from_table(nodes, FOREST, FEATURES, CLASSES)
-    scored = forest.transform(_scaled_flowers(spark, data_dir))
-    return scored.select("flower_id", "votes", "prediction")
+    scored = saved_forest(spark, data_dir).transform(_scaled_flowers(spark, data_dir))
+    return scored.select("flower_id", F.col("votes").cast("array<bigint>"), "prediction")
 
 
 def score_saved_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flower's margins and class under the saved support vector machine."""
-    svm = LinearSvm.from_table(read_table(spark, data_dir, "saved_units"), SVM, FEATURES, CLASSES)
-    scored = svm.transform(_scaled_flowers(spark, data_dir))
+    scored = saved_svm(spark, data_dir).transform(_scaled_flowers(spark, data_dir))
     return scored.select("flower_id", "margins", "prediction")
 
 
@@ -77,17 +83,22 @@ def measurement_shift_stability(spark: SparkSession, data_dir: str) -> DataFrame
         errors_cm = [mm / 10 if measurement == name else 0.0 for measurement, mm in trials]
         return F.col(f"measured.{name}") + F.get(F.lit(errors_cm), "trial")
 
-    flowers = read_table(spark, data_dir, "flowers").withColumn("measured", F.struct(*MEASUREMENTS))
+    # Flowers with equal measurements are classified once, and count as often as they occur.
+    distinct = read_table(spark, data_dir, "flowers").groupBy(*MEASUREMENTS).count()
+    each_trial = F.explode(F.lit(list(range(len(trials))))).alias("trial")
     remeasured = (
-        classify(flowers, "before")
-        .select("before", "measured", F.explode(F.lit(list(range(len(trials))))).alias("trial"))
+        classify(distinct.withColumn("measured", F.struct(*MEASUREMENTS)), "before")
+        .select("count", "before", "measured", each_trial)
         .withColumns({name: shifted(name) for name in MEASUREMENTS})
     )
     changed = F.col("before") != F.col("after")
     counts = (
         classify(remeasured, "after")
         .groupBy("trial")
-        .agg(F.count(changed).alias("n"), F.count_if(changed).alias("n_changed"))
+        .agg(
+            F.sum(F.when(changed.isNotNull(), F.col("count"))).alias("n"),
+            F.sum(F.when(changed, F.col("count"))).alias("n_changed"),
+        )
     )
     numbered = ((number, *trial) for number, trial in enumerate(trials))
     return (
@@ -109,8 +120,9 @@ def resumed_network_training(
     """
     inputs = ["flowers", "saved_units", "saved_scalers"]
     output = open_run(spark, data_dir, output_dir, "resumed_network_training", inputs)
+    checkpoints = Checkpoints(output.child("progress"))
     for last_step in _SESSION_ENDS:
-        progress = training_session(spark, data_dir, Checkpoints(output.child("progress")), last_step)
+        progress = training_session(spark, data_dir, checkpoints, last_step)
     output.write("units", progress.learner.network.to_table(spark, NETWORK))
     history = progress.history_table(spark, "step")
     return history.select("step", F.col("n_train").alias("n"), "loss", "accuracy")
@@ -122,7 +134,7 @@ def training_session(
     """Go on from the stored progress, or from the saved network, and store it at ``last_step``."""
     progress = checkpoints.latest() or Progress.start(saved_network(spark, data_dir))
     if progress.learner.steps < last_step:
-        usable = read_flowers(spark, data_dir).where(is_usable())
+        usable = read_flowers(spark, data_dir).where(STUDY.is_usable())
         flowers = saved_scaler(spark, data_dir).transform(usable)
         progress = take_steps(flowers, progress, "target", last_step)
         checkpoints.save(progress)

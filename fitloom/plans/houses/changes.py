@@ -54,4 +54,5 @@ REFRESHED_STATISTICS_SQL = f"""
     SELECT feature, a.n_finite AS n, a.min_value, a.max_value, a.mean, a.deviation,
            a.min_value IS DISTINCT FROM b.min_value
            OR a.max_value IS DISTINCT FROM b.max_value AS range_changed
-    FROM ({column_profile_sql("merged")}) a JOIN ({column_profile_sql("houses")}) b USING (feature)"""
+    FROM ({column_profile_sql("merged")}) a
+    JOIN ({column_profile_sql("houses")}) b USING (feature)"""

@@ -1,16 +1,16 @@
-"""The housing tables as the study sees them: features, usable sales and the shared split."""
+"""The housing tables as the study sees them: their features and price."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.functions.numeric import all_finite
-from fitloom.operators.scaling import Scaler, fit_minmax_scaler
-from fitloom.operators.split import Split, train_test_split
 from fitloom.plans.sql_parts import all_finite_sql
 from fitloom.sources.tables import read_table
+from fitloom.studies.regression import RegressionStudy
 
 FEATURES = ("income", "house_age", "rooms", "bedrooms", "population")
 NUMERIC_COLUMNS = (*FEATURES, "price")
 
+STUDY = RegressionStudy("house_id", FEATURES, "price")
+
 # The whole-number columns, and the neighbourhood averages that they are cut from.
 WHOLE_NUMBERS = {"whole_age": "house_age", "whole_rooms": "rooms", "whole_bedrooms": "bedrooms"}
 
@@ -19,27 +19,6 @@ def read_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "houses")
 
 
-def split_sales(sales: DataFrame, key: str = "house_id") -> Split:
-    """The sales that have a price and all features, with 30% held out."""
-    usable = sales.where(all_finite(NUMERIC_COLUMNS)).select(key, *NUMERIC_COLUMNS)
-    return train_test_split(usable, key)
-
-
-def scale_sales(split: Split) -> tuple[Scaler, Split]:
-    """The split with features and price scaled by the ranges of its training side."""
-    scaler = fit_minmax_scaler(split.train, NUMERIC_COLUMNS)
-    return scaler, split.with_rows(scaler.transform(split.rows))
-
-
-def predict_dollars(sales: DataFrame, scaler: Scaler, model, out: str = "prediction") -> DataFrame:
-    """Add ``out`` in dollars, and ``<out>_scaled``, from a model that works on scaled values.
-
-    The features must be scaled already.
-    """
-    scored = model.transform(sales, f"{out}_scaled")
-    return scored.withColumn(out, scaler.restored(f"{out}_scaled", "price"))
-
-
 SPLIT_HOUSES_SQL = f"""(
     SELECT *, CASE WHEN row_number() OVER (ORDER BY md5('42:' || house_id))
                         <= (3 * count(*) OVER () + 9) // 10 THEN 'test' ELSE 'train' END AS side

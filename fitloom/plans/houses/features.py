@@ -10,10 +10,9 @@ from fitloom.plans.houses.data import (
     FEATURES,
     NUMERIC_COLUMNS,
     SPLIT_HOUSES_SQL,
+    STUDY,
     WHOLE_NUMBERS,
     read_houses,
-    scale_sales,
-    split_sales,
 )
 from fitloom.plans.runs import open_run
 from fitloom.plans.sql_parts import all_finite_sql, each, finite_sql
@@ -60,7 +59,7 @@ def minmax_scaling_and_inverse(
     Stores the scales of the features and of the price in ``scaler``.
     """
     output = open_run(spark, data_dir, output_dir, "minmax_scaling_and_inverse", ["houses"])
-    scaler, scaled = scale_sales(split_sales(read_houses(spark, data_dir)))
+    scaler, scaled = STUDY.scale(STUDY.split(read_houses(spark, data_dir)))
     output.write("scaler", scaler.to_table(spark))
     restored = scaler.restored("price", "price").alias("price_restored")
     return scaled.rows.select("house_id", "side", *NUMERIC_COLUMNS, restored)
@@ -97,4 +96,5 @@ MINMAX_SCALING_SQL = f"""
     SELECT house_id, side, {each("({0} - {0}_low) / {0}_range AS {0}", NUMERIC_COLUMNS)},
            h.price AS price_restored
     FROM {SPLIT_HOUSES_SQL} h,
-         (SELECT {each(_RANGE_SQL, NUMERIC_COLUMNS)} FROM {SPLIT_HOUSES_SQL} WHERE side = 'train')"""
+         (SELECT {each(_RANGE_SQL, NUMERIC_COLUMNS)}
+          FROM {SPLIT_HOUSES_SQL} WHERE side = 'train')"""

@@ -26,7 +26,8 @@ HEADER = {
 }
 
 RECORD_SCHEMA = StructType(
-    [StructField(name, DoubleType() if name in NUMERIC_COLUMNS else StringType()) for name in HEADER]
+    [StructField(name, DoubleType()) for name in NUMERIC_COLUMNS]
+    + [StructField("address", StringType())]
 )
 EXPORT_SCHEMA = StructType(
     [StructField("house_id", LongType())]
@@ -52,7 +53,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the houses to the CSV folder ``houses_csv``, and scan it back, checking each header."""
+    """Export the houses to the folder ``houses_csv``, and scan it back, checking each header."""
     output = open_run(spark, data_dir, output_dir, "csv_file_round_trip", ["houses"])
     address = F.nullif("address", F.lit(""))
     houses = read_houses(spark, data_dir).select("house_id", *map(finite, NUMERIC_COLUMNS), address)

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from fitloom.functions.dates import utc_month
 from fitloom.functions.hashing import fold
 from fitloom.functions.numeric import all_finite
-from fitloom.models.blocks import NoTrainingRows
-from fitloom.models.least_squares import LinearModel, fit_linear_regression, fit_per_group
+from fitloom.models.examples import NoTrainingRows
+from fitloom.models.least_squares import fit_per_group
 from fitloom.models.linear_validation import backtest, cross_validate, feature_ablation
-from fitloom.plans.houses.data import FEATURES, read_houses, split_sales
+from fitloom.plans.houses.data import FEATURES, STUDY, read_houses
 from fitloom.plans.runs import empty_without_training_rows, open_run
-from fitloom.sources.folders import OutputFolder
 
 _FOLDS = 5
 _MIN_TOWN_SALES = 30
@@ -21,8 +20,8 @@ _MIN_EARLIER_SALES = 100
 @empty_without_training_rows("feature string, coefficient double, rank int")
 def ranked_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one unit of each feature adds to the price, largest first."""
-    split = split_sales(read_houses(spark, data_dir))
-    return fit_linear_regression(split.train, FEATURES, "price").coefficients(spark)
+    split = STUDY.split(read_houses(spark, data_dir))
+    return STUDY.train_linear(split.train).coefficients(spark)
 
 
 def least_squares_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def least_squares_cross_validation(spark: SparkSession, data_dir: str) -> DataFr
 )
 def price_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors with all features and without each one, to show what each adds."""
-    errors = feature_ablation(split_sales(read_houses(spark, data_dir)), FEATURES, "price")
+    errors = feature_ablation(STUDY.split(read_houses(spark, data_dir)), FEATURES, "price")
     return errors.select("left_out", F.col("n").alias("n_test"), "mae", "mse", "rmse", "r2")
 
 
@@ -66,17 +65,8 @@ def value_unpriced_houses(
     output = open_run(spark, data_dir, output_dir, "value_unpriced_houses", ["houses"])
     houses = read_houses(spark, data_dir)
     try:
-        value = stored_linear_model(output, houses).prediction()
+        value = STUDY.stored_linear(output, houses).prediction()
     except NoTrainingRows:
         value = F.lit(None).cast("double")
     unpriced = houses.where(~all_finite(["price"]))
     return output.write("valuations", unpriced.select("house_id", value.alias("prediction")))
-
-
-def stored_linear_model(folder: OutputFolder, sales: DataFrame) -> LinearModel:
-    """The folder's ``model``, which is first fitted on ``sales`` if it does not exist."""
-
-    def fit() -> DataFrame:
-        return fit_linear_regression(sales, FEATURES, "price").to_table(folder.spark)
-
-    return LinearModel.from_table(folder.table("model", fit), FEATURES)

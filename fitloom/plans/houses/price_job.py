@@ -1,87 +1,23 @@
 """The whole housing study as one restartable run."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fitloom.concurrency import run_together
-from fitloom.models.least_squares import LinearModel
-from fitloom.models.network import Network
-from fitloom.models.network_progress import Checkpoints
-from fitloom.models.trees import TreeEnsemble
 from fitloom.operators.columns import with_truncated
-from fitloom.operators.regression_metrics import compare_models
-from fitloom.operators.split import Split
-from fitloom.plans.houses import ingest, regressors
-from fitloom.plans.houses.data import (
-    FEATURES,
-    WHOLE_NUMBERS,
-    predict_dollars,
-    scale_sales,
-    split_sales,
-)
-from fitloom.plans.houses.linear_prices import stored_linear_model
+from fitloom.plans.houses import ingest
+from fitloom.plans.houses.data import STUDY, WHOLE_NUMBERS
 from fitloom.plans.runs import open_run
-from fitloom.sources.folders import OutputFolder
 from fitloom.sources.tables import read_table
 
-_MODELS = ("linear", "network", "boosted")
-
 
 def house_price_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw CSV records, train all three regressors on one split and compare them in dollars.
 
-    Every stage is stored, and a rerun goes on from the stages that exist:
-
-    - ``records`` (typed, with whole-number age, rooms and bedrooms) and ``quarantine``;
-    - ``prepared`` (the split) and ``scaler``;
-    - ``linear`` (with ranked coefficients), ``network`` (with history) and ``boosted``;
-    - ``predictions`` and ``comparison``.
+    Stores ``records`` (typed, with whole-number age, rooms and bedrooms), ``quarantine``, and the
+    stages that ``RegressionStudy.run`` lists.
     """
     raw = read_table(spark, data_dir, "house_records")
     output = open_run(spark, data_dir, output_dir, "house_price_job", ["house_records"])
     records = ingest.load_records(output, with_truncated(ingest.parse_sales(raw), WHOLE_NUMBERS))
-    sales = ingest.accepted(records)
-    split = Split.of(output.table("prepared", lambda: split_sales(sales, "record_id").rows))
-    scaler, scaled = scale_sales(split)
-    output.write("scaler", scaler.to_table(spark))
-
-    linear, network, boosted = run_together(
-        spark,
-        partial(_stored_linear, output.child("linear"), split),
-        partial(_stored_network, output.child("network"), scaled),
-        partial(_stored_booster, output.child("boosted"), scaled),
-    )
-    test = scaler.only(FEATURES).transform(linear.transform(split.test, "linear"))
-    test = predict_dollars(test, scaler, network, "network")
-    test = predict_dollars(test, scaler, boosted, "boosted")
-    predictions = output.write("predictions", test.select("record_id", "price", *_MODELS))
-
-    comparison = compare_models(predictions, "price", {name: name for name in _MODELS}).select(
-        "model",
-        F.lit(split.n_train).cast("bigint").alias("n_train"),
-        F.col("n").alias("n_test"),
-        *("mae", "mse", "rmse", "r2"),
-    )
-    return output.write("comparison", comparison)
-
-
-def _stored_linear(folder: OutputFolder, split: Split) -> LinearModel:
-    model = stored_linear_model(folder, split.train)
-    folder.write("coefficients", model.coefficients(folder.spark))
-    return model
-
-
-def _stored_network(folder: OutputFolder, scaled: Split) -> Network:
-    trained = regressors.train_network(scaled, "record_id", Checkpoints(folder.child("progress")))
-    folder.write("units", trained.network.to_table(folder.spark, "network"))
-    folder.write("history", trained.history(folder.spark))
-    return trained.network
-
-
-def _stored_booster(folder: OutputFolder, scaled: Split) -> TreeEnsemble:
-    def fit() -> DataFrame:
-        return regressors.train_booster(scaled).to_table(folder.spark, "boosted")
-
-    return TreeEnsemble.from_table(folder.table("trees", fit), "boosted", FEATURES)
+    return replace(STUDY, key="record_id").run(ingest.accepted(records), output)

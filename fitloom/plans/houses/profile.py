@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.columns import long_form, select_columns, with_truncated
+from fitloom.operators.correlation import correlations
 from fitloom.operators.profile import approx_percentiles, column_profile, group_means
 from fitloom.operators.sampling import head
 from fitloom.plans.houses.data import NUMERIC_COLUMNS, WHOLE_NUMBERS, read_houses
 from fitloom.plans.houses.features import truncated_sql
-from fitloom.plans.sql_parts import each, finite_sql
+from fitloom.plans.sql_parts import correlations_sql, each, finite_sql
 
 _AVERAGED = ("income", "house_age", "population", "price")
 
@@ -23,6 +24,11 @@ def house_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(read_houses(spark, data_dir), NUMERIC_COLUMNS)
 
 
+def house_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix of the features and the price, to see if a linear model will do."""
+    return correlations(read_houses(spark, data_dir), NUMERIC_COLUMNS)
+
+
 def price_by_house_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price and neighbourhood statistics for each whole number of rooms and bedrooms."""
     size = ["whole_rooms", "whole_bedrooms"]
@@ -53,6 +59,13 @@ PREVIEW_HOUSES_SQL = f"""
 
 HOUSE_COLUMN_PROFILE_SQL = column_profile_sql("houses")
 
+_FINITE_VALUES_SQL = f"""
+    SELECT house_id AS id, feature, value
+    FROM houses UNPIVOT (value FOR feature IN ({", ".join(NUMERIC_COLUMNS)}))
+    WHERE isfinite(value)"""
+
+HOUSE_CORRELATIONS_SQL = correlations_sql(_FINITE_VALUES_SQL, NUMERIC_COLUMNS)
+
 PRICE_BY_HOUSE_SIZE_SQL = f"""
     SELECT {truncated_sql("rooms")} AS whole_rooms, {truncated_sql("bedrooms")} AS whole_bedrooms,
            count(*) AS n_houses, {each("avg(" + finite_sql("{0}") + ") AS mean_{0}", _AVERAGED)}

@@ -7,20 +7,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.models.boosting import Boosting, fit_boosted_grid, fit_boosted_trees
-from fitloom.models.least_squares import fit_linear_regression
-from fitloom.models.network_progress import Checkpoints
-from fitloom.models.network_training import TrainedNetwork, fit_neural_regressor
-from fitloom.models.trees import TreeEnsemble
+from fitloom.models.boosting import Boosting, fit_boosted_grid
+from fitloom.models.scoring import Model
 from fitloom.operators.regression_metrics import compare_models, regression_errors
-from fitloom.operators.split import Split, is_test
-from fitloom.plans.houses.data import (
-    FEATURES,
-    predict_dollars,
-    read_houses,
-    scale_sales,
-    split_sales,
-)
+from fitloom.operators.split import Split
+from fitloom.plans.houses.data import FEATURES, STUDY, read_houses
 from fitloom.plans.runs import empty_without_training_rows, open_run
 from fitloom.sources.small import small_table
 
@@ -28,19 +19,6 @@ _PREDICTIONS = "house_id bigint, price double, prediction double"
 _SEARCHED_DEPTHS, _SEARCHED_RATES = (3, 5), (0.1, 0.3)
 
 
-def train_network(
-    scaled: Split, key: str = "house_id", checkpoints: Checkpoints | None = None
-) -> TrainedNetwork:
-    """The test side also decides when to stop, so its scores are slightly optimistic."""
-    return fit_neural_regressor(
-        scaled.rows, FEATURES, "price", key, is_test(), checkpoints=checkpoints
-    )
-
-
-def train_booster(scaled: Split) -> TreeEnsemble:
-    return fit_boosted_trees(scaled.train, FEATURES, "price")
-
-
 @empty_without_training_rows(_PREDICTIONS)
 def least_squares_regressor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -48,7 +26,7 @@ def least_squares_regressor(
     """Predict the test prices by least squares. Stores ``predictions`` and their ``errors``."""
 
     def predict(split: Split) -> DataFrame:
-        return fit_linear_regression(split.train, FEATURES, "price").transform(split.test)
+        return STUDY.train_linear(split.train).transform(split.test)
 
     return _report(spark, data_dir, output_dir, "least_squares_regressor", predict)
 
@@ -58,7 +36,7 @@ def neural_regressor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict the test prices by the network. Stores ``predictions`` and their ``errors``."""
-    predict = partial(_predict_from_scaled, train_network)
+    predict = partial(_predict_from_scaled, STUDY.train_network)
     return _report(spark, data_dir, output_dir, "neural_regressor", predict)
 
 
@@ -67,7 +45,7 @@ def boosted_regressor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict the test prices by boosted trees. Stores ``predictions`` and their ``errors``."""
-    predict = partial(_predict_from_scaled, train_booster)
+    predict = partial(_predict_from_scaled, STUDY.train_booster)
     return _report(spark, data_dir, output_dir, "boosted_regressor", predict)
 
 
@@ -77,8 +55,8 @@ def boosted_regressor(
 )
 def regressor_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's errors after each epoch, in scaled units. The last epoch is delivered."""
-    _, scaled = scale_sales(split_sales(read_houses(spark, data_dir)))
-    return train_network(scaled).history(spark).drop("kept")
+    _, scaled = STUDY.scale(STUDY.split(read_houses(spark, data_dir)))
+    return STUDY.train_network(scaled).history(spark).drop("kept")
 
 
 @empty_without_training_rows(
@@ -87,16 +65,14 @@ def regressor_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of boosted trees for two depths and two learning rates, marking the lowest."""
-    split = split_sales(read_houses(spark, data_dir))
-    scaler, scaled = scale_sales(split)
+    split = STUDY.split(read_houses(spark, data_dir))
+    scaler, scaled = STUDY.scale(split)
     grid = {
         f"candidate{at}": Boosting(max_depth=depth, learning_rate=rate)
         for at, (depth, rate) in enumerate(product(_SEARCHED_DEPTHS, _SEARCHED_RATES))
     }
     models = fit_boosted_grid(scaled.train, FEATURES, "price", list(grid.values()))
-    test = scaler.only(FEATURES).transform(split.test)
-    for name, model in zip(grid, models):
-        test = predict_dollars(test, scaler, model, name)
+    test = STUDY.predict(split.test, scaler, **dict(zip(grid, models)))
 
     candidates = small_table(
         spark,
@@ -115,9 +91,9 @@ def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _predict_from_scaled(train: Callable, split: Split) -> DataFrame:
-    scaler, scaled = scale_sales(split)
-    return predict_dollars(scaler.only(FEATURES).transform(split.test), scaler, train(scaled))
+def _predict_from_scaled(train: Callable[[Split], Model], split: Split) -> DataFrame:
+    scaler, scaled = STUDY.scale(split)
+    return STUDY.predict(split.test, scaler, prediction=train(scaled))
 
 
 def _report(
@@ -128,7 +104,7 @@ def _report(
     predict: Callable[[Split], DataFrame],
 ) -> DataFrame:
     def test_predictions() -> DataFrame:
-        scored = predict(split_sales(read_houses(spark, data_dir)))
+        scored = predict(STUDY.split(read_houses(spark, data_dir)))
         return scored.select("house_id", "price", "prediction")
 
     output = open_run(spark, data_dir, output_dir, job, ["houses"])

@@ -1,4 +1,4 @@
-"""Using the saved price models: valuing houses, and adapting the network to current sales."""
+"""Using the saved price models: valuing houses, judging the models and adapting the network."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,11 @@ from fitloom.functions.numeric import all_finite
 from fitloom.models.network import Network
 from fitloom.models.network_progress import Progress
 from fitloom.models.network_training import take_steps
+from fitloom.models.scoring import Model
 from fitloom.models.trees import TreeEnsemble
+from fitloom.operators.regression_metrics import compare_models
 from fitloom.operators.scaling import Scaler
-from fitloom.plans.houses.data import FEATURES, NUMERIC_COLUMNS, predict_dollars, read_houses
+from fitloom.plans.houses.data import FEATURES, NUMERIC_COLUMNS, STUDY, read_houses
 from fitloom.plans.runs import empty_without_training_rows, open_run
 from fitloom.plans.sql_parts import reached_leaves_sql, scaled_inputs_sql, unit_outputs_sql
 from fitloom.sources.tables import read_table
@@ -26,8 +28,19 @@ def score_saved_price_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every house's value under the saved boosted trees, scaled and in dollars."""
-    trees = TreeEnsemble.from_table(read_table(spark, data_dir, "saved_trees"), BOOSTER, FEATURES)
-    return _valuations(spark, data_dir, trees)
+    return _valuations(spark, data_dir, _saved_booster(spark, data_dir))
+
+
+@empty_without_training_rows(
+    "model string, n bigint, mae double, mse double, rmse double, bias double, r2 double, rank int"
+)
+def saved_regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both saved models against a fresh least-squares fit, in dollars on the held-out houses."""
+    split = STUDY.split(read_houses(spark, data_dir))
+    saved = {NETWORK: _saved_network(spark, data_dir), BOOSTER: _saved_booster(spark, data_dir)}
+    test = STUDY.train_linear(split.train).transform(split.test, "least_squares")
+    test = STUDY.predict(test, _saved_scaler(spark, data_dir), **saved)
+    return compare_models(test, "price", {name: name for name in ("least_squares", *saved)})
 
 
 @empty_without_training_rows("step int, n bigint, loss double, mae double")
@@ -54,10 +67,13 @@ def _saved_network(spark: SparkSession, data_dir: str) -> Network:
     return Network.from_table(read_table(spark, data_dir, "saved_units"), NETWORK, FEATURES)
 
 
-def _valuations(spark: SparkSession, data_dir: str, model: Network | TreeEnsemble) -> DataFrame:
-    scaler = _saved_scaler(spark, data_dir)
-    houses = scaler.only(FEATURES).transform(read_houses(spark, data_dir))
-    valued = predict_dollars(houses, scaler, model)
+def _saved_booster(spark: SparkSession, data_dir: str) -> TreeEnsemble:
+    return TreeEnsemble.from_table(read_table(spark, data_dir, "saved_trees"), BOOSTER, FEATURES)
+
+
+def _valuations(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
+    houses, scaler = read_houses(spark, data_dir), _saved_scaler(spark, data_dir)
+    valued = STUDY.predict(houses, scaler, prediction=model)
     return valued.select("house_id", "prediction_scaled", "prediction")
 
 

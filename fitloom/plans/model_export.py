@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.concurrency import run_together
-from fitloom.models.forest import forest_nodes
 from fitloom.operators.scaling import Scaler
-from fitloom.plans.flowers import classifiers
 from fitloom.plans.flowers import saved_models as flower_models
-from fitloom.plans.flowers.data import CLASSES, FEATURES, prepare_flowers, read_flowers
-from fitloom.plans.houses import regressors
+from fitloom.plans.flowers.data import CLASSES, read_flowers
+from fitloom.plans.flowers.data import STUDY as FLOWER_STUDY
 from fitloom.plans.houses import saved_models as price_models
-from fitloom.plans.houses.data import read_houses, scale_sales, split_sales
+from fitloom.plans.houses.data import STUDY as PRICE_STUDY
+from fitloom.plans.houses.data import read_houses
 from fitloom.plans.runs import open_run
 
 
@@ -24,31 +23,32 @@ def export_trained_models(
 
     Stores ``saved_scalers.parquet``, ``saved_units.parquet`` and ``saved_trees.parquet``. They have
     the layout and model names of those input tables, so the scoring jobs can use them as they are.
+    The forest's leaves also keep their ``class_shares``.
+
     Returns all their rows, told apart by ``table_name``. A rerun keeps the models in ``trained``.
     """
     output = open_run(spark, data_dir, output_dir, "export_trained_models", ["flowers", "houses"])
     trained = output.child("trained")
     (flower_scaler, flowers), (price_scaler, sales) = run_together(
         spark,
-        lambda: prepare_flowers(read_flowers(spark, data_dir)),
-        lambda: scale_sales(split_sales(read_houses(spark, data_dir))),
+        lambda: FLOWER_STUDY.scale(FLOWER_STUDY.split(read_flowers(spark, data_dir))),
+        lambda: PRICE_STUDY.scale(PRICE_STUDY.split(read_houses(spark, data_dir))),
     )
 
     def flower_network(name: str) -> DataFrame:
-        return classifiers.train_network(flowers).network.to_table(spark, name)
+        return FLOWER_STUDY.train_network(flowers).network.to_table(spark, name)
 
     def price_network(name: str) -> DataFrame:
-        return regressors.train_network(sales).network.to_table(spark, name)
+        return PRICE_STUDY.train_network(sales).network.to_table(spark, name)
 
     def svm(name: str) -> DataFrame:
-        return classifiers.train_svm(flowers.train).to_table(spark, name, CLASSES)
+        return FLOWER_STUDY.train_svm(flowers.train).to_table(spark, name, CLASSES)
 
     def forest(name: str) -> DataFrame:
-        trained.publish("forest", lambda path: classifiers.train_forest(flowers.train).save(path))
-        return forest_nodes(spark, trained.location("forest"), FEATURES, name)
+        return FLOWER_STUDY.train_forest(flowers.train).ensemble.to_table(spark, name)
 
     def booster(name: str) -> DataFrame:
-        return regressors.train_booster(sales).to_table(spark, name)
+        return PRICE_STUDY.train_booster(sales).to_table(spark, name)
 
     trainers = {
         flower_models.NETWORK: flower_network,

@@ -6,7 +6,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.models.blocks import NoTrainingRows
+from fitloom.models.examples import NoTrainingRows
 from fitloom.sources.folders import OutputFolder
 from fitloom.sources.small import small_table
 from fitloom.sources.tables import table_path

@@ -20,6 +20,45 @@ def argmax_sql(values: str) -> str:
     return f"CAST(list_position({values}, list_max({values})) - 1 AS BIGINT)"
 
 
+def correlations_sql(values: str, features: Sequence[str]) -> str:
+    """The correlation matrix of the present ``id, feature, value`` rows of ``values``."""
+    return f"""
+        WITH v AS ({values}), names AS (SELECT unnest({list(features)}) AS name),
+        found AS (
+            SELECT x.feature AS feature_x, y.feature AS feature_y, count(*) AS n_pairs,
+                   CASE WHEN min(x.value) < max(x.value) AND min(y.value) < max(y.value)
+                        THEN corr(x.value, y.value) END AS r
+            FROM v x JOIN v y USING (id) GROUP BY ALL)
+        SELECT feature_x, feature_y, coalesce(n_pairs, 0) AS n_pairs, r
+        FROM (SELECT x.name AS feature_x, y.name AS feature_y FROM names x, names y)
+        LEFT JOIN found USING (feature_x, feature_y)"""
+
+
+def class_report_sql(outcomes: str) -> str:
+    """Each model's report, from the ``model_name, target, guessed`` rows of ``outcomes``."""
+    return f"""
+        WITH coded AS ({outcomes}),
+        classes AS (SELECT DISTINCT model_name, unnest([target, guessed]) AS code FROM coded),
+        scores AS (
+            SELECT model_name, code, count(*) FILTER (target = code) AS support,
+                   coalesce(avg((target = code)::INT) FILTER (guessed = code), 0) AS p,
+                   coalesce(avg((guessed = code)::INT) FILTER (target = code), 0) AS r,
+                   coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1
+            FROM classes JOIN coded USING (model_name) GROUP BY model_name, code)
+        SELECT model_name, code::VARCHAR AS label, name, p AS precision, r AS recall, f1, support
+        FROM scores LEFT JOIN species ON target = code
+        UNION ALL
+        SELECT model_name, 'macro avg', NULL, avg(p), avg(r), avg(f1), sum(support)::BIGINT
+        FROM scores GROUP BY model_name
+        UNION ALL
+        SELECT model_name, 'weighted avg', NULL, weighted_avg(p, support),
+               weighted_avg(r, support), weighted_avg(f1, support), sum(support)::BIGINT
+        FROM scores GROUP BY model_name
+        UNION ALL
+        SELECT model_name, 'accuracy', NULL, NULL, NULL, avg((guessed = target)::INT), count(*)
+        FROM coded GROUP BY model_name"""
+
+
 def scaled_inputs_sql(rows: str, key: str, features: Sequence[str]) -> str:
     """``id, feature, position, value``: the inputs of complete rows under the saved scalers."""
     return f"""

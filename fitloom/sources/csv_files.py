@@ -1,8 +1,11 @@
 """Headed RFC 4180 files, written and scanned so that every character survives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fitloom.functions.csv_text import as_bigint, as_double, as_string
+
 # By default Spark escapes with backslashes and NULs and trims values; RFC 4180 does none of it.
 _DIALECT = {
     "header": True,
@@ -26,17 +29,33 @@ def read_csv(
 ) -> DataFrame:
     """Scan headed CSV files. A record that does not fit the schema fails the scan.
 
-    With a ``schema``, every file's header is checked against its names. Without one, the types
-    are inferred in an extra pass. ``multiline`` lets quoted fields hold line breaks, at the price
-    of one task per file. Naming the files' ``line_end`` keeps other line breaks within quotes
-    from being converted to it.
+    With a ``schema``, every file's header is checked against its names. Without one, an extra pass
+    makes each column bigint, double or string, taking 'NA', 'null' and the like for gaps.
+
+    ``multiline`` lets quoted fields hold line breaks, at the price of one task per file. Naming
+    the files' ``line_end`` keeps other line breaks within quotes from being converted to it.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
-    return reader.csv(
-        path, schema=schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_end
-    )
+    scanned = reader.csv(path, schema=schema, enforceSchema=False, lineSep=line_end)
+    return _with_inferred_types(scanned) if schema is None else scanned
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write headed CSV files to a new folder, each small enough for one task to read back."""
     df.write.options(**_DIALECT, lineSep=LINE_END, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Spark's own inference knows one spelling of a gap, and makes a column with others text."""
+
+    def counts(name: str) -> Column:
+        readable = (F.count(convert(name)) for convert in (as_string, as_double, as_bigint))
+        return F.array(F.count("*"), *readable)
+
+    def typed(name: str, n: int, n_present: int, n_numbers: int, n_integers: int) -> Column:
+        if n_integers == n:
+            return as_bigint(name)
+        return as_double(name) if n_numbers == n_present else as_string(name)
+
+    found = texts.agg(*map(counts, texts.columns)).first()
+    return texts.select(*(typed(name, *own).alias(name) for name, own in zip(texts.columns, found)))

@@ -6,13 +6,13 @@ needs a shared file system that renames folders atomically.
 """
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.sources.shared import resolve, shared_root
 from fitloom.sources.small import collect_at_most, small_table
 
 _log = logging.getLogger(__name__)
@@ -21,22 +21,6 @@ _INPUTS_SCHEMA = "job string, path string, files bigint, bytes bigint, modified
 _MAX_INPUTS = 1_000
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names in ``spark.checkpoint.dir``.
-
-    Where it is unset, a single-machine session gets a temporary folder and a cluster gets an
-    error, because its executors could not see such a folder.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError("give an output folder, or set spark.checkpoint.dir to a shared one")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
-    return context.getCheckpointDir()
-
-
 @dataclass(frozen=True)
 class OutputFolder:
     """A folder of write-once entries, most of them Parquet tables."""
@@ -58,12 +42,12 @@ class OutputFolder:
         return OutputFolder(self.spark, self.location(name))
 
     def has(self, name: str) -> bool:
-        files, entry = _resolve(self.spark, self.location(name))
+        files, entry = resolve(self.spark, self.location(name))
         return files.exists(entry)
 
     def numbers(self, prefix: str) -> list[int]:
         """The ascending numbers of the entries that are named ``<prefix><number>``."""
-        files, pattern = _resolve(self.spark, self.location(f"{prefix}[0-9]*"))
+        files, pattern = resolve(self.spark, self.location(f"{prefix}[0-9]*"))
         names = (status.getPath().getName() for status in files.globStatus(pattern) or ())
         return sorted(int(name.removeprefix(prefix)) for name in names)
 
@@ -72,13 +56,13 @@ class OutputFolder:
         if self.has(name):
             return
         hidden = f"_staging-{uuid.uuid4().hex}"
-        files, staging = _resolve(self.spark, self.location(hidden))
+        files, staging = resolve(self.spark, self.location(hidden))
         try:
             write(self.location(hidden))
         except Exception:
             files.delete(staging, True)
             raise
-        renamed = files.rename(staging, _resolve(self.spark, self.location(name))[1])
+        renamed = files.rename(staging, resolve(self.spark, self.location(name))[1])
         # Renaming onto a folder that another writer has just made moves ours inside it.
         if not renamed or self.has(f"{name}/{hidden}"):
             raise OSError(f"could not publish {self.location(name)}; is another run writing it?")
@@ -105,17 +89,11 @@ class OutputFolder:
             return
         recorded = collect_at_most(self.read("inputs"), _MAX_INPUTS, "inputs")
         if set(map(tuple, recorded)) != current:
-            raise ValueError(f"{self.path} belongs to another job or other inputs; use a new folder")
-
-
-def _resolve(spark: SparkSession, path: str):
-    """Hadoop's file system and path objects for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+            raise ValueError(f"{self.path} belongs to another job or other inputs; use a new one")
 
 
 def _describe(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     status, content = files.getFileStatus(location), files.getContentSummary(location)
     return (
         status.getPath().toString(),

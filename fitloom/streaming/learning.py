@@ -52,7 +52,8 @@ def stream_network_updates(
     version on readings that it has not seen. Weights and optimiser state survive a stop.
     """
     job = StreamJob.open(spark, data_dir, output_dir, "stream_network_updates", pace)
-    units, versions = job.table("units", SCHEMAS["saved_units"]), job.table("versions", _VERSIONS_SCHEMA)
+    units = job.table("units", SCHEMAS["saved_units"])
+    versions = job.table("versions", _VERSIONS_SCHEMA)
     checkpoints = Checkpoints(job.output.child("progress"))
     start = Progress.start(saved_network(spark, data_dir))
 
@@ -66,8 +67,9 @@ def stream_network_updates(
         units.add(number, progress.learner.network.to_table(spark, NETWORK))
         versions.add(number, _version_row(spark, progress))
 
-    labelled = flowers.with_reading_features(job.source("flower_feed")).where(flowers.is_usable())
-    readings = first_arrivals(labelled.select("reading_id", *flowers.NUMERIC_COLUMNS), "reading_id")
+    feed = flowers.with_reading_features(job.source("flower_feed"))
+    labelled = feed.where(flowers.STUDY.is_usable()).select("reading_id", *flowers.NUMERIC_COLUMNS)
+    readings = first_arrivals(labelled, "reading_id")
     job.each_batch(saved_scaler(spark, data_dir).transform(readings), learn)
     return versions.all_rows()
 

@@ -11,7 +11,7 @@ from fitloom.plans.flowers.data import (
     MEASUREMENTS,
     NUMERIC_COLUMNS,
     READING_FEATURES_SQL,
-    has_known_species,
+    STUDY,
     species_names,
     with_reading_features,
 )
@@ -36,7 +36,7 @@ def stream_flower_ingest(
     reason = (
         F.when(~has_length("measurements", len(MEASUREMENTS)), "bad_length")
         .when(~all_finite(MEASUREMENTS), "bad_value")
-        .when(~has_known_species(), "bad_target")
+        .when(~STUDY.has_class(), "bad_target")
     )
     feed = first_arrivals(job.source("flower_feed"), "reading_id")
     readings = with_reading_features(feed).withColumn("reason", reason)
@@ -68,7 +68,7 @@ def stream_species_means(
 ) -> DataFrame:
     """Each species' running count, mean and deviation per feature, published in ``means``."""
     job = StreamJob.open(spark, data_dir, output_dir, "stream_species_means", pace)
-    readings = _distinct_readings(job.source("flower_feed").where(has_known_species()), "target")
+    readings = _distinct_readings(job.source("flower_feed").where(STUDY.has_class()), "target")
     figures = (
         long_form(readings, FEATURES, keep=["target"])
         .groupBy(F.col("target").alias("name"), "feature")
@@ -89,8 +89,8 @@ def stream_flower_scoring(
 ) -> DataFrame:
     """Name each reading's species with the saved network, appending to ``scored_readings``."""
     job = StreamJob.open(spark, data_dir, output_dir, "stream_flower_scoring", pace)
-    readings = saved_scaler(spark, data_dir).transform(_distinct_readings(job.source("flower_feed")))
-    scored = saved_network(spark, data_dir).transform(readings)
+    scaler, network = saved_scaler(spark, data_dir), saved_network(spark, data_dir)
+    scored = network.transform(scaler.transform(_distinct_readings(job.source("flower_feed"))))
     named = decode_label(scored, "prediction", species_names(spark, data_dir), "predicted_name")
     confidence = F.array_max("probabilities").alias("confidence")
     return job.append(

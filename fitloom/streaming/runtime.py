@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fitloom.sources.folders import OutputFolder
+from fitloom.sources.shared import cached
 from fitloom.sources.small import small_table
 from fitloom.sources.tables import stream_table
 
@@ -25,6 +26,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state for the progress report costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -98,18 +101,17 @@ class StreamJob:
 
         def computed_once(batch: DataFrame, number: int) -> None:
             # State is committed only by computing the whole batch, even one that is replayed.
-            batch.persist()
-            try:
+            with cached(batch):
                 batch.count()
                 handle(batch, number)
-            finally:
-                batch.unpersist()
 
         self._run(rows.writeStream.outputMode(mode).foreachBatch(computed_once))
 
     def _run(self, writer: DataStreamWriter) -> None:
-        every = self.pace.every
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        if self.pace.every:
+            writer = writer.trigger(processingTime=self.pace.every)
+        else:
+            writer = writer.trigger(availableNow=True)
         with _state_defaults(self.output.spark):
             query = writer.start(checkpointLocation=self.output.location("checkpoint"))
         try:

@@ -69,13 +69,14 @@ def _tally(parsed: DataFrame) -> DataFrame:
 
 
 def _stored_salting(job: StreamJob) -> Salting:
-    """The houses that were hot at the first start. The join's state is laid out by them for good."""
+    """The houses that were hot at the first start, which lay out the join's state for good."""
     spark = job.output.spark
 
     def detect() -> DataFrame:
         reader = spark.read.schema(SCHEMAS["price_estimates"])
-        found = Salting.detect(reader.parquet(table_path(job.data_dir, "price_estimates")), "house_id")
-        return small_table(spark, [(found.hot_keys, found.salts)], "houses array<bigint>, salts int")
+        landed = reader.parquet(table_path(job.data_dir, "price_estimates"))
+        hot = Salting.detect(landed, "house_id")
+        return small_table(spark, [(hot.hot_keys, hot.salts)], "houses array<bigint>, salts int")
 
     houses, salts = job.output.table("hot_houses", detect).first()
     return Salting("house_id", tuple(houses), salts)

@@ -97,14 +97,17 @@ def _hot_id(random: Random) -> int:
 
 
 def _instant(random: Random) -> datetime | None:
-    usual = NEW_YEAR + timedelta(days=random.choice((0, 1, 31, 60, 91))) - random.randrange(2) * TICK
+    midnight = NEW_YEAR + timedelta(days=random.choice((0, 1, 31, 60, 91)))
+    usual = midnight - random.randrange(2) * TICK
     return _sometimes(random, usual, None, datetime(1970, 1, 1, tzinfo=UTC) - TICK)
 
 
 def _specimen(random: Random) -> tuple[list, int | None]:
     species = random.randrange(3)
     centres = (5 + 0.8 * species, 3.4 - 0.2 * species, 2 + 1.7 * species, 0.6 + 0.7 * species)
-    sizes = [_sometimes(random, round(random.gauss(c, 0.3), 1), *GAPS, 0.0, -0.0, -1.0) for c in centres]
+    sizes = [
+        _sometimes(random, round(random.gauss(c, 0.3), 1), *GAPS, 0.0, -0.0, -1.0) for c in centres
+    ]
     return sizes, _sometimes(random, species, None, -1, 3, 2**32, chance=0.15)
 
 
@@ -120,7 +123,9 @@ def _reading(random: Random, reading_id: int) -> tuple:
 
 
 def _guess(random: Random, guess_id: int) -> tuple:
-    chances = [_sometimes(random, random.choice((0.0, 0.1, 0.5, 1.0)), *GAPS, -0.5, 7.0) for _ in "abc"]
+    chances = [
+        _sometimes(random, random.choice((0.0, 0.1, 0.5, 1.0)), *GAPS, -0.5, 7.0) for _ in "abc"
+    ]
     model = _sometimes(random, random.choice(("key", "Key", "key ", "")), "rare 🌸", chance=0.01)
     return (
         guess_id,
@@ -136,7 +141,9 @@ def _guess(random: Random, guess_id: int) -> tuple:
 def _sale(random: Random) -> tuple:
     numbers = [random.gauss(*spread) for spread in ((6e4, 1e4), (4, 4), (6, 1), (3, 2), (3e4, 9e3))]
     price = sum(weight * x for weight, x in zip((9, -2e3, 3e4, 1e3, 2), numbers))
-    numbers = [_sometimes(random, x, *GAPS, chance=0.03) for x in (*numbers, random.gauss(price, 2e4))]
+    numbers = [
+        _sometimes(random, x, *GAPS, chance=0.03) for x in (*numbers, random.gauss(price, 2e4))
+    ]
     numbers = _sometimes(random, numbers, [1.0, -(2.0**63), 2.0**63, -0.9, None, None], chance=0.02)
     return random.choice((1, 1, 2, 3, None)), _instant(random), *numbers, random.choice(ADDRESSES)
 

@@ -1,6 +1,7 @@
 """Slow, plain, single-machine versions of what the library computes, to compare it with."""
 
 import hashlib
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -52,6 +53,22 @@ def least_squares(x, y) -> tuple[np.ndarray, float]:
     return slopes, float(y.mean() - x.mean(axis=0) @ slopes)
 
 
+def exact_least_squares(x, y) -> tuple[np.ndarray, float]:
+    """``least_squares`` in fractions, for columns so unlike in size that doubles lose digits.
+
+    The slopes of smallest norm are those of ridge regression with a vanishing penalty.
+    """
+    table = np.frompyfunc(Fraction, 1, 1)(np.column_stack([x, y]))
+    means = table.sum(axis=0) / len(table)
+    system = (table - means)[:, :-1].T @ (table - means)
+    system[np.diag_indices(len(system))] += Fraction(1, 10**60)
+    for at in range(len(system)):
+        pivot = system[at] / system[at, at]
+        system -= np.outer(system[:, at], pivot)
+        system[at] = pivot
+    return system[:, -1].astype(float), float(means[-1] - means[:-1] @ system[:, -1])
+
+
 def linear_prices(train: pd.DataFrame, test: pd.DataFrame, features=HOUSE_FEATURES) -> pd.Series:
     slopes, intercept = least_squares(train[features], train.price)
     return test[features] @ slopes + intercept

@@ -118,7 +118,10 @@ def stopping_at(monkeypatch):
                 raise RuntimeError("stopped by the test")
             publish(folder, name, write)
 
-        with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped by the test"):
+        with (
+            monkeypatch.context() as patched,
+            pytest.raises(Exception, match="stopped by the test"),
+        ):
             patched.setattr(OutputFolder, "publish", failing)
             yield
 

@@ -45,7 +45,15 @@ def test_unknown_codes_have_no_name(spark):
 
 
 def test_products_and_ratios_are_finite_or_null(spark):
-    rows = [(6.0, -2.0), (1.0, 0.0), (1.0, INF), (NAN, 1.0), (None, 1.0), (1e300, 1e-300), (1e300, 1e300)]
+    rows = [
+        (6.0, -2.0),
+        (1.0, 0.0),
+        (1.0, INF),
+        (NAN, 1.0),
+        (None, 1.0),
+        (1e300, 1e-300),
+        (1e300, 1e300),
+    ]
     products = derived(spark, rows, "a double, b double", columns.with_product, "a", "b", "out")
     ratios = derived(spark, rows, "a double, b double", columns.with_ratio, "a", "b", "out")
     assert products == [-12.0, 0.0, None, None, None, 1e300 * 1e-300, None]
@@ -72,13 +80,19 @@ def test_lists_expand_only_at_the_right_length_and_pack_back(spark):
 
 
 def test_long_form_keeps_only_finite_values(spark):
-    wide = spark.createDataFrame([("k", 1, NAN), ("l", None, 2.0)], "`b.y` string, a int, `c.d` double")
-    assert_rows(columns.long_form(wide, ["a", "c.d"], ["b.y"]), [("k", "a", 1.0), ("l", "c.d", 2.0)])
+    wide = spark.createDataFrame(
+        [("k", 1, NAN), ("l", None, 2.0)], "`b.y` string, a int, `c.d` double"
+    )
+    assert_rows(
+        columns.long_form(wide, ["a", "c.d"], ["b.y"]), [("k", "a", 1.0), ("l", "c.d", 2.0)]
+    )
 
 
 def test_digests_and_folds_follow_md5(spark):
     found = spark.range(-3, 20).select("id", digest("id"), fold("id", 5, seed=7))
-    expected = [(k, by_hand.digest(k), int(by_hand.digest(k, 7)[:8], 16) % 5) for k in range(-3, 20)]
+    expected = [
+        (k, by_hand.digest(k), int(by_hand.digest(k, 7)[:8], 16) % 5) for k in range(-3, 20)
+    ]
     assert_rows(found, expected)
 
 

@@ -6,14 +6,14 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from fitloom.plans.flowers import classifiers
 from fitloom.plans.flowers import saved_models as flower_models
 from fitloom.plans.flowers.classification_job import flower_classification_job
 from fitloom.plans.flowers.profile_job import READING_PROFILE_SQL, flower_profile_job
-from fitloom.plans.houses import regressors
 from fitloom.plans.houses import saved_models as price_models
 from fitloom.plans.houses.price_job import house_price_job
 from fitloom.plans.model_export import export_trained_models
+from fitloom.studies.classification import ClassificationStudy
+from fitloom.studies.regression import RegressionStudy
 from tests import by_hand
 from tests.by_hand import HOUSE_FEATURES
 from tests.support import assert_matches_sql, assert_rows, borrow, load
@@ -47,8 +47,8 @@ def test_classification_job(spark, medium_dir, output_dir, stopping_at, monkeypa
     with stopping_at("predictions"):
         flower_classification_job(spark, medium_dir, output_dir)
     monkeypatch.delattr(EPOCH)
-    monkeypatch.delattr(classifiers, "train_forest")
-    monkeypatch.delattr(classifiers, "train_svm")
+    monkeypatch.delattr(ClassificationStudy, "train_forest")
+    monkeypatch.delattr(ClassificationStudy, "train_svm")
     summary = flower_classification_job(spark, medium_dir, output_dir)
 
     flowers, predictions = by_hand.usable_flowers(medium_dir), stored(output_dir, "predictions")
@@ -70,7 +70,13 @@ def test_classification_job(spark, medium_dir, output_dir, stopping_at, monkeypa
     assert set(stored(output_dir, "confusion").predicted_name) == names
     assert len(stored(output_dir, "class_report")) == 3 * 3 * 6
     assert len(stored(output_dir, "forest/importances")) == 6
-    assert entries(f"{output_dir}/network") == {"progress", "units", "history", "loss", "accuracy_gap"}
+    assert entries(f"{output_dir}/network") == {
+        "progress",
+        "units",
+        "history",
+        "loss",
+        "accuracy_gap",
+    }
 
 
 def sales_from_records(data_dir: str) -> pd.DataFrame:
@@ -90,21 +96,25 @@ def test_price_job(spark, medium_dir, output_dir, stopping_at, monkeypatch):
     with stopping_at("predictions"):
         house_price_job(spark, medium_dir, output_dir)
     monkeypatch.delattr(EPOCH)
-    monkeypatch.delattr(regressors, "train_booster")
+    monkeypatch.delattr(RegressionStudy, "train_booster")
     comparison = house_price_job(spark, medium_dir, output_dir)
 
     sales = sales_from_records(medium_dir)
     train, test = sales[~sales.test], sales[sales.test]
     linear = by_hand.linear_errors(train, test)
-    assert_rows(comparison.where("model = 'linear'"), [("linear", len(train), len(test), *linear.values())])
+    assert_rows(
+        comparison.where("model = 'linear'"), [("linear", len(train), len(test), *linear.values())]
+    )
     r2 = dict(comparison.select("model", "r2").collect())
     assert min(r2["network"], r2["boosted"]) > linear["r2"] - 0.05
 
     accepted = stored(output_dir, "records/status=ok")
-    assert len(accepted) + len(stored(output_dir, "quarantine")) == len(load(medium_dir, "house_records"))
+    quarantined = stored(output_dir, "quarantine")
+    assert len(accepted) + len(quarantined) == len(load(medium_dir, "house_records"))
     assert (accepted.whole_rooms.dropna() == accepted.rooms.dropna().astype(int)).all()
     assert stored(output_dir, "linear/coefficients").coefficient.is_monotonic_decreasing
-    assert stored(output_dir, "scaler")["shift"].tolist() == train[[*HOUSE_FEATURES, "price"]].min().tolist()
+    minima = train[[*HOUSE_FEATURES, "price"]].min()
+    assert stored(output_dir, "scaler")["shift"].tolist() == minima.tolist()
 
 
 def test_exported_models_work_in_place_of_the_saved_ones(spark, medium_dir, output_dir):
@@ -112,7 +122,8 @@ def test_exported_models_work_in_place_of_the_saved_ones(spark, medium_dir, outp
     sizes = published.table_name.value_counts()
     assert (sizes["saved_scalers"], sizes["saved_units"]) == (12, 47)
     assert published.unit_id.dropna().is_unique and published.node_id.dropna().is_unique
-    assert published.dropna(subset="tree").groupby("model_name").tree.nunique().tolist() == [100, 100]
+    nodes = published.dropna(subset="tree")
+    assert nodes.groupby("model_name").tree.nunique().tolist() == [100, 100]
 
     borrow(output_dir, medium_dir, "flowers", "houses")
     flowers, houses = by_hand.usable_flowers(medium_dir), by_hand.usable_houses(medium_dir)

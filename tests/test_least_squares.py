@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fitloom.models.blocks import NoTrainingRows
+from fitloom.models.examples import NoTrainingRows
 from fitloom.models.least_squares import LinearModel, fit_linear_regression, fit_per_group
 from fitloom.plans.houses import linear_prices
 from fitloom.plans.houses.regressors import least_squares_regressor
@@ -20,11 +20,13 @@ def hard_designs() -> dict[str, pd.DataFrame]:
     random = np.random.default_rng(0)
     x = random.normal([6e4, 6, 0], [1e4, 1, 1e-3], (60, 3))
     plain = pd.DataFrame(x, columns=FEATURES).assign(y=x @ [2, -3e3, 1e6] + random.normal(size=60))
+    # Few binary digits, so that a sum of columns is exactly collinear with them.
+    coarse = (plain * 2**20).round() / 2**20
     return {
         "plain": plain,
         "copied": plain.assign(c=plain.b),
         "rescaled": plain.assign(b=plain["a.1"] / 8_192),
-        "summed": plain.assign(c=plain["a.1"] / 1_024 + plain.b),
+        "summed": coarse.assign(c=coarse["a.1"] / 1_024 + coarse.b),
         "constant feature": plain.assign(b=0.1),
         "constant label": plain.assign(y=0.1),
         "two rows": plain[:2],
@@ -33,7 +35,7 @@ def hard_designs() -> dict[str, pd.DataFrame]:
 
 
 def assert_is_least_squares(slopes, intercept, design):
-    expected_slopes, expected_intercept = by_hand.least_squares(design[FEATURES], design.y)
+    expected_slopes, expected_intercept = by_hand.exact_least_squares(design[FEATURES], design.y)
     assert slopes == pytest.approx(expected_slopes, rel=1e-7, abs=1e-9)
     assert intercept == pytest.approx(expected_intercept, rel=1e-7, abs=1e-7)
 
@@ -48,7 +50,9 @@ def test_the_fit_has_the_slopes_of_smallest_norm(spark, name):
 
 def test_groups_of_different_rank_are_solved_together(spark):
     designs = hard_designs()
-    table = spark.createDataFrame(pd.concat(rows.assign(kind=name) for name, rows in designs.items()))
+    table = spark.createDataFrame(
+        pd.concat(rows.assign(kind=name) for name, rows in designs.items())
+    )
     fits = {row.kind: row for row in fit_per_group(table, FEATURES, "y", ["kind"], 3).collect()}
     assert set(fits) == set(designs) - {"two rows"}
     assert fits["constant label"].r2 == 1.0
@@ -58,7 +62,9 @@ def test_groups_of_different_rank_are_solved_together(spark):
 
 def test_fitting_needs_a_complete_row(spark):
     with pytest.raises(NoTrainingRows):
-        fit_linear_regression(spark.createDataFrame([(1.0, None)], "x double, y double"), ["x"], "y")
+        fit_linear_regression(
+            spark.createDataFrame([(1.0, None)], "x double, y double"), ["x"], "y"
+        )
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])

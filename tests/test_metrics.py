@@ -29,14 +29,25 @@ def test_accuracy_confusion_and_report(spark):
 
 
 def test_cross_entropy_clips_a_confident_mistake_and_skips_gaps(spark):
-    rows = [(0, [0.5, 0.25, 0.25]), (1, [0.1, 0.8, 0.1]), (2, [1.0, 0.0, 0.0]), (0, [NAN, 0.0, 1.0])]
+    rows = [
+        (0, [0.5, 0.25, 0.25]),
+        (1, [0.1, 0.8, 0.1]),
+        (2, [1.0, 0.0, 0.0]),
+        (0, [NAN, 0.0, 1.0]),
+    ]
     scored = spark.createDataFrame(rows, "y int, probabilities array<double>")
     loss = -math.log(0.5 * 0.8 * 1e-7) / 3
     assert_rows(metrics.cross_entropy_and_accuracy(scored, "y"), [(3, loss, 2 / 3)])
 
 
 def test_the_gap_is_signed_and_null_without_a_side(spark):
-    rows = [("m", "train", 0), ("m", "train", 1), ("m", "test", 0), ("m", None, 0), ("n", "test", 1)]
+    rows = [
+        ("m", "train", 0),
+        ("m", "train", 1),
+        ("m", "test", 0),
+        ("m", None, 0),
+        ("n", "test", 1),
+    ]
     scored = spark.createDataFrame(rows, "model string, side string, y int").selectExpr("*", "0 p")
     expected = [("m", 2, 1, 0.5, 1.0, -0.5), ("n", 0, 1, None, 0.0, None)]
     assert_rows(metrics.accuracy_gap(scored, "y", "p", by=["model"]), expected)
@@ -44,7 +55,10 @@ def test_the_gap_is_signed_and_null_without_a_side(spark):
 
 def test_regression_errors_with_varying_and_constant_labels(spark):
     rows = [
-        *(("varies", *pair) for pair in [(1.0, 1.5), (2.0, 2.0), (3.0, 2.0), (4.0, 4.0), (5.0, NAN)]),
+        *(
+            ("varies", *pair)
+            for pair in [(1.0, 1.5), (2.0, 2.0), (3.0, 2.0), (4.0, 4.0), (5.0, NAN)]
+        ),
         *[("perfect", 0.1, 0.1)] * 7,
         *[("off", 0.1, 1.1)] * 7,
     ]
@@ -60,4 +74,6 @@ def test_regression_errors_with_varying_and_constant_labels(spark):
 def test_models_rank_by_error_and_then_as_listed(spark):
     table = spark.createDataFrame([(1, 3, 2, 0), (2, 4, 3, 1)], "y int, far int, high int, low int")
     ranked = compare_models(table, "y", {"far": "far", "z": "high", "a": table.low})
-    assert_rows(ranked.select("model", "mae", "rank"), [("z", 1.0, 1), ("a", 1.0, 2), ("far", 2.0, 3)])
+    assert_rows(
+        ranked.select("model", "mae", "rank"), [("z", 1.0, 1), ("a", 1.0, 2), ("far", 2.0, 3)]
+    )

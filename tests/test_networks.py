@@ -42,7 +42,9 @@ def random_block(n: int):
 def noise(spark):
     """Labels that have nothing to do with the features, so that training soon overfits."""
     inputs, labels, _ = random_block(150)
-    return spark.createDataFrame(pd.DataFrame(inputs.T, columns=FEATURES).assign(y=labels, id=range(150)))
+    return spark.createDataFrame(
+        pd.DataFrame(inputs.T, columns=FEATURES).assign(y=labels, id=range(150))
+    )
 
 
 @pytest.mark.parametrize("outputs", [1, 3])
@@ -55,7 +57,8 @@ def test_the_gradient_matches_finite_differences(outputs):
         return network_passes._scores_and_gradient(nudged, block)[0]
 
     slopes = [(loss(h) - loss(-h)) / 2e-6 for h in 1e-6 * np.eye(len(network.parameters))]
-    assert network_passes._scores_and_gradient(network, block)[2:] == pytest.approx(slopes, abs=1e-6)
+    gradient = network_passes._scores_and_gradient(network, block)[2:]
+    assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
 @pytest.mark.parametrize("outputs", [1, 3])
@@ -78,7 +81,9 @@ def test_only_a_strictly_lower_loss_is_progress():
     networks = [Network.initial(FEATURES, (1,), seed) for seed in range(5)]
     progress, over = Progress.start(networks[0]), []
     for epoch, loss in enumerate([5, 4, 4, 4.5], start=1):
-        progress = progress.after(Learner.start(networks[epoch]), Record(epoch, 1, 1, 0, 0, loss, 0))
+        progress = progress.after(
+            Learner.start(networks[epoch]), Record(epoch, 1, 1, 0, 0, loss, 0)
+        )
         over.append(schedule.is_over(progress))
     assert over == [False, False, False, True]
     assert progress.best is networks[2]
@@ -153,10 +158,14 @@ def assert_took_twenty_steps(spark, history, output_dir, data_dir, model, featur
 
 
 def test_fine_tuning_the_price_network(spark, data_dir, output_dir):
-    scaled = by_hand.saved_scaling(data_dir, by_hand.usable_houses(data_dir), [*HOUSE_FEATURES, "price"])
+    scaled = by_hand.saved_scaling(
+        data_dir, by_hand.usable_houses(data_dir), [*HOUSE_FEATURES, "price"]
+    )
     history = network_fine_tuning(spark, data_dir, output_dir)
     assert_took_twenty_steps(
-        spark, history, output_dir, data_dir, "price_net", HOUSE_FEATURES, scaled[:, :5], scaled[:, 5]
+        spark, history, output_dir, data_dir, "price_net", HOUSE_FEATURES, scaled[
+            :, :5
+        ], scaled[:, 5]
     )
 
 
@@ -164,23 +173,30 @@ def test_resumed_training_equals_an_unbroken_run(spark, data_dir, output_dir, mo
     flowers = by_hand.usable_flowers(data_dir, standardised=False)
     x, y = by_hand.saved_scaling(data_dir, flowers, FLOWER_FEATURES), flowers.target.to_numpy()
     history = resumed_network_training(spark, data_dir, output_dir)
-    assert_took_twenty_steps(spark, history, output_dir, data_dir, "flower_net", FLOWER_FEATURES, x, y)
+    assert_took_twenty_steps(
+        spark, history, output_dir, data_dir, "flower_net", FLOWER_FEATURES, x, y
+    )
 
     monkeypatch.delattr(network_training, "whole_table_step")
     assert_rows(resumed_network_training(spark, data_dir, output_dir), history)
 
 
 def test_measurement_shifts(spark, data_dir):
-    flowers, layers = load(data_dir, "flowers").to_pandas(), by_hand.saved_layers(data_dir, "flower_net")
+    flowers = load(data_dir, "flowers").to_pandas()
+    layers = by_hand.saved_layers(data_dir, "flower_net")
 
     def classes(measured):
         usable = by_hand.complete(by_hand.with_petals(measured), FLOWER_FEATURES)
-        *_, outputs = by_hand.forward(layers, by_hand.saved_scaling(data_dir, usable, FLOWER_FEATURES))
+        *_, outputs = by_hand.forward(
+            layers, by_hand.saved_scaling(data_dir, usable, FLOWER_FEATURES)
+        )
         return pd.Series(outputs.argmax(axis=1), usable.index)
 
     expected = []
     for name in MEASUREMENTS:
         for mm, cm in ((-2, -0.2), (2, 0.2)):
-            moves = (classes(flowers.assign(**{name: flowers[name] + cm})) - classes(flowers)).dropna()
+            moves = (
+                classes(flowers.assign(**{name: flowers[name] + cm})) - classes(flowers)
+            ).dropna()
             expected.append((name, mm, len(moves), (moves != 0).sum(), (moves != 0).mean()))
     assert_rows(measurement_shift_stability(spark, data_dir), expected)

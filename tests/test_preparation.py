@@ -1,6 +1,7 @@
 """Splitting and scaling."""
 
 import math
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
@@ -8,14 +9,22 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.scaling import Scaler, fit_minmax_scaler, fit_standard_scaler
 from fitloom.operators.split import Split, stable_side, train_test_split
-from fitloom.plans.flowers.data import prepare_flowers, read_flowers
+from fitloom.plans.flowers.data import STUDY, read_flowers
 from tests import by_hand
 from tests.support import NAN, assert_rows
 
 
 @pytest.mark.parametrize(
     "n, size",
-    [(0, "0.3"), (1, "0.3"), (7, "0.3"), (10, "0.3"), (150, "0.3"), (100, "0.07"), (20_000, "0.999")],
+    [
+        (0, "0.3"),
+        (1, "0.3"),
+        (7, "0.3"),
+        (10, "0.3"),
+        (150, "0.3"),
+        (100, "0.07"),
+        (20_000, "0.999"),
+    ],
 )
 def test_the_test_side_is_exactly_the_smallest_digests(spark, n, size):
     n_test = math.ceil(Fraction(size) * n)
@@ -79,6 +88,7 @@ def test_a_scaler_comes_back_from_its_table(spark):
 def test_flowers_are_standardised_on_the_chosen_rows(spark, awkward_dir, scale_on):
     flowers = by_hand.usable_flowers(awkward_dir, standardised=False)
     basis = flowers.petal_ratio[~flowers.test | (scale_on == "all")]
-    scaler, split = prepare_flowers(read_flowers(spark, awkward_dir), scale_on)
+    study = replace(STUDY, scale_on=scale_on)
+    scaler, split = study.scale(study.split(read_flowers(spark, awkward_dir)))
     assert scaler.scales["petal_ratio"] == pytest.approx((basis.mean(), basis.std(ddof=0)))
     assert_rows(split.test.select("flower_id"), zip(flowers.flower_id[flowers.test]))

@@ -73,7 +73,12 @@ def test_histograms_widen_a_constant_and_skip_a_column_without_values(spark):
 
 
 def test_pairs_count_rows_that_have_both_values(spark):
-    rows = [("a", 0.0, 0.0, None), ("a", -0.0, 0.0, None), ("b", 1.0, NAN, None), ("b", 1.0, 2.0, None)]
+    rows = [
+        ("a", 0.0, 0.0, None),
+        ("a", -0.0, 0.0, None),
+        ("b", 1.0, NAN, None),
+        ("b", 1.0, 2.0, None),
+    ]
     table = spark.createDataFrame(rows, "`b.y` string, `x.1` double, y double, z double")
     cells = pair_bins(table, ["x.1", "y", "z"], "b.y", bins=2)
     assert_rows(cells, [("x.1", "y", "a", 0, 0, 2), ("x.1", "y", "b", 1, 1, 1)])
@@ -82,7 +87,9 @@ def test_pairs_count_rows_that_have_both_values(spark):
 
 def test_curves_hold_their_class_share_and_constant_classes_have_none(spark):
     values = np.random.default_rng(0).normal(size=300)
-    table = pd.DataFrame({"b.y": ["a"] * 100 + ["b"] * 200 + ["c"] * 100, "x.1": [*values, *[0.1] * 100]})
+    table = pd.DataFrame(
+        {"b.y": ["a"] * 100 + ["b"] * 200 + ["c"] * 100, "x.1": [*values, *[0.1] * 100]}
+    )
     curves = class_densities(spark.createDataFrame(table), ["x.1"], "b.y").toPandas()
     by_class = curves.sort_values("point").groupby("b.y")
     areas = {name: np.trapezoid(curve.density, curve.x) for name, curve in by_class}
@@ -119,7 +126,11 @@ def test_separation_equals_comparing_all_pairs(spark, configured):
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_rows(
             class_separation(spark.createDataFrame(table), ["x.1"], "label", [4, 7, 9]),
-            [("x.1", 4, 7, 300, 200, auc), ("x.1", 4, 9, 300, 0, None), ("x.1", 7, 9, 200, 0, None)],
+            [
+                ("x.1", 4, 7, 300, 200, auc),
+                ("x.1", 4, 9, 300, 0, None),
+                ("x.1", 7, 9, 200, 0, None),
+            ],
         )
 
 

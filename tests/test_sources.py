@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from fitloom.operators.csv_records import parse_records
 from fitloom.sources.csv_files import LINE_END, read_csv, write_csv
-from fitloom.sources.folders import OutputFolder, shared_root
+from fitloom.sources.folders import OutputFolder
+from fitloom.sources.shared import checkpointed, shared_root
 from fitloom.sources.small import collect_at_most, small_table
 from fitloom.sources.tables import SchemaError, read_table
 from tests.support import assert_rows, deliver
@@ -33,10 +34,11 @@ def test_a_table_that_should_be_small_is_never_cut_short(spark):
 
 
 def test_csv_types_are_inferred_across_quoted_line_breaks(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'Avg. Income,Rooms,Address\r\n1.5,2,"1 Main St\nTown"\r\n,3,x\r\n')
+    lines = [b"Avg. Income,Rooms,Address", b'1.5,2,"1 Main St\nTown"', b",3,x", b"N/A,4,null"]
+    (tmp_path / "a.csv").write_bytes(b"\r\n".join(lines))
     table = read_csv(spark, str(tmp_path))
-    assert table.dtypes == [("Avg. Income", "double"), ("Rooms", "int"), ("Address", "string")]
-    assert_rows(table, [(1.5, 2, "1 Main St\nTown"), (None, 3, "x")])
+    assert table.dtypes == [("Avg. Income", "double"), ("Rooms", "bigint"), ("Address", "string")]
+    assert_rows(table, [(1.5, 2, "1 Main St\nTown"), (None, 3, "x"), (None, 4, None)])
 
 
 @pytest.mark.parametrize("second_file", ["b,a\n1,2\n", "a,b\n1,two\n"])
@@ -134,6 +136,20 @@ def test_unnamed_outputs_go_to_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_checkpoint_outlives_its_input_and_leaves_nothing_behind(spark, tmp_path):
+    def checkpoints() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+    deliver(tmp_path, "species", [(0, "a"), (1, "b")])
+    before = checkpoints()
+    with checkpointed(read_table(spark, tmp_path, "species")) as stored:
+        (tmp_path / "species.parquet" / "part-1.parquet").write_bytes(b"")
+        spark.catalog.clearCache()
+        assert_rows(stored, [(0, "a"), (1, "b")])
+        assert len(checkpoints() - before) == 1
+    assert checkpoints() == before
+
+
 def test_a_cluster_never_gets_a_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

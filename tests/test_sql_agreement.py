@@ -4,7 +4,7 @@ import pytest
 
 from fitloom.plans import wide_matrix
 from fitloom.plans.flowers import features as flower_features
-from fitloom.plans.flowers import guesses, profile_job
+from fitloom.plans.flowers import guesses, model_audit, profile_job
 from fitloom.plans.flowers import profile as flower_profile
 from fitloom.plans.flowers import saved_models as flower_models
 from fitloom.plans.houses import changes, estimates, ingest
@@ -30,6 +30,7 @@ STATEMENTS = {
     flower_models.score_saved_svm: flower_models.SVM_SCORES_SQL,
     flower_profile.flower_correlations: flower_profile.FLOWER_CORRELATIONS_SQL,
     flower_profile.flower_histograms: flower_profile.FLOWER_HISTOGRAMS_SQL,
+    flower_profile.preview_flowers: flower_profile.PREVIEW_FLOWERS_SQL,
     flower_profile.scatter_sample: flower_profile.SCATTER_SAMPLE_SQL,
     flower_profile.sepal_scatter_points: flower_profile.SEPAL_SCATTER_POINTS_SQL,
     flower_profile.species_densities: flower_profile.SPECIES_DENSITIES_SQL,
@@ -50,11 +51,14 @@ STATEMENTS = {
     house_features.minmax_scaling_and_inverse: house_features.MINMAX_SCALING_SQL,
     house_features.truncate_house_averages: house_features.TRUNCATED_AVERAGES_SQL,
     house_profile.house_column_profile: house_profile.HOUSE_COLUMN_PROFILE_SQL,
+    house_profile.house_correlations: house_profile.HOUSE_CORRELATIONS_SQL,
     house_profile.preview_houses: house_profile.PREVIEW_HOUSES_SQL,
     house_profile.price_by_house_size: house_profile.PRICE_BY_HOUSE_SIZE_SQL,
     ingest.csv_file_round_trip: ingest.EXPORTED_HOUSES_SQL,
     ingest.csv_type_inference: ingest.FIELD_TYPES_SQL,
     ingest.house_csv_ingest: ingest.PARSED_RECORDS_SQL,
+    model_audit.saved_classifier_report: model_audit.SAVED_CLASSIFIER_REPORT_SQL,
+    model_audit.suspect_labels: model_audit.SUSPECT_LABELS_SQL,
     price_models.score_saved_boosted_trees: price_models.BOOSTED_VALUATIONS_SQL,
     price_models.score_saved_price_network: price_models.NETWORK_VALUATIONS_SQL,
     profile_job.flower_profile_job: profile_job.READING_PROFILE_SQL,

@@ -8,7 +8,7 @@ import pytest
 
 from fitloom.models.network import Network
 from fitloom.operators.classification_metrics import accuracy
-from fitloom.plans.flowers.data import FEATURES, is_usable, read_flowers
+from fitloom.plans.flowers.data import FEATURES, STUDY, read_flowers
 from fitloom.plans.flowers.saved_models import saved_network, saved_scaler
 from fitloom.streaming import guesses, learning, readings, sales
 from fitloom.streaming.runtime import Pace
@@ -25,10 +25,20 @@ def thirds(data_dir: str, name: str) -> list:
 @pytest.mark.parametrize(
     "job, sql, source, last_table",
     [
-        (readings.stream_flower_ingest, readings.VALIDATED_READINGS_SQL, "flower_feed", "quarantine"),
+        (
+            readings.stream_flower_ingest,
+            readings.VALIDATED_READINGS_SQL,
+            "flower_feed",
+            "quarantine",
+        ),
         (readings.stream_species_means, readings.READING_MEANS_SQL, "flower_feed", "means"),
         (sales.stream_csv_ingest, sales.FILE_TALLIES_SQL, "house_records", "tallies"),
-        (guesses.stream_daily_accuracy, guesses.DAILY_ACCURACY_SQL, "flower_guesses", "daily_accuracy"),
+        (
+            guesses.stream_daily_accuracy,
+            guesses.DAILY_ACCURACY_SQL,
+            "flower_guesses",
+            "daily_accuracy",
+        ),
     ],
     ids=["flower_ingest", "species_means", "csv_ingest", "daily_accuracy"],
 )
@@ -72,8 +82,12 @@ def test_scoring_remembers_readings_across_runs(spark, awkward_dir, own_dir, out
         forget_last_commit(output_dir)
 
 
-def test_estimates_and_sales_wait_for_each_other_across_runs(spark, awkward_dir, own_dir, output_dir):
-    for sold, estimated in zip(thirds(awkward_dir, "houses"), thirds(awkward_dir, "price_estimates")):
+def test_estimates_and_sales_wait_for_each_other_across_runs(
+    spark, awkward_dir, own_dir, output_dir
+):
+    for sold, estimated in zip(
+        thirds(awkward_dir, "houses"), thirds(awkward_dir, "price_estimates")
+    ):
         deliver(own_dir, "houses", sold)
         deliver(own_dir, "price_estimates", estimated)
         errors = sales.stream_estimate_errors(spark, own_dir, output_dir)
@@ -104,15 +118,22 @@ def test_network_updates_improve_the_model_and_resume_exactly(
     assert_rows(resumed, unbroken, rel=0, tiny=0)
 
     units = spark.read.parquet(f"{output_dir}/units/batch=2")
-    unseen = saved_scaler(spark, own_dir).transform(read_flowers(spark, medium_dir).where(is_usable()))
+    unseen = saved_scaler(spark, own_dir).transform(
+        read_flowers(spark, medium_dir).where(STUDY.is_usable())
+    )
     before, after = (
         accuracy(network.transform(unseen), "target").first().accuracy
-        for network in (saved_network(spark, own_dir), Network.from_table(units, "flower_net", FEATURES))
+        for network in (
+            saved_network(spark, own_dir),
+            Network.from_table(units, "flower_net", FEATURES),
+        )
     )
     assert after > max(before, 0.95)
 
 
-def test_a_job_with_an_interval_picks_up_files_until_it_is_stopped(spark, small_dir, own_dir, output_dir):
+def test_a_job_with_an_interval_picks_up_files_until_it_is_stopped(
+    spark, small_dir, own_dir, output_dir
+):
     Path(own_dir, "houses.parquet").mkdir()
     arguments = (spark, own_dir, output_dir, Pace(every="200 milliseconds"))
     running = threading.Thread(target=learning.stream_least_squares, args=arguments)

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fitloom.models.svm import Hyperplane, LinearSvm, fit_linear_svm
+from fitloom.models.svm import Hyperplane, LinearSvm
+from fitloom.models.svm_training import fit_linear_svm
 from fitloom.plans.flowers.classifiers import svm_classifier, svm_hyperplanes
 from tests import by_hand
 from tests.by_hand import FLOWER_FEATURES
@@ -43,7 +44,11 @@ def test_classes_that_training_did_not_meet_are_never_predicted(spark, codes):
 
 
 def test_a_tied_vote_and_a_zero_margin_go_to_the_lowest_class(spark):
-    planes = Hyperplane(0, 1, [1.0], 0.0), Hyperplane(0, 2, [-1.0], 0.0), Hyperplane(1, 2, [1.0], 0.0)
+    planes = (
+        Hyperplane(0, 1, [1.0], 0.0),
+        Hyperplane(0, 2, [-1.0], 0.0),
+        Hyperplane(1, 2, [1.0], 0.0),
+    )
     table = spark.createDataFrame([(1.0,), (0.0,), (NAN,)], "x double")
     scored = LinearSvm(("x",), (0, 1, 2), planes).transform(table).collect()
     assert [row[1:] for row in scored] == [([1, -1, 1], 0), ([0, 0, 0], 0), (None, None)]

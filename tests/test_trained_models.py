@@ -7,11 +7,11 @@ import pytest
 from fitloom.plans.flowers import classifiers
 from fitloom.plans.flowers.saved_models import resumed_network_training
 from fitloom.plans.houses import linear_prices, regressors
-from fitloom.plans.houses.saved_models import network_fine_tuning
+from fitloom.plans.houses import saved_models as price_models
 from fitloom.streaming import learning
 from tests import by_hand
 from tests.by_hand import FLOWER_FEATURES, MEASUREMENTS
-from tests.support import assert_rows, load
+from tests.support import assert_rows, load, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,9 @@ def assert_stopped_by_the_rule(history: pd.DataFrame, rows: pd.DataFrame, limit:
 def test_neural_classifier(spark, medium_dir, flowers, output_dir):
     scored = classifiers.neural_classifier(spark, medium_dir, output_dir)
     sides = flowers.test.map({True: "test", False: "train"})
-    assert_rows(scored.select("flower_id", "side", "target"), zip(flowers.flower_id, sides, flowers.target))
+    assert_rows(
+        scored.select("flower_id", "side", "target"), zip(flowers.flower_id, sides, flowers.target)
+    )
     found = scored.toPandas()
     probabilities = np.stack(found.probabilities)
     assert np.allclose(probabilities.sum(axis=1), 1) and probabilities.min() >= 0
@@ -47,7 +49,9 @@ def test_neural_classifier(spark, medium_dir, flowers, output_dir):
     assert accuracy["test"] > by_hand.nearest_mean_accuracy(flowers)
     gap = spark.read.parquet(f"{output_dir}/accuracy_gap").first().gap
     assert gap == pytest.approx(accuracy["train"] - accuracy["test"])
-    assert_rows(spark.read.parquet(f"{output_dir}/loss").select("side", "accuracy"), accuracy.items())
+    assert_rows(
+        spark.read.parquet(f"{output_dir}/loss").select("side", "accuracy"), accuracy.items()
+    )
 
 
 def test_classifier_history(spark, medium_dir, flowers):
@@ -100,7 +104,9 @@ def test_labelling_new_readings(spark, medium_dir, flowers):
 
 
 @pytest.mark.parametrize("query", [regressors.neural_regressor, regressors.boosted_regressor])
-def test_regressors_come_close_to_least_squares(spark, medium_dir, houses, linear_r2, output_dir, query):
+def test_regressors_come_close_to_least_squares(
+    spark, medium_dir, houses, linear_r2, output_dir, query
+):
     scored, test = query(spark, medium_dir, output_dir), houses[houses.test]
     assert_rows(scored.select("house_id", "price"), zip(test.house_id, test.price), rel=0, tiny=0)
     found = scored.toPandas()
@@ -109,6 +115,26 @@ def test_regressors_come_close_to_least_squares(spark, medium_dir, houses, linea
     assert_rows(spark.read.parquet(f"{output_dir}/errors").select(*errors), [errors.values()])
 
 
+def test_saved_regressors_against_least_squares(spark, awkward_dir):
+    houses = by_hand.usable_houses(awkward_dir)
+    test = houses[houses.test].reset_index(drop=True)
+    predictions = {"least_squares": by_hand.linear_prices(houses[~houses.test], test)}
+    for name, sql in (
+        ("price_net", price_models.NETWORK_VALUATIONS_SQL),
+        ("price_boost", price_models.BOOSTED_VALUATIONS_SQL),
+    ):
+        predictions[name] = test.merge(run_sql(sql, awkward_dir).to_pandas()).prediction
+
+    scores = [
+        (name, len(test), *by_hand.errors(test.price, own).values(), (own - test.price).mean())
+        for name, own in predictions.items()
+    ]
+    ranked = enumerate(sorted(scores, key=lambda row: row[2]), start=1)
+    found = price_models.saved_regressor_comparison(spark, awkward_dir)
+    found = found.select("model", "n", "mae", "mse", "rmse", "r2", "bias", "rank")
+    assert_rows(found, [(*row, rank) for rank, row in ranked])
+
+
 def test_regressor_history(spark, medium_dir, houses, linear_r2):
     history = regressors.regressor_training_history(spark, medium_dir).toPandas()
     assert_stopped_by_the_rule(history, houses, 50)
@@ -118,7 +144,9 @@ def test_regressor_history(spark, medium_dir, houses, linear_r2):
 
 def test_boosted_parameter_search(spark, medium_dir, houses, linear_r2):
     found = regressors.boosted_parameter_search(spark, medium_dir).toPandas()
-    assert sorted(zip(found.max_depth, found.learning_rate)) == [(3, 0.1), (3, 0.3), (5, 0.1), (5, 0.3)]
+    assert sorted(
+        zip(found.max_depth, found.learning_rate)
+    ) == [(3, 0.1), (3, 0.3), (5, 0.1), (5, 0.3)]
     assert set(zip(found.n_train, found.n_test)) == {((~houses.test).sum(), houses.test.sum())}
     assert found.index[found.best].tolist() == [found.mae.idxmin()]
     assert (found.r2 > linear_r2 - 0.05).all()
@@ -144,7 +172,8 @@ def test_boosted_parameter_search(spark, medium_dir, houses, linear_r2):
         linear_prices.price_feature_ablation,
         linear_prices.monthly_price_backtest,
         linear_prices.town_price_models,
-        network_fine_tuning,
+        price_models.network_fine_tuning,
+        price_models.saved_regressor_comparison,
         resumed_network_training,
         learning.stream_least_squares,
         learning.stream_network_updates,

@@ -3,15 +3,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fitloom.models.boosting import Boosting, fit_boosted_grid, fit_boosted_trees
-from fitloom.models.forest import Forest, fit_random_forest, forest_nodes
-from fitloom.models.trees import Node, TreeEnsemble
+from fitloom.models.forest import fit_random_forest
+from fitloom.models.trees import Branch, Node, TreeEnsemble
 from tests import by_hand
 from tests.support import NAN, assert_rows
 
-FEATURES = ["a.1", "b", "constant"]
+VARYING = ["a.1", "b"]
+FEATURES = ["constant", *VARYING]
 
 
 @pytest.fixture(scope="module")
@@ -35,13 +38,24 @@ def test_a_value_on_the_threshold_goes_left_and_the_lowest_class_wins_a_tie(spar
         Node(5, 0, leaf_value=1.0),
     )
     table = spark.createDataFrame([(1.0,), (1.1,), (NAN,)], "x double")
-    summed = TreeEnsemble(("x",), nodes)
+    summed = TreeEnsemble.from_nodes(["x"], nodes)
     voting = TreeEnsemble.from_table(summed.to_table(spark, "trees"), "trees", ["x"], classes=3)
     assert [row.prediction for row in summed.transform(table).collect()] == [3.0, 2.0, None]
     voted = [row[1:] for row in voting.transform(table).collect()]
     assert voted == [([0, 1, 1], 1), ([0, 2, 0], 1), (None, None)]
 
 
+def test_a_tree_may_have_more_leaves_than_a_byte_counts(spark):
+    def search_tree(low: int, high: int):
+        middle = (low + high) // 2
+        if low == high:
+            return float(low)
+        return Branch(0, float(middle), search_tree(low, middle), search_tree(middle + 1, high))
+
+    model = TreeEnsemble(("id",), (search_tree(0, 699),))
+    assert predictions(model, spark.range(700)).tolist() == list(range(700))
+
+
 def test_trees_grown_one_by_one_equal_an_exhaustive_search(spark, rows):
     grid = [Boosting(6, 3, 0.3, overlap=False), Boosting(15, 1, 0.1)]
     table = spark.createDataFrame(rows)
@@ -66,7 +80,9 @@ def test_overlapping_trees_have_exact_leaves_and_fit_about_as_well(spark, rows):
     fitted, records = pd.Series(rows.y.mean(), rows.index), rows.to_dict("records")
     for tree in range(25):
         leaves = pd.DataFrame([leaf(tree, row) for row in records])
-        step = (rows.y - fitted).groupby(leaves.node).transform(lambda r: 0.1 * r.sum() / (len(r) + 1))
+        step = (rows.y - fitted).groupby(leaves.node).transform(
+            lambda r: 0.1 * r.sum() / (len(r) + 1)
+        )
         np.testing.assert_allclose(leaves.leaf_value, step + (tree == 0) * fitted, atol=1e-10)
         fitted += step
     one_by_one = by_hand.boosted_fit(rows[FEATURES].to_numpy(), rows.y.to_numpy(), 25, 4, 0.1)
@@ -78,30 +94,64 @@ def test_boosting_a_single_row_gives_its_label(spark):
     assert predictions(fit_boosted_trees(table, ["x"], "y", Boosting(2, 2)), table) == [7.5]
 
 
-def test_the_forest_ignores_row_layout_and_survives_saving(spark, rows, output_dir):
+def test_the_forest_ignores_row_layout_and_survives_saving(spark, rows):
     table = spark.createDataFrame(rows)
     forest, again = (
-        fit_random_forest(laid_out, FEATURES, "kind", 3, "id", trees=15)
+        fit_random_forest(laid_out, FEATURES, "kind", 3, trees=15)
         for laid_out in (table, table.orderBy(F.desc("id")).repartition(3))
     )
     shares = dict(forest.importances(spark).collect())
     assert sum(shares.values()) == pytest.approx(1)
     assert shares["a.1"] > 0.8 and shares["constant"] == 0
-    assert_rows(again.importances(spark), shares.items())
-    forest.save(output_dir)
-    assert (predictions(Forest.load(output_dir, FEATURES), table) == rows.kind).mean() > 0.98
+    assert again == forest
+    stored = TreeEnsemble.from_table(forest.ensemble.to_table(spark, "f"), "f", FEATURES, 3)
+    assert stored == forest.ensemble
+    assert (predictions(stored, table) == rows.kind).mean() > 0.98
+
+
+@pytest.fixture
+def mllib_fits(monkeypatch):
+    """The rows that MLlib was given and the model that it returned, for each fit of a forest."""
+    fits, fit = [], RandomForestClassifier.fit
 
+    def recorded(learner, examples):
+        fits.append((examples.collect(), fit(learner, examples)))
+        return fits[-1][1]
 
-def test_an_exported_tree_predicts_like_the_original(spark, rows, output_dir):
-    table = spark.createDataFrame(rows.assign(kind=(rows.y > 0).astype(int)))
-    forest = fit_random_forest(table, FEATURES, "kind", 2, "id", trees=1)
-    forest.save(output_dir)
-    exported = TreeEnsemble.from_table(forest_nodes(spark, output_dir, FEATURES, "f"), "f", FEATURES, 2)
-    with_gap = table.withColumn("b", F.nullif("b", F.lit(3.0)))
-    np.testing.assert_array_equal(predictions(exported, with_gap), predictions(forest, with_gap))
+    monkeypatch.setattr(RandomForestClassifier, "fit", recorded)
+    return fits
+
+
+def test_the_forest_predicts_exactly_like_the_model_that_mllib_fitted(spark, rows, mllib_fits):
+    rows = rows.assign(kind=(rows.y > 0).astype(int), b=(rows.b - 5) * 1e-9)
+    table = spark.createDataFrame(rows)
+    forest = fit_random_forest(table, FEATURES, "kind", 2, trees=3)
+    ((_, model),) = mllib_fits
+    vectors = [Vectors.dense(values) for values in rows[VARYING].to_numpy()]
+
+    scored = forest.transform(table.withColumn("b", F.nullif("b", F.lit(0.0))))
+    expected = [
+        (at, list(model.predictRaw(x)), int(model.predict(x))) if x[1] else (at, None, None)
+        for at, x in enumerate(vectors)
+    ]
+    assert_rows(scored.select("id", "votes", "prediction"), expected)
+
+
+@pytest.mark.parametrize("bundle_share, heaviest", [(0, 1), (0.01, 12)])
+def test_bundles_keep_the_weight_of_every_row(spark, rows, mllib_fits, bundle_share, heaviest):
+    flooded = pd.concat([rows, rows, rows.iloc[[0] * 400]]).assign(id=range(1_200))
+    table = spark.createDataFrame(flooded)
+    forest = fit_random_forest(table, FEATURES, "kind", 3, trees=15, bundle_share=bundle_share)
+    ((examples, _),) = mllib_fits
+    drawn = pd.DataFrame(
+        [(*row.features, row.weight) for row in examples], columns=[*VARYING, "n"]
+    )
+    assert drawn.n.max() <= heaviest
+    np.testing.assert_allclose(drawn.groupby(VARYING).n.sum(), flooded.groupby(VARYING).size())
+    assert (predictions(forest, table) == flooded.kind).mean() > 0.98
 
 
 def test_a_forest_without_splits_has_no_importances(spark):
     table = spark.range(20).withColumn("kind", F.lit(0))
-    forest = fit_random_forest(table, ["id"], "kind", 3, "id", trees=2)
+    forest = fit_random_forest(table, ["id"], "kind", 3, trees=2)
     assert_rows(forest.importances(spark), [("id", 0.0)])
