@@ -92,6 +92,8 @@ class Moments:
         features = tuple(features or self.features)
         kept = [*map(self.features.index, features), -1]
         mean, scatter = self.mean[kept], self.scatter[np.ix_(kept, kept)]
+        if not np.isfinite(scatter).all():
+            raise OverflowError("the squares of some values are too large for a double")
         (slopes,), (intercept,), _ = _solve(mean[None], scatter[None])
         return LinearModel(features, tuple(slopes.tolist()), float(intercept), self.n)
 
@@ -136,7 +138,8 @@ def fit_per_group(
     """``<by>, n, intercept, slopes, r2`` of a separate fit for each group with enough rows.
 
     A group's rows are never gathered: tasks pre-aggregate them, and the small systems are solved
-    on the executors, a batch of groups at a time. So groups may be many, and of any size.
+    on the executors, a batch of groups at a time. So groups may be many, and of any size. One whose
+    squared values overflow gets NaN, and harms no other.
     """
     solve = F.arrow_udf(_solve_groups, "intercept double, slopes array<double>, r2 double")
     moments = aggregate_moments(df, features, label, by).where(F.col("n") >= min_rows)
@@ -146,7 +149,11 @@ def fit_per_group(
 def _solve_groups(*columns: pa.Array) -> pa.Array:
     n, *lists = columns
     matrices = (values.flatten().to_numpy().reshape(len(n), -1) for values in lists)
-    slopes, intercept, r2 = _solve(*_unpack(n.to_numpy(), *matrices))
+    mean, scatter = _unpack(n.to_numpy(), *matrices)
+    overflowed = ~np.isfinite(scatter).all(axis=(1, 2))
+    scatter[overflowed] = 0.0
+    slopes, intercept, r2 = _solve(mean, scatter)
+    slopes[overflowed] = intercept[overflowed] = r2[overflowed] = np.nan
     fields = [pa.array(intercept), pa.array(list(slopes)), pa.array(r2)]
     return pa.StructArray.from_arrays(fields, ["intercept", "slopes", "r2"])
 

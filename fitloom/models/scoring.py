@@ -38,4 +38,6 @@ def model_outputs(
         flat = pa.array(outputs.T.ravel(), pa.float64())
         return pa.ListArray.from_arrays(offsets, flat, mask=pa.array(~complete))
 
-    return F.arrow_udf(score, "array<double>")(*(column(value).cast("double") for value in inputs))
+    # Marked like this, it is not run a second time for a filter on its result.
+    once = F.arrow_udf(score, "array<double>").asNondeterministic()
+    return once(*(column(value).cast("double") for value in inputs))

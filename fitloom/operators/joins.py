@@ -1,18 +1,25 @@
-"""Joining a log to the table it refers to, when a few keys may draw much of the log."""
+"""Joining a log to the table it refers to, when one key or one row may make up much of the log."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.hashing import DEFAULT_SEED
 from fitloom.functions.names import column
 
-SALT = "_salt"
+_SALT = "_salt"
 
 # At most this many keys are salted, each into at most this many parts.
-MAX_HOT_KEYS = 1_000
+_MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 
+# Skew is measured on a sample, in a bounded number of tasks because one task merges their
+# sketches. The outcome decides only where rows are sent, never whether they count.
+_SAMPLED_SHARE = 0.02
+_MAX_SKETCHES = 4_096
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -22,40 +29,61 @@ class Salting:
     hot_keys: tuple
     salts: int
 
-    @classmethod
-    def detect(cls, log: DataFrame, key: str) -> "Salting":
-        """Find the keys that would overload a shuffle partition, in one scan of the key column."""
-        partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = max(0.5 / partitions, 1 / MAX_HOT_KEYS)
-        keys = log.select(column(key).alias("key")).dropna()
-        (hot_keys,) = keys.freqItems(["key"], share).first()
-        return cls(key, tuple(sorted(hot_keys)), min(4 * partitions, _MAX_SALTS))
+    @property
+    def join_columns(self) -> list[str]:
+        return [self.key, _SALT] if self.hot_keys else [self.key]
 
     def spread(self, log: DataFrame, row_id: str) -> DataFrame:
-        """Give each log row one salt. It comes from ``row_id``, so a retried task repeats it."""
+        """Give each log row one salt. It comes from ``row_id``, so copies and retries share it."""
+        if not self.hot_keys:
+            return log
         salt = F.pmod(F.xxhash64(column(row_id)), F.lit(self.salts)).cast("int")
-        return log.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
+        return log.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
 
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys once per salt; other rows stay single."""
-        last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+    def join(self, spread_log: DataFrame, table: DataFrame) -> DataFrame:
+        """The inner join with a table, whose rows of hot keys are repeated once per salt."""
+        if self.hot_keys:
+            last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
+        return spread_log.join(table, self.join_columns).drop(_SALT)
 
-    def _is_hot(self):
+    def _is_hot(self) -> Column:
         return column(self.key).isin(*self.hot_keys)
 
 
+class Skew(NamedTuple):
+    """The keys that would overload a shuffle partition, and whether one row's copies would."""
+
+    salting: Salting
+    has_hot_row: bool
+
+
+def measure_skew(log: DataFrame, key: str, row_id: str) -> Skew:
+    """Sketch the most frequent keys and the most frequent row, in one scan of the two columns."""
+    partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n, keys, rows = (
+        log.select(column(key).alias("key"), column(row_id).alias("row_id"))
+        .sample(_SAMPLED_SHARE, DEFAULT_SEED)
+        .coalesce(_MAX_SKETCHES)
+        .selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS})", "approx_top_k(row_id, 1)")
+        .first()
+    )
+    too_many = max(1, n / partitions / 2)
+    hot_keys = sorted(value for value, count in keys if count > too_many and value is not None)
+    salting = Salting(key, tuple(hot_keys), min(4 * partitions, _MAX_SALTS))
+    return Skew(salting, any(count > too_many for _, count in rows))
+
+
 def join_log(log: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
     """Each distinct row of an at-least-once log, joined to its row of ``table``.
 
-    Copies collapse within each task before the first shuffle, and hot keys are salted in the
-    second, so neither piles up in one task. Both sides may be large; nothing is broadcast unless
-    Spark measures it to be small. Pass only the columns that are needed.
+    One shuffle and one sort of the log, with its hot keys salted, serve both to drop copies and to
+    join. Only a flood of copies of one row, which no salt would part, is collapsed in a step
+    before. Both sides may be large; nothing is broadcast unless Spark measures it to be small.
     """
-    return salted_join(log.distinct(), table, Salting.detect(log, key), row_id)
-
-
-def salted_join(log: DataFrame, table: DataFrame, salting: Salting, row_id: str) -> DataFrame:
-    """The inner join of ``log`` and ``table`` on the salting's key."""
-    joined = salting.spread(log, row_id).join(salting.replicate(table), [salting.key, SALT])
-    return joined.drop(SALT)
+    salting, has_hot_row = measure_skew(log, key, row_id)
+    spread = salting.spread(log.distinct() if has_hot_row else log, row_id)
+    as_joined = Window.partitionBy(*map(column, salting.join_columns)).orderBy(column(row_id))
+    is_copy = F.lag(column(row_id)).over(as_joined).eqNullSafe(column(row_id))
+    once = spread.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+    return salting.join(once, table)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import DEFAULT_SEED, digest
 from fitloom.functions.names import column
+from fitloom.sources.small import collect_at_most, small_table
+
+_MAX_CLASSES = 100_000
 
 
 def head(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
@@ -17,9 +20,28 @@ def sample_per_class(
 ) -> DataFrame:
     """From each class, the ``rows`` rows whose keys have the smallest digests.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows (1,000 by default), Spark applies
-    the limit in every task before the shuffle, so a large class costs no more than a small one.
+    No class is sorted whole. A first scan finds how many leading zeros its chosen digests have at
+    least; only rows with that many, some 16 times ``rows`` at most, are shuffled and ranked.
     """
-    order = Window.partitionBy(column(by)).orderBy(digest(key, seed), column(key))
-    ranked = df.withColumn("_rank", F.row_number().over(order))
-    return ranked.where(F.col("_rank") <= rows).drop("_rank")
+    classed = df.where(column(by).isNotNull())
+    digested = classed.withColumn("_digest", digest(key, seed)).withColumn(
+        "_digits", F.length(F.ltrim("_digest", F.lit("0")))
+    )
+    shorter = F.sum("count").over(Window.partitionBy("_class").orderBy("_digits")) - F.col("count")
+    limits = (
+        digested.groupBy(column(by).alias("_class"), "_digits")
+        .count()
+        .withColumn("_shorter", shorter)
+        .where(F.col("_shorter") < rows)
+        .groupBy("_class")
+        .agg(F.max("_digits").alias("_limit"))
+    )
+    found = collect_at_most(limits, _MAX_CLASSES, "classes")
+    within_limit = (column(by) == F.col("_class")) & (F.col("_digits") <= F.col("_limit"))
+    rank = F.row_number().over(Window.partitionBy(column(by)).orderBy("_digest", column(key)))
+    return (
+        digested.join(F.broadcast(small_table(df.sparkSession, found, limits.schema)), within_limit)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") <= rows)
+        .select(*map(column, df.columns))
+    )

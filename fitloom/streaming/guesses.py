@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.dates import utc_date
 from fitloom.operators.classification_metrics import accuracy
-from fitloom.operators.joins import Salting, salted_join
+from fitloom.operators.joins import measure_skew
 from fitloom.plans.flowers.guesses import JUDGED_GUESSES_SQL, known_species
 from fitloom.streaming.runtime import Pace, StreamJob, first_arrivals
 
@@ -32,7 +32,8 @@ def stream_daily_accuracy(
     daily = job.table("daily_accuracy", _DAILY_SCHEMA)
 
     def update(batch: DataFrame, number: int) -> None:
-        judged = salted_join(batch, flowers, Salting.detect(batch, "flower_id"), "guess_id")
+        salting = measure_skew(batch, "flower_id", "guess_id").salting
+        judged = salting.join(salting.spread(batch, "guess_id"), flowers)
         totals = (
             accuracy(judged, "target", "guessed", _DAY)
             .unionByName(daily.latest(before=number))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
 from fitloom.operators.csv_records import BAD_NUMBER, BAD_SHAPE, OK
-from fitloom.operators.joins import Salting, salted_join
+from fitloom.operators.joins import Salting, measure_skew
 from fitloom.plans.houses import ingest
 from fitloom.plans.houses.estimates import ESTIMATE_ERRORS_SQL
 from fitloom.plans.sql_parts import each
@@ -50,11 +50,10 @@ def stream_estimate_errors(
         is_finite("estimate") & F.isnotnull("estimated_at")
     )
     sales = job.source("houses").where(is_finite("price") & F.isnotnull("sold_at"))
-    pairs = salted_join(
-        first_arrivals(estimates, "estimate_id"),
+    salting = _stored_salting(job)
+    pairs = salting.join(
+        salting.spread(first_arrivals(estimates, "estimate_id"), "estimate_id"),
         sales.select("house_id", "sold_at", "price"),
-        _stored_salting(job),
-        "estimate_id",
     )
     lead = F.unix_micros("sold_at") - F.unix_micros("estimated_at")
     errors = pairs.where(lead.between(0, _MAX_LEAD_MICROSECONDS)).select(
@@ -75,7 +74,7 @@ def _stored_salting(job: StreamJob) -> Salting:
     def detect() -> DataFrame:
         reader = spark.read.schema(SCHEMAS["price_estimates"])
         landed = reader.parquet(table_path(job.data_dir, "price_estimates"))
-        hot = Salting.detect(landed, "house_id")
+        hot = measure_skew(landed, "house_id", "estimate_id").salting
         return small_table(spark, [(hot.hot_keys, hot.salts)], "houses array<bigint>, salts int")
 
     houses, salts = job.output.table("hot_houses", detect).first()

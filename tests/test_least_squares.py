@@ -11,7 +11,7 @@ from fitloom.plans.houses.regressors import least_squares_regressor
 from fitloom.streaming.learning import stream_least_squares
 from tests import by_hand
 from tests.by_hand import HOUSE_FEATURES
-from tests.support import assert_rows, deliver, load
+from tests.support import NAN, assert_rows, deliver, load
 
 FEATURES = ["a.1", "b", "c"]
 
@@ -60,6 +60,15 @@ def test_groups_of_different_rank_are_solved_together(spark):
         assert_is_least_squares(fit.slopes, fit.intercept, designs[name])
 
 
+def test_an_overflow_stays_within_its_group(spark):
+    rows = [("sound", 1.0, 3.0), ("sound", 2.0, 5.0), ("huge", 1.0, 1.0), ("huge", 1e200, 2.0)]
+    table = spark.createDataFrame(rows, "kind string, x double, y double")
+    expected = [("sound", 2, 1.0, [2.0], 1.0), ("huge", 2, NAN, [NAN], NAN)]
+    assert_rows(fit_per_group(table, ["x"], "y", ["kind"]), expected)
+    with pytest.raises(OverflowError):
+        fit_linear_regression(table, ["x"], "y")
+
+
 def test_fitting_needs_a_complete_row(spark):
     with pytest.raises(NoTrainingRows):
         fit_linear_regression(
