@@ -3,25 +3,25 @@
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.names import ColumnOrName, column
+from fitloom.functions.names import ColumnOrName, column, quoted
 
 _LONG_LIMIT = 2.0**63
 
 
-def is_finite(value: ColumnOrName) -> Column:
-    """True for an ordinary number, false for NaN and infinities, null for null."""
-    # Spark orders NaN above infinity, so one comparison rules out all three.
-    return F.abs(column(value).cast("double")) < math.inf
+def all_finite(names: Iterable[str]) -> Column:
+    """True if every named column holds an ordinary number, else false; never null."""
+    # Spark orders NaN above infinity, so one comparison rules out NaN and both infinities.
+    test = "{0} IS NOT NULL AND abs(double({0})) < double('inf')"
+    return F.expr(" AND ".join(test.format(quoted(name)) for name in names))
 
 
-def all_finite(values: Iterable[ColumnOrName]) -> Column:
-    """True if every value is an ordinary number, else false; never null."""
-    return F.coalesce(reduce(and_, map(is_finite, values)), F.lit(False))
+def is_finite(name: str) -> Column:
+    return all_finite([name])
 
 
 def finite(value: ColumnOrName) -> Column:

@@ -35,7 +35,10 @@ _SLICE_ROWS = 65_536
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of one model. Nothing is random. Without ``overlap``, trees grow one by one."""
+    """The settings of one model. Without ``overlap``, trees grow one by one.
+
+    There is no seed, because every tree sees all rows and all features.
+    """
 
     trees: int = 100
     max_depth: int = 5
@@ -58,7 +61,10 @@ def fit_boosted_trees(
 def fit_boosted_grid(
     df: DataFrame, features: Sequence[str], label: str, grid: Sequence[Boosting]
 ) -> list[TreeEnsemble]:
-    """Fit a model for each of the settings. They share their passes over the table."""
+    """Fit a model for each of the settings. They share their passes over the table.
+
+    Thresholds come from a quantile sketch, so they may shift slightly with the table's layout.
+    """
     table, edges = training_rows(df, features, label), _bin_edges(df, features)
     boosters = [_Booster(settings) for settings in grid]
     with training_blocks(table, partial(_binned, edges)) as binned:

@@ -89,19 +89,20 @@ def _bundles(table: DistinctRows, inputs: list[str], classes: int, share: float)
     """``features, label, weight``: each distinct row, once for every bundle of its copies."""
     n = sum(table.class_sizes.values())
     size = max(1, math.floor(share * n))
-    bundles = F.ceil(F.col("copies") / size)
-    order = ["label", *inputs, "bundle"]
     partitions = partitions_for(_ROW_COST * min(n, table.n_distinct + n // size))
+    # The last digits of scaled features vary from run to run, and must not move a row.
+    coarse = (F.col(name).cast("float") for name in inputs)
+    first_copies = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(size))
     codes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     return (
-        table.rows.withColumn("bundle", F.explode(F.sequence(F.lit(1), bundles)))
-        .repartition(partitions, *order)
+        table.rows.withColumn("first", F.explode(first_copies))
+        .repartition(partitions, *coarse, "first")
         # Sorted neighbours also take like paths through the trees, which makes passes faster.
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions("label", *inputs, "first")
         .select(
             array_to_vector(F.array(*inputs)).alias("features"),
             F.col("label").alias("label", metadata=codes),
-            (F.col("copies") / bundles).alias("weight"),
+            F.least(F.col("copies") - F.col("first"), F.lit(size)).cast("double").alias("weight"),
         )
     )
 

@@ -111,7 +111,7 @@ def aggregate_moments(
         for a, b in combinations_with_replacement(values, 2)
     )
     return (
-        df.where(all_finite(values))
+        df.where(all_finite([*features, label]))
         .groupBy(*map(column, by))
         .agg(
             F.count("*").alias("n"),

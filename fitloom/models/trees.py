@@ -1,5 +1,6 @@
 """Decision trees: their stored form as a table of nodes, and their use on a table."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from fitloom.models.scoring import model_outputs
 from fitloom.sources.small import collect_at_most, small_table
 from fitloom.sources.tables import SCHEMAS
 
+_log = logging.getLogger(__name__)
+
 # An ensemble is sent to every executor, at about 30 bytes a node.
 _MAX_NODES = 2_000_000
 
@@ -47,6 +50,12 @@ class Node(NamedTuple):
     leaf_value: float | None = None
     class_shares: Sequence[float] | None = None
 
+    @property
+    def is_complete(self) -> bool:
+        if self.feature is None:
+            return self.leaf_value is not None
+        return None not in (self.threshold, self.left_node, self.right_node)
+
     def leaf(self, classes: int | None) -> Leaf:
         if classes is None:
             return self.leaf_value
@@ -99,15 +108,25 @@ class TreeEnsemble:
     def from_nodes(
         cls, features: Sequence[str], nodes: Iterable[Node], classes: int | None = None
     ) -> "TreeEnsemble":
-        """Join stored nodes up into trees, children first."""
-        subtrees = defaultdict(dict)
-        for node in sorted(nodes, key=lambda node: (node.tree, -node.node)):
+        """Join stored nodes up into trees, children first.
+
+        Incomplete nodes are logged, and cost only their own part of a tree: a row gets nothing
+        from a tree in which it meets a missing leaf or child, and no value is at most a missing
+        threshold.
+        """
+        nodes = sorted(nodes, key=lambda node: (node.tree, -node.node))
+        if n_incomplete := sum(not node.is_complete for node in nodes):
+            _log.warning("%d tree nodes are incomplete, so predictions may be off", n_incomplete)
+        nothing = 0.0 if classes is None else (0.0,) * classes
+        subtrees = defaultdict(lambda: {None: nothing})
+        for node in nodes:
             built = subtrees[node.tree]
             if node.feature is None:
-                built[node.node] = node.leaf(classes)
+                built[node.node] = node.leaf(classes) if node.is_complete else nothing
             else:
+                threshold = -np.inf if node.threshold is None else node.threshold
                 children = built[node.left_node], built[node.right_node]
-                built[node.node] = Branch(features.index(node.feature), node.threshold, *children)
+                built[node.node] = Branch(features.index(node.feature), threshold, *children)
         return cls(tuple(features), tuple(built[0] for built in subtrees.values()), classes)
 
     @classmethod

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from fitloom.catalog import JOBS
@@ -14,6 +16,11 @@ def test_listing_describes_every_job(capsys):
     assert all(purpose.endswith(".") for _, purpose in lines)
 
 
+def test_the_readme_places_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_running_stores_the_tables_and_the_result(spark, small_dir, tmp_path, capsys):
     places = ["--data", small_dir, "--output", f"{tmp_path}/run", "--result", f"{tmp_path}/result"]
     main(["run", "standard_scaling", *places])
@@ -22,6 +29,8 @@ def test_running_stores_the_tables_and_the_result(spark, small_dir, tmp_path, ca
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(load(small_dir, "flowers"))
 
 
-def test_only_streaming_jobs_take_an_interval(small_dir):
+@pytest.mark.parametrize("flag, value", [("--every", "1 minute"), ("--output", "unused")])
+def test_an_option_that_the_job_would_ignore_is_refused(small_dir, capsys, flag, value):
     with pytest.raises(SystemExit):
-        main(["run", "species_means", "--data", small_dir, "--every", "1 minute"])
+        main(["run", "species_means", "--data", small_dir, flag, value])
+    assert f"{flag} does not apply to species_means" in capsys.readouterr().err

@@ -45,6 +45,19 @@ def test_a_value_on_the_threshold_goes_left_and_the_lowest_class_wins_a_tie(spar
     assert voted == [([0, 1, 1], 1), ([0, 2, 0], 1), (None, None)]
 
 
+def test_incomplete_nodes_are_reported_and_cost_only_their_own_part(spark, caplog):
+    nodes = (
+        Node(0, 0, "id", 0.0, 1, None),
+        Node(0, 1, leaf_value=1.0),
+        Node(1, 0, "id", None, 1, 2),
+        Node(1, 1, leaf_value=10.0),
+        Node(1, 2, leaf_value=20.0),
+        Node(2, 0),
+    )
+    assert predictions(TreeEnsemble.from_nodes(["id"], nodes), spark.range(2)).tolist() == [21, 20]
+    assert "3 tree nodes are incomplete" in caplog.text
+
+
 def test_a_tree_may_have_more_leaves_than_a_byte_counts(spark):
     def search_tree(low: int, high: int):
         middle = (low + high) // 2
@@ -109,6 +122,14 @@ def test_the_forest_ignores_row_layout_and_survives_saving(spark, rows):
     assert (predictions(stored, table) == rows.kind).mean() > 0.98
 
 
+def test_the_forest_is_unmoved_by_last_digits(spark, rows):
+    shares, again = (
+        fit_random_forest(spark.createDataFrame(table), FEATURES, "kind", 3, trees=5).shares
+        for table in (rows, rows.assign(b=rows.b * (1 + 1e-15)))
+    )
+    assert again == shares
+
+
 @pytest.fixture
 def mllib_fits(monkeypatch):
     """The rows that MLlib was given and the model that it returned, for each fit of a forest."""
