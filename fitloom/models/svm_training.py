@@ -1,4 +1,4 @@
-"""Fitting a linear support vector machine by Newton's method, one aggregation to a step.
+"""Fitting a linear support vector machine by Newton's method, on counted distinct rows.
 
 ``LinearSVC`` takes two classes at a time, needs hundreds of passes for each pair and does not say
 how far from the optimum it stopped. Here one pass serves all pairs: it sums the derivatives of a
@@ -10,16 +10,16 @@ A point is a hyperplane's weights followed by its intercept.
 
 import logging
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from functools import partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fitloom.models.examples import DistinctRows, distinct_rows
+from fitloom.models.blocks import Block, RowBlocks, slices, training_blocks
+from fitloom.models.examples import distinct_rows, training_rows
 from fitloom.models.svm import Hyperplane, LinearSvm
-from fitloom.sources.small import small_table
 
 _log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ _MAX_CLASSES = 100
 _STEP_SIZES = (1, 1 / 2, 1 / 6, 0)
 _FIRST_SMOOTHING, _SHARPENING = 0.25, 3
 
-_TRIALS_SCHEMA = "trial int, label double, sign double, point array<double>, softness double"
+_SLICE_ROWS = 16_384
 
 
 def fit_linear_svm(
@@ -51,19 +51,24 @@ def fit_linear_svm(
     with distinct_rows(df, features, label, classes) as table:
         present = sorted(table.class_sizes)
         searches = [_Search(pair, len(features), c, tolerance) for pair in combinations(present, 2)]
-        for _ in range(_MAX_PASSES):
-            active = [search for search in searches if search.gap > tolerance]
-            if not active:
-                break
-            outcomes = _evaluate(table, [trial for search in active for trial in search.trials()])
-            for search in active:
-                search.advance([own for own in outcomes if own.trial.pair == search.pair])
-        else:
-            _log.warning("stopped up to %.2g above the optimum", max(s.gap for s in searches))
+        weighted = training_rows(table.rows, [*table.inputs, "copies"], "label")
+        with training_blocks(weighted) as blocks:
+            _converge(blocks, searches)
     planes = (search.hyperplane(table.class_sizes) for search in searches)
     return LinearSvm(tuple(features), tuple(present), tuple(planes))
 
 
+def _converge(blocks: RowBlocks, searches: list["_Search"]) -> None:
+    for _ in range(_MAX_PASSES):
+        active = [search for search in searches if search.gap > search.tolerance]
+        if not active:
+            return
+        outcomes = _evaluate(blocks, [trial for search in active for trial in search.trials()])
+        for search in active:
+            search.advance([own for own in outcomes if own.trial.pair == search.pair])
+    _log.warning("stopped up to %.2g above the optimum", max(search.gap for search in searches))
+
+
 class _Trial(NamedTuple):
     pair: tuple[int, int]
     point: np.ndarray
@@ -83,47 +88,38 @@ class _Outcome(NamedTuple):
     curvature: np.ndarray
 
 
-def _evaluate(table: DistinctRows, trials: Sequence[_Trial]) -> list[_Outcome]:
-    """One pass: each row meets the trials of its class's pairs, and is summed per trial."""
-    sides = (
-        (number, float(code), sign, trial.point.tolist(), 2 * trial.smoothing**2)
-        for number, trial in enumerate(trials)
-        for code, sign in zip(trial.pair, (-1.0, 1.0))
-    )
-    terms = [*table.inputs, "1D"]
-    margin = " + ".join(f"{x} * point[{at}]" for at, x in enumerate(terms))
-    pulls = ", ".join(f"sum(pull * {x})" for x in terms)
-    bends = ", ".join(f"sum(bend * {x} * {y})" for x, y in combinations_with_replacement(terms, 2))
-    tried = small_table(table.rows.sparkSession, sides, _TRIALS_SCHEMA)
-    sums = (
-        table.rows.join(F.broadcast(tried), "label")
-        .selectExpr(
-            "*",
-            f"1 - sign * ({margin}) AS shortfall",
-            "sqrt(shortfall * shortfall + 2 * softness) AS root",
-            "copies * greatest(shortfall, 0) AS hinge",
-            "hinge + copies * softness / (root + abs(shortfall)) AS smooth",
-            "sign * smooth / root AS pull",
-            "copies * softness / (root * root * root) AS bend",
-        )
-        .groupBy("trial", "sign")
-        .agg(
-            F.sum("hinge").alias("hinge"),
-            F.sum("smooth").alias("smooth"),
-            F.expr(f"array({pulls}) AS pull"),
-            F.expr(f"array({bends}) AS bend"),
-        )
-    )
-    rows = sorted(sums.collect())
-    return [_outcome(*own) for own in zip(trials, rows[0::2], rows[1::2], strict=True)]
-
-
-def _outcome(trial: _Trial, a: Row, b: Row) -> _Outcome:
-    curvature = np.empty((len(trial.point), len(trial.point)))
-    upper = np.triu_indices_from(curvature)
-    curvature[upper] = curvature.T[upper] = np.add(a.bend, b.bend)
-    pulls = np.array([a.pull, b.pull])
-    return _Outcome(trial, a.hinge + b.hinge, a.smooth + b.smooth, pulls, curvature)
+def _evaluate(blocks: RowBlocks, trials: Sequence[_Trial]) -> list[_Outcome]:
+    """The outcomes of all trials, from one pass."""
+    sums = blocks.sum_blocks(partial(_block_sums, trials)).reshape(len(trials), 2, -1)
+    size, outcomes = len(trials[0].point), []
+    for trial, per_class in zip(trials, sums):
+        losses, pulls, curvatures = np.split(per_class, [2, 2 + size], axis=1)
+        curvature = curvatures.sum(axis=0).reshape(size, size)
+        outcomes.append(_Outcome(trial, *losses.sum(axis=0), pulls, curvature))
+    return outcomes
+
+
+def _block_sums(trials: Sequence[_Trial], block: Block) -> np.ndarray:
+    """The ``_class_sums`` of a block, by trial and by class of the trial's pair."""
+    codes, total = {code for trial in trials for code in trial.pair}, 0
+    for rows, labels, _ in slices(block, _SLICE_ROWS):
+        members = {code: rows.compress(labels == code, axis=1) for code in codes}
+        sides = ((trial, *side) for trial in trials for side in zip(trial.pair, (-1, 1)))
+        total += np.array([_class_sums(trial, members[code], sign) for trial, code, sign in sides])
+    return total
+
+
+def _class_sums(trial: _Trial, rows: np.ndarray, sign: int) -> np.ndarray:
+    """Hinge loss, smoothed loss, pull and curvature, of a matrix of features and copies by rows."""
+    copies = rows[-1]
+    signed = sign * np.vstack([rows[:-1], np.ones_like(copies)])
+    softness = 2 * trial.smoothing**2
+    shortfall = 1 - trial.point @ signed
+    root = np.sqrt(shortfall * shortfall + 2 * softness)
+    hinge = copies * np.maximum(shortfall, 0)
+    smooth = hinge + copies * softness / (root + np.abs(shortfall))
+    curvature = (signed * (copies * softness / (root * root * root))) @ signed.T
+    return np.hstack([hinge.sum(), smooth.sum(), signed @ (smooth / root), curvature.ravel()])
 
 
 class _Search:

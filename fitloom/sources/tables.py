@@ -1,4 +1,4 @@
-"""The input tables: their declared schemas, and batch and streaming scans that check them."""
+"""The input tables: their declared schemas, and batch and streaming scans."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
