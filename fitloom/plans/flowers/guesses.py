@@ -56,13 +56,12 @@ def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalous_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flowers that at least two classifiers tried and none got right, with the commonest guess."""
-    guesses = read_table(spark, data_dir, "flower_guesses").where(F.isnotnull("guessed"))
+    judged = _judged(spark, data_dir, F.col("guessed"))
     # After this count a flower has one row per model and code, however often it was guessed.
     tallies = (
-        guesses.groupBy("flower_id", "model_name", "guessed")
-        .agg(F.count_distinct("guess_id").alias("n"))
+        judged.groupBy("flower_id", "target", "model_name", F.col("said").alias("guessed"))
+        .agg(F.count("*").alias("n"))
         .repartition("flower_id")
-        .join(known_species(spark, data_dir), "flower_id")
         .withColumn("votes", F.sum("n").over(Window.partitionBy("flower_id", "guessed")))
     )
     verdicts = tallies.groupBy("flower_id", "target").agg(

@@ -93,5 +93,9 @@ def test_only_the_needed_columns_are_read_and_filters_reach_the_scan(plan):
     assert "IsNotNull(guessed)" in pushed and "LessThanOrEqual(target,2)" in pushed
 
 
+def test_work_per_flower_reuses_the_partitioning_of_the_join(plan):
+    assert len(re.findall(r"\) Exchange", plan("anomalous_flowers"))) == 2
+
+
 def test_a_preview_is_a_top_k(plan):
     assert "TakeOrderedAndProject" in plan("preview_houses")
