@@ -24,7 +24,10 @@ from fitloom.sources.shared import cached, checkpointed
 Block = tuple[np.ndarray, ...]
 
 _BLOCK_ROWS = 1 << 18
-_FAN_IN = 64
+
+# Whoever adds vectors up receives about this many of them, or of their numbers, at most.
+_FAN_IN, _MAX_RECEIVED = 64, 1 << 24
+
 _BLOCKS_SCHEMA = StructType().add("block", BinaryType())
 _SUMS_SCHEMA = StructType().add("part", IntegerType()).add("sums", BinaryType())
 
@@ -48,23 +51,26 @@ class RowBlocks:
         with cached(self.frame.mapInArrow(run, _BLOCKS_SCHEMA)) as converted:
             yield replace(self, frame=converted)
 
-    def sum_blocks(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """The flat sum of ``summarize`` over all blocks."""
-        return self.sum_partitions(lambda _, blocks: sum(map(summarize, blocks)))
+    def sum_blocks(self, summarize: Callable[[Block], np.ndarray], length: int = 1) -> np.ndarray:
+        """The flat sum of ``summarize`` over all blocks; see ``sum_partitions``."""
+        return self.sum_partitions(lambda _, blocks: sum(map(summarize, blocks)), length)
 
-    def sum_partitions(self, summarize: Callable[[int, Iterator[Block]], np.ndarray]) -> np.ndarray:
+    def sum_partitions(
+        self, summarize: Callable[[int, Iterator[Block]], np.ndarray], length: int = 1
+    ) -> np.ndarray:
         """The flat sum of ``summarize(number, blocks)`` over all partitions; 0 adds nothing.
 
         The vectors are added as a tree, so nobody receives many of them, and in a fixed order, so
-        reruns agree to the last digit.
+        reruns agree to the last digit. The greater their rough ``length``, the fewer meet at once.
         """
 
         def run(batches):
             return _as_row(summarize(TaskContext.get().partitionId(), _decoded(batches)))
 
         sums, parts = self.frame.mapInArrow(run, _SUMS_SCHEMA), self.partitions
-        while parts > _FAN_IN:
-            parts = math.ceil(parts / _FAN_IN)
+        fan_in = max(2, min(_FAN_IN, _MAX_RECEIVED // length))
+        while parts > fan_in:
+            parts = math.ceil(parts / fan_in)
             gathered = sums.repartition(parts, "part").sortWithinPartitions("part")
             sums = gathered.mapInArrow(_add_rows, _SUMS_SCHEMA)
         return sum(np.frombuffer(row.sums) for row in sums.collect())

@@ -11,6 +11,7 @@ they have grown. They are complete by the time its leaves are fitted, so the lea
 During training, features are replaced by the numbers of their bins, and so are thresholds.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -122,7 +123,8 @@ def _grow(binned: RowBlocks, boosters: list[_Booster], mean: float, width: int)
             if not sizes:
                 return
             work = [(b.finished[len(done) :], b.growing) for b, done in zip(boosters, applied)]
-            sums = residuals.sum_blocks(partial(_histograms, work)).reshape(2, width, -1, _BINS)
+            shape = (2, width, sum(sizes), _BINS)
+            sums = residuals.sum_blocks(partial(_histograms, work), math.prod(shape)).reshape(shape)
             histograms = iter(np.split(sums, np.cumsum(sizes), axis=2))
             for booster in boosters:
                 booster.advance(histograms)

@@ -57,7 +57,8 @@ class Learner:
 
 def whole_table_step(blocks: RowBlocks, learner: Learner, rate: float) -> tuple[Scores, Learner]:
     """In one pass: the learner's scores, and the learner after one Adam step on all rows."""
-    sums = blocks.sum_blocks(partial(_scores_and_gradient, learner.network)) / blocks.n_train
+    summarize = partial(_scores_and_gradient, learner.network)
+    sums = blocks.sum_blocks(summarize, learner.network.parameters.size) / blocks.n_train
     state = learner.stacked()
     _adam_step(state, sums[2:], learner.steps + 1, rate)
     return Scores(*sums[:2].tolist()), learner.advanced(state, 1)
@@ -73,7 +74,8 @@ def run_epoch(
     """
     replicas = max(blocks.partitions, blocks.n_train / _REPLICA_ROWS)
     rate *= min(replicas, _MAX_RATE_FACTOR)
-    sums = blocks.sum_partitions(partial(_partition_epoch, learner, batch_size, rate, seed))
+    train = partial(_partition_epoch, learner, batch_size, rate, seed)
+    sums = blocks.sum_partitions(train, learner.stacked().size)
     steps, state = sums[4] / blocks.n_train, sums[5:].reshape(3, -1) / blocks.n_train
     return *_mean_scores(blocks, sums), learner.advanced(state, int(np.rint(steps)))
 

@@ -9,6 +9,7 @@ A point is a hyperplane's weights followed by its intercept.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
@@ -90,8 +91,9 @@ class _Outcome(NamedTuple):
 
 def _evaluate(blocks: RowBlocks, trials: Sequence[_Trial]) -> list[_Outcome]:
     """The outcomes of all trials, from one pass."""
-    sums = blocks.sum_blocks(partial(_block_sums, trials)).reshape(len(trials), 2, -1)
     size, outcomes = len(trials[0].point), []
+    shape = (len(trials), 2, 2 + size + size * size)
+    sums = blocks.sum_blocks(partial(_block_sums, trials), math.prod(shape)).reshape(shape)
     for trial, per_class in zip(trials, sums):
         losses, pulls, curvatures = np.split(per_class, [2, 2 + size], axis=1)
         curvature = curvatures.sum(axis=0).reshape(size, size)
