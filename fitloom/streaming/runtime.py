@@ -5,7 +5,6 @@ grows with the number of distinct ids, and is kept in RocksDB instead of on the
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from fitloom.session import default_settings
 from fitloom.sources.folders import OutputFolder
 from fitloom.sources.shared import cached
 from fitloom.sources.small import small_table
@@ -112,7 +112,8 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.pace.every)
         else:
             writer = writer.trigger(availableNow=True)
-        with _state_defaults(self.output.spark):
+        # A query copies the settings as it starts.
+        with default_settings(self.output.spark, _STATE_DEFAULTS):
             query = writer.start(checkpointLocation=self.output.location("checkpoint"))
         try:
             query.awaitTermination()
@@ -132,16 +133,3 @@ def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
             yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
 
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([row_id])
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply, while a query starts and copies them, the defaults that the session leaves open."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
