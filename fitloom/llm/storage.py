@@ -5,8 +5,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.session import default_settings
 from fitloom.sources.shared import resolve, scratch_folder, shared_root
 
 Store = Callable[[DataFrame], DataFrame]
@@ -24,7 +25,7 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark) -> Iterator[Store]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like ``stored``, whose tables are removed when the block ends."""
     numbers = itertools.count()
     with scratch_folder(spark) as folder:
@@ -35,10 +36,6 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     # Nothing reads the shuffles behind a written table again, but left alone they would hold
     # the executors' disks until the next garbage collection.
     spark = df.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with default_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(path)
