@@ -20,7 +20,7 @@ from fitloom.llm.leak_search import Items, LeakIndex, Search
 from fitloom.llm.storage import scratch_tables, stored
 from fitloom.sources.small import small_table
 
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 # Items are dealt to blocks by hash. Only a giant item can make one this many times too large.
 _MAX_OVERRUN = 8
 _LEAKS = f"key {KEY_TYPE}, item_id long, cosine double, overlap double, answer_found boolean"

@@ -77,7 +77,7 @@ class Strides(NamedTuple):
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``loadings`` has each term's part of the right singular vectors, times its ``idf``."""
+    """``loadings`` has the latent vector of each term, weighted by its ``idf``."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
@@ -118,8 +118,11 @@ def fit_latent_space(
     rows = chosen.mapInArrow(partial(_list_passages, vocabulary), _PASSAGES).unionByName(own)
     with scratch_tables(spark) as store:
         rows = store(rows.repartition(int(sampled + len(queries)) // _PASSAGES_PER_TASK + 1))
-        _, vectors = randomized_svd(rows, idf, rank, seed)
-    return LatentSpace(vocabulary, idf, np.ascontiguousarray(vectors * idf[:, None]))
+        values, vectors = randomized_svd(rows, idf, rank, seed)
+    # Dividing by the singular values keeps common words from making all passages look alike. The
+    # weight of one query is added, or directions far weaker than a query's would drown it out.
+    loadings = vectors * idf[:, None] / np.sqrt(values**2 / weights[0] + 1)
+    return LatentSpace(vocabulary, idf, np.ascontiguousarray(loadings, np.float32))
 
 
 def randomized_svd(
