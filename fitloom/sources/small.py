@@ -1,13 +1,33 @@
 """Moving small tables, such as statistics and model parameters, into and out of Spark."""
 
+import pickle
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+class Shipped:
+    """A model of bounded size that is sent to each executor once, instead of with every task.
+
+    A plain broadcast refers to classes by name, which would need this package on the executors.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self):
+        return pickle.loads(self._pickled.value)
+
+    def destroy(self) -> None:
+        self._pickled.destroy()
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
