@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from fitloom.llm.corpus import KEY_TYPE, doc_id, keyed_rows, readable, row_key,
 from fitloom.llm.latent import fit_latent_space
 from fitloom.llm.leak_search import Items, LeakIndex, Search
 from fitloom.llm.storage import scratch_tables, stored
-from fitloom.sources.small import small_table
+from fitloom.sources.small import Shipped, small_table
 
 BLOCK_BYTES = 1 << 18
 # Items are dealt to blocks by hash. Only a giant item can make one this many times too large.
@@ -75,7 +74,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search, block_bytes: i
                 search.sample_passages,
                 search.seed,
             )
-            index = spark.sparkContext.broadcast((LeakIndex(items, space, search), ids))
+            index = Shipped(spark, (LeakIndex(items, space, search), ids))
             found.append(store(texts.mapInArrow(partial(_find, index), _LEAKS)))
             index.destroy()
         return stored(reduce(DataFrame.unionByName, found))
@@ -97,7 +96,7 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(block == number).toArrow().sort_by(ordered)
 
 
-def _find(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find(shared: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     index, item_ids = shared.value
     for chunk in chunks(batches):
         if leaks := list(index.find(chunk["text"])):

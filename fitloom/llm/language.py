@@ -6,14 +6,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.chunks import chunks
 from fitloom.llm.corpus import doc_id, readable
 from fitloom.llm.kneser_ney import CHUNK_BYTES, CharacterModels, count_grams, estimate_models
 from fitloom.llm.storage import scratch_tables
+from fitloom.sources.small import Shipped
 
 UNDETERMINED = "und"
 
@@ -44,7 +44,7 @@ class LanguageIdentifier:
         text if no language was learned, is rejected as ``und`` with a score of 0.
         """
         texts = docs.select(doc_id(), F.when(_has_letter(), readable()).otherwise("").alias("text"))
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = Shipped(docs.sparkSession, self)
         return texts.mapInArrow(partial(_predict, shared), _PREDICTIONS)
 
 
@@ -67,7 +67,7 @@ def fit_language_identifier(
         trial = estimate_models(counts.where(~F.col("spare")), order, max_grams, store)
         models = estimate_models(counts, order, max_grams, store)
 
-    shared = docs.sparkSession.sparkContext.broadcast(trial)
+    shared = Shipped(docs.sparkSession, trial)
     by_language = (
         examples.where(spare & F.col("lang").isin(*trial.languages))
         .mapInArrow(partial(_try_out, shared), "lang string, own double, losses array<double>")
@@ -87,7 +87,7 @@ def fit_language_identifier(
     return LanguageIdentifier(models, float(_SHARPNESSES[losses.round(6).argmin()]), limits)
 
 
-def _has_letter():
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
@@ -97,7 +97,7 @@ def _log_probabilities(entropies: np.ndarray, lengths: np.ndarray, sharpness: fl
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
 
-def _try_out(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _try_out(shared: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's cross-entropy in its own language, and its log loss at every sharpness."""
     models = shared.value
     for chunk in chunks(batches, size=CHUNK_BYTES):
@@ -109,7 +109,7 @@ def _try_out(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _predict(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predict(shared: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     identifier = shared.value
     languages = identifier.models.languages
     names = pa.array([*languages, UNDETERMINED])

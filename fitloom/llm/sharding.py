@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.chunks import runs_of
 from fitloom.llm.storage import stored
-from fitloom.sources.small import collect_at_most
+from fitloom.sources.small import Shipped, collect_at_most
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -42,7 +42,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
 
     total, cells = int(sent.sum()), -(-len(sent) // shards)
     received = np.concatenate([_even(size, cells) for size in _even(total, shards)])
-    matrix = rows.sparkSession.sparkContext.broadcast(CommunicationMatrix(sent, received, seed))
+    matrix = Shipped(rows.sparkSession, CommunicationMatrix(sent, received, seed))
 
     @F.arrow_udf("int")
     def cell_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -5,7 +5,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from fitloom.llm.chunks import chunks
 from fitloom.llm.corpus import doc_id, readable
 from fitloom.llm.storage import scratch_tables
 from fitloom.llm.toxicity_model import ToxicityModel, Training, train_model
-from fitloom.sources.small import small_table
+from fitloom.sources.small import Shipped, small_table
 
 _CHUNK_BYTES = 1 << 21
 
@@ -62,7 +61,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every window of the whole text is read, and nothing but the text. A null text, or one without
     a letter or digit, scores 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shipped(docs.sparkSession, model)
     texts = docs.select(doc_id(), readable())
     return texts.mapInArrow(partial(_score, shared), "doc_id long, score double")
 
@@ -75,7 +74,7 @@ def _sample(texts: DataFrame, max_texts: int, max_bytes: int) -> Iterator[int]:
             yield text.text_hash
 
 
-def _score(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(model: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, size=_CHUNK_BYTES):
         scores = model.value.score(chunk["text"]).astype(np.float64)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
