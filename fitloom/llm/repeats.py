@@ -12,7 +12,7 @@
 Hashes only decide where windows meet. Whether they are equal is decided on their bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,12 @@ _PLACE = f"key {KEY_TYPE}, start long, anchor long"
 _NO_SPANS = "CAST(array() AS array<struct<start: bigint, stop: bigint>>)"
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 400, sort_bytes: int = SORT_BYTES) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    only: Callable[[Column], Column] | None = None,
+    sort_bytes: int = SORT_BYTES,
+) -> DataFrame:
     """Find every byte that lies in ``min_bytes`` of UTF-8 which also start somewhere else.
 
     All occurrences count, the first too, also within one text and overlapping. Matches never cross
@@ -38,13 +43,17 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400, sort_bytes: int = SORT_BY
     - ``removed_spans``: the maximal runs of such bytes, as ``start`` and ``stop``;
     - ``kept_bytes``: all other bytes;
     - ``kept_text``: the same as valid text, without the stumps of characters that a cut splits.
+
+    ``only`` is a condition on the text of a run. If it is given, the runs that fail it stay.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     joined = keyed_rows(docs).join(_repeated_spans(docs, min_bytes, sort_bytes), "key", "left")
-    spans = F.coalesce("spans", F.expr(_NO_SPANS))
-    kept = let(_utf8(F.col("row.text")), lambda data: let(spans, partial(_between, data)))
-    parts = joined.select("row", spans.alias("spans"), kept.alias("kept"))
+    data, spans = _utf8(F.col("row.text")), F.coalesce("spans", F.expr(_NO_SPANS))
+    if only:
+        spans = let(data, partial(_those_where, only, spans))
+    kept = let(data, lambda own: _between(own, F.col("spans")))
+    parts = joined.withColumn("spans", spans).withColumn("kept", kept)
     added = {
         "removed_spans": F.col("spans"),
         "kept_bytes": F.concat_ws("", "kept").cast("binary"),
@@ -145,6 +154,14 @@ def _merged(spans: Column) -> Column:
     )
 
 
+def _those_where(condition: Callable[[Column], Column], spans: Column, data: Column) -> Column:
+    def holds(span: Column) -> Column:
+        start, stop = span.start.cast("int"), span.stop.cast("int")
+        return condition(F.substring(data, start + 1, stop - start).cast("string"))
+
+    return F.filter(spans, holds)
+
+
 def _between(data: Column, spans: Column) -> Column:
     """The bytes around the spans, as strings that need not be valid UTF-8."""
     starts = F.array_prepend(spans.getField("stop").cast("array<int>"), 0)

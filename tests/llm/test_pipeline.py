@@ -9,8 +9,11 @@ from fitloom.llm.queries import TOKENIZER
 from fitloom.llm.tokens import tokenizer_file
 from tests.llm.support import documents, edited, prose, table
 
-ITEM, PASSAGE = prose("item", 30), prose("passage", 80)
+ITEM, QUOTE = prose("item", 30), prose("quote", 45)
+# Shorter than the quote in bytes, but long in words.
+PASSAGE = " ".join(word[:4] for word in prose("passage", 51).split())
 CLEAN = {n: prose(n, 60) for n in range(100)} | {100: prose("long", 30_000), None: prose("", 60)}
+CLEAN |= {101: f"{prose(101, 60)}.{QUOTE}", 102: f"{prose(102, 60)}!{QUOTE}"}
 PLANTED = {
     201: prose("junk", 60).replace(" ", "### "),
     202: "spam " * 200,
