@@ -8,7 +8,6 @@ objective. The dual bounds the optimum from below, so the fit stops at a proven
 A point is a hyperplane's weights followed by its intercept.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from functools import partial
@@ -22,8 +21,6 @@ from fitloom.models.blocks import Block, RowBlocks, slices, training_blocks
 from fitloom.models.examples import distinct_rows, training_rows
 from fitloom.models.svm import Hyperplane, LinearSvm
 
-_log = logging.getLogger(__name__)
-
 _MAX_PASSES = 200
 _MAX_CLASSES = 100
 
@@ -45,7 +42,7 @@ def fit_linear_svm(
     """Minimise ``|w|^2 / 2 + c * sum(hinge loss)`` for each pair of the class codes that occur.
 
     The intercept is not penalised. Each objective ends at most ``tolerance``, relatively, above
-    its optimum.
+    its optimum, or the fit raises.
     """
     if classes > _MAX_CLASSES:
         raise ValueError(f"a hyperplane per pair suits up to {_MAX_CLASSES} classes, not {classes}")
@@ -60,14 +57,18 @@ def fit_linear_svm(
 
 
 def _converge(blocks: RowBlocks, searches: list["_Search"]) -> None:
-    for _ in range(_MAX_PASSES):
-        active = [search for search in searches if search.gap > search.tolerance]
-        if not active:
-            return
+    passes = 0
+    while active := [search for search in searches if search.gap > search.tolerance]:
+        if passes == _MAX_PASSES:
+            gap = max(search.gap for search in active)
+            raise RuntimeError(
+                f"after {passes} passes a hyperplane may still be {gap:.2g} above its optimum; "
+                "scale the features, or allow a larger tolerance"
+            )
         outcomes = _evaluate(blocks, [trial for search in active for trial in search.trials()])
         for search in active:
             search.advance([own for own in outcomes if own.trial.pair == search.pair])
-    _log.warning("stopped up to %.2g above the optimum", max(search.gap for search in searches))
+        passes += 1
 
 
 class _Trial(NamedTuple):

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fitloom.models import svm_training
 from fitloom.models.svm import Hyperplane, LinearSvm
 from fitloom.models.svm_training import fit_linear_svm
 from fitloom.plans.flowers.classifiers import svm_classifier, svm_hyperplanes
@@ -26,6 +27,13 @@ def test_two_points_give_the_analytic_solution(spark):
     assert (plane.n_train, plane.objective) == pytest.approx((2, 0.18))
 
 
+def test_a_fit_that_runs_out_of_passes_raises(spark, monkeypatch):
+    monkeypatch.setattr(svm_training, "_MAX_PASSES", 2)
+    table = spark.createDataFrame([(-1.0, 0), (0.5, 0), (0.0, 1), (1.0, 1)], "x double, y int")
+    with pytest.raises(RuntimeError, match="after 2 passes"):
+        fit_linear_svm(table, ["x"], "y", classes=2)
+
+
 def test_identical_rows_leave_only_the_intercept(spark):
     table = spark.createDataFrame([(1.0, 0)] * 3 + [(1.0, 2)] * 7, "x double, y int")
     svm = fit_linear_svm(table, ["x"], "y", classes=3)
