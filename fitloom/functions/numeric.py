@@ -1,7 +1,7 @@
 """Arithmetic in which null, NaN and infinite numbers are all missing, and missing is null."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -12,6 +12,10 @@ from fitloom.functions.names import ColumnOrName, column, quoted
 
 _LONG_LIMIT = 2.0**63
 
+# Sums of squares of values up to HUGE stay finite. Larger ones are first divided by HUGE_UNIT,
+# which as a power of two changes none of their digits.
+HUGE, HUGE_UNIT = 2.0**450, 2.0**600
+
 
 def all_finite(names: Iterable[str]) -> Column:
     """True if every named column holds an ordinary number, else false; never null."""
@@ -61,3 +65,18 @@ def varies(value: ColumnOrName) -> Column:
     positive one.
     """
     return F.min(column(value)) < F.max(column(value))
+
+
+def mean(value: ColumnOrName) -> Column:
+    """Aggregate: like ``avg``, and finite whenever the values are."""
+    return _without_overflow(F.avg, column(value))
+
+
+def population_deviation(value: ColumnOrName) -> Column:
+    """Aggregate: like ``stddev_pop``, and finite whenever the values are."""
+    return _without_overflow(F.stddev_pop, column(value))
+
+
+def _without_overflow(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    rescaled = aggregate(value * (1 / HUGE_UNIT)) * HUGE_UNIT
+    return F.when(F.max(F.abs(value)) > HUGE, rescaled).otherwise(aggregate(value))

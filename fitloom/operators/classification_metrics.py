@@ -6,7 +6,7 @@ label or prediction is null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import argmax
@@ -18,6 +18,9 @@ MACRO, WEIGHTED, ACCURACY = "macro avg", "weighted avg", "accuracy"
 
 _PROBABILITY_FLOOR = 1e-7
 
+# A confusion matrix is filled out within one row, so its side is bounded.
+MAX_MATRIX_CLASSES = 1_000
+
 
 def accuracy(
     df: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()
@@ -86,9 +89,15 @@ def outcome_counts(
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fill ``outcome_counts`` out with zeros to a square over all classes that occur in them."""
+    """Fill ``outcome_counts`` out with zeros to a square over all classes that occur in them.
+
+    More than ``MAX_MATRIX_CLASSES`` are an error; the counts themselves have no such limit.
+    """
     groups = list(map(column, by))
     mentioned = counts.select(*groups, "actual", "predicted", "n", _either_class())
+    fits = F.dense_rank().over(Window.partitionBy(*groups).orderBy("code")) <= MAX_MATRIX_CLASSES
+    refusal = F.raise_error(f"a confusion matrix takes up to {MAX_MATRIX_CLASSES:,} classes")
+    mentioned = mentioned.withColumn("n", F.when(fits, F.col("n")).otherwise(refusal))
     cell = F.when(F.col("code") == F.col("actual"), F.struct("predicted", "n"))
     matrix_rows = mentioned.groupBy(*groups, "code").agg(
         F.map_from_entries(F.collect_list(cell)).alias("cells")

@@ -14,17 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
+from fitloom.functions.numeric import HUGE, HUGE_UNIT
 from fitloom.operators.columns import numeric_columns
 from fitloom.sources.small import small_table
 
 _PARTIAL_SCHEMA = (
-    "position_x int, position_y int, n bigint, "
+    "position_x int, position_y int, n bigint, unit_x double, unit_y double, "
     "mean_x double, mean_y double, scatter_x double, scatter_y double, scatter_xy double"
 )
 
 # A sum of squares that shrinks by more than this on centring has lost too many digits.
 _CANCELLATION = 1e-4
 
+# A task holds several matrices with this many rows and columns.
+MAX_WIDTH = 2_048
+
 
 def correlations(df: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """``feature_x, feature_y, n_pairs, r`` for the whole square; ``r`` is null unless both vary."""
@@ -43,17 +47,28 @@ def correlations(df: DataFrame, features: Sequence[str] | None = None) -> DataFr
 def list_correlations(df: DataFrame, source: str) -> DataFrame:
     """``position_x < position_y, n_pairs, r`` for the positions of a list column.
 
-    The longest list sets the number of positions; shorter lists have gaps at the end.
+    The longest list sets the number of positions; shorter lists have gaps at the end. A list
+    of more than ``MAX_WIDTH`` elements is an error.
     """
     return _upper_triangle(df.select(column(source))).where("position_x < position_y")
 
 
 def _upper_triangle(lists: DataFrame) -> DataFrame:
     pair = ["position_x", "position_y"]
-    n = F.col("n")
+    n, everywhere = F.col("n"), Window.partitionBy(*pair)
+
+    # Partitions may have measured in different units; the largest serves for all.
+    x, y = (F.col(unit) / F.max(unit).over(everywhere) for unit in ("unit_x", "unit_y"))
+    in_common_units = {
+        "mean_x": F.col("mean_x") * x,
+        "mean_y": F.col("mean_y") * y,
+        "scatter_x": F.col("scatter_x") * x * x,
+        "scatter_y": F.col("scatter_y") * y * y,
+        "scatter_xy": F.col("scatter_xy") * x * y,
+    }
 
     def offset(axis: str) -> Column:
-        mean, everywhere = F.col(f"mean_{axis}"), Window.partitionBy(*pair)
+        mean = F.col(f"mean_{axis}")
         return mean - F.try_divide(F.sum(n * mean).over(everywhere), F.sum(n).over(everywhere))
 
     def scatter(name: str, a: str, b: str) -> Column:
@@ -69,6 +84,7 @@ def _upper_triangle(lists: DataFrame) -> DataFrame:
     return (
         lists.toDF("values")
         .mapInArrow(_partition_moments, _PARTIAL_SCHEMA)
+        .withColumns(in_common_units)
         .withColumns({"offset_x": offset("x"), "offset_y": offset("y")})
         .groupBy(*pair)
         .agg(F.sum(n).alias("n_pairs"), F.when(varies("x") & varies("y"), r).alias("r"))
@@ -77,7 +93,9 @@ def _upper_triangle(lists: DataFrame) -> DataFrame:
 
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     per_batch = (_moments(_dense(batch.column(0))) for batch in batches if batch.num_rows)
-    n, mean, scatter, joint = reduce(_merged, per_batch, np.zeros((4, 0, 0)))
+    # Cells that overflow are noticed, and computed again in a larger unit.
+    with np.errstate(over="ignore", invalid="ignore"):
+        n, mean, scatter, joint, is_huge = reduce(_merged, per_batch, np.zeros((5, 0, 0)))
     x, y = np.triu_indices(len(n))
     unseen = n[x, y] == 0
     yield pa.record_batch(
@@ -85,6 +103,8 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             "position_x": x.astype(np.int32),
             "position_y": y.astype(np.int32),
             "n": n[x, y].astype(np.int64),
+            "unit_x": HUGE_UNIT ** is_huge[x, y],
+            "unit_y": HUGE_UNIT ** is_huge[y, x],
             "mean_x": pa.array(mean[x, y], mask=unseen),
             "mean_y": pa.array(mean[y, x], mask=unseen),
             "scatter_x": scatter[x, y],
@@ -97,6 +117,8 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _dense(lists: pa.ListArray) -> np.ndarray:
     """The lists as rows of a matrix, with NaN for what they lack."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
+    if lengths.max() > MAX_WIDTH:
+        raise ValueError(f"cannot correlate {lengths.max():,} columns, only up to {MAX_WIDTH:,}")
     matrix = np.full((len(lists), lengths.max()), np.nan)
     filled = np.arange(matrix.shape[1]) < lengths[:, None]
     matrix[filled] = lists.flatten().to_numpy(zero_copy_only=False)
@@ -104,8 +126,9 @@ def _dense(lists: pa.ListArray) -> np.ndarray:
 
 
 def _moments(values: np.ndarray) -> np.ndarray:
-    """Four matrices. Over the rows that have columns i and j, cell (i, j) holds their number, the
-    mean of i, the centred sum of squares of i and the centred sum of products of i and j.
+    """Five matrices. Over the rows that have columns i and j, cell (i, j) holds their number, the
+    mean of i, the centred sum of squares of i, the centred sum of products of i and j, and whether
+    i is measured in ``HUGE_UNIT`` there.
 
     Columns are first shifted by one of their own values, so a constant one gives exact zeros.
     """
@@ -118,15 +141,19 @@ def _moments(values: np.ndarray) -> np.ndarray:
     mean = np.where(n > 0, first[:, None] + drift, 0.0)
     scatter = squares - sums * drift
     joint = shifted.T @ shifted - sums * drift.T
+    is_huge = (present & (np.abs(values) > HUGE)).T.astype(float) @ mask > 0
+    is_sound = (scatter >= _CANCELLATION * squares) & np.isfinite(squares) & ~is_huge
 
-    for i, j in np.argwhere(scatter < _CANCELLATION * squares):
-        both = values[:, [i, j]][present[:, i] & present[:, j]]
+    for i, j in np.argwhere(np.triu(~(is_sound & is_sound.T))):
+        cells = [i, j], [j, i]
+        both = values[:, [i, j]][present[:, i] & present[:, j]] / HUGE_UNIT ** is_huge[cells]
+        both = both if len(both) else np.zeros((1, 2))
         near = both - both[0]
         centred = near - near.mean(axis=0)
-        mean[i, j] = both[0, 0] + near[:, 0].mean()
-        scatter[i, j], joint[i, j] = centred[:, 0] @ centred
-        joint[j, i] = joint[i, j]
-    return np.stack([n, mean, scatter, joint])
+        products = centred.T @ centred
+        mean[cells] = both[0] + near.mean(axis=0)
+        scatter[cells], joint[cells] = products.diagonal(), products[0, 1]
+    return np.stack([n, mean, scatter, joint, is_huge])
 
 
 def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -134,7 +161,16 @@ def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     narrow, wide = sorted((left, right), key=lambda moments: moments.size)
     growth = wide.shape[1] - narrow.shape[1]
     narrow = np.pad(narrow, [(0, 0), (0, growth), (0, growth)])
+    is_huge = np.maximum(narrow[4], wide[4])
+    narrow, wide = _in_units(narrow, is_huge), _in_units(wide, is_huge)
     n, _, scatter, joint = narrow + wide
     share, gap = wide[0] / np.maximum(n, 1), wide[1] - narrow[1]
     pull = narrow[0] * share * gap
-    return np.stack([n, narrow[1] + share * gap, scatter + pull * gap, joint + pull * gap.T])
+    mean = narrow[1] + share * gap
+    return np.stack([n, mean, scatter + pull * gap, joint + pull * gap.T, is_huge])
+
+
+def _in_units(moments: np.ndarray, is_huge: np.ndarray) -> np.ndarray:
+    n, mean, scatter, joint, was_huge = moments
+    factor = np.where(is_huge > was_huge, 1 / HUGE_UNIT, 1.0)
+    return np.stack([n, mean * factor, scatter * factor * factor, joint * factor * factor.T])

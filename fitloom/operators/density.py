@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column, quoted
-from fitloom.functions.numeric import finite
+from fitloom.functions.numeric import finite, population_deviation
 from fitloom.operators.columns import long_form
 from fitloom.sources.small import collect_at_most, small_table
 
@@ -78,7 +78,7 @@ def _fit_curves(df: DataFrame, features: Sequence[str], by: str, points: int) ->
 
     def summary(feature: str) -> Column:
         value = finite(feature)
-        figures = F.count(value), F.stddev_samp(value), F.min(value), F.max(value)
+        figures = F.count(value), population_deviation(value), F.min(value), F.max(value)
         return F.struct(F.lit(feature), *figures)
 
     per_class = df.groupBy(column(by)).agg(F.array(*map(summary, features)).alias("_summaries"))
@@ -90,10 +90,12 @@ def _fit_curves(df: DataFrame, features: Sequence[str], by: str, points: int) ->
 
     curves = []
     for label, feature, n, deviation, low, high in groups:
-        if low != high and deviation > 0:
-            bandwidth = deviation * n**-0.2
+        if low != high:
+            bandwidth = deviation * math.sqrt(n / (n - 1)) * n**-0.2
             start, end = low - _MARGIN * bandwidth, high + _MARGIN * bandwidth
             step = (end - start) / (points - 1)
+            if not (bandwidth > 0 and math.isfinite(step)):
+                raise OverflowError(f"the curve of {feature} for {label} does not fit doubles")
             norm = totals[feature] * bandwidth * math.sqrt(2 * math.pi)
             curves.append((len(curves), feature, label, start, step, bandwidth, norm))
     return small_table(

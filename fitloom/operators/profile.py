@@ -1,15 +1,16 @@
 """Column summaries, each from one scan in which only partial aggregates are shuffled."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
-from fitloom.functions.numeric import finite
+from fitloom.functions.numeric import finite, mean, population_deviation
 from fitloom.operators.columns import numeric_columns
 
-_MAX_SKETCHES = 4_096
+_SKETCHES_PER_MERGE = 256
 
 
 def group_means(
@@ -33,7 +34,7 @@ def column_profile(df: DataFrame, features: Sequence[str] | None = None) -> Data
 
     def summary(feature: str, raw: str, value: str) -> Column:
         kinds = F.count("*"), F.count(raw), F.count_if(F.isnan(raw)), F.count(value)
-        figures = F.min(value), F.max(value), F.avg(value), F.stddev_pop(value)
+        figures = F.min(value), F.max(value), mean(value), population_deviation(value)
         return F.struct(F.lit(feature), *kinds, *figures)
 
     # Aggregating the columns side by side, without a key, is far faster than stacking them first.
@@ -57,6 +58,33 @@ def column_profile(df: DataFrame, features: Sequence[str] | None = None) -> Data
     )
 
 
+def describe_columns(df: DataFrame) -> DataFrame:
+    """One row per column of any type: its position, name and type, and its nulls.
+
+    A numeric column also gets the range and mean of its finite values, and a string column its
+    total number of characters.
+    """
+    numeric = numeric_columns(df)
+
+    def summary(position: int, name: str, kind: str) -> Column:
+        number = finite(name) if name in numeric else F.lit(None).cast("double")
+        n_chars = F.zeroifnull(F.sum(F.length(column(name)))) if kind == "string" else F.lit(None)
+        return F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("inferred_type"),
+            F.count(column(name)).alias("n_present"),
+            F.count_if(column(name).isNull()).alias("n_missing"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+            mean(number).alias("mean"),
+            n_chars.cast("bigint").alias("n_chars"),
+        )
+
+    summaries = (summary(position, *described) for position, described in enumerate(df.dtypes))
+    return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
 def summarize_columns(df: DataFrame, features: Sequence[str], **aggregates) -> dict[str, Row]:
     """Apply named aggregate functions to each feature's finite values, and fetch the one row."""
     numbers = df.select(*(finite(name).alias(f"x{at}") for at, name in enumerate(features)))
@@ -72,23 +100,34 @@ def approx_percentiles(
     by: Sequence[str],
     value: str,
     percentiles: Sequence[float],
-    rank_error: float = 0.00025,
+    rank_error: float = 0.0005,
 ) -> DataFrame:
     """Per group and percentile: the exact count ``n``, and a value within ``rank_error`` of it.
 
-    Tasks reduce their rows to sketches, so a large group is no burden. The number of tasks is
-    bounded because one task per group merges their sketches.
+    All tasks reduce their rows to sketches, so a large group is no burden. These are merged a few
+    hundred at a time and read at evenly spaced ranks, and the percentiles are picked from those
+    weighted values. Each of the two levels may use half of the error.
     """
-    groups = list(map(column, by))
-    shares = [percentile / 100 for percentile in percentiles]
-    sketched = (
-        df.coalesce(_MAX_SKETCHES)
-        .groupBy(*groups)
+    groups, points = list(map(column, by)), math.ceil(2 / rank_error)
+    ranks = F.expr(f"array({', '.join(f'{at / points}D' for at in range(1, points + 1))})")
+    weighted = (
+        df.withColumn("_merge", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy(*groups, "_merge")
         .agg(
-            F.count(column(value)).alias("n"),
-            F.percentile_approx(column(value), shares, int(1 / rank_error)).alias("_values"),
+            F.count(column(value)).alias("_weight"),
+            F.percentile_approx(column(value), ranks, points).alias("_values"),
         )
+        .select(*groups, "_weight", F.explode("_values").alias(value))
     )
-    ranked = sketched.select(*groups, "n", F.posexplode("_values").alias("_at", value))
-    percentile = F.get(F.lit(list(percentiles)), "_at").alias("percentile")
-    return ranked.select(*groups, percentile, "n", column(value))
+    group = Window.partitionBy(*groups).orderBy(column(value))
+    up_to = F.sum("_weight").over(group.rowsBetween(Window.unboundedPreceding, 0))
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = weighted.withColumns({"_up_to": up_to, "_total": F.sum("_weight").over(whole)})
+
+    def falls_here(percentile: Column) -> Column:
+        goal = F.greatest(F.col("_total") * (percentile / 100), F.lit(1))
+        return (F.col("_up_to") - F.col("_weight") < goal) & (goal <= F.col("_up_to"))
+
+    reached = F.explode(F.filter(F.lit(list(percentiles)), falls_here)).alias("percentile")
+    n = F.expr(f"_total DIV {points}").alias("n")
+    return summed.select(*groups, reached, n, column(value))

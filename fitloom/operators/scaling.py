@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import ColumnOrName, column
-from fitloom.functions.numeric import finite
+from fitloom.functions.numeric import finite, mean, population_deviation
 from fitloom.operators.profile import summarize_columns
 from fitloom.sources.small import collect_at_most, small_table
 from fitloom.sources.tables import SCHEMAS
@@ -62,7 +62,8 @@ class Scaler:
 
 def fit_standard_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
     """Centre on the mean and divide by the population deviation; a constant becomes 0."""
-    found = summarize_columns(df, features, low=F.min, high=F.max, mean=F.avg, sd=F.stddev_pop)
+    figures = {"low": F.min, "high": F.max, "mean": mean, "sd": population_deviation}
+    found = summarize_columns(df, features, **figures)
     return Scaler(
         {
             name: Scale(s.mean, s.sd or 1.0) if s.low != s.high else _constant(s.low)

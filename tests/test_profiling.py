@@ -7,10 +7,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from fitloom.functions.binning import Bins
-from fitloom.operators.correlation import correlations
+from fitloom.operators import profile
+from fitloom.operators.correlation import MAX_WIDTH, correlations, list_correlations
 from fitloom.operators.density import class_densities
 from fitloom.operators.histograms import histograms, pair_bins, scatter_points
 from fitloom.operators.profile import approx_percentiles, column_profile, group_means
+from fitloom.operators.scaling import fit_standard_scaler
 from fitloom.operators.separation import class_separation
 from fitloom.plans.flowers import profile as flower_profile
 from fitloom.plans.houses import estimates
@@ -144,7 +146,9 @@ def assert_ranks_hold(found: pd.DataFrame, value: str, values: np.ndarray, perce
     assert (np.searchsorted(values, found[value], "right") >= (shares - 0.001) * n - 1).all()
 
 
-def test_percentiles_keep_their_rank_across_many_merged_sketches(spark):
+@pytest.mark.parametrize("sketches_per_merge", [7, 256])
+def test_percentiles_keep_their_rank_across_many_sketches(spark, monkeypatch, sketches_per_merge):
+    monkeypatch.setattr(profile, "_SKETCHES_PER_MERGE", sketches_per_merge)
     table = spark.range(0, 600_000, 1, 60).selectExpr("pow(id, 2) AS value")
     found = approx_percentiles(table, [], "value", range(1, 100)).toPandas()
     assert_ranks_hold(found, "value", np.arange(600_000.0) ** 2, range(1, 100))
@@ -164,3 +168,43 @@ def test_feature_and_error_quantiles(spark, request, tables):
     for name, own in errors.groupby("model_name"):
         found = tails[tails.model_name == name]
         assert_ranks_hold(found, "abs_error", own.error.abs(), (50, 90, 95, 99))
+
+
+@pytest.fixture
+def with_huge_value(spark):
+    """``x`` has one value whose square is beyond a double. ``z`` is missing in that row."""
+    x, y, z = np.random.default_rng(0).normal(size=(3, 200))
+    x[77], z[77] = 1e200, NAN
+    rows = pd.DataFrame({"x": x, "y": y, "z": z, "kind": np.arange(200) % 2})
+    return rows, spark.createDataFrame(rows).coalesce(3)
+
+
+def test_a_huge_value_is_scaled_like_any_other(with_huge_value):
+    _, table = with_huge_value
+    scaled = fit_standard_scaler(table, ["x"]).transform(table).toPandas().x
+    assert (scaled.mean(), scaled.std(ddof=0)) == pytest.approx((0, 1))
+    assert column_profile(table, ["x"]).first().deviation == pytest.approx(199**0.5 * 5e197)
+
+
+def test_a_huge_value_spoils_no_correlation(configured, with_huge_value):
+    rows, table = with_huge_value
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = {row[:2]: row.r for row in correlations(table, ["x", "y", "z"]).collect()}
+    assert found["x", "x"] == 1
+    assert found["x", "y"] == found["y", "x"] == pytest.approx(rows.y.corr(rows.x / 1e200))
+    assert found["x", "z"] == pytest.approx(rows.dropna().x.corr(rows.z))
+
+
+def test_a_huge_value_loses_no_curve(with_huge_value):
+    _, table = with_huge_value
+    curves = class_densities(table, ["x"], "kind").toPandas()
+    assert curves.groupby("kind").size().tolist() == [200, 200]
+    assert np.isfinite(curves[["x", "density"]]).all(axis=None)
+    with pytest.raises(OverflowError, match="curve of x for 1"):
+        class_densities(table.selectExpr("x * 1.7e108 AS x", "kind"), ["x"], "kind")
+
+
+def test_a_list_that_is_too_wide_to_correlate_is_refused(spark):
+    lists = spark.range(1).selectExpr(f"array_repeat(1D, {MAX_WIDTH + 1}) AS values")
+    with pytest.raises(Exception, match="cannot correlate 2,049 columns"):
+        list_correlations(lists, "values").collect()
