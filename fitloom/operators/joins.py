@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import DEFAULT_SEED
-from fitloom.functions.names import column
+from fitloom.functions.names import column, quoted
 
 _SALT = "_salt"
 
@@ -20,6 +21,9 @@ _MAX_SALTS = 1_024
 _SAMPLED_SHARE = 0.02
 _MAX_SKETCHES = 4_096
 
+# Up to this many keys are broadcast to thin out a table, and told to its scan in so many ranges.
+_MAX_WANTED_KEYS, _MAX_KEY_RANGES = 1_000_000, 32
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -40,12 +44,12 @@ class Salting:
         salt = F.pmod(F.xxhash64(column(row_id)), F.lit(self.salts)).cast("int")
         return log.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
 
-    def join(self, spread_log: DataFrame, table: DataFrame) -> DataFrame:
-        """The inner join with a table, whose rows of hot keys are repeated once per salt."""
+    def join(self, spread_log: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner or left join with a table, whose rows of hot keys are repeated once per salt."""
         if self.hot_keys:
             last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
             table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
-        return spread_log.join(table, self.join_columns).drop(_SALT)
+        return spread_log.join(table, self.join_columns, how).drop(_SALT)
 
     def _is_hot(self) -> Column:
         return column(self.key).isin(*self.hot_keys)
@@ -87,3 +91,30 @@ def join_log(log: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFra
     is_copy = F.lag(column(row_id)).over(as_joined).eqNullSafe(column(row_id))
     once = spread.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
     return salting.join(once, table)
+
+
+def join_delivery(
+    delivery: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join some new rows of a log to a large table, salting the keys that are hot among them."""
+    salting = measure_skew(delivery, key, row_id).salting
+    return salting.join(salting.spread(delivery, row_id), near_keys(table, delivery, key), how)
+
+
+def near_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Little more of ``table`` than its rows whose whole-number ``key`` occurs in ``wanted``.
+
+    The keys' ranges reach the scan, which skips the row groups and pages outside them, and the keys
+    themselves thin out the rest before any shuffle. Of too many keys, only the span is used.
+    """
+    keys = wanted.select(column(key)).where(column(key).isNotNull()).distinct()
+    few = keys.limit(_MAX_WANTED_KEYS + 1).toArrow()
+    if len(few) > _MAX_WANTED_KEYS:
+        span = keys.agg(F.min(column(key)), F.max(column(key))).first()
+        return table.where(column(key).between(*span))
+    ordered = np.sort(few[key].to_numpy())
+    widest_gaps = np.sort(np.argsort(np.diff(ordered))[1 - _MAX_KEY_RANGES :])
+    runs = (run for run in np.split(ordered, widest_gaps + 1) if len(run))
+    ranges = " OR ".join(f"{quoted(key)} BETWEEN {run[0]} AND {run[-1]}" for run in runs)
+    listed = F.broadcast(table.sparkSession.createDataFrame(few))
+    return table.where(ranges or "false").join(listed, key, "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.dates import utc_date
 from fitloom.operators.classification_metrics import accuracy
-from fitloom.operators.joins import measure_skew
+from fitloom.operators.joins import join_delivery
 from fitloom.plans.flowers.guesses import JUDGED_GUESSES_SQL, known_species
 from fitloom.streaming.runtime import Pace, StreamJob, first_arrivals
 
@@ -19,7 +19,7 @@ def stream_daily_accuracy(
     """Each classifier's accuracy per UTC day. A late guess counts for the day it was made.
 
     Each batch adds its counts to the days it touches, in a new version of ``daily_accuracy``.
-    Guesses meet their flowers batch by batch, so that each batch's hot flowers can be salted.
+    A batch reads only the flowers near those that it names, and salts the ones that are hot in it.
     """
     job = StreamJob.open(spark, data_dir, output_dir, "stream_daily_accuracy", pace)
     flowers = known_species(spark, data_dir)
@@ -32,8 +32,7 @@ def stream_daily_accuracy(
     daily = job.table("daily_accuracy", _DAILY_SCHEMA)
 
     def update(batch: DataFrame, number: int) -> None:
-        salting = measure_skew(batch, "flower_id", "guess_id").salting
-        judged = salting.join(salting.spread(batch, "guess_id"), flowers)
+        judged = join_delivery(batch, flowers, "flower_id", "guess_id")
         totals = (
             accuracy(judged, "target", "guessed", _DAY)
             .unionByName(daily.latest(before=number))

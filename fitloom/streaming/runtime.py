@@ -52,9 +52,12 @@ class BatchTable:
     def add(self, number: int, rows: DataFrame) -> None:
         self.folder.write(f"{_BATCH}{number}", rows)
 
-    def all_rows(self) -> DataFrame:
+    def all_rows(self, before: int | None = None) -> DataFrame:
         """The table, if each entry appends to it."""
-        return self._scan(self.folder.path if self.folder.numbers(_BATCH) else None).drop("batch")
+        if not self.folder.numbers(_BATCH):
+            return self._scan(None)
+        rows = self._scan(self.folder.path)
+        return (rows if before is None else rows.where(rows["batch"] < before)).drop("batch")
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The table, if each entry is a new version of it."""

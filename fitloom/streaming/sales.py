@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
 from fitloom.operators.csv_records import BAD_NUMBER, BAD_SHAPE, OK
-from fitloom.operators.joins import Salting, measure_skew
+from fitloom.operators.joins import join_delivery, near_keys
 from fitloom.plans.houses import ingest
 from fitloom.plans.houses.estimates import ESTIMATE_ERRORS_SQL
 from fitloom.plans.sql_parts import each
-from fitloom.sources.small import small_table
-from fitloom.sources.tables import SCHEMAS, table_path
+from fitloom.sources.shared import cached
 from fitloom.streaming.runtime import Pace, StreamJob, first_arrivals
 
 _STATUSES = (OK, BAD_SHAPE, BAD_NUMBER)
 _MAX_LEAD_MICROSECONDS = 720 * 3_600 * 1_000_000
+_ERRORS_SCHEMA = "estimate_id bigint, house_id bigint, model_name string, error double"
 
 
 def stream_csv_ingest(
@@ -43,23 +43,40 @@ def stream_estimate_errors(
 ) -> DataFrame:
     """The error of each estimate made in the 30 days up to its sale, appended to ``errors``.
 
-    Estimates and sales are both streams, and each waits in the join's state for the other.
+    Estimates and sales are both streams. ``sales`` keeps every sale, and ``waiting`` the estimates
+    that came before theirs. These are tables and not the state of a join, whose layout is fixed at
+    the first start, so a house can be spread over many tasks whenever it becomes hot.
     """
     job = StreamJob.open(spark, data_dir, output_dir, "stream_estimate_errors", pace)
-    estimates = job.source("price_estimates").where(
-        is_finite("estimate") & F.isnotnull("estimated_at")
-    )
-    sales = job.source("houses").where(is_finite("price") & F.isnotnull("sold_at"))
-    salting = _stored_salting(job)
-    pairs = salting.join(
-        salting.spread(first_arrivals(estimates, "estimate_id"), "estimate_id"),
-        sales.select("house_id", "sold_at", "price"),
-    )
+    estimates = job.source("price_estimates")
+    estimates = estimates.where(is_finite("estimate") & F.isnotnull("estimated_at"))
+    sold = job.source("houses").select("house_id", "sold_at", "price")
+    sold = sold.where(is_finite("price") & F.isnotnull("sold_at"))
+    sales, waiting = job.table("sales", sold.schema), job.table("waiting", estimates.schema)
+    errors = job.table("errors", _ERRORS_SCHEMA)
+
+    def match(batch: DataFrame, number: int) -> None:
+        new_sales = batch.where(F.isnotnull("price")).select(sold.columns)
+        new_estimates = batch.where(F.isnull("price")).select(estimates.columns)
+        sales.add(number, new_sales.sortWithinPartitions("house_id"))
+        woken = near_keys(waiting.all_rows(before=number), new_sales, "house_id")
+        arrivals = new_estimates.unionByName(woken)
+        pairs = join_delivery(arrivals, sales.all_rows(), "house_id", "estimate_id", "left")
+        with cached(pairs):
+            unmatched = pairs.where(F.isnull("price")).select(estimates.columns)
+            waiting.add(number, unmatched.sortWithinPartitions("house_id"))
+            errors.add(number, _timely_errors(pairs))
+
+    both = first_arrivals(estimates, "estimate_id").unionByName(sold, allowMissingColumns=True)
+    job.each_batch(both, match)
+    return errors.all_rows()
+
+
+def _timely_errors(pairs: DataFrame) -> DataFrame:
     lead = F.unix_micros("sold_at") - F.unix_micros("estimated_at")
-    errors = pairs.where(lead.between(0, _MAX_LEAD_MICROSECONDS)).select(
+    return pairs.where(lead.between(0, _MAX_LEAD_MICROSECONDS)).select(
         "estimate_id", "house_id", "model_name", (F.col("estimate") - F.col("price")).alias("error")
     )
-    return job.append(errors, "errors")
 
 
 def _tally(parsed: DataFrame) -> DataFrame:
@@ -67,20 +84,6 @@ def _tally(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name").agg(F.count("*").alias("n_records"), *counts)
 
 
-def _stored_salting(job: StreamJob) -> Salting:
-    """The houses that were hot at the first start, which lay out the join's state for good."""
-    spark = job.output.spark
-
-    def detect() -> DataFrame:
-        reader = spark.read.schema(SCHEMAS["price_estimates"])
-        landed = reader.parquet(table_path(job.data_dir, "price_estimates"))
-        hot = measure_skew(landed, "house_id", "estimate_id").salting
-        return small_table(spark, [(hot.hot_keys, hot.salts)], "houses array<bigint>, salts int")
-
-    houses, salts = job.output.table("hot_houses", detect).first()
-    return Salting("house_id", tuple(houses), salts)
-
-
 FILE_TALLIES_SQL = f"""
     SELECT file_name, count(*) AS n_records,
            {each("count(*) FILTER (status = '{0}') AS n_{0}", _STATUSES)}

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import join_log, measure_skew
+from fitloom.operators import joins
+from fitloom.operators.joins import join_log, measure_skew, near_keys
+from tests.support import AS_AT_SCALE, assert_rows
 
 ROWS = 30_000
 
@@ -16,11 +18,6 @@ LOGS = {
     "hot row": ("7", "7"),
 }
 
-AS_AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 def log_of(spark, kind: str):
     row_id, key = LOGS[kind]
@@ -50,3 +47,19 @@ def test_the_join_is_whole_and_evenly_spread(spark, configured, plan_of, kind, s
     expected = log.toPandas().drop_duplicates().merge(table.toPandas())
     assert sorted(zip(rows.row_id, rows.value)) == sorted(zip(expected.row_id, expected.value))
     assert rows.task.value_counts().max() < 2 * len(rows) / 8
+
+
+def test_a_delivery_thins_out_a_table_at_its_scan(spark, configured, plan_of, tmp_path, monkeypatch):
+    spark.range(10_000).toDF("k.1").write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    wanted = spark.createDataFrame([(5,), (5,), (7,), (None,), (9_000,)], "`k.1` long")
+    monkeypatch.setattr(joins, "_MAX_KEY_RANGES", 2)
+    with configured(AS_AT_SCALE):
+        thinned = near_keys(table, wanted, "k.1")
+        text = plan_of(thinned)
+    assert_rows(thinned, [(5,), (7,), (9_000,)])
+    assert ") Exchange" not in text
+    assert re.search(r"PushedFilters: .*,5\).*,7\).*,9000\)", text)
+    assert near_keys(table, wanted.limit(0), "k.1").isEmpty()
+    monkeypatch.setattr(joins, "_MAX_WANTED_KEYS", 2)
+    assert near_keys(table, wanted, "k.1").count() == 8_996

@@ -2,6 +2,7 @@
 
 import threading
 import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from fitloom.plans.flowers.data import FEATURES, STUDY, read_flowers
 from fitloom.plans.flowers.saved_models import saved_network, saved_scaler
 from fitloom.streaming import guesses, learning, readings, sales
 from fitloom.streaming.runtime import Pace
-from tests.support import assert_matches_sql, assert_rows, borrow, deliver, load
+from tests.support import AS_AT_SCALE, assert_matches_sql, assert_rows, borrow, deliver, load
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 
@@ -95,6 +96,26 @@ def test_estimates_and_sales_wait_for_each_other_across_runs(
         forget_last_commit(output_dir)
 
 
+def test_a_house_that_turns_hot_later_is_spread_and_matched_once(
+    spark, configured, own_dir, output_dir, stopping_at
+):
+    def run(house: int, sold: bool, estimate_ids):
+        day = datetime(2024, 1, 1, tzinfo=UTC)
+        deliver(own_dir, "houses", [{"house_id": house, "sold_at": day, "price": 5.0}] * sold)
+        deliver(own_dir, "price_estimates", [(n, house, "a", 7.0, day) for n in estimate_ids])
+        with configured(AS_AT_SCALE):
+            return sales.stream_estimate_errors(spark, own_dir, output_dir)
+
+    run(house=1, sold=True, estimate_ids=range(20))
+    run(house=2, sold=False, estimate_ids=range(20, 10_000))
+    with stopping_at("errors/batch=2"):
+        run(house=2, sold=True, estimate_ids=range(9_000, 20_000))
+    errors = run(house=2, sold=False, estimate_ids=[19_999, 20_000]).toPandas()
+    assert sorted(errors.estimate_id) == list(range(20_001)) and set(errors.error) == {2.0}
+    tasks = spark.read.parquet(f"{output_dir}/errors/batch=2").groupBy("_metadata.file_name").count()
+    assert max(n for _, n in tasks.collect()) < 20_000 / 3
+
+
 def test_least_squares_goes_on_without_the_earlier_files(spark, awkward_dir, own_dir, output_dir):
     for part in [[{"house_id": 500}], *thirds(awkward_dir, "houses")]:
         deliver(own_dir, "houses", part)
