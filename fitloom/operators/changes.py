@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
 from fitloom.operators.columns import select_columns
+from fitloom.operators.joins import near_keys
 from fitloom.sources.folders import OutputFolder
 from fitloom.sources.shared import cached
+from fitloom.sources.small import collect_at_most, small_table
+
+ROWS_PER_FILE = 2_000_000
 
 _VERSION = "version="
+_MAX_FILES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,32 +50,62 @@ def apply_changes(table: DataFrame, log: ChangeLog) -> DataFrame:
     return table.join(winners, log.key, "left_anti").unionByName(current)
 
 
-def merge_changes(store: OutputFolder, base: DataFrame, log: ChangeLog) -> DataFrame:
+def merge_changes(
+    store: OutputFolder, base: DataFrame, log: ChangeLog, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Merge a delivery of changes into the table in ``store``, and scan its current rows.
 
-    An empty store starts from ``base``. A merge publishes a whole new version, so a stopped one
-    leaves the last version in force, and a delivery with nothing new publishes none. Stored rows
-    remember the change that made them, withdrawals included, so deliveries may come in any order.
+    An empty store starts from ``base``, in files that each hold a range of keys. A version has the
+    ``rows`` of the files that its delivery touched, and a ``manifest`` of the earlier files that
+    stay in force. It is published whole, so a stopped merge leaves the last version, and a delivery
+    with nothing new publishes none. Stored rows remember the change that made them, withdrawals
+    included, so deliveries may come in any order.
     """
-    winners = log.winners(base.columns)
-    versions = store.numbers(_VERSION)
-    if versions:
-        stored = store.read(f"{_VERSION}{versions[-1]}")
-        winners = _newer_than_stored(winners, stored, log)
-    else:
-        stored = base.withColumn(log.withdrawn, F.lit(False))
+    winners, number = log.winners(base.columns), max(store.numbers(_VERSION), default=0)
+
+    def scan(files: Sequence[str]) -> DataFrame:
+        return store.spark.read.schema(winners.schema).parquet(*map(store.location, files))
+
+    def publish(old: DataFrame, changes: DataFrame, untouched: Sequence[str]) -> None:
+        kept = old.join(changes, log.key, "left_anti")
+        rows = kept.unionByName(changes, allowMissingColumns=True)
+        rows = rows.repartitionByRange(column(log.key)).sortWithinPartitions(column(log.key))
+        manifest = small_table(store.spark, zip(untouched), "file string").coalesce(1)
+
+        def write(path: str) -> None:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/rows")
+            manifest.write.parquet(f"{path}/manifest")
+
+        store.publish(f"{_VERSION}{number + 1}", write)
 
     with cached(winners):
-        if not versions or winners.count():
-            kept = stored.join(winners, log.key, "left_anti")
-            merged = kept.unionByName(winners, allowMissingColumns=True)
-            stored = store.write(f"{_VERSION}{max(versions, default=0) + 1}", merged)
-    return select_columns(stored.where(~column(log.withdrawn)), base.columns)
+        if number:
+            files = _files(store, number)
+            with cached(_newer_than_stored(winners, scan(files), log)) as newer:
+                homes = collect_at_most(newer.select("_file").distinct(), _MAX_FILES, "files")
+                if touched := {name for (name,) in homes}:
+                    old = scan([file for file in files if basename(file) in touched])
+                    untouched = [file for file in files if basename(file) not in touched]
+                    publish(old, newer.drop("_file"), untouched)
+        else:
+            publish(base.withColumn(log.withdrawn, F.lit(False)), winners, [])
+    current = scan(_files(store, max(store.numbers(_VERSION))))
+    return select_columns(current.where(~column(log.withdrawn)), base.columns)
+
+
+def _files(store: OutputFolder, number: int) -> list[str]:
+    """The files that make up a version, as paths within the store."""
+    version = f"{_VERSION}{number}"
+    earlier = collect_at_most(store.read(f"{version}/manifest"), _MAX_FILES, "files")
+    own = store.read(f"{version}/rows").inputFiles()
+    return [file for (file,) in earlier] + [f"{version}/rows/{basename(file)}" for file in own]
 
 
 def _newer_than_stored(winners: DataFrame, stored: DataFrame, log: ChangeLog) -> DataFrame:
-    order = F.struct(*map(column, log.order))
-    changed = stored.where(column(log.order[0]).isNotNull())
-    applied = changed.select(column(log.key), order.alias("_applied"))
+    """The changes that take effect, with the ``_file`` of the row that each replaces, if any."""
+    order, file = F.struct(*map(column, log.order)), F.col("_metadata.file_name")
+    applied = stored.select(column(log.key), order.alias("_applied"), file.alias("_file"))
+    # A row that no change has made has an order of nulls, which is below every other.
     is_newer = F.isnull("_applied") | (order > F.col("_applied"))
-    return winners.join(applied, log.key, "left").where(is_newer).drop("_applied")
+    joined = winners.join(near_keys(applied, winners, log.key), log.key, "left")
+    return joined.where(is_newer).drop("_applied")
