@@ -16,6 +16,8 @@ _LISTED = (
     classification_job.flower_classification_job,
     price_job.house_price_job,
     profile_job.flower_profile_job,
+    classification_job.apply_flower_study,
+    price_job.apply_price_study,
     model_export.export_trained_models,
     flower_features.matrix_to_table,
     flower_features.decode_species,

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -10,10 +11,24 @@ from fitloom.plans import own_tables
 from fitloom.session import build_session
 from fitloom.streaming.runtime import Pace
 
-_STUDIES = {
+_OWN_TABLE_COMMANDS = {
+    "describe": own_tables.describe,
     "profile": own_tables.profile,
     "classify": own_tables.classify,
     "regress": own_tables.regress,
+    "predict": own_tables.predict,
+}
+
+# The keyword arguments of jobs, and the options that set them.
+_FLAGS = {
+    "output_dir": "--output",
+    "settings": "--settings",
+    "pace": "--every",
+    "label": "--label",
+    "features": "--features",
+    "key": "--key",
+    "multiline": "--single-line",
+    "study_dir": "--study",
 }
 
 
@@ -25,40 +40,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:<31}{_purpose(job)}")
         return
 
-    job, settings = _call(options)
-    accepted = inspect.signature(job).parameters
-    for setting, flag in (("output_dir", "--output"), ("pace", "--every")):
-        if setting in settings and setting not in accepted:
-            parser.error(f"{flag} does not apply to {job.__name__}")
+    job = JOBS[options.job] if options.command == "run" else _OWN_TABLE_COMMANDS[options.command]
+    given = {name: value for name in _FLAGS if (value := vars(options).get(name)) is not None}
+    for name in given:
+        if name not in inspect.signature(job).parameters:
+            parser.error(f"{_FLAGS[name]} does not apply to {job.__name__}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
 
     spark = build_session(options.master)
-    result = job(spark, options.data, **settings)
+    result = job(spark, options.data, **given)
     if options.result:
         result.write.parquet(options.result)
         result = spark.read.parquet(options.result)
     result.show(options.show, truncate=40)
 
 
-def _call(options: argparse.Namespace) -> tuple[Callable, dict]:
-    """The function that the command names, and the keyword arguments that were given for it."""
-    if options.command == "run":
-        job, settings = JOBS[options.job], {"pace": options.every and Pace(every=options.every)}
-    else:
-        job = _STUDIES[options.command]
-        settings = {"label": options.label, "features": options.features, "key": options.key}
-    settings["output_dir"] = options.output
-    return job, {name: value for name, value in settings.items() if value is not None}
-
-
 def _purpose(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
 def _parser() -> argparse.ArgumentParser:
+    def option(parser: argparse.ArgumentParser, name: str, purpose: str, **details) -> None:
+        parser.add_argument(_FLAGS[name], dest=name, help=purpose, **details)
+
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--output", help="where to store tables; give it again to resume")
+    option(common, "output_dir", "where to store tables; give it again to resume")
+    option(common, "settings", 'for a study, as in {"forest": {"trees": 50}}', type=json.loads)
     common.add_argument("--result", help="a new folder for the whole result, as Parquet")
     common.add_argument("--show", type=int, default=20, help="how many rows to print")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -69,11 +77,15 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="Run one job and show its result.")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'fitloom list'")
     run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--every", help="keep a stream running at this interval, e.g. '1 minute'")
-    for name, job in _STUDIES.items():
-        study = commands.add_parser(name, parents=[common], help=_purpose(job))
-        study.add_argument("data", metavar="TABLE", help="a file or folder: *.csv, or else Parquet")
-        study.add_argument("--label", required=name != "profile", help="the class or target column")
-        study.add_argument("--features", nargs="+", help="by default, all other numeric columns")
-        study.add_argument("--key", help="a unique column to split by; else rows are numbered")
+    option(run, "pace", "keep a stream running at this interval, e.g. '1 minute'", type=Pace)
+    for name, job in _OWN_TABLE_COMMANDS.items():
+        own = commands.add_parser(name, parents=[common], help=_purpose(job))
+        own.add_argument("data", metavar="TABLE", help="a file or folder: *.csv, or else Parquet")
+        option(own, "multiline", "no CSV field has a line break", action="store_const", const=False)
+        if name == "predict":
+            option(own, "study_dir", "the output of classify or regress", required=True)
+        elif name != "describe":
+            option(own, "label", "the class or target column", required=name != "profile")
+            option(own, "features", "by default, all other numeric columns", nargs="+")
+            option(own, "key", "a unique column to split by; else rows are numbered")
     return parser

@@ -52,20 +52,14 @@ class RowBlocks:
             yield replace(self, frame=converted)
 
     def sum_blocks(self, summarize: Callable[[Block], np.ndarray], length: int = 1) -> np.ndarray:
-        """The flat sum of ``summarize`` over all blocks; see ``sum_partitions``."""
-        return self.sum_partitions(lambda _, blocks: sum(map(summarize, blocks)), length)
-
-    def sum_partitions(
-        self, summarize: Callable[[int, Iterator[Block]], np.ndarray], length: int = 1
-    ) -> np.ndarray:
-        """The flat sum of ``summarize(number, blocks)`` over all partitions; 0 adds nothing.
+        """The flat sum of ``summarize`` over all blocks.
 
         The vectors are added as a tree, so nobody receives many of them, and in a fixed order, so
         reruns agree to the last digit. The greater their rough ``length``, the fewer meet at once.
         """
 
         def run(batches):
-            return _as_row(summarize(TaskContext.get().partitionId(), _decoded(batches)))
+            return _as_row(sum(map(summarize, _decoded(batches))))
 
         sums, parts = self.frame.mapInArrow(run, _SUMS_SCHEMA), self.partitions
         fan_in = max(2, min(_FAN_IN, _MAX_RECEIVED // length))
@@ -80,7 +74,10 @@ class RowBlocks:
 def training_blocks(
     table: TrainingRows, convert: Callable[[Block], Block] = tuple
 ) -> Iterator[RowBlocks]:
-    """The table as checkpointed blocks of ``convert((features by rows, labels, held out))``."""
+    """The table as checkpointed blocks of ``convert((features by rows, labels, held out))``.
+
+    If the table has replicas, they are a fourth array, and none is divided between blocks.
+    """
     with checkpointed(table.rows.mapInArrow(partial(_pack, convert), _BLOCKS_SCHEMA)) as frame:
         yield RowBlocks(frame, table.partitions, table.n_train, table.n_held_out)
 
@@ -92,19 +89,27 @@ def slices(block: Block, rows: int) -> Iterator[Block]:
 
 
 def _pack(convert: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def block(pending: list[pa.RecordBatch]) -> pa.RecordBatch:
-        *inputs, labels, held_out = (c.to_numpy() for c in pa.Table.from_batches(pending).columns)
-        return _encoded(convert((np.stack(inputs), labels, held_out)))
+    def block(rows: pa.Table) -> pa.RecordBatch:
+        arrays, width = [c.to_numpy() for c in rows.columns], rows.column_names.index("label")
+        return _encoded(convert((np.stack(arrays[:width]), *arrays[width:])))
 
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.num_rows
-        if size >= _BLOCK_ROWS:
-            yield block(pending)
-            pending, size = [], 0
+        if size >= _BLOCK_ROWS and (ready := _ready_rows(rows := pa.Table.from_batches(pending))):
+            yield block(rows[:ready])
+            pending, size = rows[ready:].to_batches(), size - ready
     if size:
-        yield block(pending)
+        yield block(pa.Table.from_batches(pending))
+
+
+def _ready_rows(rows: pa.Table) -> int:
+    """All rows but those of the last replica, of which more may follow."""
+    if "replica" not in rows.column_names:
+        return len(rows)
+    replicas = rows["replica"].to_numpy()
+    return int(np.searchsorted(replicas, replicas[-1]))
 
 
 def _encoded(block: Block) -> pa.RecordBatch:

@@ -11,20 +11,23 @@ they have grown. They are complete by the time its leaves are fitted, so the lea
 During training, features are replaced by the numbers of their bins, and so are thresholds.
 """
 
+import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.models.blocks import Block, RowBlocks, slices, training_blocks
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.examples import training_rows
-from fitloom.models.trees import Branch, Tree, TreeEnsemble, reached_leaves, sum_of_leaves
+from fitloom.models.trees import Branch, Tree, TreeEnsemble
 from fitloom.operators.columns import long_form
 from fitloom.operators.profile import approx_percentiles
+from fitloom.sources.small import small_table
 
 _BINS = 256
 _MAX_DEPTH = 10
@@ -33,6 +36,8 @@ _MAX_DEPTH = 10
 _PASSES_PER_CACHE = 12
 _SLICE_ROWS = 65_536
 
+_FIT_SCHEMA = "edges array<array<double>>, mean double, trees string, passes int"
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -53,26 +58,41 @@ class Boosting:
 
 
 def fit_boosted_trees(
-    df: DataFrame, features: Sequence[str], label: str, settings: Boosting = Boosting()
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: Boosting = Boosting(),
+    checkpoints: Checkpoints | None = None,
 ) -> TreeEnsemble:
     """Fit one model. Its prediction is the plain sum of its leaves."""
-    return fit_boosted_grid(df, features, label, [settings])[0]
+    return fit_boosted_grid(df, features, label, [settings], checkpoints)[0]
 
 
 def fit_boosted_grid(
-    df: DataFrame, features: Sequence[str], label: str, grid: Sequence[Boosting]
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    grid: Sequence[Boosting],
+    checkpoints: Checkpoints | None = None,
 ) -> list[TreeEnsemble]:
     """Fit a model for each of the settings. They share their passes over the table.
 
     Thresholds come from a quantile sketch, so they may shift slightly with the table's layout.
+    With ``checkpoints``, a rerun goes on from the last stored pass and ends with the same trees.
     """
-    table, edges = training_rows(df, features, label), _bin_edges(df, features)
-    boosters = [_Booster(settings) for settings in grid]
+    stored = checkpoints and checkpoints.latest()
+    fit = _Fit.from_table(stored, grid) if stored else None
+    table = training_rows(df, features, label)
+    edges = fit.edges if fit else _bin_edges(df, features)
     with training_blocks(table, partial(_binned, edges)) as binned:
-        mean = binned.sum_blocks(_label_sum).item() / binned.n_train
-        while any(booster.growing for booster in boosters):
-            _grow(binned, boosters, mean, len(features))
-    return [TreeEnsemble(tuple(features), booster.real_trees(edges, mean)) for booster in boosters]
+        if fit is None:
+            mean = binned.sum_blocks(_label_sum).item() / binned.n_train
+            fit = _Fit(edges, mean, [_Booster(settings) for settings in grid])
+        while any(booster.growing for booster in fit.boosters):
+            _grow(binned, fit)
+            if checkpoints and checkpoints.is_due():
+                checkpoints.save(fit.passes, fit.to_table(df.sparkSession))
+    return [TreeEnsemble(tuple(features), b.real_trees(edges, fit.mean)) for b in fit.boosters]
 
 
 class _Growing(NamedTuple):
@@ -113,11 +133,40 @@ class _Booster:
         return tuple(real(tree, 0.0 if at else mean) for at, tree in enumerate(self.finished))
 
 
-def _grow(binned: RowBlocks, boosters: list[_Booster], mean: float, width: int) -> None:
+@dataclass
+class _Fit:
+    """All that is needed to go on with some models."""
+
+    edges: list[np.ndarray]
+    mean: float
+    boosters: list[_Booster]
+    passes: int = 0
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        trees = json.dumps([(booster.finished, booster.growing) for booster in self.boosters])
+        row = [ends.tolist() for ends in self.edges], self.mean, trees, self.passes
+        return small_table(spark, [row], _FIT_SCHEMA)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, grid: Sequence[Boosting]) -> "_Fit":
+        def tree(stored: list | float) -> Tree:
+            is_branch = isinstance(stored, list)
+            return Branch(*stored[:2], *map(tree, stored[2:])) if is_branch else stored
+
+        edges, mean, trees, passes = table.first()
+        boosters = []
+        for settings, (finished, growing) in zip(grid, json.loads(trees), strict=True):
+            unfinished = [_Growing(tree(stored), *counts) for stored, *counts in growing]
+            boosters.append(_Booster(settings, list(map(tree, finished)), unfinished))
+        return cls(list(map(np.array, edges)), mean, boosters, passes)
+
+
+def _grow(binned: RowBlocks, fit: _Fit) -> None:
     """Cache the residuals of the finished trees, and make the passes that this cache serves."""
+    boosters, width = fit.boosters, len(fit.edges)
     applied = [tuple(booster.finished) for booster in boosters]
     # Each cache derives from the binned rows, so lineage does not grow with the passes.
-    with binned.map(partial(_with_residuals, mean, applied)) as residuals:
+    with binned.map(partial(_with_residuals, fit.mean, applied)) as residuals:
         for _ in range(_PASSES_PER_CACHE):
             sizes = [own.leaves for booster in boosters for own in booster.growing]
             if not sizes:
@@ -128,6 +177,7 @@ def _grow(binned: RowBlocks, boosters: list[_Booster], mean: float, width: int)
             histograms = iter(np.split(sums, np.cumsum(sizes), axis=2))
             for booster in boosters:
                 booster.advance(histograms)
+            fit.passes += 1
 
 
 def _deepened(growing: _Growing, histogram: np.ndarray, settings: Boosting) -> _Growing:
@@ -192,7 +242,7 @@ def _label_sum(block: Block) -> np.ndarray:
 def _with_residuals(mean: float, models: list[Sequence[Tree]], block: Block) -> Block:
     """The block's bins, and a row of residuals for each model."""
     parts = [
-        [labels - mean - sum_of_leaves(trees, bins) for trees in models]
+        [labels - mean - _sum_of_leaves(trees, bins) for trees in models]
         for bins, labels in slices(block, _SLICE_ROWS)
     ]
     return block[0], np.concatenate(parts, axis=1)
@@ -208,9 +258,9 @@ def _histograms(work: list[tuple[list[Tree], list[_Growing]]], block: Block) ->
     for bins, residuals in slices(block, _SLICE_ROWS):
         start = 0
         for residual, (recent, growing) in zip(residuals, work):
-            residual = residual - sum_of_leaves(recent, bins)
+            residual = residual - _sum_of_leaves(recent, bins)
             for own in growing:
-                values, reached = reached_leaves(own.tree, bins)
+                values, reached = _reached_leaves(own.tree, bins)
                 size, first_cells = own.leaves * _BINS, reached * _BINS
                 for feature, own_bins in enumerate(bins):
                     cells = first_cells + own_bins
@@ -219,3 +269,29 @@ def _histograms(work: list[tuple[list[Tree], list[_Growing]]], block: Block) ->
                 residual -= values.take(reached)
                 start += size
     return totals
+
+
+def _reached_leaves(tree: Tree, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A tree's leaves from left to right, and the one that each row reaches, by position.
+
+    ``inputs`` is a matrix of features by rows. Every branch is tested on every row: for shallow
+    trees, such plain array operations are several times faster than following each row's path.
+    """
+    values = []
+
+    def position(node: Tree) -> np.ndarray | np.integer:
+        if not isinstance(node, Branch):
+            values.append(node)
+            return np.min_scalar_type(len(values)).type(len(values) - 1)
+        left, right = position(node.left), position(node.right)
+        goes_right = (inputs[node.feature] > node.threshold).view(np.uint8)
+        return left + goes_right * (right - left)
+
+    reached = np.broadcast_to(position(tree), inputs.shape[1]).astype(np.intp)
+    return np.array(values), reached
+
+
+def _sum_of_leaves(trees: Iterable[Tree], inputs: np.ndarray) -> np.ndarray | int:
+    """For each row, the sum of the leaves that it reaches; a plain 0 if there are no trees."""
+    found = (_reached_leaves(tree, inputs) for tree in trees)
+    return sum(leaves.take(reached, axis=0) for leaves, reached in found)

@@ -15,8 +15,8 @@ from fitloom.functions.names import column
 from fitloom.functions.numeric import all_finite
 from fitloom.sources.shared import checkpointed
 
-_MIN_PARTITIONS = 4
-_MAX_PARTITION_ROWS = 1 << 21
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 1 << 13, 1 << 21
+_MIN_REPLICAS, _REPLICA_ROWS = 4, 1 << 13
 
 
 class NoTrainingRows(ValueError):
@@ -27,7 +27,7 @@ class NoTrainingRows(ValueError):
 
 
 class TrainingRows(NamedTuple):
-    """Evenly spread rows of features, label and the flag ``held_out``."""
+    """Evenly spread rows of features, label, the flag ``held_out`` and perhaps ``replica``."""
 
     rows: DataFrame
     partitions: int
@@ -54,8 +54,9 @@ def training_rows(
 ) -> TrainingRows:
     """Check a training table and spread it evenly. With ``classes``, labels are codes below it.
 
-    With a unique ``key``, rows are placed and ordered by it, so a randomised fit gives the same
-    model however the input is laid out. Without one, an evenly spread table is not shuffled.
+    With a unique ``key``, its hash deals the rows to replicas and orders them there. A randomised
+    fit then gives the same model however the input is laid out and however many tasks share the
+    replicas. Without a key, an evenly spread table is not shuffled.
     """
     flag = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     columns = [*_laid_out(features, label), flag.alias("held_out")]
@@ -72,10 +73,17 @@ def training_rows(
     if n == n_held_out:
         raise NoTrainingRows()
 
-    partitions = partitions_for(n)
+    partitions = partitions_for(n, df.sparkSession.sparkContext.defaultParallelism)
     if key is not None:
-        keyed = df.select(*columns, F.xxhash64(column(key)).alias("place"))
-        rows = keyed.repartition(partitions, "place").sortWithinPartitions("place").drop("place")
+        replicas = max(_MIN_REPLICAS, math.ceil((n - n_held_out) / _REPLICA_ROWS))
+        partitions, place = min(partitions, replicas), F.xxhash64(column(key))
+        replica = F.pmod(place, F.lit(replicas)).cast("int")
+        rows = (
+            df.select(*columns, replica.alias("replica"), place.alias("place"))
+            .repartitionById(partitions, "replica")
+            .sortWithinPartitions("replica", "place")
+            .drop("place")
+        )
     elif largest > 2 * n / partitions:
         rows = rows.repartition(partitions)
     else:
@@ -103,14 +111,11 @@ def distinct_rows(
         yield DistinctRows(distinct, _input_names(len(features)), n_distinct, sizes)
 
 
-def partitions_for(n_rows: int) -> int:
-    """How many partitions to train on. It does not depend on the cluster, so neither do models.
-
-    Every pass pays a fixed cost per task, so partitions grow in size faster than in number, until
-    they reach a size that a task handles comfortably.
-    """
-    gradual = 2 ** int(math.log2(max(math.cbrt(n_rows) / 8, _MIN_PARTITIONS)))
-    return gradual * math.ceil(n_rows / (gradual * _MAX_PARTITION_ROWS))
+def partitions_for(n_rows: int, cores: int) -> int:
+    """One task for each core that has enough rows to be worth it, and more waves if they need it."""
+    if n_rows <= cores * _MAX_PARTITION_ROWS:
+        return min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS))
+    return cores * math.ceil(n_rows / (cores * _MAX_PARTITION_ROWS))
 
 
 def _input_names(width: int) -> list[str]:

@@ -12,13 +12,29 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import DEFAULT_SEED
 from fitloom.functions.numeric import varies
-from fitloom.models.examples import DistinctRows, distinct_rows, partitions_for
+from fitloom.models.examples import DistinctRows, distinct_rows
 from fitloom.models.trees import TreeEnsemble
 from fitloom.sources.shared import scratch_folder
 from fitloom.sources.small import small_table
 
-# MLlib caches a bootstrap count per row and tree, so a row takes the room of about this many.
-_ROW_COST = 10
+# MLlib seeds its draws by partition, so their number follows the rows alone, not the cluster.
+_MIN_PARTITIONS, _PARTITION_ROWS = 8, 1 << 16
+# Copies of one row are shuffled this many at a time, and only then written out one by one.
+_COPIES_PER_PARCEL = 256
+
+
+@dataclass(frozen=True)
+class Bagging:
+    """The settings of a forest.
+
+    The depth is bounded because unpruned trees grow with the table, and a model has to fit on
+    every executor.
+    """
+
+    trees: int = 100
+    max_depth: int = 8
+    max_bins: int = 64
+    seed: int = DEFAULT_SEED
 
 
 @dataclass(frozen=True)
@@ -38,38 +54,24 @@ class Forest:
 
 
 def fit_random_forest(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    classes: int,
-    trees: int = 100,
-    max_depth: int = 8,
-    max_bins: int = 64,
-    bundle_share: float = 1e-5,
-    seed: int = DEFAULT_SEED,
+    df: DataFrame, features: Sequence[str], label: str, classes: int, settings: Bagging = Bagging()
 ) -> Forest:
     """Grow Gini trees on bootstrap samples, trying the square root of the features at each split.
 
-    The depth is bounded because unpruned trees grow with the table, and a model has to fit on
-    every executor. The result does not depend on row order or partitioning.
-
-    The bootstrap draws equal rows in bundles of up to ``bundle_share`` of the table, weighted by
-    their size. Every row keeps its expected weight, and the work grows with the number of distinct
-    rows only. With a share of 0, or in a small table, each row is drawn by itself.
+    Every row is drawn by itself. The result does not depend on row order or partitioning.
     """
     with distinct_rows(df, features, label, classes) as table:
         inputs = _varying_inputs(table)
         learner = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=trees,
-            maxDepth=max_depth,
-            maxBins=max_bins,
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
             impurity="gini",
             # MLlib's own 'sqrt' takes the next higher whole number.
             featureSubsetStrategy=str(math.isqrt(len(features))),
-            seed=seed,
+            seed=settings.seed,
         )
-        model = learner.fit(_bundles(table, inputs, classes, bundle_share))
+        model = learner.fit(_examples(table, inputs, classes))
     used = [name for name, own in zip(features, table.inputs) if own in inputs]
     shares = dict(zip(used, model.featureImportances.toArray().tolist()))
     with scratch_folder(df.sparkSession) as folder:
@@ -85,24 +87,24 @@ def _varying_inputs(table: DistinctRows) -> list[str]:
     return list(compress(table.inputs, found)) or table.inputs
 
 
-def _bundles(table: DistinctRows, inputs: list[str], classes: int, share: float) -> DataFrame:
-    """``features, label, weight``: each distinct row, once for every bundle of its copies."""
+def _examples(table: DistinctRows, inputs: list[str], classes: int) -> DataFrame:
+    """``features, label`` of every row, copies included, in a place that its values decide."""
     n = sum(table.class_sizes.values())
-    size = max(1, math.floor(share * n))
-    partitions = partitions_for(_ROW_COST * min(n, table.n_distinct + n // size))
+    partitions = max(_MIN_PARTITIONS, math.ceil(n / _PARTITION_ROWS))
     # The last digits of scaled features vary from run to run, and must not move a row.
     coarse = (F.col(name).cast("float") for name in inputs)
-    first_copies = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(size))
+    first_copies = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_PARCEL))
+    in_parcel = F.least(F.col("copies") - F.col("first"), F.lit(_COPIES_PER_PARCEL))
     codes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     return (
         table.rows.withColumn("first", F.explode(first_copies))
         .repartition(partitions, *coarse, "first")
         # Sorted neighbours also take like paths through the trees, which makes passes faster.
         .sortWithinPartitions("label", *inputs, "first")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), in_parcel)))
         .select(
             array_to_vector(F.array(*inputs)).alias("features"),
             F.col("label").alias("label", metadata=codes),
-            F.least(F.col("copies") - F.col("first"), F.lit(size)).cast("double").alias("weight"),
         )
     )
 
@@ -123,6 +125,6 @@ def _saved_nodes(spark: SparkSession, folder: str, features: Sequence[str]) -> D
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.col("leftChild").alias("left_node"),
         F.col("rightChild").alias("right_node"),
-        F.col("prediction").alias("leaf_value"),
+        F.when(F.col("leftChild") < 0, F.col("prediction")).alias("leaf_value"),
         shares.alias("class_shares"),
     )

@@ -1,12 +1,10 @@
 """The Spark passes that train a network: a whole-table gradient, and an epoch of mini-batches.
 
-A job per batch of 16 rows would spend all its time on scheduling. So in an epoch, every partition
-trains replicas of the network on its own rows with ordinary mini-batch Adam, and the replicas are
-averaged (McDonald, Hall and Mann, 2010). An epoch is one job, and no row is shuffled.
+A job per batch of 16 rows would spend all its time on scheduling. So in an epoch, replicas of the
+network train on their own rows with ordinary mini-batch Adam, and are then averaged (McDonald,
+Hall and Mann, 2010). An epoch is one job, and no row is shuffled.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -19,10 +17,6 @@ from fitloom.models.network import Network, softmax
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-# A block trains one replica for every so many rows. They step together in stacked arrays.
-_REPLICA_ROWS = 8_192
-_MAX_RATE_FACTOR = 8
-
 _SLICE_ROWS = 4_096
 
 
@@ -67,15 +61,9 @@ def whole_table_step(blocks: RowBlocks, learner: Learner, rate: float) -> tuple[
 def run_epoch(
     blocks: RowBlocks, learner: Learner, batch_size: int, rate: float, seed: int
 ) -> tuple[Scores, Scores, Learner]:
-    """In one pass: the learner's training and held-out scores, and the learner an epoch later.
-
-    Each replica takes only its share of the epoch's steps, so the rate is multiplied by the number
-    of replicas (Goyal et al., 2017), up to a limit that keeps them close enough to average.
-    """
-    replicas = max(blocks.partitions, blocks.n_train / _REPLICA_ROWS)
-    rate *= min(replicas, _MAX_RATE_FACTOR)
-    train = partial(_partition_epoch, learner, batch_size, rate, seed)
-    sums = blocks.sum_partitions(train, learner.stacked().size)
+    """In one pass: the learner's training and held-out scores, and the learner an epoch later."""
+    train = partial(_block_epoch, learner, batch_size, rate, seed)
+    sums = blocks.sum_blocks(train, learner.stacked().size)
     steps, state = sums[4] / blocks.n_train, sums[5:].reshape(3, -1) / blocks.n_train
     return *_mean_scores(blocks, sums), learner.advanced(state, int(np.rint(steps)))
 
@@ -92,57 +80,59 @@ def _mean_scores(blocks: RowBlocks, sums: np.ndarray) -> tuple[Scores, Scores]:
     )
 
 
-def _partition_epoch(
-    start: Learner, batch_size: int, rate: float, seed: int, number: int, blocks: Iterator[Block]
+def _block_epoch(
+    start: Learner, batch_size: int, rate: float, seed: int, block: Block
 ) -> np.ndarray:
-    """The starting network's score sums, then the steps and final state weighted by rows."""
-    random = np.random.default_rng([seed, start.steps, number])
-    learner, scores, rows = start, np.zeros(4), 0
-    for block in blocks:
-        scores += _side_sums(start.network, block)
-        inputs, labels, held_out = block
-        order = random.permutation(np.flatnonzero(~held_out))
-        if len(order):
-            learner = _train_replicas(learner, inputs, labels, order, batch_size, rate)
-            rows += len(order)
-    progress = np.append(learner.steps - start.steps, learner.stacked())
-    return np.append(scores, rows * progress)
+    """The starting network's score sums, then the replicas' steps and states weighted by rows."""
+    inputs, labels, held_out, replicas = block
+    training = np.flatnonzero(~held_out)
+    numbers, firsts, sizes = np.unique(replicas[training], return_index=True, return_counts=True)
+    orders = [
+        np.random.default_rng([seed, start.steps, number]).permutation(own)
+        for number, own in zip(numbers, np.split(training, firsts[1:]))
+    ]
+    steps, states = _train_replicas(start, inputs, labels, orders, batch_size, rate)
+    return np.hstack([_side_sums(start.network, block), sizes @ steps, (sizes @ states).ravel()])
 
 
 def _train_replicas(
     learner: Learner,
     inputs: np.ndarray,
     labels: np.ndarray,
-    order: np.ndarray,
+    orders: list[np.ndarray],
     batch_size: int,
     rate: float,
-) -> Learner:
-    """Deal the rows in ``order`` out to replicas, train each on its batches, and average them."""
-    replicas = math.ceil(len(order) / _REPLICA_ROWS)
-    steps = math.ceil(len(order) / (replicas * batch_size))
-    slots = np.arange(steps * batch_size * replicas).reshape(steps, batch_size, replicas)
-    slots = slots.transpose(0, 2, 1)
-    # The last batches are filled up with rows of weight 0.
-    real = (slots < len(order))[:, :, None, :]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Train a replica on the rows of each of the ``orders``. Gives their steps and final states.
+
+    They step together in stacked arrays, in which rows of weight 0 fill up the last batches.
+    """
+    sizes = np.array([len(order) for order in orders], int)
+    steps = -(-sizes // batch_size)
+    slots = np.arange(steps.max(initial=0) * batch_size).reshape(-1, 1, batch_size)
+    real = (slots < sizes[:, None])[:, :, None, :]
     shares = real / np.maximum(real.sum(axis=-1, keepdims=True), 1)
-    picked = order.take(slots, mode="clip")
+    firsts = (sizes.cumsum() - sizes)[:, None]
+    picked = np.concatenate([*orders, [0]]).take(firsts + slots, mode="clip")
     batches = zip(inputs.take(picked, axis=1).transpose(1, 2, 0, 3), labels.take(picked), shares)
 
-    network = learner.network
-    state = np.repeat(learner.stacked()[:, None, :], replicas, axis=1)
-    gradient = np.empty_like(state[0])
+    network, endings = learner.network, set(steps.tolist())
+    state = np.repeat(learner.stacked()[:, None, :], len(orders), axis=1)
+    final, gradient = np.empty_like(state), np.empty_like(state[0])
     layers, slopes = network.layers(state[0]), network.layers(gradient)
-    for step, (x, y, share) in enumerate(batches, start=learner.steps + 1):
+    for taken, (x, y, share) in enumerate(batches, start=1):
         activations = _forward(layers, x)
         _backward(layers, activations, _output_slope(activations[-1], y) * share, slopes)
-        _adam_step(state, gradient, step, rate)
-    return learner.advanced(state.mean(axis=1), steps)
+        _adam_step(state, gradient, learner.steps + taken, rate)
+        if taken in endings:
+            final[:, steps == taken] = state[:, steps == taken]
+    return steps, final
 
 
 def _side_sums(network: Network, block: Block) -> np.ndarray:
     """The sums of loss and metric over a block's training rows, then over its held-out rows."""
     layers, sums = network.layers(), np.zeros((2, 2))
-    for inputs, labels, held_out in slices(block, _SLICE_ROWS):
+    for inputs, labels, held_out, *_ in slices(block, _SLICE_ROWS):
         sides = np.stack([~held_out, held_out]).astype(float)
         sums += sides @ _row_scores(_forward(layers, inputs)[-1], labels).T
     return sums.ravel()
@@ -153,7 +143,7 @@ def _scores_and_gradient(network: Network, block: Block) -> np.ndarray:
     gradient = np.empty_like(network.parameters)
     layers, slopes = network.layers(), network.layers(gradient)
     sums = np.zeros(2 + len(gradient))
-    for inputs, labels, _ in slices(block, _SLICE_ROWS):
+    for inputs, labels, *_ in slices(block, _SLICE_ROWS):
         activations = _forward(layers, inputs)
         _backward(layers, activations, _output_slope(activations[-1], labels), slopes)
         sums += np.append(_row_scores(activations[-1], labels).sum(axis=1), gradient)

@@ -6,9 +6,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.network import Network
 from fitloom.models.network_passes import Learner
-from fitloom.sources.folders import OutputFolder
 from fitloom.sources.small import small_table
 
 _RECORD_FIELDS = (
@@ -20,7 +20,6 @@ _PROGRESS_SCHEMA = (
     "first_moment array<double>, second_moment array<double>, steps bigint, "
     f"best_parameters array<double>, history array<struct<{_RECORD_FIELDS}>>"
 )
-_ENTRY = "after="
 
 
 class Record(NamedTuple):
@@ -88,18 +87,10 @@ class Progress:
         history = tuple(Record(*record) for record in row.history)
         return cls(Learner(latest, *moments, row.steps), history, best)
 
+    def save(self, checkpoints: Checkpoints) -> None:
+        checkpoints.save(self.history[-1].number, self.to_table(checkpoints.folder.spark))
 
-@dataclass(frozen=True)
-class Checkpoints:
-    """A folder of one training run's progress. Epochs are stored at most every ``seconds``."""
-
-    folder: OutputFolder
-    seconds: float = 300.0
-
-    def save(self, progress: Progress) -> None:
-        name = f"{_ENTRY}{progress.history[-1].number}"
-        self.folder.write(name, progress.to_table(self.folder.spark))
-
-    def latest(self) -> Progress | None:
-        numbers = self.folder.numbers(_ENTRY)
-        return Progress.from_table(self.folder.read(f"{_ENTRY}{numbers[-1]}")) if numbers else None
+    @classmethod
+    def latest(cls, checkpoints: Checkpoints | None) -> "Progress | None":
+        stored = checkpoints and checkpoints.latest()
+        return stored and cls.from_table(stored)

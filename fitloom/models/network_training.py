@@ -1,6 +1,5 @@
 """Fitting dense networks: by epochs with early stopping, or by exact whole-table steps."""
 
-import time
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -10,12 +9,14 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import DEFAULT_SEED
 from fitloom.models.blocks import RowBlocks, training_blocks
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.examples import training_rows
 from fitloom.models.network import Network
 from fitloom.models.network_passes import run_epoch, score_sides, whole_table_step
-from fitloom.models.network_progress import Checkpoints, Progress, Record
+from fitloom.models.network_progress import Progress, Record
 
-DEFAULT_RATE = 0.001
+# Adam's usual rate, and a higher one for epochs, where a replica takes only some of the steps.
+STEP_RATE, EPOCH_RATE = 0.001, 0.004
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class Schedule:
     restore_best: bool
     patience: int = 10
     batch_size: int = 16
-    learning_rate: float = DEFAULT_RATE
+    learning_rate: float = EPOCH_RATE
     seed: int = DEFAULT_SEED
 
     def is_over(self, progress: Progress) -> bool:
@@ -103,7 +104,7 @@ def fit_network(
     makes the result independent of row order and partitioning. With ``checkpoints``, a rerun goes
     on from the last stored epoch and ends with the same weights as an unbroken run.
     """
-    progress = (checkpoints and checkpoints.latest()) or Progress.start(network)
+    progress = Progress.latest(checkpoints) or Progress.start(network)
     if not schedule.is_over(progress):
         with network_blocks(df, network, label, held_out, key) as blocks:
             progress = _run_epochs(blocks, progress, schedule, checkpoints)
@@ -113,7 +114,7 @@ def fit_network(
 
 
 def take_steps(
-    df: DataFrame, progress: Progress, label: str, until: int, rate: float = DEFAULT_RATE
+    df: DataFrame, progress: Progress, label: str, until: int, rate: float = STEP_RATE
 ) -> Progress:
     """Take Adam steps, each with the gradient over all rows, until ``until`` have been taken.
 
@@ -148,7 +149,6 @@ def _run_epochs(
     """The pass that scores one epoch also runs the next, which is dropped if training is over."""
     settings = (schedule.batch_size, schedule.learning_rate, schedule.seed)
     *_, following = run_epoch(blocks, progress.learner, *settings)
-    saved_at = time.monotonic()
     while not schedule.is_over(progress):
         learner, epoch = following, len(progress.history) + 1
         if epoch < schedule.epochs:
@@ -157,9 +157,6 @@ def _run_epochs(
             train, held_out = score_sides(blocks, learner.network)
         record = Record(epoch, blocks.n_train, blocks.n_held_out, *train, *held_out)
         progress = progress.after(learner, record)
-        if checkpoints and (
-            schedule.is_over(progress) or time.monotonic() - saved_at >= checkpoints.seconds
-        ):
-            checkpoints.save(progress)
-            saved_at = time.monotonic()
+        if checkpoints and (schedule.is_over(progress) or checkpoints.is_due()):
+            progress.save(checkpoints)
     return progress

@@ -4,6 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import argmax
 from fitloom.models.scoring import model_outputs
-from fitloom.sources.small import collect_at_most, small_table
+from fitloom.sources.small import Shipped, collect_at_most, small_table
 from fitloom.sources.tables import SCHEMAS
 
 _log = logging.getLogger(__name__)
@@ -32,7 +33,8 @@ class Branch(NamedTuple):
 
 # A regressor's leaf is a number, and a classifier's is its share of a vote for each class.
 Leaf = float | tuple[float, ...]
-Tree = Branch | Leaf
+# None is a gap in a stored tree. The walk of a row that reaches it breaks.
+Tree = Branch | Leaf | None
 
 
 class Node(NamedTuple):
@@ -50,17 +52,54 @@ class Node(NamedTuple):
     leaf_value: float | None = None
     class_shares: Sequence[float] | None = None
 
-    @property
-    def is_complete(self) -> bool:
-        if self.feature is None:
-            return self.leaf_value is not None
-        return None not in (self.threshold, self.left_node, self.right_node)
-
-    def leaf(self, classes: int | None) -> Leaf:
+    def subtree(self, features: Sequence[str], below: dict[int, Tree], classes: int | None) -> Tree:
+        """This node on top of the subtrees that have been built from the nodes ``below`` it."""
+        if self.leaf_value is None:
+            if self.feature not in features or self.threshold is None:
+                return None
+            children = below.get(self.left_node), below.get(self.right_node)
+            return Branch(features.index(self.feature), self.threshold, *children)
         if classes is None:
             return self.leaf_value
-        whole_vote = (float(code == self.leaf_value) for code in range(classes))
-        return tuple(self.class_shares or whole_vote)
+        shares = self.class_shares or [float(code == self.leaf_value) for code in range(classes)]
+        return tuple(shares) if any(shares) else None
+
+
+class _NodeArrays(NamedTuple):
+    """A tree as arrays over its nodes, so that a walk costs its depth and not its size.
+
+    Leaves and gaps lead to themselves. The last column of ``values`` is 1 for a gap.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    left_nodes: np.ndarray
+    values: np.ndarray
+    depth: int
+
+    @classmethod
+    def of(cls, root: Tree, width: int) -> "_NodeArrays":
+        queue, steps, values = [(root, 0)], [], []
+        for at, (node, depth) in enumerate(queue):
+            if isinstance(node, Branch):
+                steps.append((node.feature, node.threshold, len(queue)))
+                queue += (node.left, depth + 1), (node.right, depth + 1)
+            else:
+                steps.append((0, np.inf, at))
+            if isinstance(node, Branch | None):
+                values.append([0.0] * width + [node is None])
+            else:
+                values.append([*node, 0.0] if isinstance(node, tuple) else [node, 0.0])
+        return cls(*map(np.array, zip(*steps)), np.array(values), depth)
+
+    def walk(self, inputs: np.ndarray) -> np.ndarray:
+        """The values that each row reaches, given a matrix of features by rows."""
+        rows, nodes = np.arange(inputs.shape[1]), np.zeros(inputs.shape[1], np.intp)
+        firsts = self.features * inputs.shape[1]
+        for _ in range(self.depth):
+            goes_right = inputs.take(firsts.take(nodes) + rows) > self.thresholds.take(nodes)
+            nodes = self.left_nodes.take(nodes) + goes_right
+        return self.values.take(nodes, axis=0)
 
 
 @dataclass(frozen=True)
@@ -71,18 +110,24 @@ class TreeEnsemble:
     trees: tuple[Tree, ...]
     classes: int | None = None
 
-    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add the prediction, and a classifier's ``votes``; null if an input is missing.
+    def transform(
+        self, df: DataFrame, out: str = "prediction", broken: str | None = None
+    ) -> DataFrame:
+        """Add the prediction, and a classifier's ``votes``. The lowest code wins a tied vote.
 
-        The lowest code wins a tied vote.
+        They are null if an input is missing or the row meets a gap in any tree: there are no
+        partial sums. The column ``broken``, if one is named, counts the trees with such a gap.
         """
-        sums = model_outputs(self._predict, self.features)
-        if self.classes is None:
-            return df.withColumn(out, F.get(sums, 0))
-        return df.withColumn("votes", sums).withColumn(out, argmax("votes"))
-
-    def _predict(self, inputs: np.ndarray) -> np.ndarray:
-        return np.atleast_2d(sum_of_leaves(self.trees, inputs).T)
+        width = self.classes or 1
+        arrays = [_NodeArrays.of(tree, width) for tree in self.trees]
+        predict = partial(_sum_of_walks, Shipped(df.sparkSession, arrays))
+        n_broken = F.get("_sums", width)
+        sums = F.when(n_broken == 0, F.slice("_sums", 1, width))
+        added = {"votes": sums, out: argmax(sums)} if self.classes else {out: F.get(sums, 0)}
+        if broken:
+            added[broken] = n_broken.cast("bigint")
+        summed = df.withColumn("_sums", model_outputs(predict, self.features))
+        return summed.withColumns(added).drop("_sums")
 
     @property
     def nodes(self) -> Iterator[Node]:
@@ -94,7 +139,7 @@ class TreeEnsemble:
                     children = len(queue), len(queue) + 1
                     queue += node.left, node.right
                     yield Node(number, at, self.features[node.feature], node.threshold, *children)
-                elif self.classes is None:
+                elif self.classes is None or node is None:
                     yield Node(number, at, leaf_value=node)
                 else:
                     yield Node(number, at, leaf_value=float(np.argmax(node)), class_shares=node)
@@ -106,32 +151,35 @@ class TreeEnsemble:
 
     @classmethod
     def from_nodes(
-        cls, features: Sequence[str], nodes: Iterable[Node], classes: int | None = None
+        cls,
+        features: Sequence[str],
+        nodes: Iterable[Node],
+        classes: int | None = None,
+        strict: bool = False,
     ) -> "TreeEnsemble":
         """Join stored nodes up into trees, children first.
 
-        Incomplete nodes are logged, and cost only their own part of a tree: a row gets nothing
-        from a tree in which it meets a missing leaf or child, and no value is at most a missing
-        threshold.
+        A node that is absent, or neither a leaf nor has a feature and a threshold, is a gap. Gaps
+        are logged or, if ``strict``, refused.
         """
-        nodes = sorted(nodes, key=lambda node: (node.tree, -node.node))
-        if n_incomplete := sum(not node.is_complete for node in nodes):
-            _log.warning("%d tree nodes are incomplete, so predictions may be off", n_incomplete)
-        nothing = 0.0 if classes is None else (0.0,) * classes
-        subtrees = defaultdict(lambda: {None: nothing})
-        for node in nodes:
-            built = subtrees[node.tree]
-            if node.feature is None:
-                built[node.node] = node.leaf(classes) if node.is_complete else nothing
-            else:
-                threshold = -np.inf if node.threshold is None else node.threshold
-                children = built[node.left_node], built[node.right_node]
-                built[node.node] = Branch(features.index(node.feature), threshold, *children)
-        return cls(tuple(features), tuple(built[0] for built in subtrees.values()), classes)
+        subtrees = defaultdict(dict)
+        for node in sorted(nodes, key=lambda node: (node.tree, -node.node)):
+            subtrees[node.tree][node.node] = node.subtree(features, subtrees[node.tree], classes)
+        trees = tuple(built.get(0) for built in subtrees.values())
+        if n_gaps := sum(map(_count_gaps, trees)):
+            if strict:
+                raise ValueError(f"the stored trees have {n_gaps} gaps")
+            _log.warning("the stored trees have %d gaps; rows that meet one get null", n_gaps)
+        return cls(tuple(features), trees, classes)
 
     @classmethod
     def from_table(
-        cls, nodes: DataFrame, name: str, features: Sequence[str], classes: int | None = None
+        cls,
+        nodes: DataFrame,
+        name: str,
+        features: Sequence[str],
+        classes: int | None = None,
+        strict: bool = False,
     ) -> "TreeEnsemble":
         """Load the model ``name`` from a table in the layout of ``saved_trees`` or ``to_table``."""
         fields = Node._fields if "class_shares" in nodes.columns else Node._fields[:-1]
@@ -139,30 +187,15 @@ class TreeEnsemble:
         rows = collect_at_most(own, _MAX_NODES, "tree nodes")
         if not rows:
             raise ValueError(f"no trees are stored for {name}")
-        return cls.from_nodes(features, (Node(*row) for row in rows), classes)
-
-
-def reached_leaves(tree: Tree, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A tree's leaves from left to right, and the one that each row reaches, by position.
-
-    ``inputs`` is a matrix of features by rows. Every branch is tested on every row: for shallow
-    trees, such plain array operations are several times faster than following each row's path.
-    """
-    values = []
+        return cls.from_nodes(features, (Node(*row) for row in rows), classes, strict)
 
-    def position(node: Tree) -> np.ndarray | np.integer:
-        if not isinstance(node, Branch):
-            values.append(node)
-            return np.min_scalar_type(len(values)).type(len(values) - 1)
-        left, right = position(node.left), position(node.right)
-        goes_right = (inputs[node.feature] > node.threshold).view(np.uint8)
-        return left + goes_right * (right - left)
 
-    reached = np.broadcast_to(position(tree), inputs.shape[1]).astype(np.intp)
-    return np.array(values), reached
+def _sum_of_walks(trees: Shipped, inputs: np.ndarray) -> np.ndarray:
+    inputs = np.ascontiguousarray(inputs)
+    return sum(tree.walk(inputs) for tree in trees.value).T
 
 
-def sum_of_leaves(trees: Iterable[Tree], inputs: np.ndarray) -> np.ndarray | int:
-    """For each row, the sum of the leaves that it reaches; a plain 0 if there are no trees."""
-    found = (reached_leaves(tree, inputs) for tree in trees)
-    return sum(leaves.take(reached, axis=0) for leaves, reached in found)
+def _count_gaps(tree: Tree) -> int:
+    if isinstance(tree, Branch):
+        return _count_gaps(tree.left) + _count_gaps(tree.right)
+    return int(tree is None)

@@ -1,24 +1,54 @@
-"""The whole flower study as one restartable run."""
+"""The whole flower study as one restartable run, and its use on new readings."""
 
-from dataclasses import replace
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.plans.flowers.data import STUDY, read_flowers, species_names
-from fitloom.plans.runs import open_run
+from fitloom.plans.flowers.data import STUDY, distinct_readings, read_flowers, species_names
+from fitloom.plans.runs import empty_without_training_rows, null_without_training_rows, open_run
+from fitloom.studies.finished import load_study
+from fitloom.studies.stages import with_settings
 
 
+@empty_without_training_rows(
+    "model string, scope string, n_rows bigint, n_correct bigint, accuracy double, macro_f1 double"
+)
 def flower_classification_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scale_on: str = "all"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping | None = None,
 ) -> DataFrame:
     """Train all three classifiers on one split; returns their scores on train, test and all rows.
 
     Checks the inputs' columns, derives the petal features and stores the stages that
-    ``ClassificationStudy.run`` lists. ``scale_on='train'`` keeps the test flowers out of the
-    scaling statistics.
+    ``ClassificationStudy.run`` lists. ``settings`` change that study's, as in
+    ``{"scale_on": "train", "forest": {"trees": 50}}``.
     """
-    study = replace(STUDY, scale_on=scale_on)
     flowers, names = read_flowers(spark, data_dir), species_names(spark, data_dir)
-    job = f"flower_classification_job-scaled_on_{scale_on}"
+    job = "flower_classification_job"
     output = open_run(spark, data_dir, output_dir, job, ["flowers", "species"])
-    return study.run(flowers, names, output)
+    return with_settings(STUDY, settings).run(flowers, names, output)
+
+
+def apply_flower_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping | None = None,
+) -> DataFrame:
+    """Run the flower study, and have its three classifiers name the species of every reading.
+
+    Stores the ``study``, which alone is loaded for scoring, and the ``predictions``.
+    """
+    inputs = ["flowers", "flower_feed", "species"]
+    output = open_run(spark, data_dir, output_dir, "apply_flower_study", inputs)
+    flowers, names = read_flowers(spark, data_dir), species_names(spark, data_dir)
+
+    def predict(readings: DataFrame) -> DataFrame:
+        with_settings(STUDY, settings).run(flowers, names, output.child("study"))
+        return load_study(spark, output.location("study")).transform(readings)
+
+    schema = "reading_id bigint, network_name string, forest_name string, svm_name string"
+    named = null_without_training_rows(predict, distinct_readings(spark, data_dir), schema)
+    return output.write("predictions", named)

@@ -1,6 +1,7 @@
 """The three flower classifiers, each trained and judged on the same standardised split."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -18,13 +19,13 @@ from fitloom.plans.flowers.data import (
     FEATURES,
     MEASUREMENTS,
     STUDY,
+    distinct_readings,
     read_flowers,
     species_names,
-    with_reading_features,
 )
-from fitloom.plans.runs import empty_without_training_rows, open_run
+from fitloom.plans.runs import empty_without_training_rows, null_without_training_rows, open_run
 from fitloom.sources.small import small_table
-from fitloom.sources.tables import read_table
+from fitloom.studies.stages import stored_split
 
 _CLASSIFIED = "flower_id bigint, target bigint, prediction bigint, predicted_name string"
 _VARIANTS = "variant string, n_train bigint, n_test bigint, test_loss double, test_accuracy double"
@@ -41,13 +42,12 @@ def neural_classifier(
     Stores ``predictions``, each side's ``loss`` and accuracy, and the ``accuracy_gap``.
     """
     output = open_run(spark, data_dir, output_dir, "neural_classifier", ["flowers"])
-
-    def predict() -> DataFrame:
-        split = _standard_split(spark, data_dir)
-        scored = STUDY.train_network(split).transform(split.rows)
-        return scored.select("flower_id", "side", "target", "probabilities", "prediction")
-
-    predictions = output.table("predictions", predict)
+    if not output.has("predictions"):
+        with _standard_split(spark, data_dir) as split:
+            scored = STUDY.train_network(split).transform(split.rows)
+            kept = scored.select("flower_id", "side", "target", "probabilities", "prediction")
+            output.write("predictions", kept)
+    predictions = output.read("predictions")
     STUDY.write_network_scores(output, predictions, "prediction")
     return predictions
 
@@ -78,13 +78,15 @@ def svm_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
 )
 def classifier_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's scores after each epoch, marking the epoch whose weights are restored."""
-    return STUDY.train_network(_standard_split(spark, data_dir)).history(spark)
+    with _standard_split(spark, data_dir) as split:
+        return STUDY.train_network(split).history(spark)
 
 
 @empty_without_training_rows("feature string, importance double")
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the forest's splits."""
-    return STUDY.train_forest(_standard_split(spark, data_dir).train).importances(spark)
+    with _standard_split(spark, data_dir) as split:
+        return STUDY.train_forest(split.train).importances(spark)
 
 
 @empty_without_training_rows(
@@ -93,24 +95,26 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def svm_hyperplanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximum-margin plane between each pair of species."""
-    planes = STUDY.train_svm(_standard_split(spark, data_dir).train).hyperplanes(spark)
+    with _standard_split(spark, data_dir) as split:
+        planes = STUDY.train_svm(split.train).hyperplanes(spark)
     return planes.select("class_a", "class_b", "n_train", "weights", "intercept", "objective")
 
 
 @empty_without_training_rows(_VARIANTS)
 def derived_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What scaling and the derived petal features add to the network's test scores."""
-    raw = STUDY.split(read_flowers(spark, data_dir))
-    _, scaled = STUDY.scale(raw)
     measured_only = replace(STUDY, features=MEASUREMENTS)
-    variants = {
-        "raw": partial(measured_only.train_network, raw),
-        "scaled": partial(measured_only.train_network, scaled),
-        "derived": partial(STUDY.train_network, scaled),
-    }
+    with stored_split(STUDY.split(read_flowers(spark, data_dir))) as raw:
+        _, scaled = STUDY.scale(raw)
+        variants = {
+            "raw": partial(measured_only.train_network, raw),
+            "scaled": partial(measured_only.train_network, scaled),
+            "derived": partial(STUDY.train_network, scaled),
+        }
+        networks = run_together(spark, *variants.values())
     rows = (
         (variant, raw.n_train, raw.n_test, trained.kept.val_loss, trained.kept.val_metric)
-        for variant, trained in zip(variants, run_together(spark, *variants.values()))
+        for variant, trained in zip(variants, networks)
     )
     return small_table(spark, rows, _VARIANTS)
 
@@ -126,24 +130,28 @@ def label_new_flowers(
     output = open_run(spark, data_dir, output_dir, "label_new_flowers", inputs)
     model = output.child("model")
     flowers = read_flowers(spark, data_dir).where(STUDY.is_usable())
-    scales = model.table("scaler", lambda: fit_standard_scaler(flowers, FEATURES).to_table(spark))
-    scaler = Scaler.from_table(scales, FEATURES)
-
-    def fit() -> DataFrame:
-        return STUDY.train_forest(scaler.transform(flowers)).ensemble.to_table(spark, "forest")
 
-    forest = TreeEnsemble.from_table(model.table("forest", fit), "forest", FEATURES, CLASSES)
-    feed = with_reading_features(read_table(spark, data_dir, "flower_feed"))
-    readings = feed.select("reading_id", *FEATURES).distinct()
-    predictions = forest.transform(scaler.transform(readings)).select("reading_id", "prediction")
-    names = species_names(spark, data_dir)
-    labelled = decode_label(predictions, "prediction", names, "predicted_name")
+    def predict(readings: DataFrame) -> DataFrame:
+        if not model.has("forest"):
+            scaler = fit_standard_scaler(flowers, FEATURES)
+            forest = STUDY.train_forest(scaler.transform(flowers)).ensemble
+            model.write("scaler", scaler.to_table(spark))
+            model.write("forest", forest.to_table(spark, "forest"))
+        scaler = Scaler.from_table(model.read("scaler"), FEATURES)
+        forest = TreeEnsemble.from_table(model.read("forest"), "forest", FEATURES, CLASSES)
+        scored = forest.transform(scaler.transform(readings))
+        return decode_label(scored, "prediction", species_names(spark, data_dir), "predicted_name")
+
+    schema = "reading_id bigint, prediction bigint, predicted_name string"
+    labelled = null_without_training_rows(predict, distinct_readings(spark, data_dir), schema)
     return output.write("labelled_readings", labelled)
 
 
-def _standard_split(spark: SparkSession, data_dir: str) -> Split:
-    _, split = STUDY.scale(STUDY.split(read_flowers(spark, data_dir)))
-    return split
+@contextmanager
+def _standard_split(spark: SparkSession, data_dir: str) -> Iterator[Split]:
+    with stored_split(STUDY.split(read_flowers(spark, data_dir))) as split:
+        _, scaled = STUDY.scale(split)
+        yield scaled
 
 
 def _classify_test_side(
@@ -155,14 +163,12 @@ def _classify_test_side(
 ) -> DataFrame:
     output = open_run(spark, data_dir, output_dir, job, ["flowers", "species"])
     names = species_names(spark, data_dir)
-
-    def predict() -> DataFrame:
-        split = _standard_split(spark, data_dir)
-        scored = train(split.train).transform(split.test)
-        predicted = scored.select("flower_id", "target", "prediction")
-        return decode_label(predicted, "prediction", names, "predicted_name")
-
-    predictions = output.table("predictions", predict)
+    if not output.has("predictions"):
+        with _standard_split(spark, data_dir) as split:
+            scored = train(split.train).transform(split.test)
+            kept = scored.select("flower_id", "target", "prediction")
+            output.write("predictions", decode_label(kept, "prediction", names, "predicted_name"))
+    predictions = output.read("predictions")
     matrix = metrics.confusion_matrix(metrics.outcome_counts(predictions, "target"))
     confusion = output.write("confusion", metrics.with_class_names(matrix, names))
     output.write("class_report", metrics.classification_report(confusion, names))

@@ -40,6 +40,12 @@ def with_reading_features(feed: DataFrame) -> DataFrame:
     return with_petal_features(expand_features(feed, "measurements", MEASUREMENTS))
 
 
+def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``reading_id`` and the six features of each reading in the feed, without its copies."""
+    feed = with_reading_features(read_table(spark, data_dir, "flower_feed"))
+    return feed.select("reading_id", *FEATURES).distinct()
+
+
 _PETAL_FEATURES_SQL = f"""
     {finite_sql("petal_length * petal_width")} AS petal_area,
     {finite_sql("petal_length / nullif(petal_width, 0)")} AS petal_ratio"""

@@ -1,13 +1,15 @@
-"""Holding the saved classifiers against the labelled collection, to find faults in either."""
+"""Finding faults in the saved classifiers, and in the labels of the collection."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.labels import class_name
+from fitloom.models.label_audit import doubtful_labels
 from fitloom.operators.classification_metrics import classification_report, outcome_counts
 from fitloom.plans.flowers import saved_models
-from fitloom.plans.flowers.data import STUDY, read_flowers, species_names
+from fitloom.plans.flowers.data import CLASSES, FEATURES, STUDY, read_flowers, species_names
 from fitloom.plans.flowers.saved_models import FOREST, NETWORK, SVM
+from fitloom.plans.runs import empty_without_training_rows
 from fitloom.plans.sql_parts import class_report_sql
 
 _LOADERS = {
@@ -25,19 +27,21 @@ def saved_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_report(counts, species_names(spark, data_dir), by=["model_name"])
 
 
+@empty_without_training_rows(
+    "flower_id bigint, name string, suggested_name string, confidence double"
+)
 def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flowers to look at again: all three saved classifiers agree on another species.
+    """Flowers to look at again: the rest of the collection clearly points to another species.
 
-    ``confidence`` is the network's probability for that other species.
+    ``confidence`` is the probability of that species under a forest that has not seen the flower.
     """
-    names, suggested = species_names(spark, data_dir), F.col(NETWORK)
-    unanimous = (suggested == F.col(FOREST)) & (suggested == F.col(SVM))
-    suspects = _classified(spark, data_dir).where(unanimous & (suggested != F.col("target")))
-    return suspects.select(
+    names = species_names(spark, data_dir)
+    usable = read_flowers(spark, data_dir).where(STUDY.is_usable())
+    return doubtful_labels(usable, FEATURES, "target", CLASSES).select(
         "flower_id",
         class_name("target", names).alias("name"),
-        class_name(suggested, names).alias("suggested_name"),
-        F.array_max("probabilities").alias("confidence"),
+        class_name("suggested", names).alias("suggested_name"),
+        "confidence",
     )
 
 
@@ -61,9 +65,3 @@ _CLASSIFIED_SQL = f"""(
 SAVED_CLASSIFIER_REPORT_SQL = class_report_sql(
     f"SELECT * FROM {_CLASSIFIED_SQL} UNPIVOT (guessed FOR model_name IN ({', '.join(_LOADERS)}))"
 )
-
-SUSPECT_LABELS_SQL = f"""
-    SELECT flower_id, own.name, other.name AS suggested_name, list_max(probabilities) AS confidence
-    FROM {_CLASSIFIED_SQL} c JOIN species own ON own.target = c.target
-    JOIN species other ON other.target = {NETWORK}
-    WHERE {NETWORK} = {FOREST} AND {NETWORK} = {SVM} AND {NETWORK} <> c.target"""

@@ -5,8 +5,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.network import Network
-from fitloom.models.network_progress import Checkpoints, Progress
+from fitloom.models.network_progress import Progress
 from fitloom.models.network_training import take_steps
 from fitloom.models.svm import LinearSvm
 from fitloom.models.trees import TreeEnsemble
@@ -60,9 +61,14 @@ def score_saved_flower_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flower's votes and class under the saved forest."""
-    scored = saved_forest(spark, data_dir).transform(_scaled_flowers(spark, data_dir))
-    return scored.select("flower_id", F.col("votes").cast("array<bigint>"), "prediction")
+    """Every flower's votes and class under the saved forest.
+
+    ``n_broken`` counts the trees in which the flower meets a gap. With any, it gets no votes.
+    """
+    flowers = _scaled_flowers(spark, data_dir)
+    scored = saved_forest(spark, data_dir).transform(flowers, broken="n_broken")
+    votes = F.col("votes").cast("array<bigint>")
+    return scored.select("flower_id", votes, "prediction", "n_broken")
 
 
 def score_saved_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +138,12 @@ def training_session(
     spark: SparkSession, data_dir: str, checkpoints: Checkpoints, last_step: int
 ) -> Progress:
     """Go on from the stored progress, or from the saved network, and store it at ``last_step``."""
-    progress = checkpoints.latest() or Progress.start(saved_network(spark, data_dir))
+    progress = Progress.latest(checkpoints) or Progress.start(saved_network(spark, data_dir))
     if progress.learner.steps < last_step:
         usable = read_flowers(spark, data_dir).where(STUDY.is_usable())
         flowers = saved_scaler(spark, data_dir).transform(usable)
         progress = take_steps(flowers, progress, "target", last_step)
-        checkpoints.save(progress)
+        progress.save(checkpoints)
     return progress
 
 
@@ -162,10 +168,12 @@ NETWORK_SCORES_SQL = f"""
     LEFT JOIN ({network_probabilities_sql(FLOWER_FEATURES_SQL, "flower_id")}) ON id = flower_id"""
 
 FOREST_SCORES_SQL = f"""
-    SELECT flower_id, votes, {argmax_sql("votes")} AS prediction
+    SELECT flower_id, votes, {argmax_sql("votes")} AS prediction, n_broken
     FROM flowers LEFT JOIN (
-        SELECT id, [count(*) FILTER (leaf_value = 0), count(*) FILTER (leaf_value = 1),
-                    count(*) FILTER (leaf_value = 2)] AS votes
+        SELECT id, count(*) - count(leaf_value) AS n_broken,
+               CASE WHEN n_broken = 0
+                    THEN [count(*) FILTER (leaf_value = 0), count(*) FILTER (leaf_value = 1),
+                          count(*) FILTER (leaf_value = 2)] END AS votes
         FROM ({reached_leaves_sql(_INPUTS_SQL, FOREST)}) GROUP BY id) ON id = flower_id"""
 
 SVM_SCORES_SQL = f"""

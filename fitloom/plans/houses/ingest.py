@@ -92,7 +92,7 @@ def load_records(output: OutputFolder, parsed: DataFrame) -> DataFrame:
 _FIELD_PATTERN = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 _NUMBER_PATTERN = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
-_FIELD_VALUES_SQL = f"""(
+FIELD_VALUES_SQL = f"""(
     SELECT record_id, file_name, field,
            CASE WHEN lower(trim(bare, ' ')) NOT IN ('', 'na', 'n/a', 'nan', 'null')
                 THEN bare END AS value,
@@ -112,7 +112,7 @@ PARSED_RECORDS_SQL = f"""
                bool_and(field = 'address' OR value IS NULL OR number IS NOT NULL) AS readable,
                {each("max(number) FILTER (field = '{0}') AS {0}", NUMERIC_COLUMNS)},
                max(value) FILTER (field = 'address') AS address
-        FROM {_FIELD_VALUES_SQL} GROUP BY record_id)
+        FROM {FIELD_VALUES_SQL} GROUP BY record_id)
     SELECT record_id,
            CASE WHEN readable THEN 'ok' WHEN NOT readable THEN 'bad_number'
                 ELSE 'bad_shape' END AS status,
@@ -125,7 +125,7 @@ FIELD_TYPES_SQL = f"""
                      FILTER (regexp_full_match(value, ' *[+-]?[0-9]+ *')) = count(*) THEN 'bigint'
                 WHEN count(number) = count(value) THEN 'double'
                 ELSE 'string' END AS inferred_type
-    FROM {_FIELD_VALUES_SQL} GROUP BY file_name, field"""
+    FROM {FIELD_VALUES_SQL} GROUP BY file_name, field"""
 
 EXPORTED_HOUSES_SQL = f"""
     SELECT house_id, {each(finite_sql("{0}") + " AS {0}", NUMERIC_COLUMNS)},

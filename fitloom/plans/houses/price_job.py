@@ -1,23 +1,64 @@
-"""The whole housing study as one restartable run."""
+"""The whole housing study as one restartable run, and its use on other houses."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.columns import with_truncated
 from fitloom.plans.houses import ingest
-from fitloom.plans.houses.data import STUDY, WHOLE_NUMBERS
-from fitloom.plans.runs import open_run
+from fitloom.plans.houses.data import FEATURES, STUDY, WHOLE_NUMBERS, read_houses
+from fitloom.plans.runs import empty_without_training_rows, null_without_training_rows, open_run
+from fitloom.sources.folders import OutputFolder
 from fitloom.sources.tables import read_table
+from fitloom.studies.finished import load_study
+from fitloom.studies.stages import with_settings
 
 
-def house_price_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@empty_without_training_rows(
+    "model string, n_train bigint, n_test bigint, mae double, mse double, rmse double, r2 double"
+)
+def house_price_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping | None = None,
+) -> DataFrame:
     """Load raw CSV records, train all three regressors on one split and compare them in dollars.
 
     Stores ``records`` (typed, with whole-number age, rooms and bedrooms), ``quarantine``, and the
-    stages that ``RegressionStudy.run`` lists.
+    stages that ``RegressionStudy.run`` lists. ``settings`` change that study's, as in
+    ``{"hidden": [20, 10], "boosting": {"trees": 300}}``.
     """
-    raw = read_table(spark, data_dir, "house_records")
     output = open_run(spark, data_dir, output_dir, "house_price_job", ["house_records"])
+    return _run_study(read_table(spark, data_dir, "house_records"), output, settings)
+
+
+def apply_price_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping | None = None,
+) -> DataFrame:
+    """Run the housing study on the raw records, and have its three regressors value every house.
+
+    Stores the ``study``, which alone is loaded for scoring, and the ``valuations`` in dollars.
+    """
+    output = open_run(spark, data_dir, output_dir, "apply_price_study", ["house_records", "houses"])
+
+    def predict(houses: DataFrame) -> DataFrame:
+        _run_study(read_table(spark, data_dir, "house_records"), output.child("study"), settings)
+        return load_study(spark, output.location("study")).transform(houses)
+
+    schema = (
+        "house_id bigint, linear_prediction double, network_prediction double, "
+        "boosted_prediction double"
+    )
+    houses = read_houses(spark, data_dir).select("house_id", *FEATURES)
+    return output.write("valuations", null_without_training_rows(predict, houses, schema))
+
+
+def _run_study(raw: DataFrame, output: OutputFolder, settings: Mapping | None) -> DataFrame:
+    study = with_settings(replace(STUDY, key="record_id"), settings)
     records = ingest.load_records(output, with_truncated(ingest.parse_sales(raw), WHOLE_NUMBERS))
-    return replace(STUDY, key="record_id").run(ingest.accepted(records), output)
+    return study.run(ingest.accepted(records), output)

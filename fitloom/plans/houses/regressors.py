@@ -1,6 +1,7 @@
 """The three price regressors, each trained and judged in dollars on the same split."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import product
 
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.models.boosting import Boosting, fit_boosted_grid
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.scoring import Model
 from fitloom.operators.regression_metrics import compare_models, regression_errors
 from fitloom.operators.split import Split
 from fitloom.plans.houses.data import FEATURES, STUDY, read_houses
 from fitloom.plans.runs import empty_without_training_rows, open_run
 from fitloom.sources.small import small_table
+from fitloom.studies.stages import stored_split
 
 _PREDICTIONS = "house_id bigint, price double, prediction double"
 _SEARCHED_DEPTHS, _SEARCHED_RATES = (3, 5), (0.1, 0.3)
@@ -25,7 +28,7 @@ def least_squares_regressor(
 ) -> DataFrame:
     """Predict the test prices by least squares. Stores ``predictions`` and their ``errors``."""
 
-    def predict(split: Split) -> DataFrame:
+    def predict(split: Split, _: Checkpoints) -> DataFrame:
         return STUDY.train_linear(split.train).transform(split.test)
 
     return _report(spark, data_dir, output_dir, "least_squares_regressor", predict)
@@ -55,8 +58,9 @@ def boosted_regressor(
 )
 def regressor_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's errors after each epoch, in scaled units. The last epoch is delivered."""
-    _, scaled = STUDY.scale(STUDY.split(read_houses(spark, data_dir)))
-    return STUDY.train_network(scaled).history(spark).drop("kept")
+    with _sales(spark, data_dir) as split:
+        _, scaled = STUDY.scale(split)
+        return STUDY.train_network(scaled).history(spark).drop("kept")
 
 
 @empty_without_training_rows(
@@ -66,12 +70,13 @@ def regressor_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of boosted trees for two depths and two learning rates, marking the lowest."""
     split = STUDY.split(read_houses(spark, data_dir))
-    scaler, scaled = STUDY.scale(split)
     grid = {
         f"candidate{at}": Boosting(max_depth=depth, learning_rate=rate)
         for at, (depth, rate) in enumerate(product(_SEARCHED_DEPTHS, _SEARCHED_RATES))
     }
-    models = fit_boosted_grid(scaled.train, FEATURES, "price", list(grid.values()))
+    with stored_split(split) as stored:
+        scaler, scaled = STUDY.scale(stored)
+        models = fit_boosted_grid(scaled.train, FEATURES, "price", list(grid.values()))
     test = STUDY.predict(split.test, scaler, **dict(zip(grid, models)))
 
     candidates = small_table(
@@ -91,9 +96,15 @@ def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _predict_from_scaled(train: Callable[[Split], Model], split: Split) -> DataFrame:
+def _sales(spark: SparkSession, data_dir: str) -> AbstractContextManager[Split]:
+    return stored_split(STUDY.split(read_houses(spark, data_dir)))
+
+
+def _predict_from_scaled(
+    train: Callable[[Split, Checkpoints], Model], split: Split, checkpoints: Checkpoints
+) -> DataFrame:
     scaler, scaled = STUDY.scale(split)
-    return STUDY.predict(split.test, scaler, prediction=train(scaled))
+    return STUDY.predict(split.test, scaler, prediction=train(scaled, checkpoints))
 
 
 def _report(
@@ -101,13 +112,13 @@ def _report(
     data_dir: str,
     output_dir: str | None,
     job: str,
-    predict: Callable[[Split], DataFrame],
+    predict: Callable[[Split, Checkpoints], DataFrame],
 ) -> DataFrame:
-    def test_predictions() -> DataFrame:
-        scored = predict(STUDY.split(read_houses(spark, data_dir)))
-        return scored.select("house_id", "price", "prediction")
-
     output = open_run(spark, data_dir, output_dir, job, ["houses"])
-    predictions = output.table("predictions", test_predictions)
+    if not output.has("predictions"):
+        with _sales(spark, data_dir) as split:
+            scored = predict(split, Checkpoints(output.child("progress")))
+            output.write("predictions", scored.select("house_id", "price", "prediction"))
+    predictions = output.read("predictions")
     output.write("errors", regression_errors(predictions, "price"))
     return predictions

@@ -7,7 +7,6 @@ from fitloom.functions.numeric import all_finite
 from fitloom.models.network import Network
 from fitloom.models.network_progress import Progress
 from fitloom.models.network_training import take_steps
-from fitloom.models.scoring import Model
 from fitloom.models.trees import TreeEnsemble
 from fitloom.operators.regression_metrics import compare_models
 from fitloom.operators.scaling import Scaler
@@ -23,12 +22,21 @@ _TUNING_STEPS = 20
 
 def score_saved_price_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every house's value under the saved network, scaled and in dollars."""
-    return _valuations(spark, data_dir, _saved_network(spark, data_dir))
+    houses, scaler = read_houses(spark, data_dir), _saved_scaler(spark, data_dir)
+    valued = STUDY.predict(houses, scaler, prediction=_saved_network(spark, data_dir))
+    return valued.select("house_id", "prediction_scaled", "prediction")
 
 
 def score_saved_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every house's value under the saved boosted trees, scaled and in dollars."""
-    return _valuations(spark, data_dir, _saved_booster(spark, data_dir))
+    """Every house's value under the saved boosted trees, scaled and in dollars.
+
+    ``n_broken`` counts the trees in which the house meets a gap. With any, it gets no value.
+    """
+    scaler = _saved_scaler(spark, data_dir)
+    houses = scaler.only(FEATURES).transform(read_houses(spark, data_dir))
+    valued = _saved_booster(spark, data_dir).transform(houses, "prediction_scaled", "n_broken")
+    dollars = scaler.restored("prediction_scaled", "price").alias("prediction")
+    return valued.select("house_id", "prediction_scaled", dollars, "n_broken")
 
 
 @empty_without_training_rows(
@@ -71,15 +79,10 @@ def _saved_booster(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     return TreeEnsemble.from_table(read_table(spark, data_dir, "saved_trees"), BOOSTER, FEATURES)
 
 
-def _valuations(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    houses, scaler = read_houses(spark, data_dir), _saved_scaler(spark, data_dir)
-    valued = STUDY.predict(houses, scaler, prediction=model)
-    return valued.select("house_id", "prediction_scaled", "prediction")
-
-
-def _valuations_sql(scaled_values: str) -> str:
+def _valuations_sql(scaled_values: str, more_columns: str = "") -> str:
     return f"""
-        SELECT house_id, prediction_scaled, prediction_scaled * spread + shift AS prediction
+        SELECT house_id, prediction_scaled, prediction_scaled * spread + shift AS prediction,
+               {more_columns}
         FROM houses JOIN saved_scalers ON feature = 'price'
         LEFT JOIN ({scaled_values}) ON id = house_id"""
 
@@ -90,6 +93,9 @@ NETWORK_VALUATIONS_SQL = _valuations_sql(f"""
     SELECT id, outputs[1] AS prediction_scaled
     FROM ({unit_outputs_sql(_INPUTS_SQL, NETWORK, layers=3)})""")
 
-BOOSTED_VALUATIONS_SQL = _valuations_sql(f"""
-    SELECT id, sum(leaf_value) AS prediction_scaled
-    FROM ({reached_leaves_sql(_INPUTS_SQL, BOOSTER)}) GROUP BY id""")
+_LEAF_SUMS_SQL = f"""
+    SELECT id, count(*) - count(leaf_value) AS n_broken,
+           CASE WHEN n_broken = 0 THEN sum(leaf_value) END AS prediction_scaled
+    FROM ({reached_leaves_sql(_INPUTS_SQL, BOOSTER)}) GROUP BY id"""
+
+BOOSTED_VALUATIONS_SQL = _valuations_sql(_LEAF_SUMS_SQL, "n_broken")

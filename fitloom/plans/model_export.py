@@ -13,9 +13,15 @@ from fitloom.plans.flowers.data import STUDY as FLOWER_STUDY
 from fitloom.plans.houses import saved_models as price_models
 from fitloom.plans.houses.data import STUDY as PRICE_STUDY
 from fitloom.plans.houses.data import read_houses
-from fitloom.plans.runs import open_run
+from fitloom.plans.runs import empty_without_training_rows, open_run
 
 
+@empty_without_training_rows(
+    "table_name string, feature string, shift double, spread double, unit_id bigint, "
+    "model_name string, layer int, unit int, bias double, weights array<double>, node_id bigint, "
+    "tree int, node int, threshold double, left_node int, right_node int, leaf_value double, "
+    "class_shares array<double>"
+)
 def export_trained_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,25 +1,36 @@
-"""The three studies on a table of the user's own, given as CSV or Parquet files."""
+"""The studies on a table of the user's own, given as CSV or Parquet files.
 
-from collections.abc import Sequence
+A path that ends in '.csv' is read as CSV. ``multiline=False`` promises that no field holds a line
+break, which lets many tasks share one large file.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.names import column
 from fitloom.operators.columns import encode_label, numeric_columns
-from fitloom.operators.profile import column_profile
+from fitloom.operators.profile import column_profile, describe_columns
 from fitloom.sources.csv_files import read_csv
 from fitloom.sources.folders import OutputFolder
 from fitloom.sources.small import collect_at_most
 from fitloom.sources.tables import SchemaError
 from fitloom.studies.classification import ClassificationStudy
+from fitloom.studies.finished import load_study
 from fitloom.studies.profiling import profile_table
 from fitloom.studies.regression import RegressionStudy
+from fitloom.studies.stages import with_settings
 
 _ROW_KEY = "_row"
 _MAX_CLASSES = 100
 
 
+def describe(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Say of each column what type it loads as, how many values it lacks and what they span."""
+    return describe_columns(_scan(spark, path, multiline))
+
+
 def profile(
     spark: SparkSession,
     path: str,
@@ -27,10 +38,11 @@ def profile(
     features: Sequence[str] | None = None,
     key: str | None = None,
     output_dir: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Store correlations, histograms and, per label, a pair plot; returns each column's summary."""
     output = _open(spark, path, output_dir, "profile", label, features, key)
-    table = _load(output, path, needs_key=False)
+    table = _load(output, path, multiline, needs_key=False)
     features = _checked_features(table, features, label, key)
     profile_table(table, output, features, by=label)
     return output.write("columns", column_profile(table, features))
@@ -43,17 +55,20 @@ def classify(
     features: Sequence[str] | None = None,
     key: str | None = None,
     output_dir: str | None = None,
+    multiline: bool = True,
+    settings: Mapping | None = None,
 ) -> DataFrame:
     """Compare a network, a forest and an SVM that predict the label; returns their accuracies.
 
     The classes are the label's distinct values, numbered in ascending order.
     """
     output = _open(spark, path, output_dir, "classify", label, features, key)
-    table = _load(output, path, needs_key=key is None)
+    table = _load(output, path, multiline, needs_key=key is None)
     features = _checked_features(table, features, label, key)
     labels = table.select(column(label)).where(column(label).isNotNull()).distinct()
     values = sorted(value for (value,) in collect_at_most(labels, _MAX_CLASSES, "classes"))
     study = ClassificationStudy(key or _ROW_KEY, features, label, len(values))
+    study = with_settings(study, settings)
     return study.run(encode_label(table, label, values, label), list(map(str, values)), output)
 
 
@@ -64,13 +79,23 @@ def regress(
     features: Sequence[str] | None = None,
     key: str | None = None,
     output_dir: str | None = None,
+    multiline: bool = True,
+    settings: Mapping | None = None,
 ) -> DataFrame:
     """Compare least squares, a network and boosted trees that predict the label; returns errors."""
     output = _open(spark, path, output_dir, "regress", label, features, key)
-    table = _load(output, path, needs_key=key is None)
+    table = _load(output, path, multiline, needs_key=key is None)
     _check_numbers(table, [label])
     features = _checked_features(table, features, label, key)
-    return RegressionStudy(key or _ROW_KEY, features, label).run(table, output)
+    study = with_settings(RegressionStudy(key or _ROW_KEY, features, label), settings)
+    return study.run(table, output)
+
+
+def predict(spark: SparkSession, path: str, study_dir: str, multiline: bool = True) -> DataFrame:
+    """Add the predictions of all three models of a finished study to a table."""
+    study, table = load_study(spark, study_dir), _scan(spark, path, multiline)
+    _check_numbers(table, study.features)
+    return study.transform(table)
 
 
 def _open(spark: SparkSession, path: str, output_dir: str | None, job: str, *roles) -> OutputFolder:
@@ -80,18 +105,22 @@ def _open(spark: SparkSession, path: str, output_dir: str | None, job: str, *rol
     return output
 
 
-def _load(output: OutputFolder, path: str, needs_key: bool) -> DataFrame:
-    """The table, which is CSV if the path ends in '.csv'.
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(".csv")
 
-    It is first stored in ``rows`` if it has to be parsed or numbered, so either happens only once.
-    """
-    is_csv = path.rstrip("/").lower().endswith(".csv")
+
+def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    return read_csv(spark, path, multiline=multiline) if _is_csv(path) else spark.read.parquet(path)
+
+
+def _load(output: OutputFolder, path: str, multiline: bool, needs_key: bool) -> DataFrame:
+    """The table. If it has to be parsed or numbered, that is done once and stored in ``rows``."""
 
     def scan() -> DataFrame:
-        table = read_csv(output.spark, path) if is_csv else output.spark.read.parquet(path)
+        table = _scan(output.spark, path, multiline)
         return table.withColumn(_ROW_KEY, F.monotonically_increasing_id()) if needs_key else table
 
-    return output.table("rows", scan) if is_csv or needs_key else scan()
+    return output.table("rows", scan) if _is_csv(path) or needs_key else scan()
 
 
 def _checked_features(

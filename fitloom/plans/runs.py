@@ -1,10 +1,15 @@
-"""What the batch jobs share: an output folder tied to their inputs, and the empty case."""
+"""What the batch jobs share: an output folder tied to their inputs, and the empty case.
+
+With nothing to train on, a job warns and does not fail. A result that describes the model then has
+no rows, and one that predicts for the rows of another table has them all, with null predictions.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fitloom.models.examples import NoTrainingRows
 from fitloom.sources.folders import OutputFolder
@@ -43,3 +48,14 @@ def empty_without_training_rows(schema: str) -> Callable:
         return guarded
 
     return decorate
+
+
+def null_without_training_rows(
+    predict: Callable[[DataFrame], DataFrame], rows: DataFrame, schema: str
+) -> DataFrame:
+    """The ``schema`` of ``predict(rows)``, with nulls for what it adds if it cannot be trained."""
+    try:
+        rows = predict(rows)
+    except NoTrainingRows as reason:
+        _log.warning("nothing is predicted: %s", reason)
+    return rows.to(StructType.fromDDL(schema))

@@ -82,13 +82,19 @@ def unit_outputs_sql(inputs: str, model: str, layers: int) -> str:
 
 
 def reached_leaves_sql(inputs: str, model: str) -> str:
-    """``id, leaf_value``: one row for each tree of a saved ensemble."""
+    """``id, leaf_value``: one row for each tree of a saved ensemble, null where the walk breaks."""
     return f"""
         WITH RECURSIVE inputs AS MATERIALIZED ({inputs}),
         nodes AS (SELECT * FROM saved_trees WHERE model_name = '{model}'),
+        roots AS (
+            SELECT id, tree, 0 AS node FROM inputs, (SELECT DISTINCT tree FROM nodes)
+            WHERE position = 1),
         walk AS (
-            SELECT id, tree, node FROM inputs JOIN nodes ON position = 1 AND node = 0
+            FROM roots
             UNION ALL
-            SELECT id, tree, CASE WHEN value <= threshold THEN left_node ELSE right_node END
-            FROM walk JOIN nodes USING (tree, node) JOIN inputs USING (id, feature))
-        SELECT id, leaf_value FROM walk JOIN nodes USING (tree, node) WHERE feature IS NULL"""
+            SELECT id, tree, CASE WHEN value <= threshold THEN left_node
+                                  WHEN value > threshold THEN right_node END
+            FROM walk JOIN nodes USING (tree, node) JOIN inputs USING (id, feature)
+            WHERE leaf_value IS NULL),
+        leaves AS (FROM walk JOIN nodes USING (tree, node) WHERE leaf_value IS NOT NULL)
+        SELECT id, leaf_value FROM roots LEFT JOIN leaves USING (id, tree)"""

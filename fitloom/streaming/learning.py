@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.hashing import DEFAULT_SEED
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.least_squares import TERMS_SCHEMA, Moments, aggregate_moments
 from fitloom.models.network_passes import run_epoch, score_sides
-from fitloom.models.network_progress import Checkpoints, Progress, Record
-from fitloom.models.network_training import DEFAULT_RATE, network_blocks
+from fitloom.models.network_progress import Progress, Record
+from fitloom.models.network_training import EPOCH_RATE, network_blocks
 from fitloom.plans.flowers import data as flowers
 from fitloom.plans.flowers.saved_models import NETWORK, saved_network, saved_scaler
 from fitloom.plans.houses import data as houses
@@ -60,10 +61,10 @@ def stream_network_updates(
     def learn(batch: DataFrame, number: int) -> None:
         if batch.isEmpty():
             return
-        progress = checkpoints.latest() or start
+        progress = Progress.latest(checkpoints) or start
         if not progress.history or progress.history[-1].number < number:
             progress = _updated(progress, batch, number)
-            checkpoints.save(progress)
+            progress.save(checkpoints)
         units.add(number, progress.learner.network.to_table(spark, NETWORK))
         versions.add(number, _version_row(spark, progress))
 
@@ -79,7 +80,7 @@ def _updated(progress: Progress, readings: DataFrame, number: int) -> Progress:
     learner, scores = progress.learner, []
     with network_blocks(readings, learner.network, "target", key="reading_id") as blocks:
         for _ in range(_EPOCHS_PER_BATCH):
-            before, _, learner = run_epoch(blocks, learner, _BATCH_SIZE, DEFAULT_RATE, DEFAULT_SEED)
+            before, _, learner = run_epoch(blocks, learner, _BATCH_SIZE, EPOCH_RATE, DEFAULT_SEED)
             scores.append(before)
         after, _ = score_sides(blocks, learner.network)
     record = Record(number, blocks.n_train, blocks.n_train, *after, *scores[0])

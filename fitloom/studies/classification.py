@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from fitloom.concurrency import run_together
 from fitloom.functions.names import column
 from fitloom.functions.numeric import all_finite
-from fitloom.models.forest import Forest, fit_random_forest
-from fitloom.models.network_progress import Checkpoints
-from fitloom.models.network_training import TrainedNetwork, fit_neural_classifier
+from fitloom.models.checkpoints import Checkpoints
+from fitloom.models.forest import Bagging, Forest, fit_random_forest
+from fitloom.models.network_training import (
+    CLASSIFIER_SCHEDULE,
+    Schedule,
+    TrainedNetwork,
+    fit_neural_classifier,
+)
 from fitloom.models.svm import LinearSvm
 from fitloom.models.svm_training import fit_linear_svm
 from fitloom.models.trees import TreeEnsemble
@@ -21,7 +26,7 @@ from fitloom.operators.columns import select_columns
 from fitloom.operators.scaling import Scaler, fit_standard_scaler
 from fitloom.operators.split import Split, is_test, train_test_split
 from fitloom.sources.folders import OutputFolder
-from fitloom.studies.stages import check_names, stored_network
+from fitloom.studies.stages import check_names, store_settings, stored_network
 
 _MODELS = ("network", "forest", "svm")
 _BY = ("model", "scope")
@@ -33,7 +38,8 @@ class ClassificationStudy:
     """Predicting ``label``, a class code below ``classes``, for rows with a unique ``key``.
 
     Features are standardised by the statistics of 'all' usable rows or, to keep the test rows out
-    of them, of the 'train' side.
+    of them, of the 'train' side. ``hidden`` and ``schedule`` are the network's settings, and
+    ``svm_c`` is the weight of the SVM's errors against its margin.
     """
 
     key: str
@@ -41,6 +47,11 @@ class ClassificationStudy:
     label: str
     classes: int
     scale_on: str = "all"
+    test_size: float = 0.3
+    hidden: tuple[int, ...] = (10, 10)
+    schedule: Schedule = CLASSIFIER_SCHEDULE
+    forest: Bagging = Bagging()
+    svm_c: float = 1.0
 
     def __post_init__(self) -> None:
         check_names([self.key, *self.features, self.label], _ADDED_COLUMNS)
@@ -55,9 +66,9 @@ class ClassificationStudy:
         return all_finite(self.features) & self.has_class()
 
     def split(self, table: DataFrame) -> Split:
-        """The usable rows, unscaled, with 30% held out."""
+        """The usable rows, unscaled, with ``test_size`` of them held out."""
         rows = select_columns(table.where(self.is_usable()), [self.key, *self.features, self.label])
-        return train_test_split(rows, self.key)
+        return train_test_split(rows, self.key, self.test_size)
 
     def scale(self, split: Split) -> tuple[Scaler, Split]:
         """The fitted scaler, and the split with standardised features."""
@@ -68,23 +79,24 @@ class ClassificationStudy:
     def train_network(self, split: Split, checkpoints: Checkpoints | None = None) -> TrainedNetwork:
         """The test side also decides when to stop, so its scores are slightly optimistic."""
         table = split.rows, self.features, self.label, self.classes, self.key
-        return fit_neural_classifier(*table, held_out=is_test(), checkpoints=checkpoints)
+        return fit_neural_classifier(*table, is_test(), self.hidden, self.schedule, checkpoints)
 
     def train_forest(self, rows: DataFrame) -> Forest:
-        return fit_random_forest(rows, self.features, self.label, self.classes)
+        return fit_random_forest(rows, self.features, self.label, self.classes, self.forest)
 
     def train_svm(self, rows: DataFrame) -> LinearSvm:
-        return fit_linear_svm(rows, self.features, self.label, self.classes)
+        return fit_linear_svm(rows, self.features, self.label, self.classes, self.svm_c)
 
     def run(self, table: DataFrame, class_names: Sequence[str], output: OutputFolder) -> DataFrame:
         """Train the three side by side; returns their scores on train, test and all rows.
 
         The stored stages are:
 
-        - ``row_counts`` (how many rows are unusable, and why), ``scaler`` and ``prepared``;
+        - ``settings``, ``row_counts`` (of unusable rows, by reason), ``scaler``, ``prepared``;
         - ``network`` (with history, loss and accuracy gap), ``forest`` (with importances), ``svm``;
         - ``predictions``, ``confusion``, ``class_report`` and ``summary``.
         """
+        store_settings(output, self, class_names=list(class_names))
         output.write("row_counts", self._row_counts(table))
         split = Split.of(output.table("prepared", partial(self._prepare, output, table)))
         models = run_together(

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from fitloom.concurrency import run_together
 from fitloom.functions.numeric import all_finite
-from fitloom.models.boosting import fit_boosted_trees
+from fitloom.models.boosting import Boosting, fit_boosted_trees
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.least_squares import LinearModel, fit_linear_regression
-from fitloom.models.network_progress import Checkpoints
-from fitloom.models.network_training import TrainedNetwork, fit_neural_regressor
+from fitloom.models.network_training import (
+    REGRESSOR_SCHEDULE,
+    Schedule,
+    TrainedNetwork,
+    fit_neural_regressor,
+)
 from fitloom.models.scoring import Model
 from fitloom.models.trees import TreeEnsemble
 from fitloom.operators.columns import select_columns
@@ -19,7 +24,7 @@ from fitloom.operators.regression_metrics import compare_models
 from fitloom.operators.scaling import Scaler, fit_minmax_scaler
 from fitloom.operators.split import Split, is_test, train_test_split
 from fitloom.sources.folders import OutputFolder
-from fitloom.studies.stages import check_names, stored_network
+from fitloom.studies.stages import check_names, store_settings, stored_network
 
 _MODELS = ("linear", "network", "boosted")
 _ADDED_COLUMNS = (*_MODELS, "side", "network_scaled", "boosted_scaled")
@@ -30,12 +35,17 @@ class RegressionStudy:
     """Predicting the number ``label`` for rows with a unique ``key``.
 
     Least squares works on the values as they are. The network and the trees work on features and
-    label scaled to their training ranges, and their predictions are scaled back.
+    label scaled to their training ranges, and their predictions are scaled back. ``hidden`` and
+    ``schedule`` are the network's settings.
     """
 
     key: str
     features: tuple[str, ...]
     label: str
+    test_size: float = 0.3
+    hidden: tuple[int, ...] = (12, 8)
+    schedule: Schedule = REGRESSOR_SCHEDULE
+    boosting: Boosting = Boosting()
 
     def __post_init__(self) -> None:
         check_names([self.key, *self.numbers], _ADDED_COLUMNS)
@@ -45,9 +55,9 @@ class RegressionStudy:
         return *self.features, self.label
 
     def split(self, table: DataFrame) -> Split:
-        """The rows that have a label and all features, with 30% held out."""
+        """The rows that have a label and all features, with ``test_size`` of them held out."""
         rows = select_columns(table.where(all_finite(self.numbers)), [self.key, *self.numbers])
-        return train_test_split(rows, self.key)
+        return train_test_split(rows, self.key, self.test_size)
 
     def scale(self, split: Split) -> tuple[Scaler, Split]:
         """The scaler fitted on the training side, and the split with scaled features and label."""
@@ -62,10 +72,11 @@ class RegressionStudy:
     ) -> TrainedNetwork:
         """The test side also decides when to stop, so its scores are slightly optimistic."""
         table = scaled.rows, self.features, self.label, self.key
-        return fit_neural_regressor(*table, held_out=is_test(), checkpoints=checkpoints)
+        return fit_neural_regressor(*table, is_test(), self.hidden, self.schedule, checkpoints)
 
-    def train_booster(self, scaled: Split) -> TreeEnsemble:
-        return fit_boosted_trees(scaled.train, self.features, self.label)
+    def train_booster(self, scaled: Split, checkpoints: Checkpoints | None = None) -> TreeEnsemble:
+        table = scaled.train, self.features, self.label
+        return fit_boosted_trees(*table, self.boosting, checkpoints)
 
     def predict(self, rows: DataFrame, scaler: Scaler, **models: Model) -> DataFrame:
         """Scale the features of ``rows``, and apply models that were trained on scaled values.
@@ -83,10 +94,11 @@ class RegressionStudy:
 
         The stored stages are:
 
-        - ``prepared`` (the split) and ``scaler``;
+        - ``settings``, ``prepared`` (the split) and ``scaler``;
         - ``linear`` (with ranked coefficients), ``network`` (with history) and ``boosted``;
         - ``predictions`` and ``comparison``.
         """
+        store_settings(output, self)
         split = Split.of(output.table("prepared", lambda: self.split(table).rows))
         scaler, scaled = self.scale(split)
         output.write("scaler", scaler.to_table(output.spark))
@@ -114,6 +126,7 @@ class RegressionStudy:
 
     def _stored_booster(self, folder: OutputFolder, scaled: Split) -> TreeEnsemble:
         def fit() -> DataFrame:
-            return self.train_booster(scaled).to_table(folder.spark, "boosted")
+            trees = self.train_booster(scaled, Checkpoints(folder.child("progress")))
+            return trees.to_table(folder.spark, "boosted")
 
         return TreeEnsemble.from_table(folder.table("trees", fit), "boosted", self.features)

@@ -1,11 +1,17 @@
 """What the classification and the regression study have in common."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, fields, is_dataclass, replace
 
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.network import Network
-from fitloom.models.network_progress import Checkpoints
 from fitloom.models.network_training import TrainedNetwork
+from fitloom.operators.split import Split
 from fitloom.sources.folders import OutputFolder
+from fitloom.sources.shared import checkpointed
+from fitloom.sources.small import small_table
 
 
 def check_names(names: Sequence[str], reserved: Sequence[str]) -> None:
@@ -15,6 +21,44 @@ def check_names(names: Sequence[str], reserved: Sequence[str]) -> None:
         raise ValueError(f"rename {', '.join(clashes)}: used twice, or by the study itself")
 
 
+def with_settings[Settings](study: Settings, changes: Mapping[str, object] | None) -> Settings:
+    """The study with some of its settings changed, as in ``{"forest": {"trees": 50}}``."""
+    known, changed = [field.name for field in fields(study)], {}
+    for name, value in (changes or {}).items():
+        if name not in known:
+            raise ValueError(f"there is no setting {name}, only {', '.join(known)}")
+        if is_dataclass(getattr(study, name)) and isinstance(value, Mapping):
+            value = with_settings(getattr(study, name), value)
+        changed[name] = tuple(value) if isinstance(value, list) else value
+    return replace(study, **changed)
+
+
+def store_settings(output: OutputFolder, study: object, **more) -> None:
+    """Record all that defines a study, and refuse to finish one that was begun otherwise."""
+    text = json.dumps({"kind": type(study).__name__, "study": asdict(study), **more})
+    stored = output.write("settings", small_table(output.spark, [(text,)], "json string"))
+    if stored.first().json != text:
+        raise ValueError(f"{output.path} holds a study with other settings; use a new folder")
+
+
+def load_settings(folder: OutputFolder) -> dict:
+    if not folder.has("settings"):
+        raise ValueError(f"{folder.path} holds no study")
+    return json.loads(folder.read("settings").first().json)
+
+
+def require_finished(folder: OutputFolder, last_stage: str) -> None:
+    if not folder.has(last_stage):
+        raise ValueError(f"the study in {folder.path} is unfinished; run it again to finish it")
+
+
+@contextmanager
+def stored_split(split: Split) -> Iterator[Split]:
+    """The split, computed once for the many actions of a fit."""
+    with checkpointed(split.rows) as rows:
+        yield split.with_rows(rows)
+
+
 def stored_network(folder: OutputFolder, train: Callable[[Checkpoints], TrainedNetwork]) -> Network:
     """Train, or go on from the folder's ``progress``, and store ``units`` and ``history``."""
     trained = train(Checkpoints(folder.child("progress")))

@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 
 from fitloom.plans.flowers import saved_models as flower_models
-from fitloom.plans.flowers.classification_job import flower_classification_job
+from fitloom.plans.flowers.classification_job import apply_flower_study, flower_classification_job
 from fitloom.plans.flowers.profile_job import READING_PROFILE_SQL, flower_profile_job
 from fitloom.plans.houses import saved_models as price_models
-from fitloom.plans.houses.price_job import house_price_job
+from fitloom.plans.houses.price_job import apply_price_study, house_price_job
 from fitloom.plans.model_export import export_trained_models
 from fitloom.studies.classification import ClassificationStudy
 from fitloom.studies.regression import RegressionStudy
@@ -117,6 +117,30 @@ def test_price_job(spark, medium_dir, output_dir, stopping_at, monkeypatch):
     assert stored(output_dir, "scaler")["shift"].tolist() == minima.tolist()
 
 
+def test_the_flower_study_names_new_readings(spark, medium_dir):
+    found = apply_flower_study(spark, medium_dir).toPandas().set_index("reading_id")
+    feed = load(medium_dir, "flower_feed").to_pandas().drop_duplicates("reading_id")
+    truth = feed.merge(load(medium_dir, "species").to_pandas()).set_index("reading_id").name
+    assert sorted(found.index) == sorted(feed.reading_id)
+    assert found.loc[feed.reading_id[feed.measurements.str.len() != 4]].isna().all(axis=None)
+    scored = found.reindex(truth.index).dropna()
+    floor = by_hand.nearest_mean_accuracy(by_hand.usable_flowers(medium_dir))
+    assert len(scored) > 0.9 * len(truth)
+    assert (scored.eq(truth[scored.index], axis=0).mean() > floor).all()
+
+
+def test_the_price_study_values_other_houses(spark, medium_dir):
+    found = apply_price_study(spark, medium_dir).toPandas()
+    houses, sales = load(medium_dir, "houses").to_pandas(), sales_from_records(medium_dir)
+    complete = by_hand.complete(houses, HOUSE_FEATURES).merge(found)
+    assert len(found) == len(houses) and len(found.dropna()) == len(complete)
+    exact = by_hand.linear_prices(sales[~sales.test], complete)
+    assert complete.linear_prediction.tolist() == pytest.approx(exact.tolist())
+    priced = by_hand.complete(complete, ["price"])
+    linear, *others = (by_hand.errors(priced.price, priced[n])["r2"] for n in found.columns[1:])
+    assert min(others) > linear - 0.05
+
+
 def test_exported_models_work_in_place_of_the_saved_ones(spark, medium_dir, output_dir):
     published = export_trained_models(spark, medium_dir, output_dir).toPandas()
     sizes = published.table_name.value_counts()

@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.models import network_passes, network_training
+from fitloom.models import examples, network_passes, network_training
+from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.network import Network
 from fitloom.models.network_passes import Learner
-from fitloom.models.network_progress import Checkpoints, Progress, Record
+from fitloom.models.network_progress import Progress, Record
 from fitloom.models.network_training import Schedule, fit_neural_classifier, fit_neural_regressor
 from fitloom.operators.classification_metrics import cross_entropy_and_accuracy
 from fitloom.operators.regression_metrics import regression_errors
@@ -62,18 +63,38 @@ def test_the_gradient_matches_finite_differences(outputs):
 
 
 @pytest.mark.parametrize("outputs", [1, 3])
-@pytest.mark.parametrize("replicas", [1, 3])
-def test_replicas_are_plain_adam_runs_over_every_row_averaged(monkeypatch, outputs, replicas):
-    monkeypatch.setattr(network_passes, "_REPLICA_ROWS", 120 // replicas)
+@pytest.mark.parametrize("cuts", [[], [5, 53]])
+def test_replicas_are_plain_adam_runs_over_their_own_rows(outputs, cuts):
     network, (x, y, _) = Network.initial(FEATURES, (5, 4, outputs), seed=1), random_block(110)
-    order = np.random.default_rng(1).permutation(110)
-    trained = network_passes._train_replicas(Learner.start(network), x, y, order, 16, 0.01)
+    orders = np.split(np.random.default_rng(1).permutation(110), cuts)
+    steps, states = network_passes._train_replicas(Learner.start(network), x, y, orders, 16, 0.01)
 
-    runs = []
-    for own in (order[start::replicas] for start in range(replicas)):
+    for own, taken, parameters in zip(orders, steps, states[0], strict=True):
         batches = [(x.T[own[at : at + 16]], y[own[at : at + 16]]) for at in range(0, len(own), 16)]
-        runs.append(by_hand.adam(plain_layers(network), batches, 0.01)[0])
-    assert_has_layers(trained.network, [np.mean(arrays, axis=0) for arrays in zip(*runs)])
+        expected, _ = by_hand.adam(plain_layers(network), batches, 0.01)
+        assert taken == len(batches)
+        assert_has_layers(replace(network, parameters=parameters), expected)
+
+
+@pytest.mark.parametrize("n_rows", [10, 100_000])
+def test_an_epoch_uses_the_stated_rate_at_any_size(spark, n_rows):
+    # Adam's first step moves a weight by the rate, and here each replica has just one batch.
+    start = Learner.start(Network.initial(["x"], (1,), seed=1))
+    table = spark.range(n_rows).selectExpr("id", "1 AS x", "50 AS y")
+    with network_training.network_blocks(table, start.network, "y", key="id") as blocks:
+        *_, trained = network_passes.run_epoch(blocks, start, 10_000, rate=0.003, seed=0)
+    assert trained.steps == 1
+    assert trained.network.parameters - start.network.parameters == pytest.approx([0.003] * 2)
+
+
+def test_the_number_of_tasks_does_not_change_the_weights(noise, monkeypatch):
+    def weights(tasks: int) -> np.ndarray:
+        monkeypatch.setattr(examples, "partitions_for", lambda rows, cores: tasks)
+        schedule = Schedule(epochs=2, restore_best=False)
+        trained = fit_neural_regressor(noise, FEATURES, "y", "id", F.col("id") > 4, (3,), schedule)
+        return trained.network.parameters
+
+    np.testing.assert_allclose(weights(1), weights(4), rtol=1e-12)
 
 
 def test_only_a_strictly_lower_loss_is_progress():

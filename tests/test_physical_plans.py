@@ -5,6 +5,9 @@ import re
 import pytest
 
 from fitloom.catalog import JOBS
+from fitloom.plans.flowers import classifiers
+from fitloom.plans.houses import regressors
+from fitloom.studies.stages import with_settings
 
 ROW_BY_ROW = (
     "decode_species",
@@ -78,7 +81,7 @@ def test_aggregations_scan_each_table_once_and_never_pair_all_rows(plan, name):
     assert not any("address" in columns for columns in columns_read(text))
 
 
-@pytest.mark.parametrize("name, models", [("score_saved_forest", 1), ("suspect_labels", 2)])
+@pytest.mark.parametrize("name, models", [("score_saved_forest", 1), ("suspect_labels", 1)])
 def test_a_model_is_applied_once_however_often_its_output_is_used(plan, name, models):
     assert len(re.findall(r"score\(", plan(name))) == models
 
@@ -99,3 +102,34 @@ def test_work_per_flower_reuses_the_partitioning_of_the_join(plan):
 
 def test_a_preview_is_a_top_k(plan):
     assert "TakeOrderedAndProject" in plan("preview_houses")
+
+
+@pytest.mark.parametrize("name", ["approx_feature_quantiles", "approx_error_quantiles"])
+def test_sketching_does_not_cap_the_number_of_tasks(plan, name):
+    assert "Coalesce" not in plan(name)
+
+
+@pytest.mark.parametrize(
+    "name, module, reader",
+    [
+        ("neural_classifier", classifiers, "read_flowers"),
+        ("forest_classifier", classifiers, "read_flowers"),
+        ("boosted_regressor", regressors, "read_houses"),
+    ],
+)
+def test_a_fit_scans_its_source_at_most_three_times(
+    spark, small_dir, monkeypatch, name, module, reader
+):
+    table, rows_read = getattr(module, reader)(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    trees = "forest" if module is classifiers else "boosting"
+    brief = with_settings(module.STUDY, {"schedule": {"epochs": 2}, trees: {"trees": 2}})
+    monkeypatch.setattr(module, "STUDY", brief)
+    monkeypatch.setattr(module, reader, lambda *_: table.mapInArrow(counted, table.schema))
+    JOBS[name](spark, small_dir).collect()
+    assert rows_read.value <= 3 * table.count()

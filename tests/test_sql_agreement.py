@@ -58,7 +58,6 @@ STATEMENTS = {
     ingest.csv_type_inference: ingest.FIELD_TYPES_SQL,
     ingest.house_csv_ingest: ingest.PARSED_RECORDS_SQL,
     model_audit.saved_classifier_report: model_audit.SAVED_CLASSIFIER_REPORT_SQL,
-    model_audit.suspect_labels: model_audit.SUSPECT_LABELS_SQL,
     price_models.score_saved_boosted_trees: price_models.BOOSTED_VALUATIONS_SQL,
     price_models.score_saved_price_network: price_models.NETWORK_VALUATIONS_SQL,
     profile_job.flower_profile_job: profile_job.READING_PROFILE_SQL,

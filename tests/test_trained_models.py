@@ -2,16 +2,18 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from fitloom.plans.flowers import classifiers
+from fitloom.plans import model_export
+from fitloom.plans.flowers import classification_job, classifiers, model_audit
 from fitloom.plans.flowers.saved_models import resumed_network_training
-from fitloom.plans.houses import linear_prices, regressors
+from fitloom.plans.houses import linear_prices, price_job, regressors
 from fitloom.plans.houses import saved_models as price_models
 from fitloom.streaming import learning
 from tests import by_hand
 from tests.by_hand import FLOWER_FEATURES, MEASUREMENTS
-from tests.support import assert_rows, load, run_sql
+from tests.support import assert_rows, borrow, deliver, load, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +105,22 @@ def test_labelling_new_readings(spark, medium_dir, flowers):
     assert (found.prediction[truth.index] == truth).mean() > by_hand.nearest_mean_accuracy(flowers)
 
 
+def test_planted_wrong_labels_are_suspected_and_few_others(spark, medium_dir, flowers, own_dir):
+    table, planted = load(medium_dir, "flowers"), set(flowers.flower_id[::12])
+    rows = table.to_pandas()
+    wrong = (rows.target + 1 + rows.flower_id % 2) % 3
+    targets = pa.array(rows.target.mask(rows.flower_id.isin(planted), wrong), pa.int64())
+    deliver(own_dir, "flowers", table.drop_columns("target").append_column("target", targets))
+
+    as_given, with_planted = (
+        {row.flower_id for row in model_audit.suspect_labels(spark, folder).collect()}
+        for folder in (medium_dir, own_dir)
+    )
+    assert 0.002 < len(as_given) / len(flowers) < 0.02
+    assert len(with_planted & planted) > 0.85 * len(planted)
+    assert len(with_planted & planted) > 0.97 * len(with_planted - as_given)
+
+
 @pytest.mark.parametrize("query", [regressors.neural_regressor, regressors.boosted_regressor])
 def test_regressors_come_close_to_least_squares(
     spark, medium_dir, houses, linear_r2, output_dir, query
@@ -175,9 +193,29 @@ def test_boosted_parameter_search(spark, medium_dir, houses, linear_r2):
         price_models.network_fine_tuning,
         price_models.saved_regressor_comparison,
         resumed_network_training,
+        model_audit.suspect_labels,
+        classification_job.flower_classification_job,
+        price_job.house_price_job,
+        model_export.export_trained_models,
         learning.stream_least_squares,
         learning.stream_network_updates,
     ],
 )
 def test_nothing_to_train_on_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "query, source, scored",
+    [
+        (classifiers.label_new_flowers, "flowers", "flower_feed"),
+        (classification_job.apply_flower_study, "flowers", "flower_feed"),
+        (price_job.apply_price_study, "house_records", "houses"),
+    ],
+)
+def test_nothing_to_train_on_gives_null_predictions(spark, small_dir, own_dir, query, source, scored):
+    deliver(own_dir, source, [])
+    borrow(own_dir, small_dir, scored)
+    found = query(spark, own_dir).toPandas()
+    assert sorted(found.iloc[:, 0]) == sorted(set(load(small_dir, scored)[0].to_pylist()))
+    assert found.iloc[:, 1:].isna().all(axis=None)

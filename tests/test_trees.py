@@ -4,12 +4,16 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from fitloom.models import boosting
 from fitloom.models.boosting import Boosting, fit_boosted_grid, fit_boosted_trees
-from fitloom.models.forest import fit_random_forest
+from fitloom.models.checkpoints import Checkpoints
+from fitloom.models.forest import Bagging, fit_random_forest
 from fitloom.models.trees import Branch, Node, TreeEnsemble
+from fitloom.sources.folders import OutputFolder
 from tests import by_hand
 from tests.support import NAN, assert_rows
 
@@ -45,17 +49,25 @@ def test_a_value_on_the_threshold_goes_left_and_the_lowest_class_wins_a_tie(spar
     assert voted == [([0, 1, 1], 1), ([0, 2, 0], 1), (None, None)]
 
 
-def test_incomplete_nodes_are_reported_and_cost_only_their_own_part(spark, caplog):
+def test_a_row_that_meets_a_gap_gets_no_partial_sum(spark, caplog):
     nodes = (
+        # A missing child, a node without a threshold, and a child that is named but absent.
         Node(0, 0, "id", 0.0, 1, None),
         Node(0, 1, leaf_value=1.0),
-        Node(1, 0, "id", None, 1, 2),
-        Node(1, 1, leaf_value=10.0),
-        Node(1, 2, leaf_value=20.0),
-        Node(2, 0),
+        Node(1, 0, "id", 1.0, 1, 2),
+        Node(1, 1, leaf_value=2.0),
+        Node(1, 2, "id", None, 3, 3),
+        Node(1, 3, leaf_value=0.0),
+        Node(2, 0, "id", 2.0, 1, 9),
+        Node(2, 1, "id", leaf_value=2.0),
     )
-    assert predictions(TreeEnsemble.from_nodes(["id"], nodes), spark.range(2)).tolist() == [21, 20]
-    assert "3 tree nodes are incomplete" in caplog.text
+    summed, voting = (TreeEnsemble.from_nodes(["id"], nodes, classes) for classes in (None, 3))
+    broken = [(n, None, n) for n in (1, 2, 3)]
+    assert_rows(summed.transform(spark.range(4), broken="n"), [(0, 5.0, 0), *broken])
+    assert_rows(voting.transform(spark.range(2)), [(0, [0.0, 1.0, 2.0], 2), (1, None, None)])
+    assert "3 gaps" in caplog.text
+    with pytest.raises(ValueError, match="3 gaps"):
+        TreeEnsemble.from_table(summed.to_table(spark, "trees"), "trees", ["id"], strict=True)
 
 
 def test_a_tree_may_have_more_leaves_than_a_byte_counts(spark):
@@ -102,6 +114,20 @@ def test_overlapping_trees_have_exact_leaves_and_fit_about_as_well(spark, rows):
     assert by_hand.errors(rows.y, fitted)["r2"] > by_hand.errors(rows.y, one_by_one)["r2"] - 0.03
 
 
+def test_a_stopped_booster_goes_on_to_the_same_trees(
+    spark, rows, output_dir, stopping_at, monkeypatch
+):
+    monkeypatch.setattr(boosting, "_PASSES_PER_CACHE", 3)
+    arguments = spark.createDataFrame(rows), FEATURES, "y", Boosting(trees=6, max_depth=3)
+    checkpoints = Checkpoints(OutputFolder(spark, output_dir), seconds=0)
+    unbroken = fit_boosted_trees(*arguments)
+    with stopping_at("after=6"):
+        fit_boosted_trees(*arguments, checkpoints)
+    monkeypatch.delattr(boosting, "_bin_edges")
+    assert fit_boosted_trees(*arguments, checkpoints) == unbroken
+    assert checkpoints.folder.numbers("after=") == [3, 6, 8]
+
+
 def test_boosting_a_single_row_gives_its_label(spark):
     table = spark.createDataFrame([(0, 1.0, 7.5)], "id int, x double, y double")
     assert predictions(fit_boosted_trees(table, ["x"], "y", Boosting(2, 2)), table) == [7.5]
@@ -110,7 +136,7 @@ def test_boosting_a_single_row_gives_its_label(spark):
 def test_the_forest_ignores_row_layout_and_survives_saving(spark, rows):
     table = spark.createDataFrame(rows)
     forest, again = (
-        fit_random_forest(laid_out, FEATURES, "kind", 3, trees=15)
+        fit_random_forest(laid_out, FEATURES, "kind", 3, Bagging(trees=15))
         for laid_out in (table, table.orderBy(F.desc("id")).repartition(3))
     )
     shares = dict(forest.importances(spark).collect())
@@ -124,7 +150,7 @@ def test_the_forest_ignores_row_layout_and_survives_saving(spark, rows):
 
 def test_the_forest_is_unmoved_by_last_digits(spark, rows):
     shares, again = (
-        fit_random_forest(spark.createDataFrame(table), FEATURES, "kind", 3, trees=5).shares
+        fit_random_forest(spark.createDataFrame(table), FEATURES, "kind", 3, Bagging(trees=5)).shares
         for table in (rows, rows.assign(b=rows.b * (1 + 1e-15)))
     )
     assert again == shares
@@ -146,7 +172,7 @@ def mllib_fits(monkeypatch):
 def test_the_forest_predicts_exactly_like_the_model_that_mllib_fitted(spark, rows, mllib_fits):
     rows = rows.assign(kind=(rows.y > 0).astype(int), b=(rows.b - 5) * 1e-9)
     table = spark.createDataFrame(rows)
-    forest = fit_random_forest(table, FEATURES, "kind", 2, trees=3)
+    forest = fit_random_forest(table, FEATURES, "kind", 2, Bagging(trees=3))
     ((_, model),) = mllib_fits
     vectors = [Vectors.dense(values) for values in rows[VARYING].to_numpy()]
 
@@ -158,21 +184,24 @@ def test_the_forest_predicts_exactly_like_the_model_that_mllib_fitted(spark, row
     assert_rows(scored.select("id", "votes", "prediction"), expected)
 
 
-@pytest.mark.parametrize("bundle_share, heaviest", [(0, 1), (0.01, 12)])
-def test_bundles_keep_the_weight_of_every_row(spark, rows, mllib_fits, bundle_share, heaviest):
-    flooded = pd.concat([rows, rows, rows.iloc[[0] * 400]]).assign(id=range(1_200))
-    table = spark.createDataFrame(flooded)
-    forest = fit_random_forest(table, FEATURES, "kind", 3, trees=15, bundle_share=bundle_share)
-    ((examples, _),) = mllib_fits
-    drawn = pd.DataFrame(
-        [(*row.features, row.weight) for row in examples], columns=[*VARYING, "n"]
-    )
-    assert drawn.n.max() <= heaviest
-    np.testing.assert_allclose(drawn.groupby(VARYING).n.sum(), flooded.groupby(VARYING).size())
-    assert (predictions(forest, table) == flooded.kind).mean() > 0.98
+def test_every_row_is_drawn_by_itself_however_many_there_are(spark, monkeypatch):
+    given, fit = [], RandomForestClassifier.fit
+
+    def counted(learner, examples):
+        assert not learner.isSet("weightCol")
+        placed = examples.select(vector_to_array("features")[0], F.spark_partition_id())
+        given.append(placed.toDF("x", "task").groupBy("x", "task").count().toPandas())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counted)
+    table = spark.range(300_000).selectExpr("if(id < 100000, 0, 1 + id % 100) AS x")
+    fit_random_forest(table.selectExpr("x", "int(x > 50) AS y"), ["x"], "y", 2, Bagging(2, 2))
+    (counts,) = given
+    assert counts.groupby("x")["count"].sum().tolist() == [100_000] + [2_000] * 100
+    assert counts.groupby("task")["count"].sum().max() < 1.5 * 300_000 / 8
 
 
 def test_a_forest_without_splits_has_no_importances(spark):
     table = spark.range(20).withColumn("kind", F.lit(0))
-    forest = fit_random_forest(table, ["id"], "kind", 3, trees=2)
+    forest = fit_random_forest(table, ["id"], "kind", 3, Bagging(trees=2))
     assert_rows(forest.importances(spark), [("id", 0.0)])
