@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Where it is unset, a single-machine session gets a temporary folder and a cluster gets an
-    error, because its executors could not see such a folder.
+    Where it is unset, a single-machine session gets a temporary folder, which is removed when the
+    application ends. A cluster gets an error, because its executors could not see such a folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -20,7 +20,10 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
+    path = tempfile.mkdtemp(prefix="fitloom-")
+    context.setCheckpointDir(path)
+    files, own_folder = resolve(spark, path)
+    files.deleteOnExit(own_folder)
     return context.getCheckpointDir()
 
 
