@@ -28,8 +28,10 @@ def readable(name: str = "text") -> Column:
 
 def row_key() -> Column:
     """What finds a document's row again. Rows share it only if both id and text are equal."""
-    known_id = F.coalesce(doc_id(), F.lit(NO_ID)).alias("doc_id")
-    return F.struct(known_id, F.xxhash64("text").alias("text_hash")).alias("key")
+    known_id = F.coalesce(doc_id(), F.lit(NO_ID))
+    # Stored keys come back with nullable fields. Unless all have them, a join casts one side, and
+    # then shuffles it even if it is already partitioned by key.
+    return F.struct(known_id, F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
