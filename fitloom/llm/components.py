@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.storage import Store
+from fitloom.llm.storage import Store, join_summary
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """
     edges = store(edges.select("node", "parent").distinct())
     while not _only_stars(edges):
-        edges = store(_small_star(store(_large_star(edges))))
+        edges = store(_small_star(store(_large_star(edges, store)), store))
     return edges
 
 
@@ -28,14 +28,15 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Hand every node's children on to its lowest parent."""
-    joined = edges.join(_lowest(edges).withColumnRenamed("node", "parent"), "parent", "left")
+    grandparents = _lowest(edges).withColumnRenamed("node", "parent")
+    joined = join_summary(edges, grandparents, "parent", store, "left")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Link every node, and all its other parents, to its lowest parent."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = edges.join(_lowest(edges), "node")
+    joined = join_summary(edges, _lowest(edges), "node", store)
     return joined.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()

@@ -24,7 +24,7 @@ from fitloom.llm.chunks import chunks, runs_of, whole_groups
 from fitloom.llm.components import connected_components
 from fitloom.llm.corpus import KEY_TYPE, NO_ID, doc_id, keyed_rows, readable, row_key, without
 from fitloom.llm.minhash import Similarity, band_hashes, gram_sets, similar_pairs
-from fitloom.llm.storage import Store, scratch_tables, stored
+from fitloom.llm.storage import Store, join_summary, scratch_tables, stored
 
 # A block holds about this many nodes, or fewer if they have more n-grams each than the second.
 BLOCK_NODES, _GRAMS_PER_NODE = 512, 1024
@@ -95,13 +95,13 @@ def _tile_seats(nodes: DataFrame, block_nodes: int, store: Store) -> DataFrame:
     """For each candidate node, every ``tile`` that it is needed in and its ``side`` there."""
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    candidates = store(entries.join(buckets.where("n > 1").drop("n"), "bucket"))
+    candidates = store(join_summary(entries, buckets.where("n > 1").drop("n"), "bucket", store))
 
     followers = candidates.groupBy("node", "size").agg(F.min("leader").alias("leader"))
     load = F.sum(F.greatest(F.col("size") / _GRAMS_PER_NODE, F.lit(1.0)))
     salts = followers.groupBy("leader").agg(F.ceil(load / block_nodes).alias("salts"))
     salted = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("salts")))
-    blocks = followers.join(salts, "leader").select("node", salted.alias("block"))
+    blocks = join_summary(followers, salts, "leader", store).select("node", salted.alias("block"))
     placed = store(candidates.select("bucket", "node").join(blocks, "node"))
 
     block, other = F.col("block"), F.col("other")
@@ -130,7 +130,8 @@ def _describe(nodes: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
     classes = members.groupBy("root").agg(
         F.min("key").alias("first_key"), F.sum("copies").alias("class_size")
     )
-    return members.join(classes, "root").select("digest", "n_links", "first_key", "class_size")
+    described = join_summary(members, classes, "root", store)
+    return described.select("digest", "n_links", "first_key", "class_size")
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

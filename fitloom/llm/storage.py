@@ -32,6 +32,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda df: _write(df, f"{folder}/{next(numbers)}")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, store: Store, how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by their ``key``, of which one value may hold much of them.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
+    aggregate does not, unless it is stored first. It grows with the rows, so it is not broadcast.
+    """
+    return rows.join(store(summary).hint("merge"), key, how)
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     # Nothing reads the shuffles behind a written table again, but left alone they would hold
     # the executors' disks until the next garbage collection.

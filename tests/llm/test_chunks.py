@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from fitloom.llm.chunks import chunks, whole_groups
 from fitloom.llm.hashing import rolling_hashes, span_hashes
-from fitloom.llm.storage import scratch_tables, stored
+from fitloom.llm.storage import join_summary, scratch_tables, stored
 from fitloom.llm.words import split_words
 from fitloom.sources.shared import shared_root
 from tests.llm.support import strings
@@ -61,3 +61,17 @@ def test_tables_lie_in_the_shared_folder_and_scratch_ones_are_removed(spark):
     assert not any(Path(name.removeprefix("file://")).exists() for name in files)
     assert lasting.count() == 5
     assert spark.conf.getAll == settings_before
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, configured):
+    rows = spark.range(0, 90_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id)")
+    as_at_scale = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(as_at_scale), scratch_tables(spark) as store:
+        joined = join_summary(rows, rows.groupBy("k").count(), "k", store)
+        tasks = joined.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+    assert len(tasks) == 90_000 and tasks.value_counts().max() < 15_000
