@@ -104,12 +104,16 @@ def _tile_seats(nodes: DataFrame, block_nodes: int, store: Store) -> DataFrame:
     blocks = join_summary(followers, salts, "leader", store).select("node", salted.alias("block"))
     placed = store(candidates.select("bucket", "node").join(blocks, "node"))
 
+    # These lists have an entry per block, not per node, and each entry becomes a seat anyway.
+    present = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    met = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("met")
+    visits = join_summary(placed, present, "bucket", store).groupBy("node", "block").agg(met)
+
     block, other = F.col("block"), F.col("other")
-    present = placed.select("bucket", block.alias("other")).distinct()
     tile = F.xxhash64(F.least(block, other), F.greatest(block, other))
     side = F.when(block < other, _LEFT).when(block > other, _RIGHT).otherwise(_BOTH)
-    seats = placed.join(present, "bucket").select("node", tile.alias("tile"), side.alias("side"))
-    return seats.distinct()
+    seats = visits.withColumn("other", F.explode("met"))
+    return seats.select("node", tile.alias("tile"), side.alias("side"))
 
 
 def _describe(nodes: DataFrame, linked: DataFrame, store: Store) -> DataFrame:
