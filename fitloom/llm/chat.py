@@ -29,7 +29,7 @@ def format_conversations(
 ) -> DataFrame:
     """From ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``text`` and ``loss_spans``.
 
-    A span is the ``start``, from 0, and the ``length`` in code points of one text of a trained
+    A span is the ``start``, from 0, and the ``length`` in UTF-8 bytes of one text of a trained
     role. Rows are ordered by turn, null last, and ties by role and text. Repeated rows all stay. A
     null role or text is empty, and the rows without ``conv_id`` form one conversation.
 
@@ -69,9 +69,12 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The original texts under the loss mask, in order."""
-    return F.transform(
-        loss_spans, lambda span: _unescape(F.substring(formatted, span.start + 1, span.length))
-    )
+
+    def texts_in(data: Column) -> Column:
+        parts = F.transform(loss_spans, lambda span: F.substring(data, span.start + 1, span.length))
+        return F.transform(parts.cast("array<string>"), _unescape)
+
+    return let(formatted.cast("binary"), texts_in)
 
 
 def _escape(text: Column) -> Column:
@@ -106,7 +109,7 @@ def _parts(turn: Column, trained_roles: Sequence[str]) -> Column:
 
 def _loss_spans(parts: Column) -> Column:
     def advance(state: Column, part: Column) -> Column:
-        length = F.length(part.text)
+        length = F.octet_length(part.text)
         span = F.array(F.struct(state.place.alias("start"), length.alias("length")))
         spans = F.when(part.trained, F.concat(state.spans, span)).otherwise(state.spans)
         return F.struct((state.place + length).alias("place"), spans.alias("spans"))
