@@ -24,10 +24,9 @@ class LicenseRule(NamedTuple):
 
 # Every sentence below holds one of these, so a text without any needs no closer look.
 KEYWORDS = (
-    "licen", "copyright", "©", "rights", "permission", "redistribution", "advertising", "endorse",
-    "warrant", "domain", "commons", "gpl", "mpl-", "mpl ", "cc0", "cc by", "cc-by", "apache",
-    "bsd", "under mit", "under the mit",
-)
+    "licen copyright © rights granted permission redistribution advertising endorse domain "
+    "warrant under terms governed"
+).split()
 
 # Identifier and telling words of each sentence that licence texts are made of.
 SENTENCES = {
