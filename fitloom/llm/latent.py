@@ -28,6 +28,7 @@ _HASHED_TERMS = 8192
 _OVERSAMPLING, _POWER_STEPS = 10, 1
 _PASSAGES_PER_TASK, _TERMS_PER_BAND = 10_000, 1024
 _PASSAGES = "terms array<int>, weight double"
+_BANDS = "band long, sums binary"
 
 
 @dataclass(frozen=True)
@@ -144,9 +145,9 @@ def randomized_svd(
 
 def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """AᵀA times the basis. The tasks' parts are added up in bands of terms, side by side."""
-    shared, schema = rows.sparkSession.sparkContext.broadcast((idf, basis)), "band long, sums binary"
-    parts = rows.mapInArrow(partial(_partial_product, shared), schema)
-    bands = sorted(parts.groupBy("band").applyInArrow(_add_band, schema).collect())
+    shared = rows.sparkSession.sparkContext.broadcast((idf, basis))
+    parts = rows.mapInArrow(partial(_partial_product, shared), _BANDS)
+    bands = sorted(parts.groupBy("band").applyInArrow(_add_band, _BANDS).collect())
     shared.destroy()
     return np.frombuffer(b"".join(row.sums for row in bands), np.float32).reshape(basis.shape)
 

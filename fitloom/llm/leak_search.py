@@ -133,8 +133,9 @@ class LeakIndex:
         texts = np.searchsorted(strides.offsets, rows, "right") - 1
         items, before = self.items.part_items[parts], self.items.part_starts[parts]
         after = np.diff(self.items.offsets)[items] - before
-        starts = np.maximum((rows - 1) * STRIDE - before * 3 // 2, strides.offsets[texts] * STRIDE)
-        stops = np.minimum((rows + 2) * STRIDE + after * 3 // 2, strides.offsets[texts + 1] * STRIDE)
+        text_starts = strides.offsets * STRIDE
+        starts = np.maximum((rows - 1) * STRIDE - before * 3 // 2, text_starts[texts])
+        stops = np.minimum((rows + 2) * STRIDE + after * 3 // 2, text_starts[texts + 1])
         return Candidates(texts, items, cosines, starts, stops)
 
     def _worth_aligning(self, found: Candidates, terms: np.ndarray) -> Candidates:

@@ -30,9 +30,9 @@ WITH texts AS (
 ), placed AS (
     SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts
 ), windows AS (
-    SELECT row_id, place, word || ' ' || lead(word, 1) OVER onward || ' ' || lead(word, 2) OVER onward
-        || ' ' || lead(word, 3) OVER onward || ' ' || lead(word, 4) OVER onward AS five
-    FROM placed WINDOW onward AS (PARTITION BY row_id ORDER BY place)
+    SELECT row_id, place, word || ' ' || lead(word, 1) OVER ahead || ' ' || lead(word, 2) OVER ahead
+        || ' ' || lead(word, 3) OVER ahead || ' ' || lead(word, 4) OVER ahead AS five
+    FROM placed WINDOW ahead AS (PARTITION BY row_id ORDER BY place)
 ), repeated AS (
     SELECT row_id, place FROM windows WHERE five IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY row_id, five) > 1
@@ -75,7 +75,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, and its checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)

@@ -19,8 +19,9 @@ from fitloom.llm.words import Words, split_words
 
 WINDOW, STRIDE, WINDOWS_PER_SECTION = 32, 24, 32
 
-_GRAM, _LONGEST_PREFIX = 4, 10
+_GRAM, _SHORTEST_PREFIX, _LONGEST_PREFIX = 4, 3, 10
 _READ_AT_ONCE = 256
+_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-5
 # An input gets an embedding if its likelihood-ratio statistic for the toxic class reaches this,
 # which chance gives about one in 100,000, or if it is among so many commonest words.
 _TELLING, _COMMON_WORDS = 20.0, 500
@@ -126,30 +127,42 @@ def train_model(texts: pa.Array, labels: np.ndarray, prior: float, plan: Trainin
     halves = np.repeat(np.column_stack([is_word, ~is_word]), plan.embedding, axis=1)
     leaning = np.where(is_word, 0.25, 0.08)[:, None] * log_odds[:, None]
     embeddings = (halves * (leaning + random.normal(0, 0.01, halves.shape))).astype(np.float32)
-    model = ToxicityModel(known, embeddings, Weights.initial(2 * plan.embedding, plan.units, random))
+    weights = Weights.initial(2 * plan.embedding, plan.units, random)
+    model = ToxicityModel(known, embeddings, weights)
 
     numbers, offsets, inputs = _encode(parts, known)
     classes = [np.flatnonzero((labels == label) & (np.diff(offsets) > 0)) for label in (0, 1)]
-    parameters = [model.embeddings, *model.weights]
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     # Embeddings are many and could learn single texts by heart, so they move more slowly.
-    paces = [0.1 * halves, *np.ones(len(model.weights))]
-    for step in range(1, plan.steps + 1 if all(map(len, classes)) else 0):
+    optimisers = [_Adam(embeddings, pace=0.1 * halves), *map(_Adam, weights)]
+    for step in range(plan.steps if all(map(len, classes)) else 0):
         batch = np.concatenate([random.choice(members, plan.batch // 2) for members in classes])
         lengths = np.diff(offsets)[batch]
         used, words = np.unique(numbers[ranges(offsets[batch], lengths)], return_inverse=True)
         windows = Windows.over(words, offsets_of(lengths)[:-1], offsets_of(lengths)[1:])
         _, gradients = model.gradients(inputs.take(used), windows, labels[batch])
-        rate = plan.learning_rate * min(1, 2 * (1 - (step - 1) / plan.steps))
-        rate *= np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for values, gradient, mean, square, pace in zip(parameters, gradients, means, squares, paces):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            values -= rate * pace * mean / (np.sqrt(square) + 1e-5)
-    model.weights.intercept[:] += np.log(prior / (1 - prior))
+        # The rate falls to 0 over the second half.
+        rate = plan.learning_rate * min(1, 2 * (1 - step / plan.steps))
+        for optimiser, gradient in zip(optimisers, gradients):
+            optimiser.step(gradient, rate)
+    weights.intercept[:] += np.log(prior / (1 - prior))
     return model
 
 
+class _Adam:
+    """Moves one array of parameters, in place (Kingma and Ba, 2015)."""
+
+    def __init__(self, values: np.ndarray, pace: np.ndarray | float = 1.0):
+        self._values, self._pace, self._steps = values, pace, 0
+        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
+
+    def step(self, gradient: np.ndarray, rate: float) -> None:
+        self._steps += 1
+        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
+        self._square += (1 - _SQUARE_DECAY) * (gradient**2 - self._square)
+        rate *= np.sqrt(1 - _SQUARE_DECAY**self._steps) / (1 - _MEAN_DECAY**self._steps)
+        self._values -= rate * self._pace * self._mean / (np.sqrt(self._square) + _EPSILON)
+
+
 def _hashed_inputs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of each word among the distinct ones, and their inputs' hashes with offsets.
 
@@ -159,10 +172,11 @@ def _hashed_inputs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     numbers, distinct = pd.factorize(words.hashes)
     examples = np.flatnonzero(opens_run(np.maximum.accumulate(numbers)))
     starts, lengths = words.starts[examples], (words.stops - words.starts)[examples]
-    n_prefixes = (np.minimum(lengths, _LONGEST_PREFIX) - 2).clip(min=0)
+    n_prefixes = (np.minimum(lengths, _LONGEST_PREFIX) + 1 - _SHORTEST_PREFIX).clip(min=0)
     n_grams = (lengths + 2 - _GRAM).clip(min=0)
     gram_starts = ranges(starts, n_grams)
-    prefixes = span_hashes(words.codes, np.repeat(starts, n_prefixes), ranges(starts + 3, n_prefixes))
+    prefix_stops = ranges(starts + _SHORTEST_PREFIX, n_prefixes)
+    prefixes = span_hashes(words.codes, np.repeat(starts, n_prefixes), prefix_stops)
     grams = span_hashes(words.codes, gram_starts, gram_starts + _GRAM)
 
     offsets = offsets_of(1 + n_prefixes + n_grams)
@@ -194,7 +208,7 @@ def _encode(parts: list[pa.Array], known: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _choose_inputs(parts: list[pa.Array], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The hashes of the inputs worth an embedding, which are words, and their log odds if telling."""
+    """The inputs worth an embedding: their hashes, which are words, and log odds if telling."""
     hashes, counts, pending = np.empty(0, np.uint64), np.empty((0, 2), np.float32), []
     for texts, own in zip(parts, np.split(labels, offsets_of(list(map(len, parts)))[1:-1])):
         pending.append(_texts_per_input(split_words(texts), own))

@@ -25,7 +25,7 @@ def within(seed, passage: str) -> str:
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 4), min_size=1, max_size=12), st.lists(st.integers(0, 5), min_size=1))
+@given(st.lists(st.integers(0, 4), min_size=1), st.lists(st.integers(0, 5), min_size=1))
 def test_the_common_share_equals_the_plain_table(words, region):
     weights = np.array(words) + 1.0
     heaviest = by_hand.heaviest_common_subsequence(words, region, lambda word: word + 1)
@@ -53,15 +53,12 @@ def test_recall_of_reworded_items_in_a_space_smaller_than_the_benchmark(spark):
     reworded = [edited(item, len(item.split()) * (n % 4) // 10, n) for n, item in enumerate(items)]
     texts = [within(n, passage) for n, passage in enumerate(reworded)]
     texts += [within(n, "") for n in range(200, 400)]
-    found = by_id(
-        find_contamination(
-            documents(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS), Search(rank=64)
-        )
-    )
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)
+    found = by_id(find_contamination(docs, benchmark, Search(rank=64)))
 
     def overlap(n: int) -> float:
-        words = items[n].split()
-        return by_hand.heaviest_common_subsequence(words, texts[n].split(), lambda _: 1 / len(words))
+        words, others = items[n].split(), texts[n].split()
+        return by_hand.heaviest_common_subsequence(words, others, lambda _: 1 / len(words))
 
     wanted = [n for n in range(120) if overlap(n) >= 0.7]
     assert len(wanted) > 100 and np.mean([found[n].item_ids == [n] for n in wanted]) >= 0.97

@@ -85,6 +85,7 @@ def test_written_shards_are_in_the_order_of_their_slots(spark, output_dir):
 def test_shards_of_a_whole_corpus(spark, small_dir):
     placed = shuffled_shards(spark, small_dir)
     assert_even_and_gapless(placed.toPandas(), 24)
-    texts = {doc["doc_id"]: doc["text"].encode() for doc in load(small_dir, "documents").to_pylist()}
+    docs = load(small_dir, "documents").to_pylist()
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in docs}
     expected = [(key, len(text) + 8, zlib.crc32(text), "rows", None) for key, text in texts.items()]
     assert_rows(placed.drop("shard", "slot"), expected)

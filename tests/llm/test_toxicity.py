@@ -52,7 +52,8 @@ def test_gradients_match_finite_differences():
     draw = np.random.default_rng(2)
     model = ToxicityModel(np.arange(4), draw.normal(size=(4, 2)), random_weights(2, 2))
     inputs = Inputs(np.array([0, 1, 1, 2, 3]), np.array([0, 2, 2, 5]))
-    windows = Windows.over(draw.integers(0, 3, 1_000), np.array([0, 7, 60]), np.array([7, 60, 1_000]))
+    offsets = np.array([0, 7, 60, 1_000])
+    windows = Windows.over(draw.integers(0, 3, 1_000), offsets[:-1], offsets[1:])
     example = inputs, windows, np.array([1, 0, 1])
     assert windows.section_texts.tolist() == [0, 1, 2, 2]
 
@@ -114,8 +115,8 @@ def test_the_training_sample_keeps_within_its_bounds(labelled, monkeypatch):
 
 def test_without_toxic_examples_nothing_is_toxic(spark, labelled):
     docs, labels = labelled
-    empty = documents(spark, [])
-    for model in (fit_toxicity_model(empty, labels), fit_toxicity_model(docs, labels.where("toxic = 0"))):
+    empty, harmless = documents(spark, []), labels.where("toxic = 0")
+    for model in (fit_toxicity_model(empty, labels), fit_toxicity_model(docs, harmless)):
         assert max(row.score for row in score_toxicity(docs, model).collect()) < 0.2
     assert score_toxicity(empty, model).collect() == []
 
