@@ -112,7 +112,7 @@ def distinct_rows(
 
 
 def partitions_for(n_rows: int, cores: int) -> int:
-    """One task for each core that has enough rows to be worth it, and more waves if they need it."""
+    """A task for each core that gets enough rows to be worth it, in more waves if need be."""
     if n_rows <= cores * _MAX_PARTITION_ROWS:
         return min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS))
     return cores * math.ceil(n_rows / (cores * _MAX_PARTITION_ROWS))

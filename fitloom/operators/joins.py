@@ -45,7 +45,7 @@ class Salting:
         return log.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
 
     def join(self, spread_log: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """The inner or left join with a table, whose rows of hot keys are repeated once per salt."""
+        """The inner or left join with a table, whose rows of hot keys are repeated per salt."""
         if self.hot_keys:
             last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
             table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))

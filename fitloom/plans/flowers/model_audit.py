@@ -1,7 +1,6 @@
 """Finding faults in the saved classifiers, and in the labels of the collection."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.functions.labels import class_name
 from fitloom.models.label_audit import doubtful_labels

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.concurrency import run_together
 from fitloom.operators.scaling import Scaler
+from fitloom.operators.split import Split
 from fitloom.plans.flowers import saved_models as flower_models
 from fitloom.plans.flowers.data import CLASSES, read_flowers
 from fitloom.plans.flowers.data import STUDY as FLOWER_STUDY
@@ -14,6 +15,8 @@ from fitloom.plans.houses import saved_models as price_models
 from fitloom.plans.houses.data import STUDY as PRICE_STUDY
 from fitloom.plans.houses.data import read_houses
 from fitloom.plans.runs import empty_without_training_rows, open_run
+from fitloom.sources.folders import OutputFolder
+from fitloom.studies.stages import stored_split
 
 
 @empty_without_training_rows(
@@ -34,12 +37,24 @@ def export_trained_models(
     Returns all their rows, told apart by ``table_name``. A rerun keeps the models in ``trained``.
     """
     output = open_run(spark, data_dir, output_dir, "export_trained_models", ["flowers", "houses"])
-    trained = output.child("trained")
-    (flower_scaler, flowers), (price_scaler, sales) = run_together(
+    splits = run_together(
         spark,
-        lambda: FLOWER_STUDY.scale(FLOWER_STUDY.split(read_flowers(spark, data_dir))),
-        lambda: PRICE_STUDY.scale(PRICE_STUDY.split(read_houses(spark, data_dir))),
+        lambda: FLOWER_STUDY.split(read_flowers(spark, data_dir)),
+        lambda: PRICE_STUDY.split(read_houses(spark, data_dir)),
     )
+    with stored_split(splits[0]) as flowers, stored_split(splits[1]) as sales:
+        tables = _model_tables(output.child("trained"), flowers, sales)
+    published = (
+        output.write(f"{name}.parquet", rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
+    )
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), published)
+
+
+def _model_tables(trained: OutputFolder, flowers: Split, sales: Split) -> dict[str, DataFrame]:
+    spark = trained.spark
+    flower_scaler, flowers = FLOWER_STUDY.scale(flowers)
+    price_scaler, sales = PRICE_STUDY.scale(sales)
 
     def flower_network(name: str) -> DataFrame:
         return FLOWER_STUDY.train_network(flowers).network.to_table(spark, name)
@@ -65,16 +80,11 @@ def export_trained_models(
     }
     steps = (partial(trained.table, name, partial(fit, name)) for name, fit in trainers.items())
     *units, forest_rows, booster_rows = run_together(spark, *steps)
-    tables = {
+    return {
         "saved_scalers": Scaler({**flower_scaler.scales, **price_scaler.scales}).to_table(spark),
         "saved_units": _combined(units, "unit_id"),
         "saved_trees": _combined([forest_rows, booster_rows], "node_id"),
     }
-    published = (
-        output.write(f"{name}.parquet", rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in tables.items()
-    )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), published)
 
 
 def _combined(models: list[DataFrame], row_id: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_the_join_is_whole_and_evenly_spread(spark, configured, plan_of, kind, s
     assert rows.task.value_counts().max() < 2 * len(rows) / 8
 
 
-def test_a_delivery_thins_out_a_table_at_its_scan(spark, configured, plan_of, tmp_path, monkeypatch):
+def test_keys_thin_out_a_table_at_the_scan(spark, configured, plan_of, tmp_path, monkeypatch):
     spark.range(10_000).toDF("k.1").write.parquet(f"{tmp_path}/table")
     table = spark.read.parquet(f"{tmp_path}/table")
     wanted = spark.createDataFrame([(5,), (5,), (7,), (None,), (9_000,)], "`k.1` long")

@@ -8,7 +8,7 @@ import pytest
 from fitloom.catalog import JOBS
 from fitloom.operators.classification_metrics import confusion_matrix
 from tests import by_hand
-from tests.support import NAN, assert_rows, deliver, load
+from tests.support import NAN, assert_rows, deliver
 
 DAY = datetime(2024, 3, 31, 12, tzinfo=UTC)
 LATER = DAY + timedelta(days=1)
@@ -131,7 +131,8 @@ def test_both_ends_of_the_720_hours_count(run):
 
 def test_the_split_delivers_both_sides_with_their_values(spark, small_dir, output_dir):
     JOBS["holdout_split"](spark, small_dir, output_dir)
-    houses, columns = by_hand.usable_houses(small_dir), ["house_id", *by_hand.HOUSE_FEATURES, "price"]
+    houses = by_hand.usable_houses(small_dir)
+    columns = ["house_id", *by_hand.HOUSE_FEATURES, "price"]
     for side, expected in (("train", houses[~houses.test]), ("test", houses[houses.test])):
         found = pd.read_parquet(f"{output_dir}/sides/side={side}")
         assert sorted(found[columns].values.tolist()) == sorted(expected[columns].values.tolist())

@@ -112,8 +112,8 @@ def test_a_house_that_turns_hot_later_is_spread_and_matched_once(
         run(house=2, sold=True, estimate_ids=range(9_000, 20_000))
     errors = run(house=2, sold=False, estimate_ids=[19_999, 20_000]).toPandas()
     assert sorted(errors.estimate_id) == list(range(20_001)) and set(errors.error) == {2.0}
-    tasks = spark.read.parquet(f"{output_dir}/errors/batch=2").groupBy("_metadata.file_name").count()
-    assert max(n for _, n in tasks.collect()) < 20_000 / 3
+    tasks = spark.read.parquet(f"{output_dir}/errors/batch=2").groupBy("_metadata.file_name")
+    assert max(n for _, n in tasks.count().collect()) < 20_000 / 3
 
 
 def test_least_squares_goes_on_without_the_earlier_files(spark, awkward_dir, own_dir, output_dir):

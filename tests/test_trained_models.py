@@ -213,7 +213,7 @@ def test_nothing_to_train_on_gives_no_rows(spark, empty_dir, query):
         (price_job.apply_price_study, "house_records", "houses"),
     ],
 )
-def test_nothing_to_train_on_gives_null_predictions(spark, small_dir, own_dir, query, source, scored):
+def test_nothing_to_train_on_predicts_nulls(spark, small_dir, own_dir, query, source, scored):
     deliver(own_dir, source, [])
     borrow(own_dir, small_dir, scored)
     found = query(spark, own_dir).toPandas()

@@ -150,8 +150,8 @@ def test_the_forest_ignores_row_layout_and_survives_saving(spark, rows):
 
 def test_the_forest_is_unmoved_by_last_digits(spark, rows):
     shares, again = (
-        fit_random_forest(spark.createDataFrame(table), FEATURES, "kind", 3, Bagging(trees=5)).shares
-        for table in (rows, rows.assign(b=rows.b * (1 + 1e-15)))
+        fit_random_forest(table, FEATURES, "kind", 3, Bagging(trees=5)).shares
+        for table in map(spark.createDataFrame, (rows, rows.assign(b=rows.b * (1 + 1e-15))))
     )
     assert again == shares
 
