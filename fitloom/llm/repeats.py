@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.corpus import KEY_TYPE, keyed_rows, let, row_key
 from fitloom.llm.repeat_windows import anchor_by_core, anchor_by_phrase, repeats_in_pieces
-from fitloom.llm.storage import Store, scratch_tables, stored
+from fitloom.llm.storage import Store, join_summary, scratch_tables, stored
 
 # The different pieces of one anchor are sorted together up to this many bytes.
 SORT_BYTES = 1 << 20
@@ -70,7 +70,9 @@ def _repeated_spans(docs: DataFrame, length: int, sort_bytes: int) -> DataFrame:
         pieces = _candidate_pieces(texts, length, store)
         spans = reduce(DataFrame.unionByName, _spans_by_level(pieces, length, sort_bytes, store))
         ordered = F.sort_array(F.collect_set(F.struct("start", "stop")))
-        return stored(spans.groupBy("key").agg(let(ordered, _merged).alias("spans")))
+        spans = stored(spans.groupBy("key").agg(let(ordered, _merged).alias("spans")))
+    # This table grows with the corpus, and its compressed size is no bound for a broadcast.
+    return spans.hint("merge")
 
 
 def _candidate_pieces(texts: DataFrame, length: int, store: Store) -> DataFrame:
@@ -91,11 +93,11 @@ def _candidate_pieces(texts: DataFrame, length: int, store: Store) -> DataFrame:
     recurs = (F.count("*") > 1) | F.bool_or("recurs")
     recurring = places.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
     wanted = store(
-        places.join(recurring, "anchor", "left_semi")
+        join_summary(places, recurring, "anchor", store, "left_semi")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("places"))
     )
-    return _cut_out(texts.join(wanted, "key"), F.col("places"))
+    return _cut_out(texts.join(wanted.hint("merge"), "key"), F.col("places"))
 
 
 def _spans_by_level(
