@@ -57,11 +57,11 @@ def anchor_by_phrase(length: int, batches: Batches) -> Batches:
         longest = np.maximum.reduceat(np.append(phrases, np.uint64(0)), bounds)[::2]
         anchors = np.where(low < high, longest, np.uint64(_NO_PHRASE))
 
-        firsts, counts, anchors = _merge(firsts, counts, anchors)
-        ordered = np.sort(phrases)
-        recurring = np.append(ordered[~opens_run(ordered)], np.uint64(_NO_PHRASE))
-        facts = {"size": counts + length - 1, "recurs": np.isin(anchors, recurring)}
-        yield pa.record_batch(_places(chunk, offsets, firsts, anchors) | facts)
+        firsts, counts, anchors = _merge(firsts, counts, anchors, _WINDOWS_PER_PIECE)
+        rows = np.searchsorted(offsets, firsts, "right") - 1
+        recurs = _recurring(anchors, phrases) | (anchors == _NO_PHRASE)
+        places = _places(chunk, rows, firsts - offsets[rows], anchors)
+        yield pa.record_batch(places | {"recurs": recurs, "size": counts + length - 1})
 
 
 def anchor_by_core(length: int, slack: int, batches: Batches) -> Batches:
@@ -71,14 +71,22 @@ def anchor_by_core(length: int, slack: int, batches: Batches) -> Batches:
         windows = ranges(offsets[:-1], np.diff(offsets) - length + 1)
         cores = rolling_hashes(data, length - slack)
         anchors = sliding_window_view(cores, slack + 1)[windows].min(axis=1)
-        firsts, counts, anchors = _merge(windows, np.ones_like(windows), anchors)
-        sizes = counts + length - 1
-        pieces = binary_array(data[ranges(firsts, sizes)], offsets_of(sizes))
-        yield pa.record_batch(_places(chunk, offsets, firsts, anchors) | {"piece": pieces})
+        # Only periodic text keeps its anchor for longer. Cut this short, it has few variants.
+        longest = 4 * (slack + 1)
+        firsts, counts, anchors = _merge(windows, np.ones_like(windows), anchors, longest)
+        rows, sizes = np.searchsorted(offsets, firsts, "right") - 1, counts + length - 1
+        yield pa.record_batch(
+            {
+                **_places(chunk, rows, firsts - offsets[rows], anchors),
+                "recurs": _recurring(anchors, cores),
+                "piece": binary_array(data[ranges(firsts, sizes)], offsets_of(sizes)),
+                "copies": chunk["copies"].take(rows),
+            }
+        )
 
 
 def repeats_in_pieces(length: int, batches: Batches) -> Batches:
-    """The bytes ``[low, high)`` of each piece, named by ``digest``, that repeated windows cover.
+    """``key``, ``start`` and ``stop`` of the bytes of each piece that repeated windows cover.
 
     The pieces are distinct and sorted by anchor, and each stands for its number of ``copies``.
     """
@@ -86,9 +94,11 @@ def repeats_in_pieces(length: int, batches: Batches) -> Batches:
     for chunk in whole_groups(batches, "anchor", "piece", _SORTED_AT_ONCE):
         counts = np.diff(flat_bytes(chunk["piece"])[1]) - length + 1
         anchors, copied = chunk["anchor"].to_numpy(), chunk["copies"].to_numpy() > 1
-        # Each suffix of a copied piece ties with its copy. The order decides about the others.
+        # Each suffix of a copied piece ties with its copy, and none ties if its anchor occurs just
+        # once. The suffix order decides about the others.
         repeated = np.repeat(copied, counts)
-        in_doubt = np.isin(anchors, anchors[~copied])
+        recurs = chunk["recurs"].to_numpy(zero_copy_only=False) | _recurring(anchors, anchors)
+        in_doubt = recurs & np.isin(anchors, anchors[~copied])
         if in_doubt.any():
             pieces = chunk["piece"].filter(in_doubt)
             repeated[np.repeat(in_doubt, counts)] |= _ties(parser, pieces, length)
@@ -97,10 +107,10 @@ def repeats_in_pieces(length: int, batches: Batches) -> Batches:
         owners = owners_of(offsets_of(counts))
         found = np.flatnonzero(repeated)
         opens = np.flatnonzero(opens_run(found + owners[found] - np.arange(len(found))))
-        piece = owners[found[opens]]
-        low = found[opens] - offsets_of(counts)[piece]
-        high = low + np.diff(opens, append=len(found)) + length - 1
-        yield pa.record_batch({"digest": chunk["digest"].take(piece), "low": low, "high": high})
+        rows = owners[found[opens]]
+        starts = found[opens] - offsets_of(counts)[rows]
+        stops = starts + np.diff(opens, append=len(found)) + length - 1
+        yield pa.record_batch({"key": chunk["key"].take(rows), "start": starts, "stop": stops})
 
 
 def _ties(parser: Parser, pieces: pa.Array, length: int) -> np.ndarray:
@@ -117,23 +127,30 @@ def _ties(parser: Parser, pieces: pa.Array, length: int) -> np.ndarray:
     return tied[starts]
 
 
-def _merge(firsts: np.ndarray, counts: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+def _merge(
+    firsts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, longest: int
+) -> tuple[np.ndarray, ...]:
     """Join adjoining runs of windows with the same anchor, then cut those that are too long."""
     opens = opens_run(anchors)
     opens[1:] |= firsts[1:] != (firsts + counts)[:-1]
     totals = np.add.reduceat(counts, np.flatnonzero(opens))
-    parts = -(-totals // _WINDOWS_PER_PIECE)
-    skipped = ranges(0, parts) * _WINDOWS_PER_PIECE
-    counts = np.minimum(np.repeat(totals, parts) - skipped, _WINDOWS_PER_PIECE)
+    parts = -(-totals // longest)
+    skipped = ranges(0, parts) * longest
+    counts = np.minimum(np.repeat(totals, parts) - skipped, longest)
     return np.repeat(firsts[opens], parts) + skipped, counts, np.repeat(anchors[opens], parts)
 
 
+def _recurring(anchors: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Whether each anchor is among the hashes more than once."""
+    ordered = np.sort(among)
+    return np.searchsorted(ordered, anchors, "right") - np.searchsorted(ordered, anchors) > 1
+
+
 def _places(
-    chunk: pa.RecordBatch, offsets: np.ndarray, firsts: np.ndarray, anchors: np.ndarray
+    chunk: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, anchors: np.ndarray
 ) -> dict:
-    rows = np.searchsorted(offsets, firsts, "right") - 1
     return {
         "key": chunk["key"].take(rows),
-        "start": chunk["start"].to_numpy()[rows] + firsts - offsets[rows],
+        "start": chunk["start"].to_numpy()[rows] + starts,
         "anchor": anchors.view(np.int64),
     }

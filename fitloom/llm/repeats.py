@@ -3,17 +3,17 @@
 1. All texts are parsed into phrases. Each window of ``min_bytes`` is anchored at its longest one.
 2. A phrase that anchors only one place in the corpus rules its windows out, which is most text.
 3. The rest is cut out in pieces, and equal pieces are counted instead of sent again.
-4. Pieces are shuffled by anchor, which divides the corpus's suffix order into ranges that hold
-   all equal windows. These are highly repetitive. Each is sorted from the suffix arrays of its
-   dictionary and its parse, and equal windows end up side by side.
+4. Pieces are shuffled by anchor, which divides the corpus's suffix order into parts that keep
+   equal windows together. These are highly repetitive. Each is sorted from the suffix arrays of
+   its dictionary and its parse, and equal windows end up side by side.
 5. An anchor with too many different pieces for one sort, such as a line on a third of all pages,
    has them cut finer, if need be into single windows, and steps 3 and 4 are repeated for those.
 
 Hashes only decide where windows meet. Whether they are equal is decided on their bytes.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ from fitloom.llm.storage import Store, join_summary, scratch_tables, stored
 # The different pieces of one anchor are sorted together up to this many bytes.
 SORT_BYTES = 1 << 20
 _WINDOWS_PER_SLICE = 1 << 20
-_PLACE = f"key {KEY_TYPE}, start long, anchor long"
+_PLACES = f"key {KEY_TYPE}, start long, anchor long, recurs boolean, size long"
+_FINER_PIECES = "key binary, start long, anchor long, recurs boolean, piece binary, copies long"
+_REPEATS = "key binary, start long, stop long"
 _NO_SPANS = "CAST(array() AS array<struct<start: bigint, stop: bigint>>)"
 
 
@@ -68,9 +70,7 @@ def _repeated_spans(docs: DataFrame, length: int, sort_bytes: int) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= length).select(row_key(), "text")
     with scratch_tables(docs.sparkSession) as store:
         pieces = _candidate_pieces(texts, length, store)
-        spans = reduce(DataFrame.unionByName, _spans_by_level(pieces, length, sort_bytes, store))
-        ordered = F.sort_array(F.collect_set(F.struct("start", "stop")))
-        spans = stored(spans.groupBy("key").agg(let(ordered, _merged).alias("spans")))
+        spans = stored(_spans_in(pieces, length, (length // 12, 0), sort_bytes, store))
     # This table grows with the corpus, and its compressed size is no bound for a broadcast.
     return spans.hint("merge")
 
@@ -86,10 +86,7 @@ def _candidate_pieces(texts: DataFrame, length: int, store: Store) -> DataFrame:
             F.lit(0).alias("anchor"),
         ),
     )
-    anchored = _cut_out(texts, slices).mapInArrow(
-        partial(anchor_by_phrase, length), f"{_PLACE}, size long, recurs boolean"
-    )
-    places = store(anchored)
+    places = store(_cut_out(texts, slices).mapInArrow(partial(anchor_by_phrase, length), _PLACES))
     recurs = (F.count("*") > 1) | F.bool_or("recurs")
     recurring = places.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
     wanted = store(
@@ -97,37 +94,45 @@ def _candidate_pieces(texts: DataFrame, length: int, store: Store) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("places"))
     )
-    return _cut_out(texts.join(wanted.hint("merge"), "key"), F.col("places"))
-
-
-def _spans_by_level(
-    pieces: DataFrame, length: int, sort_bytes: int, store: Store
-) -> Iterator[DataFrame]:
-    """Sort what fits, and anchor the rest more narrowly. At last only equal windows meet."""
-    for slack in (length // 12, 0, None):
-        pieces = store(pieces)
-        variants = store(pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies")))
-        loads = variants.groupBy("anchor").agg(F.sum(F.length("piece")).alias("bytes"))
-        crowded = store(loads.where((F.col("bytes") > sort_bytes) & F.lit(slack is not None)))
-        yield store(_locate(pieces, variants.join(crowded, "anchor", "left_anti"), length))
-        if crowded.isEmpty():
-            return
-        pieces = pieces.join(crowded, "anchor", "left_semi").mapInArrow(
-            partial(anchor_by_core, length, slack), f"{_PLACE}, piece binary"
-        )
+    pieces = _cut_out(texts.join(wanted.hint("merge"), "key"), F.col("places"))
+    return pieces.withColumns({"copies": F.lit(1), "recurs": F.lit(True)})
+
+
+def _spans_in(
+    pieces: DataFrame, length: int, slacks: Sequence[int], sort_bytes: int, store: Store
+) -> DataFrame:
+    """``key`` and ``spans`` of whatever the pieces were cut from: documents, or larger pieces.
 
+    Crowded anchors are narrowed by each of the ``slacks`` in turn. At 0 only equal windows meet.
+    """
+    pieces, digest = store(pieces), F.unhex(F.sha2("piece", 256))
+    counted = F.sum("copies").alias("copies"), F.bool_or("recurs").alias("recurs")
+    variants = store(pieces.groupBy("anchor", "piece").agg(*counted).withColumn("key", digest))
+    loads = variants.groupBy("anchor").agg(F.sum(F.length("piece")).alias("bytes"))
+    crowded = store(loads.where((F.col("bytes") > sort_bytes) & F.lit(bool(slacks))))
+
+    found = _sort(variants.join(crowded, "anchor", "left_anti"), length)
+    if not crowded.isEmpty():
+        finer = (
+            variants.join(crowded, "anchor", "left_semi")
+            .withColumn("start", F.lit(0))
+            .mapInArrow(partial(anchor_by_core, length, slacks[0]), _FINER_PIECES)
+        )
+        spans = _spans_in(finer, length, slacks[1:], sort_bytes, store)
+        found = found.unionByName(spans.select("key", F.inline("spans")))
 
-def _locate(pieces: DataFrame, variants: DataFrame, length: int) -> DataFrame:
-    """The repeats among distinct pieces, as spans of all the documents that hold those pieces."""
-    digest = F.unhex(F.sha2("piece", 256))
-    found = (
-        variants.repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .withColumn("digest", digest)
-        .mapInArrow(partial(repeats_in_pieces, length), "digest binary, low long, high long")
+    origins = pieces.select("key", "start", digest.alias("digest"))
+    span = F.struct(F.expr("start + low AS start"), F.expr("start + high AS stop"))
+    return (
+        origins.join(found.toDF("digest", "low", "high"), "digest")
+        .groupBy("key")
+        .agg(let(F.sort_array(F.collect_set(span)), _merged).alias("spans"))
     )
-    located = pieces.select("key", "start", digest.alias("digest")).join(found, "digest")
-    return located.selectExpr("key", "start + low AS start", "start + high AS stop")
+
+
+def _sort(variants: DataFrame, length: int) -> DataFrame:
+    by_anchor = variants.repartition("anchor").sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(partial(repeats_in_pieces, length), _REPEATS)
 
 
 def _cut_out(texts: DataFrame, places: Column) -> DataFrame:
@@ -135,7 +140,7 @@ def _cut_out(texts: DataFrame, places: Column) -> DataFrame:
 
     def piece(data: Column, place: Column) -> Column:
         own = F.substring(data, (place.start + 1).cast("int"), place.size.cast("int"))
-        return F.struct(place.start.alias("start"), place.anchor.alias("anchor"), own.alias("piece"))
+        return place.dropFields("size").withField("piece", own)
 
     pieces = let(_utf8(F.col("text")), lambda data: F.transform(places, lambda at: piece(data, at)))
     return texts.select("key", F.inline(pieces))
