@@ -32,8 +32,9 @@ def find_contamination(
 
     ``overlap``, ``answer_found`` and ``cosine`` are those of the closest item, or null.
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; an item without an answer has
-    its last four words as one. Case and punctuation do not count. Null and empty texts, on either
-    side, match nothing. Repeated items count once, and one without an id is found but not listed.
+    its last four words as one. Of an item of over 64 words, any section of about that length is
+    enough. Case and punctuation do not count. Null and empty texts, on either side, match nothing.
+    Repeated items count once, and one without an id is found but not listed.
     """
     closest = F.max(F.struct("overlap", "answer_found", "cosine")).alias("closest")
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")

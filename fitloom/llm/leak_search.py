@@ -15,6 +15,8 @@ from fitloom.llm.words import split_words
 
 # An item without an answer is taken as a text to complete: these last words are its answer.
 _CLOSING_WORDS = 4
+# A longer item is searched for in sections, so that a leak of only some of it counts too.
+_SECTION_WORDS = 2 * PASSAGE
 _PASSAGES_AT_ONCE, _WORDS_AT_ONCE = 512, 1 << 18
 
 
@@ -51,11 +53,15 @@ class Leak(NamedTuple):
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items as terms with offsets, and cut evenly into parts that fit a passage."""
+    """Benchmark items as terms with offsets, and cut evenly into parts that fit a passage.
+
+    Each section of a long text is an item here, and ``sources`` has the number of its text.
+    """
 
     vocabulary: Vocabulary
     terms: np.ndarray
     offsets: np.ndarray
+    sources: np.ndarray
     answers: list[np.ndarray]
     parts: np.ndarray
     part_items: np.ndarray
@@ -65,18 +71,18 @@ class Items:
     def of(cls, texts: pa.Array, answers: pa.Array, min_words: int) -> "Items":
         words, said = split_words(texts), split_words(answers)
         vocabulary = Vocabulary(np.union1d(words.hashes, said.hashes))
-        terms, lengths = vocabulary.terms(words.hashes), np.diff(words.offsets)
+        sources, _, lengths = _cut_evenly(np.diff(words.offsets), _SECTION_WORDS)
+        terms, offsets = vocabulary.terms(words.hashes), offsets_of(lengths)
         given = np.split(vocabulary.terms(said.hashes), said.offsets[1:-1])
-        whole = np.split(terms, words.offsets[1:-1])
-        answers = [own if len(own) else item[-_CLOSING_WORDS:] for own, item in zip(given, whole)]
+        answers = [
+            given[source] if len(given[source]) else item[-_CLOSING_WORDS:]
+            for source, item in zip(sources, np.split(terms, offsets[1:-1]))
+        ]
 
-        counts = -(-lengths // PASSAGE) * (lengths >= min_words)
-        items, nth = owners_of(offsets_of(counts)), ranges(0, counts)
-        starts, stops = (lengths[items] * n // counts[items] for n in (nth, nth + 1))
+        items, starts, sizes = _cut_evenly(lengths * (lengths >= min_words), PASSAGE)
         parts = np.full((len(items), PASSAGE), vocabulary.padding, np.int32)
-        in_parts = ranges(words.offsets[items] + starts, stops - starts)
-        parts[np.arange(PASSAGE) < (stops - starts)[:, None]] = terms[in_parts]
-        return cls(vocabulary, terms, words.offsets, answers, parts, items, starts)
+        parts[np.arange(PASSAGE) < sizes[:, None]] = terms[ranges(offsets[items] + starts, sizes)]
+        return cls(vocabulary, terms, offsets, sources, answers, parts, items, starts)
 
 
 class Candidates(NamedTuple):
@@ -170,7 +176,8 @@ class LeakIndex:
                 best = max(best or (), (overlaps[row], answered[row], some.cosine[row]))
         if best:
             overlap, answer_found, cosine = best
-            yield Leak(found.text[0], item, min(float(cosine), 1.0), overlap, bool(answer_found))
+            source, cosine = self.items.sources[item], min(float(cosine), 1.0)
+            yield Leak(found.text[0], source, cosine, overlap, bool(answer_found))
 
 
 def common_share(words: np.ndarray, weights: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -182,3 +189,11 @@ def common_share(words: np.ndarray, weights: np.ndarray, regions: np.ndarray) ->
         np.maximum.accumulate(best, axis=1, out=best)
         whole += weight
     return best[:, -1] / whole
+
+
+def _cut_evenly(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fewest parts of like size for each of the lengths: their owners, starts and sizes."""
+    counts = -(-lengths // longest)
+    owners, nth = owners_of(offsets_of(counts)), ranges(0, counts)
+    starts, stops = (lengths[owners] * n // counts[owners] for n in (nth, nth + 1))
+    return owners, starts, stops - starts

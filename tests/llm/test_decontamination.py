@@ -86,6 +86,7 @@ def test_answers_order_and_odd_rows_in_several_blocks(spark):
         (within(3, " ".join(sorted(question.split()))), None),
         (within(4, "forty two"), None),
         (within(5, edited(essay, 60, 0)), [2]),
+        (within(7, " ".join(essay.split()[100:190])), [2]),
         (f"{plain} {prose('long', 150_000)} {question}", [1, 3]),
         (within(6, prose("nameless", 20)), []),
         ("too short to tell", None),
