@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -30,6 +30,16 @@ def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*map(column, names))
 
 
+def unfold(df: DataFrame, struct: str, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of a struct as columns, then the ``added`` ones, which replace their namesakes.
+
+    While a table's own columns are folded into a struct, no working column can clash with them.
+    """
+    names = (name for name in df.schema[struct].dataType.names if name.lower() not in added)
+    own = (column(struct)[name].alias(name) for name in names)
+    return df.select(*own, *(value.alias(name) for name, value in added.items()))
+
+
 def expand_features(df: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
     """Add a column for each position of the list column ``source``.
 

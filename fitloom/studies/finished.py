@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.labels import class_name
@@ -13,6 +13,7 @@ from fitloom.models.network import Network
 from fitloom.models.scoring import Model
 from fitloom.models.svm import LinearSvm
 from fitloom.models.trees import TreeEnsemble
+from fitloom.operators.columns import unfold
 from fitloom.operators.scaling import Scaler
 from fitloom.sources.folders import OutputFolder
 from fitloom.studies.classification import ClassificationStudy
@@ -34,7 +35,7 @@ class Classifiers:
         for name, model in self.models.items():
             scored = model.transform(scored, name)
         names = {f"{name}_name": class_name(name, self.class_names) for name in self.models}
-        return _added(scored, df.columns, names)
+        return unfold(scored, "_own", names)
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Regressors:
         for name, model in self.models.items():
             scored = model.transform(scored, name)
             values[f"{name}_prediction"] = self.scaler.restored(name, self.label)
-        return _added(scored, df.columns, values)
+        return unfold(scored, "_own", values)
 
 
 def load_study(spark: SparkSession, path: str) -> Classifiers | Regressors:
@@ -88,8 +89,3 @@ def load_study(spark: SparkSession, path: str) -> Classifiers | Regressors:
 def _inputs(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features to work on, and the table's own columns set aside in ``_own``."""
     return df.select(F.struct("*").alias("_own"), *map(column, features))
-
-
-def _added(scored: DataFrame, own: Sequence[str], results: Mapping[str, Column]) -> DataFrame:
-    kept = (F.col("_own")[name].alias(name) for name in own if name not in results)
-    return scored.select(*kept, *(value.alias(name) for name, value in results.items()))
