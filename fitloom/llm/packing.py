@@ -17,6 +17,7 @@ from fitloom.llm.chunks import chunks, flat_bytes
 from fitloom.llm.packing_plan import MAX_CAPACITY, Layout, plan_layouts
 from fitloom.llm.storage import stored
 from fitloom.llm.tokens import ID_TYPE
+from fitloom.operators.columns import unfold
 from fitloom.sources.small import small_table
 
 _PLACES = "length long, first_rank long, count long, first_sequence long, offset long"
@@ -53,10 +54,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     nth = F.col("rank") - F.col("first_rank")
     placed = _ranked(rows, counts).join(F.broadcast(places), "length")
     added = {"sequence_id": F.col("first_sequence") + nth, "offset": F.col("offset")}
-    own = (F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in added)
-    return placed.where((nth >= 0) & (nth < F.col("count"))).select(
-        *own, *(value.alias(name) for name, value in added.items())
-    )
+    return unfold(placed.where((nth >= 0) & (nth < F.col("count"))), "row", added)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:

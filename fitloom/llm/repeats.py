@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fitloom.llm.corpus import KEY_TYPE, keyed_rows, let, row_key
 from fitloom.llm.repeat_windows import anchor_by_core, anchor_by_phrase, repeats_in_pieces
 from fitloom.llm.storage import Store, join_summary, scratch_tables, stored
+from fitloom.operators.columns import unfold
 
 # The different pieces of one anchor are sorted together up to this many bytes.
 SORT_BYTES = 1 << 20
@@ -61,8 +62,7 @@ def cut_repeats(
         "kept_bytes": F.concat_ws("", "kept").cast("binary"),
         "kept_text": F.concat_ws("", F.transform("kept", _without_stumps)),
     }
-    own = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-    return parts.select(*own, *(value.alias(name) for name, value in added.items()))
+    return unfold(parts, "row", added)
 
 
 def _repeated_spans(docs: DataFrame, length: int, sort_bytes: int) -> DataFrame:

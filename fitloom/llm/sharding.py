@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.chunks import runs_of
 from fitloom.llm.storage import stored
+from fitloom.operators.columns import unfold
 from fitloom.sources.small import Shipped, collect_at_most
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
@@ -54,9 +55,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
     ).otherwise(_even_start(total // shards, cells, cell))
     at_random = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "serial"), "serial")
     added = {"shard": shard.cast("int"), "slot": rows_before + F.row_number().over(at_random) - 1}
-    own = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added)
-    routed = numbered.withColumn("cell", cell_of("serial"))
-    return routed.select(*own, *(value.alias(name) for name, value in added.items()))
+    return unfold(numbered.withColumn("cell", cell_of("serial")), "row", added)
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 42) -> None:
