@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -19,9 +20,11 @@ from fitloom.llm.corpus import doc_id, readable
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_CHUNK_BYTES, _ENCODED_AT_ONCE = 1 << 24, 1 << 13
+_CHUNK_BYTES, _ENCODED_AT_ONCE = 1 << 24, 1 << 11
 # The bytes that white space can end with in UTF-8, by any of its usual definitions.
 _SPACE_ENDINGS = bytes([*range(0x21), *range(0x80, 0x8F), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+# Latin or Cyrillic letters, perhaps after a space: a word that byte-level BPE does not split first.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,7 +51,7 @@ class Encoder:
     """Gives the ids of a ``tokenizers`` tokenizer; for byte-level BPE, several times as fast.
 
     That kind never merges across the end of a word, so each distinct word of a chunk is encoded
-    once, and the texts are put together from the results.
+    once, and the texts are put together from the results. Plain words go straight to the model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -56,7 +59,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter = tokenizer.pre_tokenizer
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model_alone = tokenizer, Tokenizer(tokenizer.model)
         self._by_word = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
@@ -71,7 +74,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if not self._by_word:
-            each = [self._ids([text]) for text in texts.to_pylist()]
+            each = [_ids(self._tokenizer, [text]) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
         data, offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, offsets)
@@ -80,18 +83,31 @@ class Encoder:
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _ids_by_word(self, words: pa.Array) -> pa.LargeListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        order, n_plain = np.argsort(~is_plain, kind="stable"), is_plain.sum()
+        words = words.take(order)
         _, offsets = flat_bytes(words)
-        groups = runs_of(offsets[1:] // _ENCODED_AT_ONCE)
-        each = (self._ids(words[start:stop].to_pylist()) for start, stop in groups)
+        parts, each = _in_byte_alphabet(words[:n_plain]) + words[n_plain:].to_pylist(), []
+        for start, stop in runs_of(offsets[1:] // _ENCODED_AT_ONCE + ~is_plain[order]):
+            tokenizer = self._model_alone if start < n_plain else self._tokenizer
+            each.append(_ids(tokenizer, parts[start:stop]))
         ids = np.concatenate([np.empty(0, ID_TYPE), *each])
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return pa.LargeListArray.from_arrays(firsts, ids)
+        return pa.LargeListArray.from_arrays(firsts, ids).take(np.argsort(order))
 
-    def _ids(self, parts: list[str]) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast(
-            [parts], is_pretokenized=True, add_special_tokens=False
-        )
-        return np.array(encoded.ids, ID_TYPE)
+
+def _ids(tokenizer: Tokenizer, parts: list[str]) -> np.ndarray:
+    encoded = tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+    return np.array(encoded[0].ids, ID_TYPE)
+
+
+def _in_byte_alphabet(words: pa.Array) -> list[str]:
+    """Words as the model knows them: bytes that are not printable take the letters from 256 on."""
+    letters = np.arange(256, dtype="<u4")
+    unprintable = ~np.isin(letters, list(map(ord, ByteLevel.alphabet())))
+    letters[unprintable] = 256 + np.arange(unprintable.sum())
+    data, offsets = flat_bytes(words)
+    return np.insert(letters[data], offsets[1:], ord(" ")).tobytes().decode("utf-32-le").split()
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
