@@ -59,13 +59,13 @@ def stream_estimate_errors(
         new_sales = batch.where(F.isnotnull("price")).select(sold.columns)
         new_estimates = batch.where(F.isnull("price")).select(estimates.columns)
         sales.add(number, new_sales.sortWithinPartitions("house_id"))
-        woken = near_keys(waiting.all_rows(before=number), new_sales, "house_id")
-        arrivals = new_estimates.unionByName(woken)
-        pairs = join_delivery(arrivals, sales.all_rows(), "house_id", "estimate_id", "left")
-        with cached(pairs):
-            unmatched = pairs.where(F.isnull("price")).select(estimates.columns)
+        earlier = near_keys(waiting.all_rows(before=number), new_sales, "house_id")
+        woken = join_delivery(earlier, new_sales, "house_id", "estimate_id")
+        fresh = join_delivery(new_estimates, sales.all_rows(), "house_id", "estimate_id", "left")
+        with cached(fresh):
+            unmatched = fresh.where(F.isnull("price")).select(estimates.columns)
             waiting.add(number, unmatched.sortWithinPartitions("house_id"))
-            errors.add(number, _timely_errors(pairs))
+            errors.add(number, _timely_errors(fresh.unionByName(woken)))
 
     both = first_arrivals(estimates, "estimate_id").unionByName(sold, allowMissingColumns=True)
     job.each_batch(both, match)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from fitloom.models.network import Network
+from fitloom.operators import joins
 from fitloom.operators.classification_metrics import accuracy
 from fitloom.plans.flowers.data import FEATURES, STUDY, read_flowers
 from fitloom.plans.flowers.saved_models import saved_network, saved_scaler
@@ -83,9 +84,11 @@ def test_scoring_remembers_readings_across_runs(spark, awkward_dir, own_dir, out
         forget_last_commit(output_dir)
 
 
+@pytest.mark.parametrize("keys_broadcast", [1, 1_000_000])
 def test_estimates_and_sales_wait_for_each_other_across_runs(
-    spark, awkward_dir, own_dir, output_dir
+    spark, awkward_dir, own_dir, output_dir, monkeypatch, keys_broadcast
 ):
+    monkeypatch.setattr(joins, "_MAX_WANTED_KEYS", keys_broadcast)
     for sold, estimated in zip(
         thirds(awkward_dir, "houses"), thirds(awkward_dir, "price_estimates")
     ):
