@@ -23,7 +23,8 @@ LEVELS = 50
 # The level at which the rules reject nothing.
 OFF = -1
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the space and the five characters from tab to carriage return.
+_WORD = r"\S+"
 _REPEAT_WIDTH = 5
 _MIN_WORDS, _MAX_REPEAT_PERCENT = 10, 20
 
@@ -114,7 +115,7 @@ def measure_texts(docs: DataFrame, stratum: ColumnOrName = "lang") -> DataFrame:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(_windows(words), _words_in_repeats),
+        "n_repeat_words": let(words, _words_in_repeats),
         "n_lines": F.size(lines),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
@@ -193,25 +194,36 @@ def _best_levels(certified: DataFrame) -> DataFrame:
     return best.withColumn("wins", middle).where("wins").drop("wins")
 
 
-def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WIDTH + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, _REPEAT_WIDTH)))
+def _words_in_repeats(words: Column) -> Column:
+    """Sorting brings equal windows together. Their hashes go first, which spares most comparisons
+    of words, and most texts the sort: where all hashes differ, so do all windows."""
+    width = F.lit(_REPEAT_WIDTH)
 
+    def window_hash(_: Column, start: Column) -> Column:
+        return F.xxhash64(*(words[start + ahead] for ahead in range(_REPEAT_WIDTH)))
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; most texts have none and are spared the sort."""
+    def entry(own_hash: Column, start: Column) -> Column:
+        window = F.slice(words, start + 1, width).alias("window")
+        return F.struct(own_hash.alias("hash"), window, start.alias("start"))
 
     def repeated(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry.window.isin(F.get(ordered, i - 1).window, F.get(ordered, i + 1).window)
+        def has_twin(own: Column, i: Column) -> Column:
+            before, after = (
+                (own.hash == other.hash) & (own.window == other.window)
+                for other in (F.get(ordered, i - 1), F.get(ordered, i + 1))
+            )
+            return before | after
 
         return F.sort_array(F.filter(ordered, has_twin).getField("start"))
 
     def covered(starts: Column) -> Column:
-        width = F.lit(_REPEAT_WIDTH)
         gains = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), width))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    placed = F.transform(windows, lambda text, i: F.struct(text.alias("window"), i.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated), covered))
+    def count(hashes: Column) -> Column:
+        ordered = F.sort_array(F.transform(hashes, entry))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated), covered))
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+    return let(F.transform(firsts, window_hash), count)
