@@ -11,6 +11,7 @@ text can forge a turn, and the rows can be read back exactly.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from fitloom.llm.corpus import let, readable
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
+# Each step of an aggregation copies all that it has built, so one takes only this many rows.
+BLOCK_ROWS = 128
 
 _REST_OF_MARKER = r"(?=\\*+(?:/?turn|text)>)"
-_NO_TURNS = "CAST(array() AS array<struct<role: string, texts: array<string>>>)"
 _NO_SPANS = "CAST(array() AS array<struct<start: int, length: int>>)"
 
 
@@ -46,12 +48,11 @@ def format_conversations(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    turns = F.aggregate("entries", F.expr(_NO_TURNS), _add_to_turns)
-    parts = F.flatten(F.transform(turns, lambda merged: _parts(merged, trained_roles)))
-    return gathered.select(*keys, parts.alias("parts")).select(
+    blocks = let(F.col("entries"), partial(_blocks, trained_roles))
+    return gathered.select(*keys, blocks.alias("blocks")).select(
         *keys,
-        F.concat_ws("", "parts.text").alias("text"),
-        _loss_spans(F.col("parts")).alias("loss_spans"),
+        F.concat_ws("", "blocks.text", F.lit(CLOSE)).alias("text"),
+        let(F.col("blocks"), _loss_spans).alias("loss_spans"),
     )
 
 
@@ -85,34 +86,48 @@ def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _REST_OF_MARKER, "<")
 
 
-def _add_to_turns(turns: Column, entry: Column) -> Column:
-    def turn(texts: Column) -> Column:
-        return F.array(F.struct(entry.role.alias("role"), texts.alias("texts")))
+def _blocks(trained_roles: Sequence[str], entries: Column) -> Column:
+    """The ``text`` and ``spans`` of each block of rows. A turn may go on from one to the next."""
 
-    latest, own = F.try_element_at(turns, F.lit(-1)), F.array(entry.text)
-    extended = F.concat(F.slice(turns, 1, F.size(turns) - 1), turn(F.concat(latest.texts, own)))
-    return F.when(latest.role == entry.role, extended).otherwise(F.concat(turns, turn(own)))
+    def written(first: Column) -> Column:
+        empty = F.struct(
+            F.get(entries, first - 1).role.alias("role"),
+            F.lit("").alias("text"),
+            F.expr(_NO_SPANS).alias("spans"),
+        )
+        # Rows are taken by index, since ``slice`` would unpack all of them for every block.
+        own = F.sequence(first, F.least(first + BLOCK_ROWS, F.size(entries)) - 1)
+        escaped = F.transform(own, lambda i: entries[i].withField("text", _escape(entries[i].text)))
+        return F.aggregate(escaped, empty, lambda block, entry: _add(block, entry, trained_roles))
 
+    return F.transform(F.sequence(F.lit(0), F.size(entries) - 1, F.lit(BLOCK_ROWS)), written)
 
-def _parts(turn: Column, trained_roles: Sequence[str]) -> Column:
-    """The strings that a turn is written as, each with whether it is ``trained`` on."""
 
-    def part(text: Column, trained: Column | bool = False) -> Column:
-        return F.array(F.struct(text.alias("text"), F.lit(trained).alias("trained")))
+def _add(block: Column, entry: Column, trained_roles: Sequence[str]) -> Column:
+    """Merge a row into the block's open turn if it has that ``role``, or else open a new one."""
+    closing = F.when(block.role.isNotNull(), CLOSE)
+    new_turn = F.concat_ws("", closing, F.lit(OPEN), _escape(entry.role), F.lit(TEXT))
+    markers = F.when(block.role == entry.role, TEXT).otherwise(new_turn)
+    span = F.struct(
+        (F.octet_length(block.text) + F.octet_length(markers)).alias("start"),
+        F.octet_length(entry.text).alias("length"),
+    )
+    spans = F.when(entry.role.isin(*trained_roles), F.concat(block.spans, F.array(span)))
+    return F.struct(
+        entry.role.alias("role"),
+        F.concat(block.text, markers, entry.text).alias("text"),
+        spans.otherwise(block.spans).alias("spans"),
+    )
 
-    def marked(text: Column) -> Column:
-        return F.concat(part(F.lit(TEXT)), part(_escape(text), turn.role.isin(*trained_roles)))
 
-    opening = part(F.concat(F.lit(OPEN), _escape(turn.role)))
-    return F.concat(opening, F.flatten(F.transform(turn.texts, marked)), part(F.lit(CLOSE)))
+def _loss_spans(blocks: Column) -> Column:
+    """The spans of all blocks, counted from the start of the first."""
 
+    def with_next(starts: Column, block: Column) -> Column:
+        return F.concat(starts, F.array(F.element_at(starts, -1) + F.octet_length(block.text)))
 
-def _loss_spans(parts: Column) -> Column:
-    def advance(state: Column, part: Column) -> Column:
-        length = F.octet_length(part.text)
-        span = F.array(F.struct(state.place.alias("start"), length.alias("length")))
-        spans = F.when(part.trained, F.concat(state.spans, span)).otherwise(state.spans)
-        return F.struct((state.place + length).alias("place"), spans.alias("spans"))
+    def moved(block: Column, start: Column) -> Column:
+        return F.transform(block.spans, lambda span: span.withField("start", start + span.start))
 
-    start = F.struct(F.lit(0).alias("place"), F.expr(_NO_SPANS).alias("spans"))
-    return F.aggregate(parts, start, advance).spans
+    starts = F.slice(F.aggregate(blocks, F.array(F.lit(0)), with_next), 1, F.size(blocks))
+    return F.flatten(F.zip_with(blocks, starts, moved))
