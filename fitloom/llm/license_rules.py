@@ -13,19 +13,22 @@ FAMILIES = ("public-domain", "permissive", "copyleft", "restricted", "unknown",
 class LicenseRule(NamedTuple):
     """A licence, by its SPDX name if it has one, and the sentences in a row that state it.
 
-    A ``last_resort`` rule counts only if no earlier rule has matched.
+    A ``last_resort`` rule counts only if no earlier rule has matched. The terms of some licences
+    speak of others, so a rule also uses up what follows its sentences, ``through`` the one that
+    closes those terms, provided that no other licence text begins before it.
     """
 
     license: str
     family: str
     sentences: tuple[str, ...]
     last_resort: bool = False
+    through: str | None = None
 
 
 # Every sentence below holds one of these, so a text without any needs no closer look.
 KEYWORDS = (
     "licen copyright © rights granted permission redistribution advertising endorse domain "
-    "warrant under terms governed"
+    "warrant under terms governed misrepresented"
 ).split()
 
 # Identifier and telling words of each sentence that licence texts are made of.
@@ -41,14 +44,34 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce",
     "bsd-advertising": r"all advertising materials mentioning features or use",
     "bsd-endorsement": r"be used to endorse or promote products derived",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose",
+    "zlib-origin": r"origin of this software must not be misrepresented",
+    "boost-grant": r"granted free of charge to any person or organization obtaining a copy",
     "apache-title": r"^apache license version 2\.0 january 2004",
+    "gpl-1-title": r"^gnu general public license version 1 february 1989",
     "gpl-2-title": r"^gnu general public license version 2 june 1991",
     "gpl-3-title": r"^gnu general public license version 3 29 june 2007",
+    "lgpl-2-title": r"^gnu library general public license version 2 june 1991",
+    "lgpl-2.1-title": r"^gnu lesser general public license version 2\.1 february 1999",
+    "lgpl-3-title": r"^gnu lesser general public license version 3 29 june 2007",
+    "agpl-3-title": r"^gnu affero general public license version 3 19 november 2007",
+    "gfdl-title": r"^gnu free documentation license version 1\.\d (\d+ )?\w+ 200\d",
+    "mpl-1.1-title": r"^mozilla public license version 1\.1$",
+    "mpl-2-title": r"^mozilla public license version 2\.0$",
+    "epl-1-title": r"^eclipse public license v 1\.0$",
+    "epl-2-title": r"^eclipse public license v 2\.0$",
+    "artistic-1-title": r"^the artistic license$",
+    "artistic-2-title": r"^(the )?artistic license 2\.0$",
+    "end-of-terms": r"\bend of terms and conditions$",
+    "lgpl-3-proxy": r"permanent authorization for you to choose that version for the library",
     "unlicense-grant": r"free and unencumbered software released into the public domain",
     "dedication": r"(?<!software )(released|placed|dedicated) (in|into|to) the public domain",
     "no-warranty": r"\bprovided .{0,60}as is\b.{0,60}warrant|without any warranty",
 }
 
+# How the identifiers of the sentences end that open a whole licence text.
+TITLE = "-title"
+
 # Words that grant the licences named after them, and words that take such a grant back.
 GRANT = (
     r"(?:licensed|released|distributed|available|published|provided|shared) under"
@@ -74,18 +97,29 @@ NAMES = (
     ("AGPL-3.0", "copyleft", _AGPL),
     ("LGPL-3.0", "copyleft", rf"{_LGPL}{_VERSION}3\b"),
     ("LGPL-2.1", "copyleft", rf"{_LGPL}{_VERSION}2\.1\b"),
-    ("LGPL", "copyleft", rf"{_LGPL}\b(?!{_VERSION}(3|2\.1)\b)"),
+    ("LGPL-2.0", "copyleft", rf"{_LGPL}{_VERSION}2\b(?!\.1)"),
+    ("LGPL", "copyleft", rf"{_LGPL}\b(?!{_VERSION}[23]\b)"),
     ("GPL-3.0", "copyleft", rf"{_GPL}{_VERSION}3\b"),
     ("GPL-2.0", "copyleft", rf"{_GPL}{_VERSION}2\b"),
-    ("GPL", "copyleft", rf"{_GPL}\b(?!{_VERSION}[23]\b)"),
+    ("GPL-1.0", "copyleft", rf"{_GPL}{_VERSION}1\b"),
+    ("GPL", "copyleft", rf"{_GPL}\b(?!{_VERSION}[123]\b)"),
     ("GFDL", "copyleft", r"gnu free documentation license|\bgfdl\b"),
     ("MPL-2.0", "copyleft", rf"(mozilla public license|\bmpl){_VERSION}2\b"),
+    ("MPL-1.1", "copyleft", rf"(mozilla public license|\bmpl){_VERSION}1\.1\b"),
     ("EPL-2.0", "copyleft", rf"(eclipse public license|\bepl){_VERSION}2\b"),
+    ("EPL-1.0", "copyleft", rf"(eclipse public license|\bepl){_VERSION}1\b"),
+    ("EUPL", "copyleft", r"european union public license|\beupl\b"),
+    ("CDDL", "copyleft", r"common development and distribution license|\bcddl\b"),
+    ("ODbL-1.0", "copyleft", r"open database license|\bodbl\b"),
+    ("BUSL-1.1", "restricted", r"business source license|\bbusl\b"),
+    ("SSPL-1.0", "restricted", r"server side public license|\bsspl\b"),
     ("Apache-2.0", "permissive", r"\bapache( software)?( license)?( version | ?v? ?)2\b"),
     ("MIT", "permissive", r"^ (the |an? )?mit\b|\b(or|and) (the )?mit\b|\bmit (style )?license"),
     ("BSD-3-Clause", "permissive", r"\b(bsd 3 clause|(3 clause|new|modified) bsd)\b"),
     ("BSD-2-Clause", "permissive", r"\b(bsd 2 clause|(2 clause|simplified) bsd)\b"),
     ("ISC", "permissive", r"\bisc\b"),
+    ("Zlib", "permissive", r"^ (the )?zlib\b|\bzlib (libpng )?license"),
+    ("BSL-1.0", "permissive", r"boost software license|\bbsl 1\.0\b"),
     ("CC-BY-NC-ND", "restricted", rf"{_CC_BY}{_NC}{_ND}\b"),
     ("CC-BY-NC-SA", "restricted", rf"{_CC_BY}{_NC}{_SA}\b"),
     ("CC-BY-NC", "restricted", rf"{_CC_BY}{_NC}{_NO_MORE}"),
@@ -107,9 +141,23 @@ RULES = (
     LicenseRule("MIT-0", "permissive", ("mit-grant", "no-warranty")),
     LicenseRule("ISC", "permissive", ("isc-grant",)),
     LicenseRule("0BSD", "permissive", ("0bsd-grant",)),
-    LicenseRule("Apache-2.0", "permissive", ("apache-title",)),
-    LicenseRule("GPL-3.0", "copyleft", ("gpl-3-title",)),
-    LicenseRule("GPL-2.0", "copyleft", ("gpl-2-title",)),
+    LicenseRule("Zlib", "permissive", ("zlib-grant", "zlib-origin")),
+    LicenseRule("BSL-1.0", "permissive", ("boost-grant",)),
+    LicenseRule("Apache-2.0", "permissive", ("apache-title",), through="end-of-terms"),
+    LicenseRule("AGPL-3.0", "copyleft", ("agpl-3-title",), through="end-of-terms"),
+    LicenseRule("GPL-3.0", "copyleft", ("gpl-3-title",), through="end-of-terms"),
+    LicenseRule("GPL-2.0", "copyleft", ("gpl-2-title",), through="end-of-terms"),
+    LicenseRule("GPL-1.0", "copyleft", ("gpl-1-title",), through="end-of-terms"),
+    LicenseRule("LGPL-3.0", "copyleft", ("lgpl-3-title",), through="lgpl-3-proxy"),
+    LicenseRule("LGPL-2.1", "copyleft", ("lgpl-2.1-title",), through="end-of-terms"),
+    LicenseRule("LGPL-2.0", "copyleft", ("lgpl-2-title",), through="end-of-terms"),
+    LicenseRule("GFDL", "copyleft", ("gfdl-title",)),
+    LicenseRule("MPL-2.0", "copyleft", ("mpl-2-title",)),
+    LicenseRule("MPL-1.1", "copyleft", ("mpl-1.1-title",)),
+    LicenseRule("EPL-2.0", "copyleft", ("epl-2-title",)),
+    LicenseRule("EPL-1.0", "copyleft", ("epl-1-title",)),
+    LicenseRule("Artistic-2.0", "copyleft", ("artistic-2-title",)),
+    LicenseRule("Artistic-1.0", "copyleft", ("artistic-1-title",)),
     LicenseRule("Unlicense", "public-domain", ("unlicense-grant",)),
     *(LicenseRule(name, family, (name,)) for name, family, _ in NAMES),
     LicenseRule("public-domain", "public-domain", ("dedication",), last_resort=True),

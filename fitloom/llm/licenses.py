@@ -22,12 +22,13 @@ from fitloom.llm.license_rules import (
     OTHER_GRANT,
     RULES,
     SENTENCES,
+    TITLE,
     LicenseRule,
 )
 
 _COMMENT_MARKS = r"(?m)^[ \t/*#;%>!<-]+"
 # A single line break ends no sentence, since notices are usually wrapped.
-_SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[ \t\r]*\n"
+_SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[ \t\r\f]*\n"
 _NOT_A_WORD = r"[^\p{L}\p{N}+.]|(?<!\d)\.|\.(?!\d)"
 _NO_MATCHES = "CAST(array() AS array<struct<rank: int, license: string>>)"
 
@@ -39,9 +40,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
     - ``license`` and ``family``: the most restrictive of them, of equal ones the last by name;
     - ``sentence_ids``: the known sentences in the order of the text, as evidence.
 
-    Merely naming a licence, or denying it, does not state it. A grant of a licence that is not
-    known, or a known text with clauses missing, gives ``unknown``. A text that states none, like a
-    null or empty one, has empty lists, and null for licence and family.
+    Merely naming a licence, or denying it, does not state it, nor does a mention in the terms of
+    another. A grant of a licence that is not known, or a known text with clauses missing, gives
+    ``unknown``. A text that states none, like a null or empty one, has empty lists, and null for
+    licence and family.
     """
     texts = docs.select(doc_id(), F.lower(readable()).alias("text"))
     text = F.col("text")
@@ -96,8 +98,10 @@ def _matches(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
 
     def entry(rule: LicenseRule) -> Column:
         rank = F.lit(FAMILIES.index(rule.family)).alias("rank")
+        sequence = "".join(f"<{name}>" for name in rule.sentences)
         return F.struct(
-            F.lit("".join(f"<{name}>" for name in rule.sentences)).alias("sequence"),
+            F.lit(sequence).alias("sequence"),
+            F.lit(_used_up(sequence, rule.through)).alias("used_up"),
             F.lit(rule.last_resort).alias("last_resort"),
             F.struct(rank, F.lit(rule.license).alias("license")).alias("outcome"),
         )
@@ -106,7 +110,7 @@ def _matches(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
         applies = state.rest.contains(rule.sequence)
         applies &= ~rule.last_resort | (F.size(state.found) == 0)
         after = F.struct(
-            F.replace(state.rest, rule.sequence, F.lit("<>")).alias("rest"),
+            F.regexp_replace(state.rest, rule.used_up, F.lit("<>")).alias("rest"),
             F.concat(state.found, F.array(rule.outcome)).alias("found"),
         )
         return F.when(applies, after).otherwise(state)
@@ -114,3 +118,11 @@ def _matches(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
     sequence = F.concat(F.lit("<"), F.concat_ws("><", identifiers), F.lit(">"))
     start = F.struct(sequence.alias("rest"), F.expr(_NO_MATCHES).alias("found"))
     return F.aggregate(F.array(*map(entry, rules)), start, apply).found
+
+
+def _used_up(sequence: str, through: str | None) -> str:
+    """A pattern for the sequence and, if no title comes between, for all up to ``through``."""
+    if through is None:
+        return rf"\Q{sequence}\E"
+    closing = rf"\Q<{through}>\E"
+    return rf"\Q{sequence}\E(?:(?:(?!{closing})<[^>]++(?<!{TITLE})>)*+{closing})?"
