@@ -37,7 +37,7 @@ def write_corpus(spark, folder, rows, labels, items):
 
 
 def test_each_stage_removes_its_own_cases_and_a_stopped_run_goes_on(
-    spark, tmp_path, output_dir, monkeypatch
+    spark, tmp_path, output_dir, monkeypatch, capsys
 ):
     rows = [*CLEAN.items(), *PLANTED.items(), (2, CLEAN[2])]
     labels = [(n, 1) for n in range(100)] + [(201, 0)]
@@ -45,6 +45,7 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_goes_on(
     with monkeypatch.context() as patched, pytest.raises(NameError):
         patched.delattr(corpus_pipeline, "drop_contaminated")
         corpus_pipeline.run(spark, str(tmp_path), output_dir)
+    assert corpus_pipeline.stage_report(spark, str(tmp_path), output_dir).count() == 4
     monkeypatch.delattr(corpus_pipeline, "cut_repeats")
     sequences = corpus_pipeline.run(spark, str(tmp_path), output_dir).collect()
 
@@ -69,6 +70,13 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_goes_on(
     shortened = {n: PLANTED[n].replace(PASSAGE, "") for n in (401, 402)}
     assert {key: tokenizer.decode(ids[:-1]) for key, ids in tokens.items()} == CLEAN | shortened
 
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", output_dir])
+    report = capsys.readouterr().out.replace(" ", "")
+    n_bytes = sum(len(text.encode()) for text in (CLEAN | shortened).values())
+    assert f"|0|documents|{len(rows)}|" in report
+    assert f"|4|decontamination|{len(left)}|{n_bytes}|NULL|" in report
+    assert f"|5|packing|{len(sequences)}|NULL|{sum(map(len, tokens.values()))}|" in report
+
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, None)]], ids=["empty", "no text"])
 def test_every_stage_takes_tables_without_text(spark, tmp_path, rows):
