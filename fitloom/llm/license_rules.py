@@ -14,15 +14,15 @@ class LicenseRule(NamedTuple):
     """A licence, by its SPDX name if it has one, and the sentences in a row that state it.
 
     A ``last_resort`` rule counts only if no earlier rule has matched. The terms of some licences
-    speak of others, so a rule also uses up what follows its sentences, ``through`` the one that
-    closes those terms, provided that no other licence text begins before it.
+    speak of others, so a rule also uses up what follows its sentences, ``through`` a closing one.
+    It takes the first of those listed that comes before any other licence text begins.
     """
 
     license: str
     family: str
     sentences: tuple[str, ...]
     last_resort: bool = False
-    through: str | None = None
+    through: tuple[str, ...] = ()
 
 
 # Every sentence below holds one of these, so a text without any needs no closer look.
@@ -63,13 +63,14 @@ SENTENCES = {
     "artistic-1-title": r"^the artistic license$",
     "artistic-2-title": r"^(the )?artistic license 2\.0$",
     "end-of-terms": r"\bend of terms and conditions$",
+    "lgpl-appendix": r"^to apply these terms attach the following notices to the library$",
     "lgpl-3-proxy": r"permanent authorization for you to choose that version for the library",
     "unlicense-grant": r"free and unencumbered software released into the public domain",
     "dedication": r"(?<!software )(released|placed|dedicated) (in|into|to) the public domain",
     "no-warranty": r"\bprovided .{0,60}as is\b.{0,60}warrant|without any warranty",
 }
 
-# How the identifiers of the sentences end that open a whole licence text.
+# The ending of an identifier whose sentence opens a whole licence text.
 TITLE = "-title"
 
 # Words that grant the licences named after them, and words that take such a grant back.
@@ -131,6 +132,7 @@ NAMES = (
 )
 
 _BSD = ("bsd-grant", "bsd-source", "bsd-binary")
+_END, _LGPL_END = ("end-of-terms",), ("lgpl-appendix", "end-of-terms")
 
 # In order of precedence. A rule uses up its sentences, so longer ones stand before their prefixes.
 RULES = (
@@ -143,14 +145,14 @@ RULES = (
     LicenseRule("0BSD", "permissive", ("0bsd-grant",)),
     LicenseRule("Zlib", "permissive", ("zlib-grant", "zlib-origin")),
     LicenseRule("BSL-1.0", "permissive", ("boost-grant",)),
-    LicenseRule("Apache-2.0", "permissive", ("apache-title",), through="end-of-terms"),
-    LicenseRule("AGPL-3.0", "copyleft", ("agpl-3-title",), through="end-of-terms"),
-    LicenseRule("GPL-3.0", "copyleft", ("gpl-3-title",), through="end-of-terms"),
-    LicenseRule("GPL-2.0", "copyleft", ("gpl-2-title",), through="end-of-terms"),
-    LicenseRule("GPL-1.0", "copyleft", ("gpl-1-title",), through="end-of-terms"),
-    LicenseRule("LGPL-3.0", "copyleft", ("lgpl-3-title",), through="lgpl-3-proxy"),
-    LicenseRule("LGPL-2.1", "copyleft", ("lgpl-2.1-title",), through="end-of-terms"),
-    LicenseRule("LGPL-2.0", "copyleft", ("lgpl-2-title",), through="end-of-terms"),
+    LicenseRule("Apache-2.0", "permissive", ("apache-title",), through=_END),
+    LicenseRule("AGPL-3.0", "copyleft", ("agpl-3-title",), through=_END),
+    LicenseRule("GPL-3.0", "copyleft", ("gpl-3-title",), through=_END),
+    LicenseRule("GPL-2.0", "copyleft", ("gpl-2-title",), through=_END),
+    LicenseRule("GPL-1.0", "copyleft", ("gpl-1-title",), through=_END),
+    LicenseRule("LGPL-3.0", "copyleft", ("lgpl-3-title",), through=("lgpl-3-proxy",)),
+    LicenseRule("LGPL-2.1", "copyleft", ("lgpl-2.1-title",), through=_LGPL_END),
+    LicenseRule("LGPL-2.0", "copyleft", ("lgpl-2-title",), through=_LGPL_END),
     LicenseRule("GFDL", "copyleft", ("gfdl-title",)),
     LicenseRule("MPL-2.0", "copyleft", ("mpl-2-title",)),
     LicenseRule("MPL-1.1", "copyleft", ("mpl-1.1-title",)),

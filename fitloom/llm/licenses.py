@@ -120,9 +120,8 @@ def _matches(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
     return F.aggregate(F.array(*map(entry, rules)), start, apply).found
 
 
-def _used_up(sequence: str, through: str | None) -> str:
-    """A pattern for the sequence and, if no title comes between, for all up to ``through``."""
-    if through is None:
-        return rf"\Q{sequence}\E"
-    closing = rf"\Q<{through}>\E"
-    return rf"\Q{sequence}\E(?:(?:(?!{closing})<[^>]++(?<!{TITLE})>)*+{closing})?"
+def _used_up(sequence: str, through: Sequence[str]) -> str:
+    """A pattern for the sequence and, if no title comes between, all up to a closing sentence."""
+    closings = (rf"\Q<{name}>\E" for name in through)
+    bodies = (rf"(?:(?!{closing})<[^>]++(?<!{TITLE})>)*+{closing}" for closing in closings)
+    return rf"\Q{sequence}\E(?:{'|'.join(bodies)})?"
