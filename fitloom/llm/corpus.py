@@ -13,7 +13,7 @@ NO_ID = 2**63 - 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``benchmark`` or ``conversations``."""
+    """Scan a table of a corpus folder, such as ``documents``, ``pages`` or ``benchmark``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
