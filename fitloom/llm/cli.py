@@ -13,6 +13,7 @@ from fitloom.llm.packing import assemble_sequences, pack_pieces
 from fitloom.llm.repeats import cut_repeats
 from fitloom.llm.sharding import write_shards
 from fitloom.llm.tokens import token_pieces
+from fitloom.llm.whitening import fit_whitening
 from fitloom.session import build_session
 
 
@@ -37,6 +38,12 @@ def training_sequences(
     return assemble_sequences(pack_pieces(pieces, tokens), tokens, end_id)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int | None) -> DataFrame:
+    """Every embedding in its principal components, each scaled to unit variance."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return fit_whitening(embeddings, components).transform(embeddings)
+
+
 JOBS = {
     "languages": queries.document_languages,
     "licenses": queries.document_licenses,
@@ -44,6 +51,9 @@ JOBS = {
     "toxicity": queries.toxicity_scores,
     "duplicates": queries.near_duplicate_classes,
     "leaks": queries.benchmark_leaks,
+    "extract": queries.page_texts,
+    "audit": queries.source_divergences,
+    "whiten": whitened_vectors,
     "repeats": shortened_texts,
     "chat": chat_texts,
     "pack": training_sequences,
@@ -79,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         option[command](flag, type=int, default=default, help=f"{purpose} (default: {default})")
 
     number("repeats", "--min-bytes", queries.REPEAT_BYTES, "the shortest repeat that is cut")
+    number("whiten", "--components", None, "keep only so many components")
     number("chat", "--segment-turns", None, "start a new row after this many turn numbers")
     option["pack"]("--tokenizer", required=True, help="the JSON file of a tokenizer")
     number("pack", "--tokens", queries.SEQUENCE_TOKENS, "the length of a sequence")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.corpus import read_corpus_table
 from fitloom.llm.decontamination import find_contamination
+from fitloom.llm.divergence import distinctive_terms, pair_divergences
+from fitloom.llm.extraction import extract_main_text, fit_token_weights
 from fitloom.llm.jaccard import jaccard_join
 from fitloom.llm.language import fit_language_identifier
 from fitloom.llm.licenses import scan_licenses
@@ -12,12 +14,16 @@ from fitloom.llm.packing import pack_pieces
 from fitloom.llm.quality import judge_quality
 from fitloom.llm.repeats import cut_repeats
 from fitloom.llm.sharding import shuffle_into_shards
+from fitloom.llm.term_profiles import profile_sources
 from fitloom.llm.tokens import token_pieces, tokenizer_file
 from fitloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from fitloom.llm.whitening import fit_whitening
 
 TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 0
 REPEAT_BYTES = 400
 SHARDS = 24
+# Embeddings are put on a grid of whole numbers, with so many steps to a unit and 0 at the origin.
+COMPONENTS, GRID_STEPS, GRID_ORIGIN = 16, 64, 1_000_000
 
 TEXT_COUNTS_SQL = r"""
 WITH texts AS (
@@ -48,6 +54,41 @@ SELECT doc_id, len(words) AS n_words,
 FROM parts LEFT JOIN covered USING (row_id)
 """
 
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source, translate(coalesce(text, ''),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), used AS MATERIALIZED (
+    SELECT row_id, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 5)
+        // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+    FROM used GROUP BY lang, term HAVING count(DISTINCT row_id) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), rated AS MATERIALIZED (
+    SELECT lang, source, term, q, count(row_id) AS n, 1 + 1000000000::HUGEINT * (count(row_id) + 5)
+        // sum(count(row_id) + 5) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN used USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), differences AS (
+    SELECT lang, a.source, b.source AS item, abs(a.p - b.p) AS f
+    FROM rated a JOIN rated b USING (lang, term)
+    UNION ALL SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, sum(f)::BIGINT AS value
+    FROM differences WHERE source <> item GROUP BY lang, source, item
+    UNION ALL SELECT lang, source, 'term', term, (p - q)::BIGINT FROM rated WHERE n > 0 AND p > q
+)
+SELECT *,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
@@ -129,6 +170,55 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, "score", predicted)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights learned from pages that mark their article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_token_weights(pages.select("html")))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that it overuses."""
+    profiles = profile_sources(read_corpus_table(spark, data_dir, "documents"))
+
+    def part(name: str, rows: DataFrame, item: str, value: str) -> DataFrame:
+        columns = F.lit(name).alias("part"), F.col(item).alias("item"), F.col(value).alias("value")
+        return rows.select("lang", "source", *columns, "rank")
+
+    pairs = part("pair", pair_divergences(profiles), "other", "distance")
+    return pairs.unionByName(part("term", distinctive_terms(profiles), "term", "excess"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, after it is put on a grid.
+
+    ``deviation`` is the squared distance from the mean times n squared, exact, and null if it does
+    not fit 64 bits. An entry too large for the grid drops its row, like one that is not finite.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(steps) < 2.0**63, F.try_add(F.floor(steps), F.lit(GRID_ORIGIN)))
+
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    whitening = fit_whitening(points, COMPONENTS)
+    n = F.lit(whitening.n).cast("long")
+    sums = F.lit([str(total) for total in whitening.sums]).try_cast("array<long>")
+    offsets = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    points = points.withColumn("deviation", F.aggregate(squares, F.lit(0).cast("long"), F.try_add))
+    rows = whitening.transform(points, keep=["vec_id", "deviation"])
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a row is held out, by the checksum of its id. One without an id never is."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
