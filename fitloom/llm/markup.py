@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby
 from typing import NamedTuple
 
 # In the marked article and beside it; in the densest prose of a page without one and around it;
@@ -136,12 +136,12 @@ class Page:
 
         zones = [BESIDE if marked else AROUND] * len(elements)
         for n, element in enumerate(elements):
-            if cluttered[n]:
-                zones[n] = INSET if zones[element.parent] in (ARTICLE, CORE, INSET) else CLUTTER
-            elif n == article or zones[element.parent] == ARTICLE:
+            if n == article or zones[element.parent] == ARTICLE:
                 zones[n] = ARTICLE
             elif element.container in cores:
                 zones[n] = CORE
+        for n, element in compress(enumerate(elements), cluttered):
+            zones[n] = INSET if zones[element.parent] in (ARTICLE, CORE, INSET) else CLUTTER
         return [BESIDE if n == article and not text else zones[n] for n, _, text, _ in self.tokens]
 
     def kinds(self, zones: list[str]) -> list[Kind]:
