@@ -4,4 +4,7 @@ Operators take documents as a DataFrame with an integer ``doc_id`` and a string
 docstring says otherwise, a null text counts as empty, ids may be null or repeated, and an empty
 table gives an empty result. Other columns may have any names: an operator that adds columns
 replaces those of the same name, and leaves the rest as they are.
+
+A text of any length is processed whole. Tasks work on chunks of bounded size, and a text that is
+longer makes a chunk of its own, for which a Python worker needs up to about 50 times its bytes.
 """

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.chunks import runs_of
-from fitloom.llm.storage import stored
+from fitloom.llm.storage import stored, temporary_results
 from fitloom.operators.columns import unfold
 from fitloom.sources.small import Shipped, collect_at_most
 
@@ -30,7 +30,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
     """Add ``shard``, from 0, and ``slot``, the row's place in it, gapless from 0.
 
     Row counts of shards are at most one apart. Values play no part, so nulls and repeated rows are
-    placed like any others. The same seed and the same input partitions give the same result.
+    placed like any others, as are texts of any length, which never leave the JVM. The same seed and
+    the same input partitions give the same result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -55,13 +56,16 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
     ).otherwise(_even_start(total // shards, cells, cell))
     at_random = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "serial"), "serial")
     added = {"shard": shard.cast("int"), "slot": rows_before + F.row_number().over(at_random) - 1}
-    return unfold(numbered.withColumn("cell", cell_of("serial")), "row", added)
+    # Hashing would leave some tasks without a cell, and give others several.
+    dealt = numbered.withColumn("cell", cell_of("serial")).repartitionById(len(received), "cell")
+    return unfold(dealt, "row", added)
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 42) -> None:
     """Write a new folder with one subfolder per shard. Each file is in the order of its slots."""
-    placed = shuffle_into_shards(rows, shards, seed)
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    with temporary_results(rows.sparkSession):
+        placed = shuffle_into_shards(rows, shards, seed)
+        placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import itertools
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,13 @@ from fitloom.sources.shared import resolve, scratch_folder, shared_root
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_temporary_store: ContextVar[Store | None] = ContextVar("temporary_store", default=None)
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The table, computed once. Its files stay until the application ends."""
+    """The table, computed once. Its files stay until ``temporary_results`` or Spark ends."""
+    if store := _temporary_store.get():
+        return store(df)
     path = f"{shared_root(df.sparkSession).rstrip('/')}/result-{uuid.uuid4().hex}"
     table = _write(df, path)
     files, own_folder = resolve(df.sparkSession, path)
@@ -32,8 +36,19 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda df: _write(df, f"{folder}/{next(numbers)}")
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Free what operators have stored when the block ends. Write their results within it."""
+    with scratch_tables(spark) as store:
+        outer = _temporary_store.set(store)
+        try:
+            yield
+        finally:
+            _temporary_store.reset(outer)
+
+
 def join_summary(
-    rows: DataFrame, summary: DataFrame, key: str, store: Store, how: str = "inner"
+    rows: DataFrame, summary: DataFrame, key: str | list[str], store: Store, how: str = "inner"
 ) -> DataFrame:
     """Join rows to an aggregate by their ``key``, of which one value may hold much of them.
 

@@ -20,7 +20,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     "key row start size anchor piece digest node tile words lines score spans kept serial cell "
     "part rank level stratum toxic quality count whole spare gram text_hash entries segment a.b "
-    "term shard number block vector label documents"
+    "term crowd number block vector label documents"
 ).split()
 
 
