@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also where they were reworded.
 
-Documents are read as overlapping passages in a latent semantic space. Passages near a part of an
+Documents are read as overlapping passages in one latent semantic space. Passages near a part of an
 item are candidates, and a common subsequence and the item's answer confirm them. The text is never
-shuffled. The benchmark travels to it, in blocks of bounded size, each with a space of its own.
+shuffled: it is scanned to count terms, to sample passages and to search. The items travel to it,
+and only beyond ``BLOCK_SECTIONS``, which bounds a broadcast, is the search run again for more.
 """
 
 from collections.abc import Iterator
@@ -12,33 +13,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.llm.benchmark_items import Sections, item_sections, section_parts
 from fitloom.llm.chunks import chunks
 from fitloom.llm.corpus import KEY_TYPE, doc_id, keyed_rows, readable, row_key, without
 from fitloom.llm.latent import fit_latent_space
-from fitloom.llm.leak_search import Items, LeakIndex, Search
+from fitloom.llm.leak_search import LeakIndex, Search
 from fitloom.llm.storage import scratch_tables, stored
 from fitloom.sources.small import Shipped, small_table
 
-BLOCK_BYTES = 1 << 18
-# Items are dealt to blocks by hash. Only a giant item can make one this many times too large.
-_MAX_OVERRUN = 8
+# A section takes at most 2.5 KB in an index of the usual rank.
+BLOCK_SECTIONS = 1 << 15
+
 _LEAKS = f"key {KEY_TYPE}, item_id long, cosine double, overlap double, answer_found boolean"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    search: Search = Search(),
+    block_sections: int = BLOCK_SECTIONS,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``contaminated``, and the ``item_ids`` found in it.
 
     ``overlap``, ``answer_found`` and ``cosine`` are those of the closest item, or null.
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; an item without an answer has
-    its last four words as one. Of an item of over 64 words, any section of about that length is
-    enough. Case and punctuation do not count. Null and empty texts, on either side, match nothing.
-    Repeated items count once, and one without an id is found but not listed.
+    its last four words as one. Case and punctuation do not count.
+
+    Items and documents may have any length. Of an item of over 64 words, any section of about that
+    length is enough. One of under 8 needs all its words in a row and its answer near them, and has
+    no cosine. Null and empty texts, on either side, match nothing. Repeated items count once, and
+    one without an id is found but not listed. Repeated documents each get their row.
     """
     closest = F.max(F.struct("overlap", "answer_found", "cosine")).alias("closest")
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    leaks = _leaks(docs, benchmark, search, block_bytes).groupBy("key").agg(item_ids, closest)
+    leaks = _leaks(docs, benchmark, search, block_sections).groupBy("key").agg(item_ids, closest)
     return (
         docs.select(row_key(), doc_id())
         .join(leaks, "key", "left")
@@ -55,58 +63,41 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` finds no item."""
-    return without(keyed_rows(docs), _leaks(docs, benchmark, search, BLOCK_BYTES))
+    return without(keyed_rows(docs), _leaks(docs, benchmark, search, BLOCK_SECTIONS))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search, block_bytes: int) -> DataFrame:
+def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search, block_sections: int) -> DataFrame:
     spark, texts = docs.sparkSession, docs.select(row_key(), readable())
-    found = [small_table(spark, [], _LEAKS)]
     with scratch_tables(spark) as store:
-        for block in _blocks(store(_distinct_items(benchmark)), block_bytes):
-            ids, own, answers = (block[name].combine_chunks() for name in block.column_names)
-            items = Items.of(own, answers, search.min_words)
-            if not len(items.parts):
-                continue
-            space = fit_latent_space(
-                texts.select("text"),
-                items.vocabulary,
-                items.parts,
-                search.rank,
-                search.sample_passages,
-                search.seed,
-            )
-            index = Shipped(spark, (LeakIndex(items, space, search), ids))
+        sections, found = store(item_sections(benchmark)), []
+        if not (n_blocks := -(-sections.count() // block_sections)):
+            return small_table(spark, [], _LEAKS)
+        settings = search.rank, search.sample_passages, search.seed
+        space = fit_latent_space(texts.select("text"), section_parts(sections), *settings)
+        for block in _blocks(sections, n_blocks):
+            index = Shipped(spark, LeakIndex.of(block, space, search))
             found.append(store(texts.mapInArrow(partial(_find, index), _LEAKS)))
             index.destroy()
         return stored(reduce(DataFrame.unionByName, found))
 
 
-def _distinct_items(benchmark: DataFrame) -> DataFrame:
-    answer = readable("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
-    return benchmark.select(F.col("item_id").cast("long"), readable(), answer).distinct()
-
-
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    size = F.sum(F.octet_length("text") + F.octet_length("answer") + 8)
-    total = items.agg(size).first()[0] or 0
-    block = F.pmod(F.xxhash64(*items.columns), F.lit(total // block_bytes + 1))
-    for number, n_bytes in sorted(items.groupBy(block).agg(size).collect()):
-        if n_bytes > _MAX_OVERRUN * block_bytes:
-            raise ValueError(f"benchmark items of {n_bytes:,} bytes need a larger block_bytes")
-        ordered = [(name, "ascending") for name in items.columns]
-        yield items.where(block == number).toArrow().sort_by(ordered)
+def _blocks(sections: DataFrame, count: int) -> Iterator[Sections]:
+    hashed = sections.withColumn("hash", F.xxhash64(*sections.columns))
+    for number in range(count):
+        rows = hashed.where(F.pmod("hash", F.lit(count)) == number).toArrow()
+        if len(rows):
+            yield Sections.of(pa.concat_batches(rows.sort_by("hash").to_batches()))
 
 
-def _find(shared: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, item_ids = shared.value
+def _find(index: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        if leaks := list(index.find(chunk["text"])):
-            texts, items, cosines, overlaps, answered = map(list, zip(*leaks))
+        if leaks := list(index.value.find(chunk["text"])):
+            texts, sections, cosines, overlaps, answered = map(list, zip(*leaks))
             yield pa.record_batch(
                 {
                     "key": chunk["key"].take(texts),
-                    "item_id": item_ids.take(items),
-                    "cosine": cosines,
+                    "item_id": index.value.sections.item_ids.take(sections),
+                    "cosine": pa.array(cosines, pa.float64()),
                     "overlap": overlaps,
                     "answer_found": answered,
                 }

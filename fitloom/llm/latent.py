@@ -6,11 +6,10 @@ stays on the executors. Each step multiplies a thin basis by AᵀA there, and on
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -23,107 +22,93 @@ from fitloom.llm.words import split_words
 # A passage is two strides long, and one begins at every stride.
 STRIDE = 16
 PASSAGE = 2 * STRIDE
+# Words are hashed to so many terms, which fixes the size of a space. One more term fills up short
+# passages and weighs nothing. It stands for the word hash 0.
+PADDING = 1 << 14
+PASSAGES = "terms array<int>"
 
-_HASHED_TERMS = 8192
 _OVERSAMPLING, _POWER_STEPS = 10, 1
-_PASSAGES_PER_TASK, _TERMS_PER_BAND = 10_000, 1024
-_PASSAGES = "terms array<int>, weight double"
+_PASSAGES_PER_TASK, _TERMS_PER_BAND, _ROWS_IN_CACHE = 12_000, 1024, 256
 _BANDS = "band long, sums binary"
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The columns of the passage matrix: one for each of ``words``, and hashed ones for all others.
-
-    One more number, ``padding``, fills the passages at the end of a text and weighs nothing.
-    """
-
-    words: np.ndarray
-
-    @property
-    def padding(self) -> int:
-        return len(self.words) + _HASHED_TERMS
-
-    def terms(self, hashes: np.ndarray) -> np.ndarray:
-        own = self._index.get_indexer(hashes).astype(np.int32)
-        return np.where(own >= 0, own, len(self.words) + (hashes % _HASHED_TERMS).astype(np.int32))
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.words)
-
-
 class Strides(NamedTuple):
-    """Texts as rows of ``STRIDE`` terms, at least two rows each; ``offsets`` divide the rows."""
+    """Texts as rows of ``STRIDE`` word hashes, at least two each; ``offsets`` divide the rows."""
 
-    terms: np.ndarray
+    words: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, vocabulary: Vocabulary) -> "Strides":
+    def of(cls, texts: pa.Array) -> "Strides":
         words = split_words(texts)
         lengths = np.diff(words.offsets)
         offsets = offsets_of(np.maximum(-(-lengths // STRIDE), 2) * (lengths > 0))
-        terms = np.full(offsets[-1] * STRIDE, vocabulary.padding, np.int32)
-        terms[ranges(offsets[:-1] * STRIDE, lengths)] = vocabulary.terms(words.hashes)
-        return cls(terms.reshape(-1, STRIDE), offsets)
+        padded = np.zeros(offsets[-1] * STRIDE, np.uint64)
+        padded[ranges(offsets[:-1] * STRIDE, lengths)] = words.hashes
+        return cls(padded.reshape(-1, STRIDE), offsets)
 
     def opens_passage(self) -> np.ndarray:
         """Whether each row but the last makes a passage with the next."""
         return np.diff(owners_of(self.offsets)) == 0
 
     def passages(self) -> np.ndarray:
-        return np.hstack([self.terms[:-1], self.terms[1:]])[self.opens_passage()]
+        terms = terms_of(self.words)
+        return np.hstack([terms[:-1], terms[1:]])[self.opens_passage()]
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``loadings`` has the latent vector of each term, weighted by its ``idf``."""
+    """``loadings`` has the latent vector of each term, which is as long as its ``idf``."""
 
-    vocabulary: Vocabulary
     idf: np.ndarray
     loadings: np.ndarray
 
+    @classmethod
+    def of(cls, idf: np.ndarray, vectors: np.ndarray) -> "LatentSpace":
+        """Left at their own lengths, the vectors of common words would drown out all others."""
+        lengths = np.linalg.norm(vectors, axis=1).clip(min=1e-12)
+        return cls(idf, np.ascontiguousarray(vectors * (idf / lengths)[:, None], np.float32))
+
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The latent vector of each row of terms. Vectors of parts add up to that of the whole."""
         return _sum_rows(self.loadings, terms)
 
 
+def terms_of(words: np.ndarray) -> np.ndarray:
+    return np.where(words == 0, PADDING, words & (PADDING - 1)).astype(np.int32)
+
+
+def passage_rows(terms: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``PASSAGE`` terms, in the form of ``PASSAGES``."""
+    offsets = np.arange(len(terms) + 1) * PASSAGE
+    return pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, terms.ravel())})
+
+
 def fit_latent_space(
-    texts: DataFrame,
-    vocabulary: Vocabulary,
-    queries: np.ndarray,
-    rank: int,
-    sample_passages: int,
-    seed: int,
+    texts: DataFrame, queries: DataFrame, rank: int, sample_passages: int, seed: int
 ) -> LatentSpace:
-    """The space of the passages of ``texts`` together with ``queries``, rows of terms as well.
+    """The space of the passages of ``texts`` together with ``queries``, which are ``PASSAGES``.
 
     Term frequencies come from all passages. The SVD takes about ``sample_passages`` of them, and
     the queries with the same weight in all, so that the space can tell the queries apart.
     """
-    spark = texts.sparkSession
-    counts = texts.mapInArrow(partial(_count_passages, vocabulary), "term long, n long")
+    counts = texts.mapInArrow(_count_passages, "term long, n long")
     counts = counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(vocabulary.padding + 1)
+    frequencies = np.zeros(PADDING + 1)
     frequencies[counts["term"].to_numpy()] = counts["n"].to_numpy()
-    total = frequencies[vocabulary.padding]
+    total = frequencies[PADDING]
     idf = (np.log((total + 1) / (frequencies + 1)) + 1).astype(np.float32)
-    idf[vocabulary.padding] = 0
+    idf[PADDING] = 0
 
-    sampled = max(1, min(total, sample_passages))
+    sampled, n_queries = max(1, min(total, sample_passages)), max(1, queries.count())
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**40)) / 2**40
     chosen = texts.select("text").where(draw < sampled / max(total, 1)).distinct()
-    weights = np.full(len(queries), sampled / len(queries))
-    own = spark.createDataFrame(pa.table({"terms": list(queries), "weight": weights}), _PASSAGES)
-    rows = chosen.mapInArrow(partial(_list_passages, vocabulary), _PASSAGES).unionByName(own)
-    with scratch_tables(spark) as store:
-        rows = store(rows.repartition(int(sampled + len(queries)) // _PASSAGES_PER_TASK + 1))
-        values, vectors = randomized_svd(rows, idf, rank, seed)
-    # Dividing by the singular values keeps common words from making all passages look alike. The
-    # weight of one query is added, or directions far weaker than a query's would drown it out.
-    loadings = vectors * idf[:, None] / np.sqrt(values**2 / weights[0] + 1)
-    return LatentSpace(vocabulary, idf, np.ascontiguousarray(loadings, np.float32))
+    rows = chosen.mapInArrow(_list_passages, PASSAGES).withColumn("weight", F.lit(1.0))
+    rows = rows.unionByName(queries.withColumn("weight", F.lit(sampled / n_queries)))
+    with scratch_tables(texts.sparkSession) as store:
+        rows = store(rows.repartition(int(sampled + n_queries) // _PASSAGES_PER_TASK + 1))
+        _, vectors = randomized_svd(rows, idf, rank, seed)
+    return LatentSpace.of(idf, vectors)
 
 
 def randomized_svd(
@@ -174,30 +159,26 @@ def _add_band(parts: pa.Table) -> pa.Table:
     return pa.table({"band": parts["band"][:1], "sums": [total.tobytes()]})
 
 
-def _count_passages(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many passages have each term. The padding stands for all of them."""
-    counts = np.zeros(vocabulary.padding + 1, np.int64)
+    counts = np.zeros(PADDING + 1, np.int64)
     for chunk in chunks(batches):
-        passages = np.sort(Strides.of(chunk["text"], vocabulary).passages(), axis=1)
+        passages = np.sort(Strides.of(chunk["text"]).passages(), axis=1)
         distinct = passages[np.diff(passages, axis=1, prepend=np.int32(-1)) != 0]
         counts[:-1] += np.bincount(distinct, minlength=len(counts))[:-1]
         counts[-1] += len(passages)
     yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
-def _list_passages(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        passages = Strides.of(chunk["text"], vocabulary).passages()
-        terms = pa.ListArray.from_arrays(np.arange(len(passages) + 1) * PASSAGE, passages.ravel())
-        yield pa.record_batch({"terms": terms, "weight": np.ones(len(passages))})
+        yield passage_rows(Strides.of(chunk["text"]).passages())
 
 
 def _sum_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(rows), table.shape[1]), table.dtype)
-    for one_of_each in rows.T:
-        sums += table.take(one_of_each, axis=0)
+    for first in range(0, len(rows), _ROWS_IN_CACHE):
+        some = slice(first, first + _ROWS_IN_CACHE)
+        for one_of_each in rows[some].T:
+            sums[some] += table.take(one_of_each, axis=0)
     return sums

@@ -7,177 +7,191 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from fitloom.llm.chunks import offsets_of, owners_of, ranges, runs_of
-from fitloom.llm.latent import PASSAGE, STRIDE, LatentSpace, Strides, Vocabulary
-from fitloom.llm.words import split_words
+from fitloom.llm.benchmark_items import REWORDABLE_WORDS, Sections
+from fitloom.llm.cells import Cells
+from fitloom.llm.chunks import offsets_of, ranges, runs_of
+from fitloom.llm.hashing import span_hashes
+from fitloom.llm.latent import PASSAGE, STRIDE, LatentSpace, Strides, terms_of
 
-# An item without an answer is taken as a text to complete: these last words are its answer.
-_CLOSING_WORDS = 4
-# A longer item is searched for in sections, so that a leak of only some of it counts too.
-_SECTION_WORDS = 2 * PASSAGE
-_PASSAGES_AT_ONCE, _WORDS_AT_ONCE = 512, 1 << 18
+_PASSAGES_AT_ONCE, _COSINES_AT_ONCE, _WORDS_AT_ONCE = 8192, 1 << 18, 1 << 18
+# How many words may lie between a short item and its answer, such as the wrong choices.
+_ANSWER_DISTANCE = 2 * PASSAGE
 
 
 @dataclass(frozen=True)
 class Search:
     """How passages are retrieved, and what makes one a leak.
 
-    A passage is a candidate for a part of an item if their latent vectors have ``min_cosine``, and
-    the passage's reaches ``min_reach`` of the way along the part's. Then the overlap is measured:
-    the share of the item, by IDF, in its heaviest common subsequence with the words around the
-    passage. A leak needs ``min_overlap``, or ``min_answered_overlap`` and the item's answer.
+    The space has ``rank`` dimensions and is fitted on about ``sample_passages`` passages. The parts
+    of all items are filed in its cells, of which a passage ``probes`` the nearest.
 
-    The space has ``rank`` dimensions and is fitted on about ``sample_passages`` passages. Items of
-    fewer than ``min_words`` words would be found anywhere by chance, so they never match.
+    A passage is a candidate for a part if their latent vectors have ``min_cosine``, and the
+    passage's reaches ``min_reach`` of the way along the part's. Then the overlap is measured: the
+    share of the item, by IDF, in its heaviest common subsequence with the words around the
+    passage. A leak needs ``min_overlap``, or ``min_answered_overlap`` and the item's answer.
     """
 
     rank: int = 192
     sample_passages: int = 40_000
+    probes: int = 24
     min_cosine: float = 0.3
     min_reach: float = 0.25
     min_overlap: float = 0.6
     min_answered_overlap: float = 0.45
-    min_words: int = 8
     seed: int = 42
 
 
 class Leak(NamedTuple):
     text: int
-    item: int
-    cosine: float
+    section: int
+    cosine: float | None
     overlap: float
     answer_found: bool
 
 
-@dataclass(frozen=True)
-class Items:
-    """Benchmark items as terms with offsets, and cut evenly into parts that fit a passage.
-
-    Each section of a long text is an item here, and ``sources`` has the number of its text.
-    """
-
-    vocabulary: Vocabulary
-    terms: np.ndarray
-    offsets: np.ndarray
-    sources: np.ndarray
-    answers: list[np.ndarray]
-    parts: np.ndarray
-    part_items: np.ndarray
-    part_starts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, answers: pa.Array, min_words: int) -> "Items":
-        words, said = split_words(texts), split_words(answers)
-        vocabulary = Vocabulary(np.union1d(words.hashes, said.hashes))
-        sources, _, lengths = _cut_evenly(np.diff(words.offsets), _SECTION_WORDS)
-        terms, offsets = vocabulary.terms(words.hashes), offsets_of(lengths)
-        given = np.split(vocabulary.terms(said.hashes), said.offsets[1:-1])
-        answers = [
-            given[source] if len(given[source]) else item[-_CLOSING_WORDS:]
-            for source, item in zip(sources, np.split(terms, offsets[1:-1]))
-        ]
-
-        items, starts, sizes = _cut_evenly(lengths * (lengths >= min_words), PASSAGE)
-        parts = np.full((len(items), PASSAGE), vocabulary.padding, np.int32)
-        parts[np.arange(PASSAGE) < sizes[:, None]] = terms[ranges(offsets[items] + starts, sizes)]
-        return cls(vocabulary, terms, offsets, sources, answers, parts, items, starts)
-
-
 class Candidates(NamedTuple):
-    """Where an item may be: ``[start, stop)`` among the flattened terms of a chunk's strides."""
+    """Where a section may be among a chunk's padded words, and the ``end`` of the text there."""
 
     text: np.ndarray
-    item: np.ndarray
+    section: np.ndarray
     cosine: np.ndarray
     start: np.ndarray
     stop: np.ndarray
+    end: np.ndarray
 
     def take(self, which) -> "Candidates":
         return Candidates(*(values[which] for values in self))
 
+    def by_text_and_section(self) -> Iterator["Candidates"]:
+        ordered = self.take(np.lexsort([self.section, self.text]))
+        return (ordered.take(slice(*run)) for run in runs_of(ordered.text << 32 | ordered.section))
+
 
 @dataclass(frozen=True)
 class LeakIndex:
-    items: Items
+    """The ``directions`` and ``norms`` of the latent vectors of the sections' parts, in cells."""
+
+    sections: Sections
     space: LatentSpace
     search: Search
+    directions: np.ndarray
+    norms: np.ndarray
+    cells: Cells
 
-    def find(self, texts: pa.Array) -> Iterator[Leak]:
-        """The best evidence for each text and each item that has leaked into it."""
-        strides = Strides.of(texts, self.items.vocabulary)
-        terms = strides.terms.ravel()
-        found = self._worth_aligning(self._candidates(strides), terms)
-        found = found.take(np.lexsort([found.item, found.text]))
-        for start, stop in runs_of(found.text * len(self.items.answers) + found.item):
-            yield from self._align(found.take(slice(start, stop)), terms)
+    @classmethod
+    def of(cls, sections: Sections, space: LatentSpace, search: Search) -> "LeakIndex":
+        vectors = space.project(sections.parts.terms)
+        norms = np.linalg.norm(vectors, axis=1).clip(min=1e-9)
+        vectors /= norms[:, None]
+        cells = Cells.of(vectors, search.probes, search.seed)
+        return cls(sections, space, search, vectors, norms, cells)
 
-    @cached_property
-    def _parts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The directions of the parts' latent vectors as columns, and their lengths."""
-        vectors = self.space.project(self.items.parts)
-        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-        return np.ascontiguousarray(vectors.T / lengths), lengths
-
-    def _candidates(self, strides: Strides) -> Candidates:
-        directions, lengths = self._parts
-        opens, hits = strides.opens_passage(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    def find(self, texts: pa.Array) -> Iterator[Leak]:
+        """The best evidence for each text and each section that has leaked into it."""
+        strides = Strides.of(texts)
+        words = strides.words.ravel()
+        for found in self._worth_aligning(self.candidates(strides), words).by_text_and_section():
+            yield from self._align(found, words)
+        for found in self._quotations(strides).by_text_and_section():
+            if self._answered(found, words).any():
+                yield Leak(found.text[0], found.section[0], None, 1.0, True)
+
+    def candidates(self, strides: Strides) -> Candidates:
+        terms, opens = terms_of(strides.words), strides.opens_passage()
+        hits = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for first in range(0, len(opens), _PASSAGES_AT_ONCE):
-            halves = self.space.project(strides.terms[first : first + _PASSAGES_AT_ONCE + 1])
-            vectors = halves[:-1] + halves[1:]
-            along = vectors @ directions
-            far_enough = np.flatnonzero(along >= self.search.min_reach * lengths)
-            rows, parts = np.divmod(far_enough, len(lengths))
-            norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(min=1e-9)
-            cosines = along[rows, parts] / norms[rows]
-            near = (cosines >= self.search.min_cosine) & opens[first + rows]
-            hits.append((first + rows[near], parts[near], cosines[near]))
+            halves = self.space.project(terms[first : first + _PASSAGES_AT_ONCE + 1])
+            for rows, parts, cosines in self._near(halves[:-1] + halves[1:]):
+                hits.append((first + rows, parts, cosines))
         rows, parts, cosines = map(np.concatenate, zip(*hits))
 
-        # The whole item is looked for around the passage, with room to have grown by half.
-        texts = np.searchsorted(strides.offsets, rows, "right") - 1
-        items, before = self.items.part_items[parts], self.items.part_starts[parts]
-        after = np.diff(self.items.offsets)[items] - before
-        text_starts = strides.offsets * STRIDE
-        starts = np.maximum((rows - 1) * STRIDE - before * 3 // 2, text_starts[texts])
-        stops = np.minimum((rows + 2) * STRIDE + after * 3 // 2, text_starts[texts + 1])
-        return Candidates(texts, items, cosines, starts, stops)
-
-    def _worth_aligning(self, found: Candidates, terms: np.ndarray) -> Candidates:
-        """Those where enough of the item's words occur in any order, which bounds the overlap."""
-        places = np.flatnonzero(terms < len(self.items.vocabulary.words))
-        postings = np.append(np.sort(terms[places].astype(np.int64) << 32 | places), 2**62)
-        lengths, bounds = np.diff(self.items.offsets)[found.item], np.empty(len(found.item))
+        # The whole section is looked for around the passage, with room to have grown by half.
+        sections, before = self.sections.parts.sections[parts], self.sections.parts.starts[parts]
+        after = self.sections.lengths[sections] - before
+        reach = STRIDE + before * 3 // 2, PASSAGE + after * 3 // 2
+        return _around(strides, rows * STRIDE, *reach, sections, cosines).take(opens[rows])
+
+    def _near(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The vectors and parts that are close enough, and their cosines."""
+        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(min=1e-9)
+        for visitors, parts in self.cells.meetings(vectors):
+            step = _COSINES_AT_ONCE // max(len(parts), 1) + 1
+            for first in range(0, len(visitors), step):
+                rows = visitors[first : first + step]
+                along = vectors[rows] @ self.directions[parts].T
+                far_enough = np.flatnonzero(along >= self.search.min_reach * self.norms[parts])
+                row, part = np.divmod(far_enough, len(parts))
+                cosines = along[row, part] / norms[rows[row]]
+                near = cosines >= self.search.min_cosine
+                yield rows[row[near]], parts[part[near]], cosines[near]
+
+    def _worth_aligning(self, found: Candidates, words: np.ndarray) -> Candidates:
+        """Those where enough of the item's terms occur in any order, which bounds the overlap."""
+        postings = terms_of(words).astype(np.int64) << 32 | np.arange(len(words))
+        postings = np.append(np.sort(postings), 2**62)
+        lengths, bounds = self.sections.lengths[found.section], np.empty(len(found.section))
         for first, last in runs_of(np.cumsum(lengths) // _WORDS_AT_ONCE):
             some, counts = found.take(slice(first, last)), lengths[first:last]
-            words = self.items.terms[ranges(self.items.offsets[some.item], counts)].astype(np.int64)
-            nearest = postings[np.searchsorted(postings, words << 32 | some.start.repeat(counts))]
-            occurs, idf = nearest < (words << 32 | some.stop.repeat(counts)), self.space.idf[words]
+            own = self.sections.words[ranges(self.sections.offsets[some.section], counts)]
+            terms = terms_of(own).astype(np.int64)
+            nearest = postings[np.searchsorted(postings, terms << 32 | some.start.repeat(counts))]
+            occurs, idf = nearest < (terms << 32 | some.stop.repeat(counts)), self.space.idf[terms]
             shared, whole = np.add.reduceat([idf * occurs, idf], offsets_of(counts)[:-1], axis=1)
             bounds[first:last] = shared / whole
         least = min(self.search.min_overlap, self.search.min_answered_overlap)
         return found.take(bounds >= least - 1e-4)
 
-    def _align(self, found: Candidates, terms: np.ndarray) -> Iterator[Leak]:
-        """Check the candidates of one text for one item."""
-        item, best = found.item[0], None
-        words = self.items.terms[self.items.offsets[item] : self.items.offsets[item + 1]]
-        answer = self.items.answers[item]
-        width = max((found.stop - found.start).max(), len(answer))
-        for first, last in runs_of(np.arange(len(found.item)) * width // _WORDS_AT_ONCE):
+    def _align(self, found: Candidates, words: np.ndarray) -> Iterator[Leak]:
+        """Check the candidates of one text for one section."""
+        section, width = found.section[0], (found.stop - found.start).max()
+        own = self.sections.words[slice(*self.sections.offsets[section : section + 2])]
+        overlaps = np.empty(len(found.start))
+        for first, last in runs_of(np.arange(len(overlaps)) * width // _WORDS_AT_ONCE):
             some = found.take(slice(first, last))
             places = some.start[:, None] + np.arange(width)
-            regions = np.where(places < some.stop[:, None], terms.take(places, mode="clip"), -1)
-            overlaps = common_share(words, self.space.idf[words], regions)
-            answered = (sliding_window_view(regions, len(answer), axis=1) == answer).all(2).any(1)
-            needed = np.where(answered, self.search.min_answered_overlap, self.search.min_overlap)
-            for row in np.flatnonzero(overlaps >= np.minimum(needed, self.search.min_overlap)):
-                best = max(best or (), (overlaps[row], answered[row], some.cosine[row]))
-        if best:
-            overlap, answer_found, cosine = best
-            source, cosine = self.items.sources[item], min(float(cosine), 1.0)
-            yield Leak(found.text[0], source, cosine, overlap, bool(answer_found))
+            regions = np.where(places < some.stop[:, None], words.take(places, mode="clip"), 0)
+            overlaps[first:last] = common_share(own, self.space.idf[terms_of(own)], regions)
+        answered = self._answered(found, words)
+        leaked = answered & (overlaps >= self.search.min_answered_overlap)
+        leaked |= overlaps >= self.search.min_overlap
+        if leaked.any():
+            evidence = (values[leaked].tolist() for values in (overlaps, answered, found.cosine))
+            overlap, answer_found, cosine = max(zip(*evidence))
+            yield Leak(found.text[0], section, min(cosine, 1.0), overlap, answer_found)
+
+    def _answered(self, found: Candidates, words: np.ndarray) -> np.ndarray:
+        """For the candidates of one text and one section, whether its answer begins in each."""
+        section = found.section[0]
+        length = self.sections.answer_words[section]
+        starts = np.arange(found.start.min(), min(found.stop.max(), found.end[0] - length + 1))
+        hashes = span_hashes(words, starts, starts + length)
+        answers = starts[hashes == self.sections.answer_hashes[section]]
+        return np.searchsorted(answers, found.stop) > np.searchsorted(answers, found.start)
+
+    def _quotations(self, strides: Strides) -> Candidates:
+        """Wherever all words of a short item follow each other."""
+        words, hits = strides.words.ravel(), [(np.empty(0, int), np.empty(0, int))]
+        short, hashes, openings = self._short_items
+        possible = np.flatnonzero(np.isin(terms_of(words), openings, kind="table"))
+        for length in np.unique(self.sections.lengths[short]):
+            starts = possible[possible + length <= len(words)]
+            wanted = span_hashes(words, starts, starts + length)
+            first, last = (np.searchsorted(hashes, wanted, side) for side in ("left", "right"))
+            hits.append((starts.repeat(last - first), short[ranges(first, last - first)]))
+        starts, sections = map(np.concatenate, zip(*hits))
+        lengths = self.sections.lengths[sections]
+        reach = _ANSWER_DISTANCE, lengths + _ANSWER_DISTANCE
+        found = _around(strides, starts, *reach, sections, np.ones(len(starts)))
+        return found.take(starts + lengths <= found.end)
+
+    @cached_property
+    def _short_items(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Their numbers and hashes, sorted by the latter, and the terms that they begin with."""
+        short = np.flatnonzero(self.sections.lengths < REWORDABLE_WORDS)
+        words, offsets = self.sections.words, self.sections.offsets
+        hashes = span_hashes(words, offsets[short], offsets[short + 1])
+        return short[np.argsort(hashes)], np.sort(hashes), terms_of(words[offsets[short]])
 
 
 def common_share(words: np.ndarray, weights: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -191,9 +205,11 @@ def common_share(words: np.ndarray, weights: np.ndarray, regions: np.ndarray) ->
     return best[:, -1] / whole
 
 
-def _cut_evenly(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The fewest parts of like size for each of the lengths: their owners, starts and sizes."""
-    counts = -(-lengths // longest)
-    owners, nth = owners_of(offsets_of(counts)), ranges(0, counts)
-    starts, stops = (lengths[owners] * n // counts[owners] for n in (nth, nth + 1))
-    return owners, starts, stops - starts
+def _around(
+    strides: Strides, places: np.ndarray, before, after, sections: np.ndarray, cosines: np.ndarray
+) -> Candidates:
+    """So many words before and after each place, as far as its text goes."""
+    edges = strides.offsets * STRIDE
+    texts = np.searchsorted(edges, places, "right") - 1
+    starts, ends = np.maximum(places - before, edges[texts]), edges[texts + 1]
+    return Candidates(texts, sections, cosines, starts, np.minimum(places + after, ends), ends)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fitloom.llm.cells import Cells
 from fitloom.llm.decontamination import drop_contaminated, find_contamination
 from fitloom.llm.latent import randomized_svd
 from fitloom.llm.leak_search import Search, common_share
@@ -77,6 +78,7 @@ def test_answers_order_and_odd_rows_in_several_blocks(spark):
         (4, None, None),
         (5, "", "yes"),
         (6, "too short to tell", None),
+        (7, "Who wrote the novel Grey Fjord?", "Ulla Storvik"),
     ]
     cases = [
         (question, [1]),
@@ -89,7 +91,12 @@ def test_answers_order_and_odd_rows_in_several_blocks(spark):
         (within(7, " ".join(essay.split()[100:190])), [2]),
         (f"{plain} {prose('long', 150_000)} {question}", [1, 3]),
         (within(6, prose("nameless", 20)), []),
-        ("too short to tell", None),
+        ("Too short, to tell", [6]),
+        ("too short to ever tell", None),
+        (f"{prose(8, 29)} too short to", None),
+        ("tell", None),
+        (within(8, "Who wrote the novel Grey Fjord? Answer: Ulla Storvik"), [7]),
+        (within(9, "Who wrote the novel Grey Fjord? Nobody knows."), None),
         ("", None),
         (None, None),
     ]
@@ -98,7 +105,7 @@ def test_answers_order_and_odd_rows_in_several_blocks(spark):
         documents(spark, [(doc_id, text) for doc_id, (text, _) in rows]),
         table(spark, items, f"{ITEMS}, answer string"),
         Search(rank=32),
-        block_bytes=2_000,
+        block_sections=4,
     ).collect()
     expected = [(doc_id, ids is not None, ids or []) for doc_id, (_, ids) in rows]
     assert sorted((row[:3] for row in found), key=repr) == sorted(expected, key=repr)
@@ -106,6 +113,47 @@ def test_answers_order_and_odd_rows_in_several_blocks(spark):
     assert evidence[1] == (1.0, False) and evidence[2] == (pytest.approx(0.5, abs=0.05), True)
 
 
+def test_a_large_benchmark_takes_no_more_scans_and_keeps_its_recall(spark):
+    items = [prose(f"item {n}", 12 + n % 50) for n in range(14_000)]
+    reworded = [edited(items[n], len(items[n].split()) * (n % 4) // 10, n) for n in range(200)]
+    texts = [within(n, passage) for n, passage in enumerate(reworded)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def overlap(n: int) -> float:
+        words, others = items[n].split(), texts[n].split()
+        return by_hand.heaviest_common_subsequence(words, others, lambda _: 1 / len(words))
+
+    docs = documents(spark, enumerate(texts)).select("doc_id", "text")
+    docs = docs.mapInArrow(counted, docs.schema)
+    wanted = [n for n in range(200) if overlap(n) > 0.7]
+    for n_items in (200, 14_000):
+        rows_read.value = 0
+        found = by_id(find_contamination(docs, table(spark, enumerate(items[:n_items]), ITEMS)))
+        assert rows_read.value == 4 * len(texts)
+        assert np.mean([found[n].item_ids == [n] for n in wanted]) >= 0.9
+
+
+def test_a_vector_meets_few_members_of_the_cells_and_nearly_always_its_own():
+    draw = np.random.default_rng(0)
+    directions, noise = draw.normal(size=(2, 20_000, 192)).astype(np.float32) / 192**0.5
+    meetings = Cells.of(directions, probes=24, seed=0).meetings((directions + noise)[:1_000])
+    met, own = zip(*((len(a) * len(b), np.intersect1d(a, b)) for a, b in meetings))
+    assert sum(met) < 0.2 * 20_000 * 1_000 and len(set(np.concatenate(own))) >= 900
+
+
+def test_an_item_of_three_megabytes(spark):
+    book = prose("book", 380_000)
+    docs = documents(spark, [(1, within(1, book[2_000_000:2_001_200])), (2, within(2, ""))])
+    found = find_contamination(docs, table(spark, [(7, book)], ITEMS), Search(rank=96))
+    assert len(book) > 3_000_000
+    assert_rows(found.select("doc_id", "item_ids"), [(1, [7]), (2, [])])
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "text")]), table(spark, [(1, prose(0, 20))], ITEMS)
     assert drop_contaminated(docs, table(spark, [], ITEMS)).collect() == docs.collect()
