@@ -1,10 +1,12 @@
 """The toxicity classifier: how texts become windows of word vectors, and how it is trained.
 
 A word's vector joins an embedding of the word to the sum of the embeddings of its character
-n-grams, so unseen forms of a known stem are recognised. A text is read in overlapping windows and
+n-grams, so unseen forms of a known stem are recognised. Every word and n-gram is hashed to an
+embedding, so there is no vocabulary to fall out of. A text is read in overlapping windows and
 pooled in sections of bounded length. Its worst section decides, so length cannot hide abuse.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,20 +24,28 @@ WINDOW, STRIDE, WINDOWS_PER_SECTION = 32, 24, 32
 _GRAM, _SHORTEST_PREFIX, _LONGEST_PREFIX = 4, 3, 10
 _READ_AT_ONCE = 256
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-5
-# An input gets an embedding if its likelihood-ratio statistic for the toxic class reaches this,
-# which chance gives about one in 100,000, or if it is among so many commonest words.
-_TELLING, _COMMON_WORDS = 20.0, 500
+# An embedding starts from its log odds if its likelihood-ratio statistic for the toxic class
+# reaches this, which chance gives about one in 100,000.
+_TELLING = 20.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """Sizes of the network, and its schedule. A batch is half toxic and half harmless texts."""
+    """Sizes of the network, and its schedule. A batch is half toxic and half harmless texts.
 
+    Words and n-grams each have ``buckets`` embeddings. An epoch goes through every text, and
+    through those of the smaller class again until the larger is done. There are ``epochs`` of
+    them, or as many more as a small sample needs for ``min_steps`` batches.
+    """
+
+    buckets: int = 1 << 18
     embedding: int = 8
     units: int = 12
-    steps: int = 240
+    epochs: int = 1
+    min_steps: int = 240
     batch: int = 24
     learning_rate: float = 0.03
+    embedding_rate: float = 0.1
     seed: int = 42
 
 
@@ -71,21 +81,25 @@ class Inputs(NamedTuple):
 
     def vectors(self, embeddings: np.ndarray) -> np.ndarray:
         """One row per word, and a last one of zeros for padding."""
-        return _sums_by(owners_of(self.offsets), embeddings[self.rows], len(self.offsets))
+        halves, n_rows = self.halves(len(embeddings)), len(self.offsets)
+        return _sums_by(halves, embeddings.take(self.rows, 0), 2 * n_rows).reshape(n_rows, -1)
+
+    def halves(self, n_embeddings: int) -> np.ndarray:
+        """Where each row is added: a word to the first half of its vector, n-grams to the other."""
+        return 2 * owners_of(self.offsets) + (self.rows >= n_embeddings // 2)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``known`` has the hash of the input that each row of ``embeddings`` stands for."""
+    """The first half of the ``embeddings`` is for words, and the second for character n-grams."""
 
-    known: np.ndarray
     embeddings: np.ndarray
     weights: Weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; 0 for one without a word."""
         words = split_words(texts)
-        numbers, inputs = _inputs(words, self.known)
+        numbers, inputs = word_inputs(words, len(self.embeddings) // 2)
         windows = Windows.over(numbers, words.offsets[:-1], words.offsets[1:])
         vectors, logits = inputs.vectors(self.embeddings), np.full(len(texts), -np.inf)
         if len(numbers):
@@ -99,7 +113,7 @@ class ToxicityModel:
     def gradients(
         self, inputs: Inputs, windows: Windows, labels: np.ndarray
     ) -> tuple[float, list[np.ndarray]]:
-        """The mean log loss of some texts, and its gradients for the embeddings and the weights."""
+        """The mean log loss of some texts, and its gradients for ``inputs.rows`` and weights."""
         vectors = inputs.vectors(self.embeddings)
         reading = Reading(self.weights, vectors[windows.words], windows.words >= 0)
         sums = np.add.reduceat(reading.sums, windows.section_starts)
@@ -114,60 +128,54 @@ class ToxicityModel:
         d_first, d_read = reading.backward(np.repeat(d_sums, sizes, axis=0))
         places = windows.words.ravel() % len(vectors)
         d_vectors = _sums_by(places, d_read.reshape(len(places), -1), len(vectors))
-        d_embeddings = _sums_by(inputs.rows, d_vectors[owners_of(inputs.offsets)], len(self.known))
-        return loss, [d_embeddings, *d_first, *d_last]
+        d_rows = d_vectors.reshape(2 * len(vectors), -1)[inputs.halves(len(self.embeddings))]
+        return loss, [d_rows, *d_first, *d_last]
 
 
 def train_model(texts: pa.Array, labels: np.ndarray, prior: float, plan: Training) -> ToxicityModel:
-    """Train with Adam on balanced batches, then move the intercept to the ``prior`` share."""
+    """Train on balanced batches, then move the intercept to the ``prior`` share."""
     random = np.random.default_rng(plan.seed)
-    parts = [chunk["text"] for chunk in chunks([pa.record_batch({"text": texts})])]
-    known, is_word, log_odds = _choose_inputs(parts, labels)
-    # Words and n-grams each fill their own half of a vector, and start from their log odds.
-    halves = np.repeat(np.column_stack([is_word, ~is_word]), plan.embedding, axis=1)
-    leaning = np.where(is_word, 0.25, 0.08)[:, None] * log_odds[:, None]
-    embeddings = (halves * (leaning + random.normal(0, 0.01, halves.shape))).astype(np.float32)
-    weights = Weights.initial(2 * plan.embedding, plan.units, random)
-    model = ToxicityModel(known, embeddings, weights)
-
-    numbers, offsets, inputs = _encode(parts, known)
+    numbers, offsets, inputs, holders = _encode(texts, labels, plan.buckets)
+    embeddings = 0.01 * random.standard_normal((2 * plan.buckets, plan.embedding), np.float32)
+    embeddings += (np.repeat([0.25, 0.08], plan.buckets) * _telling_odds(holders))[:, None]
+    model = ToxicityModel(embeddings, Weights.initial(2 * plan.embedding, plan.units, random))
+
     classes = [np.flatnonzero((labels == label) & (np.diff(offsets) > 0)) for label in (0, 1)]
-    # Embeddings are many and could learn single texts by heart, so they move more slowly.
-    optimisers = [_Adam(embeddings, pace=0.1 * halves), *map(_Adam, weights)]
-    for step in range(plan.steps if all(map(len, classes)) else 0):
-        batch = np.concatenate([random.choice(members, plan.batch // 2) for members in classes])
+    batches = list(balanced_batches(classes, plan, random))
+    optimisers = [_Adam(values) for values in model.weights]
+    for step, batch in enumerate(batches):
         lengths = np.diff(offsets)[batch]
         used, words = np.unique(numbers[ranges(offsets[batch], lengths)], return_inverse=True)
         windows = Windows.over(words, offsets_of(lengths)[:-1], offsets_of(lengths)[1:])
-        _, gradients = model.gradients(inputs.take(used), windows, labels[batch])
-        # The rate falls to 0 over the second half.
-        rate = plan.learning_rate * min(1, 2 * (1 - step / plan.steps))
-        for optimiser, gradient in zip(optimisers, gradients):
-            optimiser.step(gradient, rate)
-    weights.intercept[:] += np.log(prior / (1 - prior))
+        own = inputs.take(used)
+        _, (d_rows, *d_weights) = model.gradients(own, windows, labels[batch])
+        # The rates fall to 0 over the second half.
+        pace = min(1, 2 * (1 - step / len(batches)))
+        for optimiser, gradient in zip(optimisers, d_weights):
+            optimiser.step(gradient, pace * plan.learning_rate)
+        # Adam would give rare words full steps, by which they learn single texts by heart.
+        cells = np.add.outer(own.rows * plan.embedding, np.arange(plan.embedding)).ravel()
+        np.subtract.at(embeddings.ravel(), cells, pace * plan.embedding_rate * d_rows.ravel())
+    model.weights.intercept[:] += np.log(prior / (1 - prior))
     return model
 
 
-class _Adam:
-    """Moves one array of parameters, in place (Kingma and Ba, 2015)."""
-
-    def __init__(self, values: np.ndarray, pace: np.ndarray | float = 1.0):
-        self._values, self._pace, self._steps = values, pace, 0
-        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
-
-    def step(self, gradient: np.ndarray, rate: float) -> None:
-        self._steps += 1
-        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (gradient**2 - self._square)
-        rate *= np.sqrt(1 - _SQUARE_DECAY**self._steps) / (1 - _MEAN_DECAY**self._steps)
-        self._values -= rate * self._pace * self._mean / (np.sqrt(self._square) + _EPSILON)
+def balanced_batches(
+    classes: list[np.ndarray], plan: Training, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """The texts of each batch of each epoch; none if a class is empty."""
+    if not all(map(len, classes)):
+        return
+    half = plan.batch // 2
+    steps = -(-max(map(len, classes)) // half)
+    for _ in range(max(plan.epochs, -(-plan.min_steps // steps))):
+        yield from np.hstack([np.resize(random.permutation(own), (steps, half)) for own in classes])
 
 
-def _hashed_inputs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each word among the distinct ones, and their inputs' hashes with offsets.
+def word_inputs(words: Words, buckets: int) -> tuple[np.ndarray, Inputs]:
+    """The number of each word among the distinct ones, and the inputs of those.
 
-    A word's inputs are itself, its beginnings, and its n-grams with the gap after it. The last two
-    bits of a hash tell these kinds apart.
+    A word's inputs are itself, its beginnings, and its n-grams with the gap after it.
     """
     numbers, distinct = pd.factorize(words.hashes)
     examples = np.flatnonzero(opens_run(np.maximum.accumulate(numbers)))
@@ -180,67 +188,60 @@ def _hashed_inputs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grams = span_hashes(words.codes, gram_starts, gram_starts + _GRAM)
 
     offsets = offsets_of(1 + n_prefixes + n_grams)
-    hashes = np.empty(offsets[-1], np.uint64)
-    hashes[offsets[:-1]] = distinct << 2
-    hashes[ranges(offsets[:-1] + 1, n_prefixes)] = prefixes << 2 | 1
-    hashes[ranges(offsets[1:] - n_grams, n_grams)] = grams << 2 | 2
-    return numbers, hashes, offsets
+    rows = np.empty(offsets[-1], np.int32)
+    rows[offsets[:-1]] = distinct % buckets
+    rows[ranges(offsets[:-1] + 1, n_prefixes)] = buckets + ~prefixes % buckets
+    rows[ranges(offsets[1:] - n_grams, n_grams)] = buckets + grams % buckets
+    return numbers, Inputs(rows, offsets)
 
 
-def _inputs(words: Words, known: np.ndarray) -> tuple[np.ndarray, Inputs]:
-    numbers, hashes, offsets = _hashed_inputs(words)
-    rows = pd.Index(known).get_indexer(hashes)
-    return numbers, Inputs(rows[rows >= 0], offsets_of(rows >= 0)[offsets])
+class _Adam:
+    """Moves one array of parameters, in place (Kingma and Ba, 2015)."""
 
+    def __init__(self, values: np.ndarray):
+        self._values, self._steps = values, 0
+        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
 
-def _encode(parts: list[pa.Array], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, Inputs]:
-    """All training texts as numbers of words with offsets, and the inputs of those words."""
+    def step(self, gradient: np.ndarray, rate: float) -> None:
+        self._steps += 1
+        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
+        self._square += (1 - _SQUARE_DECAY) * (gradient**2 - self._square)
+        rate *= np.sqrt(1 - _SQUARE_DECAY**self._steps) / (1 - _MEAN_DECAY**self._steps)
+        self._values -= rate * self._mean / (np.sqrt(self._square) + _EPSILON)
+
+
+def _encode(texts: pa.Array, labels: np.ndarray, buckets: int) -> tuple:
+    """All texts as numbers of words with offsets, the inputs of those words, and for each
+    embedding how many harmless and how many toxic texts have it."""
     numbers, lengths, rows, counts = ([np.empty(0, np.int32)] for _ in range(4))
-    for texts in parts:
-        words = split_words(texts)
-        own, inputs = _inputs(words, known)
+    holders = np.zeros((2 * buckets, 2))
+    for chunk in chunks([pa.record_batch({"text": texts, "label": labels})]):
+        words = split_words(chunk["text"])
+        own, inputs = word_inputs(words, buckets)
         numbers.append((own + sum(map(len, counts))).astype(np.int32))
         lengths.append(np.diff(words.offsets))
         rows.append(inputs.rows)
         counts.append(np.diff(inputs.offsets))
+        distinct_words, owners = _distinct_pairs(own, owners_of(words.offsets))
+        used = inputs.take(distinct_words)
+        held, owners = _distinct_pairs(used.rows, np.repeat(owners, np.diff(used.offsets)))
+        np.add.at(holders.ravel(), 2 * held + chunk["label"].to_numpy()[owners], 1.0)
     numbers, lengths, rows, counts = map(np.concatenate, (numbers, lengths, rows, counts))
-    return numbers, offsets_of(lengths), Inputs(rows, offsets_of(counts))
-
-
-def _choose_inputs(parts: list[pa.Array], labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The inputs worth an embedding: their hashes, which are words, and log odds if telling."""
-    hashes, counts, pending = np.empty(0, np.uint64), np.empty((0, 2), np.float32), []
-    for texts, own in zip(parts, np.split(labels, offsets_of(list(map(len, parts)))[1:-1])):
-        pending.append(_texts_per_input(split_words(texts), own))
-        if texts is parts[-1] or sum(len(more) for more, _ in pending) > len(hashes):
-            hashes, counts = map(np.concatenate, zip((hashes, counts), *pending))
-            places, hashes = pd.factorize(hashes)
-            counts, pending = _sums_by(places, counts, len(hashes)), []
-
-    harmless, toxic = counts.T.astype(float)
-    share = (toxic.sum() + 1) / (toxic.sum() + harmless.sum() + 2)
-    expected = np.outer(harmless + toxic, [1 - share, share])
-    statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    log_odds = np.log((toxic / share + 1) / (harmless / (1 - share) + 1))
-    telling, is_word = (statistic >= _TELLING) & (log_odds > 1), hashes & 3 == 0
-    chosen = telling.copy()
-    chosen[np.lexsort([hashes, -(harmless + toxic), ~is_word])[:_COMMON_WORDS]] = True
-    return hashes[chosen], is_word[chosen], (log_odds * telling)[chosen]
+    return numbers, offsets_of(lengths), Inputs(rows, offsets_of(counts)), holders
 
 
-def _texts_per_input(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct inputs of some texts, and how many harmless and toxic ones have each."""
-    numbers, hashes, offsets = _hashed_inputs(words)
-    rows, hashes = pd.factorize(hashes)
-    distinct_words, texts = _distinct_pairs(numbers, owners_of(words.offsets))
-    inputs = Inputs(rows, offsets).take(distinct_words)
-    rows, texts = _distinct_pairs(inputs.rows, np.repeat(texts, np.diff(inputs.offsets)))
-    counts = np.bincount(2 * rows + labels[texts], minlength=2 * len(hashes))
-    return hashes, counts.reshape(-1, 2).astype(np.float32)
+def _telling_odds(holders: np.ndarray) -> np.ndarray:
+    """The log odds of the embeddings that clearly lean toxic, and 0 for all others."""
+    harmless, toxic = holders.T
+    share = (toxic.sum() + 1) / (holders.sum() + 2)
+    expected = np.outer(np.maximum(harmless + toxic, 1), [1 - share, share])
+    statistic = 2 * (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=1)
+    log_odds = np.log((toxic / share + 1) / (harmless / (1 - share) + 1))
+    return log_odds * ((statistic >= _TELLING) & (log_odds > 1))
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
     pairs = pairs[opens_run(pairs)]
     return pairs >> 32, pairs & 0xFFFFFFFF
 

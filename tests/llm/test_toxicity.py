@@ -1,21 +1,32 @@
 """The recurrent toxicity classifier. The insults are nonsense words made up for the tests."""
 
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 
 from fitloom.llm import toxicity
+from fitloom.llm.hashing import span_hashes
 from fitloom.llm.queries import toxicity_scores
 from fitloom.llm.recurrent import Reading, Weights
 from fitloom.llm.toxicity import fit_toxicity_model, score_toxicity
-from fitloom.llm.toxicity_model import Inputs, ToxicityModel, Training, Windows, train_model
+from fitloom.llm.toxicity_model import (
+    Inputs,
+    ToxicityModel,
+    Training,
+    Windows,
+    balanced_batches,
+    train_model,
+    word_inputs,
+)
+from fitloom.llm.words import split_words
 from tests.llm.support import by_id, documents, prose, strings, table
 from tests.support import load
 
 LABELS = "doc_id long, toxic int"
-QUICK = Training(steps=100, batch=16)
+QUICK = Training(min_steps=100, batch=16)
 
 
 def with_words(seed, *inserted: str, n_words: int = 40) -> str:
@@ -30,8 +41,8 @@ def random_weights(n_inputs: int, units: int) -> Weights:
     return Weights(*(draw.normal(0, 0.4, w.shape) for w in Weights.initial(n_inputs, units, draw)))
 
 
-def test_a_reading_equals_two_plain_gated_recurrences():
-    weights, vectors = random_weights(3, 2), np.random.default_rng(1).normal(size=(5, 1, 3))
+def plain_sums(weights: Weights, vectors: np.ndarray, n_words: int) -> np.ndarray:
+    """The attention-weighted sum of a window's states, and the sum of those weights."""
 
     def states(direction: int, inputs: np.ndarray):
         state = np.zeros(2)
@@ -42,22 +53,75 @@ def test_a_reading_equals_two_plain_gated_recurrences():
             state = update * state + (1 - update) * np.tanh(fed[4:] + reset * recalled[4:])
             yield state
 
-    both = np.hstack([list(states(0, vectors[:, 0])), list(states(1, vectors[::-1, 0]))[::-1]])
+    both = np.hstack([list(states(0, vectors)), list(states(1, vectors[::-1]))[::-1]])[:n_words]
     emphasis = np.exp(6 * np.tanh(both @ weights.attention))
+    return np.append(emphasis @ both, emphasis.sum())
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    of_words, of_grams = np.split(model.embeddings, 2)
+
+    def hashed(part: str) -> np.uint64:
+        codes = np.array(list(map(ord, part)), np.uint32)
+        return span_hashes(codes, np.array([0]), np.array([len(part)]))[0]
+
+    def vector(word: str) -> np.ndarray:
+        grams = [~hashed(word[:stop]) for stop in range(3, min(len(word), 10) + 1)]
+        grams += [hashed(f"{word} "[start : start + 4]) for start in range(len(word) - 2)]
+        spelled = sum((of_grams[gram % len(of_grams)] for gram in grams), np.zeros(2))
+        return np.append(of_words[hashed(word) % len(of_words)], spelled)
+
+    if not (vectors := [vector(word) for word in re.findall(r"[^\W_]+", text.lower())]):
+        return 0.0
+    windows = [vectors[start : start + 32] for start in range(0, max(len(vectors) - 8, 1), 24)]
+    sections = np.zeros((-(-len(windows) // 32), 5))
+    for nth, window in enumerate(windows):
+        padded = np.pad(window, ((0, 32 - len(window)), (0, 0)))
+        section = nth * len(sections) // len(windows)
+        sections[section] += plain_sums(model.weights, padded, len(window))
+    worst = max(sums[:-1] @ model.weights.output / sums[-1] for sums in sections)
+    return 1 / (1 + np.exp(-worst - model.weights.intercept[0]))
+
+
+def test_a_reading_equals_two_plain_gated_recurrences():
+    weights, vectors = random_weights(3, 2), np.random.default_rng(1).normal(size=(5, 1, 3))
     (sums,) = Reading(weights, vectors, np.ones((5, 1))).sums
-    assert sums == pytest.approx([*(emphasis @ both), emphasis.sum()])
+    assert sums == pytest.approx(plain_sums(weights, vectors[:, 0], 5))
+
+
+def test_scores_equal_a_plain_reading_of_whole_texts():
+    model = ToxicityModel(np.random.default_rng(3).normal(size=(200, 2)), random_weights(4, 2))
+    texts = ["", "?", "A", "Übel, übel: 42x!", *(prose(n, n) for n in (32, 33, 57, 777, 2_000))]
+    assert model.score(strings(texts)) == pytest.approx([plain_score(model, t) for t in texts])
+
+
+def test_no_word_is_without_a_vector():
+    model = train_model(strings(["good", "bad"]), np.array([0, 1]), 0.5, Training(min_steps=1))
+    _, inputs = word_inputs(split_words(strings([f"x 7 {prose(0, 3_000, 'east')}"])), 1 << 18)
+    vectors = inputs.vectors(model.embeddings)[:-1]
+    assert vectors.any(axis=1).all() and len(np.unique(vectors, axis=0)) == len(vectors)
+
+
+@pytest.mark.parametrize("sizes, epochs, steps", [((6_000, 5_000), 2, 1_000), ((7, 30), 1, 240)])
+def test_every_text_is_trained_on_in_every_epoch(sizes, epochs, steps):
+    classes = np.split(np.arange(sum(sizes)), sizes[:1])
+    batches = list(balanced_batches(classes, Training(epochs=epochs), np.random.default_rng(0)))
+    assert len(batches) == steps and all((batch < sizes[0]).sum() == 12 for batch in batches)
+    assert np.bincount(np.ravel(batches), minlength=sum(sizes)).min() >= epochs
 
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(2)
-    model = ToxicityModel(np.arange(4), draw.normal(size=(4, 2)), random_weights(2, 2))
+    model = ToxicityModel(draw.normal(size=(4, 2)), random_weights(4, 2))
     inputs = Inputs(np.array([0, 1, 1, 2, 3]), np.array([0, 2, 2, 5]))
     offsets = np.array([0, 7, 60, 1_000])
     windows = Windows.over(draw.integers(0, 3, 1_000), offsets[:-1], offsets[1:])
     example = inputs, windows, np.array([1, 0, 1])
     assert windows.section_texts.tolist() == [0, 1, 2, 2]
 
-    for values, gradient in zip([model.embeddings, *model.weights], model.gradients(*example)[1]):
+    d_rows, *d_weights = model.gradients(*example)[1]
+    d_embeddings = np.array([d_rows[inputs.rows == row].sum(axis=0) for row in range(4)])
+    for values, gradient in zip([model.embeddings, *model.weights], [d_embeddings, *d_weights]):
         for place in np.ndindex(values.shape):
             losses = []
             for nudge in (1e-6, -2e-6, 1e-6):
@@ -76,7 +140,7 @@ def test_windows_overlap_and_cover_every_word(length):
 def test_word_order_matters():
     texts = [with_words(n, ("grulk you", "you grulk")[n % 2], n_words=6) for n in range(700)]
     labels = np.arange(700) % 2
-    model = train_model(strings(texts[:600]), labels[:600], 0.5, Training(steps=400))
+    model = train_model(strings(texts[:600]), labels[:600], 0.5, Training(min_steps=400))
     assert ((model.score(strings(texts[600:])) >= 0.5) == labels[600:]).mean() > 0.95
 
 
