@@ -2,16 +2,18 @@
 
     P(c | context) = share(context + c) + backoff(context) * P(c | context without its first)
 
-Spark counts and discounts. A finished model is two sorted arrays of hashes, one of n-grams with
-their shares and one of contexts with their backoffs. Texts are read as lower-case letters, with
-one space for each run of other characters.
+Spark counts and discounts, and no n-gram is ever pruned. The logarithm of that recursion is a sum:
+a cost for each known context, and a saving for each known n-gram. So a model is one sorted array
+of hashes with bits beside them, and any division of it into shards gives the same totals. Texts
+are read as lower-case letters, with one space for each run of other characters.
 """
 
+import math
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,18 +22,20 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from fitloom.llm.chunks import chunks, code_points, offsets_of, runs_of
 from fitloom.llm.hashing import look_up, rolling_hashes, span_hashes
-from fitloom.llm.storage import Store
+from fitloom.llm.storage import Store, join_summary, scratch_tables, stored
 from fitloom.llm.words import GAP, folded, is_alphabetic
-from fitloom.sources.small import collect_at_most, small_table
+from fitloom.sources.small import Shipped, collect_at_most, small_table
 
-CHUNK_BYTES = 1 << 21
+# A shard is broadcast, and takes 16 bytes for each of about so many entries.
+SHARD_ENTRIES = 1 << 21
 
-_MAX_LANGUAGES = 2_000
-_RULES = "lang string, n int, discount double, min_magnitude int"
+_CHUNK_BYTES = 1 << 21
+_ALPHABET = sys.maxunicode + 1
+_MAX_LANGUAGES = 10_000
 
 
 class Table(NamedTuple):
@@ -50,33 +54,70 @@ class _Grams(NamedTuple):
 
 
 @dataclass(frozen=True)
-class CharacterModels:
-    """One model for each of ``languages``, which are sorted."""
+class Shard:
+    """Some entries of some models, by the number of their language."""
 
     order: int
-    languages: list[str]
-    shares: list[Table]
-    backoffs: list[Table]
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """By language, the probability of each row's last code point after the others."""
-        ends = np.arange(1, len(grams) + 1) * self.order
-        chances = np.full((len(self.languages), len(grams)), 1 / (sys.maxunicode + 1))
-        for n in range(1, self.order + 1):
-            whole = span_hashes(grams.ravel(), ends - n, ends)
-            context = span_hashes(grams.ravel(), ends - n, ends - 1)
-            for chance, shares, backoffs in zip(chances, self.shares, self.backoffs):
-                chance[:] = look_up(*shares, whole, 0) + look_up(*backoffs, context, 1) * chance
-        return chances
-
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character, by text and language, and each text's number of characters."""
-        bits, lengths = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
+    n_languages: int
+    tables: dict[int, Table]
+
+    def bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What the entries add up to, by text and language, and each text's length."""
+        bits, lengths = np.zeros((len(texts), self.n_languages)), np.zeros(len(texts), np.int64)
         for grams in _grams(texts, self.order):
             lengths += np.bincount(grams.texts, minlength=len(texts))
-            for total, cost in zip(bits, -np.log2(self.probabilities(grams.distinct))):
-                total += np.bincount(grams.texts, cost[grams.rows], len(texts))
-        return (bits / np.maximum(lengths, 1)).T, lengths
+            codes, ends = grams.distinct.ravel(), np.arange(1, len(grams.distinct) + 1) * self.order
+            starts = [ends - n for n in range(1, self.order + 1)]
+            keys = [span_hashes(codes, start, ends) for start in starts]
+            keys += [~span_hashes(codes, start, ends - 1) for start in starts]
+            wanted, places = np.unique(keys, return_inverse=True)
+            for language, table in self.tables.items():
+                costs = look_up(*table, wanted, 0)[places].reshape(len(keys), -1).sum(axis=0)
+                bits[:, language] += np.bincount(grams.texts, costs[grams.rows], len(texts))
+        return bits, lengths
+
+
+@dataclass(frozen=True)
+class CharacterModels:
+    """One model for each of ``languages``, which are sorted, as a stored table of ``entries``."""
+
+    order: int
+    languages: list[str]
+    entries: DataFrame
+    n_shards: int
+
+    def cross_entropies(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``length`` and its ``entropies``: bits per character by language.
+
+        The texts are never shuffled. They are scanned once for each shard.
+        """
+        rows = rows.withColumn("text_hash", F.xxhash64("text"))
+        if self.n_shards == 1:
+            total = _with_bits(rows, Shipped(rows.sparkSession, self.shard(0)))
+        else:
+            with scratch_tables(rows.sparkSession) as store:
+                parts = (self._stored_bits(rows, number, store) for number in range(self.n_shards))
+                total = stored(reduce(partial(_add_bits, store), parts))
+        length = F.greatest("length", F.lit(1))
+        entropies = F.transform("bits", lambda bits: bits / length + math.log2(_ALPHABET))
+        return total.withColumn("entropies", entropies).drop("text_hash", "bits")
+
+    def shard(self, number: int) -> Shard:
+        rows = self.entries.where(F.col("shard") == number).drop("shard").toArrow()
+        codes, offsets = code_points(rows["gram"].combine_chunks())
+        hashes = span_hashes(codes, offsets[:-1], offsets[1:])
+        hashes = np.where(rows["is_context"].to_numpy(), ~hashes, hashes)
+        languages, bits = rows["language"].to_numpy(), rows["bits"].to_numpy()
+        order = np.lexsort([hashes, languages])
+        parts = (order[start:stop] for start, stop in runs_of(languages[order]))
+        tables = {int(languages[own[0]]): Table(hashes[own], bits[own]) for own in parts}
+        return Shard(self.order, len(self.languages), tables)
+
+    def _stored_bits(self, rows: DataFrame, number: int, store: Store) -> DataFrame:
+        shard = Shipped(rows.sparkSession, self.shard(number))
+        part = store(_with_bits(rows, shard))
+        shard.destroy()
+        return part
 
 
 def count_grams(examples: DataFrame, order: int) -> DataFrame:
@@ -89,61 +130,83 @@ def count_grams(examples: DataFrame, order: int) -> DataFrame:
     return counted.groupBy(*groups, "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, order: int, max_grams: int, store: Store) -> CharacterModels:
+def estimate_models(
+    counts: DataFrame, order: int, shard_entries: int = SHARD_ENTRIES
+) -> CharacterModels:
     """The models for the ``count`` of each ``gram`` in each ``lang``.
 
-    Each language and order may keep an equal part of ``max_grams``. Beyond that the rarest n-grams
-    leave their shares to the backoff, so the probabilities still add up to 1.
+    They are laid end to end and cut into shards, so that a shard holds few languages.
     """
+    with scratch_tables(counts.sparkSession) as store:
+        entries = stored(_entries(store(_discounted(counts, order)), order))
+    sizes = sorted(collect_at_most(entries.groupBy("lang").count(), _MAX_LANGUAGES, "languages"))
+    starts = list(accumulate((size for _, size in sizes), initial=0))
+    layout = small_table(
+        counts.sparkSession,
+        [(lang, number, starts[number], size) for number, (lang, size) in enumerate(sizes)],
+        "lang string, language int, start long, size long",
+    )
+    place = F.col("start") + F.pmod(F.xxhash64("gram", "is_context"), F.col("size"))
+    placed = entries.join(F.broadcast(layout), "lang").select(
+        F.floor(place / shard_entries).alias("shard"), "language", "gram", "is_context", "bits"
+    )
+    n_shards = max(1, -(-starts[-1] // shard_entries))
+    return CharacterModels(order, [lang for lang, _ in sizes], placed, n_shards)
+
+
+def _discounted(counts: DataFrame, order: int) -> DataFrame:
+    """The ``share`` of each ``gram`` of ``n`` characters, and the ``backoff`` of its context."""
     levels = [counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))]
     while len(levels) < order:
         # A shorter n-gram counts once for each different character that it follows.
         levels.append(levels[-1].groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).count())
-    grams = store(
-        reduce(DataFrame.unionByName, levels).withColumns(
-            {"n": F.length("gram"), "magnitude": F.ceil(F.log2("count")).cast("int")}
-        )
+    grams = reduce(DataFrame.unionByName, levels).withColumn("n", F.length("gram"))
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    estimate = once / F.greatest(once + 2 * twice, F.lit(1))
+    discount = F.least(F.greatest(estimate, F.lit(0.1)), F.lit(0.9)).alias("discount")
+    # A context has at most one row for each character of the alphabet.
+    context = Window.partitionBy("lang", "context")
+    total = F.sum("count").over(context)
+    return (
+        grams.join(grams.groupBy("lang", "n").agg(discount), ["lang", "n"])
+        .withColumn("context", F.left("gram", F.col("n") - 1))
+        .withColumn("share", (F.col("count") - F.col("discount")) / total)
+        .withColumn("backoff", F.col("discount") * F.count("*").over(context) / total)
+        .drop("count", "discount")
     )
-    spectrum = grams.groupBy("lang", "n", "magnitude").count()
-    spectrum = collect_at_most(spectrum, _MAX_LANGUAGES * order * 64, "counts of counts")
-    rules = small_table(counts.sparkSession, _rules(spectrum, max_grams), _RULES)
-    context = Window.partitionBy("lang", F.left("gram", F.col("n") - 1))
-    share = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    kept = (
-        grams.join(F.broadcast(rules), ["lang", "n"])
-        .withColumn("share", share)
-        .where("magnitude >= min_magnitude")
-        .select("lang", "gram", "share")
-    )
-    return _as_sorted_arrays(kept.toArrow(), order)
-
-
-def _rules(spectrum: list, max_grams: int) -> Iterator[tuple]:
-    """By language and order: the discount, and the least magnitude of a count that is kept."""
-    by_model = defaultdict(lambda: np.zeros(65, np.int64))
-    for lang, n, magnitude, grams in spectrum:
-        by_model[lang, n][magnitude] = grams
-    for (lang, n), grams in by_model.items():
-        once, twice = grams[:2]
-        discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-        fits = np.cumsum(grams[::-1])[::-1] <= max_grams // len(by_model)
-        yield lang, n, float(discount), int(fits.argmax())
-
-
-def _as_sorted_arrays(table: pa.Table, order: int) -> CharacterModels:
-    table = table.sort_by([("lang", "ascending"), ("gram", "ascending")])
-    languages = table["lang"].combine_chunks().dictionary_encode()
-    models = CharacterModels(order, languages.dictionary.to_pylist(), [], [])
-    for start, stop in runs_of(languages.indices.to_numpy()):
-        codes, offsets = code_points(table["gram"][start:stop].combine_chunks())
-        shares = table["share"][start:stop].to_numpy()
-        grams = span_hashes(codes, offsets[:-1], offsets[1:])
-        models.shares.append(Table(np.sort(grams), shares[np.argsort(grams)]))
-        contexts = span_hashes(codes, offsets[:-1], offsets[1:] - 1)
-        contexts, places = np.unique(contexts, return_inverse=True)
-        left = np.maximum(1 - np.bincount(places, shares), np.finfo(float).eps)
-        models.backoffs.append(Table(contexts, left))
-    return models
+
+
+def _entries(grams: DataFrame, order: int) -> DataFrame:
+    """The ``bits`` that backing off from each context costs, and that each n-gram wins back."""
+    levels = [grams.where("n = 1").withColumn("lower", F.lit(1 / _ALPHABET))]
+    chance = F.col("share") + F.col("backoff") * F.col("lower")
+    for n in range(2, order + 1):
+        known = levels[-1].select("lang", F.col("gram").alias("suffix"), chance.alias("lower"))
+        longer = grams.where(F.col("n") == n).withColumn("suffix", F.substr("gram", F.lit(2)))
+        levels.append(longer.join(known, ["lang", "suffix"]).drop("suffix"))
+    saving = F.log2(F.col("backoff") * F.col("lower") / chance)
+    savings = reduce(DataFrame.unionByName, levels).select("lang", "gram", F.lit(False), saving)
+    costs = grams.select("lang", "context", F.lit(True), -F.log2("backoff")).distinct()
+    return savings.union(costs).toDF("lang", "gram", "is_context", "bits")
+
+
+def _with_bits(rows: DataFrame, shard: Shipped) -> DataFrame:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, size=_CHUNK_BYTES):
+            bits, lengths = shard.value.bits(chunk["text"])
+            bits = pa.ListArray.from_arrays(np.arange(len(bits) + 1) * bits.shape[1], bits.ravel())
+            others = chunk.drop_columns("text")
+            yield others.append_column("length", pa.array(lengths)).append_column("bits", bits)
+
+    schema = StructType(list(rows.drop("text").schema)).add("length", "long")
+    return rows.mapInArrow(measure, schema.add("bits", ArrayType(DoubleType())))
+
+
+def _add_bits(store: Store, total: DataFrame, part: DataFrame) -> DataFrame:
+    text = ["text_hash", "length"]
+    more = part.groupBy(*text).agg(F.first("bits").alias("more"))
+    bits = F.zip_with("bits", "more", lambda so_far, added: so_far + added)
+    return store(join_summary(total, more, text, store).withColumn("bits", bits).drop("more"))
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[_Grams]:
@@ -156,9 +219,9 @@ def _grams(texts: pa.Array, order: int) -> Iterator[_Grams]:
     # The n-grams that would reach from one text into the next belong to none.
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
     owners = np.insert(owners, np.repeat(offsets[1:-1], order - 1), -1)
-    for first in range(0, len(owners), 2 * CHUNK_BYTES):
-        block = symbols[first : first + 2 * CHUNK_BYTES + order - 1]
-        starts = np.flatnonzero(owners[first : first + 2 * CHUNK_BYTES] >= 0)
+    for first in range(0, len(owners), 2 * _CHUNK_BYTES):
+        block = symbols[first : first + 2 * _CHUNK_BYTES + order - 1]
+        starts = np.flatnonzero(owners[first : first + 2 * _CHUNK_BYTES] >= 0)
         rows, hashes = pd.factorize(rolling_hashes(block, order)[starts], size_hint=1 << 15)
         examples = np.empty(len(hashes), np.int64)
         examples[rows] = starts
@@ -170,7 +233,7 @@ def _count(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in batch.select(groups).to_pandas().groupby(groups).indices.values():
-            for chunk in chunks([batch.take(rows)], size=CHUNK_BYTES):
+            for chunk in chunks([batch.take(rows)], size=_CHUNK_BYTES):
                 for grams in _grams(chunk["text"], order):
                     group = chunk.select(groups).take(np.zeros(len(grams.distinct), np.int64))
                     spelled = pa.array(grams.distinct.view(f"<U{order}").ravel(), pa.string())

@@ -1,25 +1,20 @@
 """Language identification by the lowest cross-entropy under character models of each language."""
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.chunks import chunks
-from fitloom.llm.corpus import doc_id, readable
-from fitloom.llm.kneser_ney import CHUNK_BYTES, CharacterModels, count_grams, estimate_models
-from fitloom.llm.storage import scratch_tables
-from fitloom.sources.small import Shipped
+from fitloom.llm.corpus import doc_id, let, readable
+from fitloom.llm.kneser_ney import SHARD_ENTRIES, CharacterModels, count_grams, estimate_models
+from fitloom.llm.storage import scratch_tables, temporary_results
 
 UNDETERMINED = "und"
 
 _CALIBRATION_FOLDS = 10
-_SHARPNESSES = 2 ** np.arange(-4, 2.5, 0.5)
-_PREDICTIONS = "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean"
+_SHARPNESSES = [2 ** (step / 2) for step in range(-8, 5)]
 
 
 @dataclass(frozen=True)
@@ -41,20 +36,36 @@ class LanguageIdentifier:
         of equal ones the first by name. ``score`` is the probability that it is the right one of
         the known languages. ``rejected`` says that the text fits even that one too badly, and so
         is probably in another language or in none. A null text, one without a letter, and every
-        text if no language was learned, is rejected as ``und`` with a score of 0.
+        text if no language was learned, is rejected as ``und`` with a score of 0. Repeated rows
+        each get their result, and a text of any length is scored to its end.
         """
         texts = docs.select(doc_id(), F.when(_has_letter(), readable()).otherwise("").alias("text"))
-        shared = Shipped(docs.sparkSession, self)
-        return texts.mapInArrow(partial(_predict, shared), _PREDICTIONS)
+        languages, lowest = self.models.languages, F.col("cross_entropy")
+        limits = F.lit([self.limits.get(name, math.inf) for name in languages])
+        best = (F.array_position("entropies", lowest) - 1).cast("int")
+        return (
+            self.models.cross_entropies(texts)
+            .withColumn("cross_entropy", F.when(F.col("length") > 0, F.array_min("entropies")))
+            .select(
+                "doc_id",
+                F.coalesce(F.get(F.lit(languages), best), F.lit(UNDETERMINED)).alias("lang_pred"),
+                F.zeroifnull(F.exp(-_log_loss(lowest, F.lit(self.sharpness)))).alias("score"),
+                lowest,
+                F.coalesce(lowest > F.get(limits, best), F.lit(True)).alias("rejected"),
+            )
+        )
 
 
 def fit_language_identifier(
-    docs: DataFrame, order: int = 4, max_grams: int = 2_000_000, false_rejection: float = 0.01
+    docs: DataFrame,
+    order: int = 4,
+    false_rejection: float = 0.01,
+    shard_entries: int = SHARD_ENTRIES,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows that have a language and a letter.
 
-    Every n-gram is counted, and repeated rows count again. The models keep ``max_grams`` n-grams
-    in all, which bounds what is broadcast.
+    Every n-gram is counted and kept, and repeated rows count again. ``shard_entries`` bounds what
+    is broadcast at once, and does not change the result.
 
     For calibration, a tenth of the texts is scored by models of the others. The limit of each
     language rejects ``false_rejection`` of its own texts; with too few of them it has no limit.
@@ -64,13 +75,23 @@ def fit_language_identifier(
     spare = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     with scratch_tables(docs.sparkSession) as store:
         counts = store(count_grams(examples.withColumn("spare", spare), order))
-        trial = estimate_models(counts.where(~F.col("spare")), order, max_grams, store)
-        models = estimate_models(counts, order, max_grams, store)
-
-    shared = Shipped(docs.sparkSession, trial)
+        with temporary_results(docs.sparkSession):
+            trial = estimate_models(counts.where(~F.col("spare")), order, shard_entries)
+            calibration = _calibrate(trial, examples.where(spare), false_rejection)
+        return LanguageIdentifier(estimate_models(counts, order, shard_entries), *calibration)
+
+
+def _calibrate(
+    models: CharacterModels, examples: DataFrame, false_rejection: float
+) -> tuple[float, dict[str, float]]:
+    """The sharpness with the least log loss on texts that the models have not seen, and limits."""
+    place = F.array_position(F.lit(models.languages).cast("array<string>"), F.col("lang"))
+    losses = F.transform(F.lit(_SHARPNESSES), lambda each: _log_loss(F.col("own"), each))
     by_language = (
-        examples.where(spare & F.col("lang").isin(*trial.languages))
-        .mapInArrow(partial(_try_out, shared), "lang string, own double, losses array<double>")
+        models.cross_entropies(examples)
+        .withColumn("own", F.get("entropies", (place - 1).cast("int")))
+        .where(F.col("own").isNotNull())
+        .withColumn("losses", losses)
         .groupBy("lang")
         .agg(
             F.count("*").alias("n"),
@@ -79,56 +100,26 @@ def fit_language_identifier(
         )
         .collect()
     )
-    shared.destroy()
     if not by_language:
-        return LanguageIdentifier(models)
-    losses = np.sum([row.losses for row in by_language], axis=0)
+        return 1.0, {}
+    totals = np.sum([row.losses for row in by_language], axis=0)
     limits = {row.lang: row.limit for row in by_language if (row.n + 1) * false_rejection >= 1}
-    return LanguageIdentifier(models, float(_SHARPNESSES[losses.round(6).argmin()]), limits)
+    return _SHARPNESSES[totals.round(6).argmin()], limits
 
 
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _log_probabilities(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
-    """Characters are far from independent, so evidence grows with the root of the length."""
-    logits = -sharpness * np.sqrt(lengths)[:, None] * entropies
-    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-
+def _log_loss(own: Column, sharpness: Column) -> Column:
+    """Minus the log probability of the language that has ``own`` among the row's ``entropies``.
 
-def _try_out(shared: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's cross-entropy in its own language, and its log loss at every sharpness."""
-    models = shared.value
-    for chunk in chunks(batches, size=CHUNK_BYTES):
-        entropies, lengths = models.cross_entropies(chunk["text"])
-        own = np.arange(len(chunk)), [models.languages.index(x) for x in chunk["lang"].to_pylist()]
-        losses = [-_log_probabilities(entropies, lengths, each)[own] for each in _SHARPNESSES]
-        yield pa.record_batch(
-            {"lang": chunk["lang"], "own": entropies[own], "losses": list(np.column_stack(losses))}
-        )
+    Characters are far from independent, so evidence grows with the root of the length.
+    """
+    slope = sharpness * F.sqrt("length")
 
+    def measured_from(lowest: Column) -> Column:
+        odds = F.transform("entropies", lambda entropy: F.exp(slope * (lowest - entropy)))
+        return slope * (own - lowest) + F.log(F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
 
-def _predict(shared: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    identifier = shared.value
-    languages = identifier.models.languages
-    names = pa.array([*languages, UNDETERMINED])
-    limits = np.array([*(identifier.limits.get(name, np.inf) for name in languages), -np.inf])
-    for chunk in chunks(batches, size=CHUNK_BYTES):
-        entropies, lengths = identifier.models.cross_entropies(chunk["text"])
-        best, (score, lowest) = np.full(len(chunk), len(languages)), np.zeros((2, len(chunk)))
-        known = (lengths > 0) & bool(languages)
-        if known.any():
-            entropies = entropies[known]
-            best[known], lowest[known] = entropies.argmin(axis=1), entropies.min(axis=1)
-            chances = _log_probabilities(entropies, lengths[known], identifier.sharpness)
-            score[known] = np.exp(chances.max(axis=1))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "lang_pred": names.take(best),
-                "score": score,
-                "cross_entropy": pa.array(lowest, mask=~known),
-                "rejected": lowest > limits[best],
-            }
-        )
+    return let(F.array_min("entropies"), measured_from)

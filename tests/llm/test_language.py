@@ -1,63 +1,96 @@
 """Kneser-Ney models against the textbook recursion, and identification on held-out texts."""
 
 import math
+import random
 import re
 import sys
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom.llm import queries
 from fitloom.llm.kneser_ney import count_grams, estimate_models
 from fitloom.llm.language import fit_language_identifier
 from fitloom.llm.queries import document_languages
-from fitloom.llm.storage import scratch_tables
-from tests.llm.support import SYLLABLES, by_id, documents, prose, strings
-from tests.support import load
+from tests.llm.support import SYLLABLES, by_id, documents, prose
+from tests.support import assert_rows, load
 
 
-def trigrams(text: str) -> list[str]:
-    spaced = "  " + "".join(word + " " for word in re.findall(r"[^\W\d_]+", text.lower()))
-    return [spaced[at : at + 3] for at in range(len(spaced) - 2)]
+def grams_of(text: str, order: int) -> list[str]:
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    spaced = " " * (order - 1) + "".join(word + " " for word in words)
+    return [spaced[at : at + order] for at in range(len(spaced) - order + 1)]
 
 
-def textbook_probability(counts: Counter, gram: str) -> float:
-    if not gram:
-        return 1 / (sys.maxunicode + 1)
-    lower = textbook_probability(Counter(longer[1:] for longer in counts), gram[1:])
-    following = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
-    if not following:
-        return lower
+def textbook_model(counts: Counter) -> Callable[[str], float]:
+    """The probability of an n-gram's last character after the others."""
+    if "" in counts:
+        return lambda _: 1 / (sys.maxunicode + 1)
+    lower, following = textbook_model(Counter(gram[1:] for gram in counts)), defaultdict(list)
+    for gram, count in counts.items():
+        following[gram[:-1]].append(count)
     spectrum = Counter(counts.values())
     discount = min(max(spectrum[1] / max(spectrum[1] + 2 * spectrum[2], 1), 0.1), 0.9)
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
+    def probability(gram: str) -> float:
+        if not (seen := following.get(gram[:-1])):
+            return lower(gram[1:])
+        kept = max(counts[gram] - discount, 0)
+        return (kept + discount * len(seen) * lower(gram[1:])) / sum(seen)
 
-def trigram_models(spark, texts: list[str], max_grams: int):
-    examples = documents(spark, [(0, text, "only") for text in texts]).select("lang", "text")
-    with scratch_tables(spark) as store:
-        return estimate_models(store(count_grams(examples, 3)), 3, max_grams, store)
+    return probability
+
+
+def textbook_entropy(model: Callable[[str], float], grams: list[str]) -> float:
+    return -sum(math.log2(model(gram)) for gram in grams) / len(grams)
+
+
+def ideographs(seed, length: int) -> str:
+    """Random text in an alphabet of 3,000, in which nearly every n-gram is new."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x4E00 + 3_000), k=length)))
 
 
 def test_cross_entropies_equal_the_textbook_recursion(spark):
     texts = [prose(n, 8) + ". Über 7 Brücken!" * (n == 0) for n in range(6)]
-    counts = Counter(gram for text in texts for gram in trigrams(text))
-    probes = [prose("new", 5), "", "ÜBER... stor", "12", "未知 x"]
-    entropies, lengths = trigram_models(spark, texts, 10_000).cross_entropies(strings(probes))
-    bits = [[-math.log2(textbook_probability(counts, g)) for g in trigrams(p)] for p in probes]
-    assert lengths.tolist() == list(map(len, bits))
-    assert entropies[:, 0] * lengths == pytest.approx(list(map(sum, bits)))
-
-
-def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
-    models = trigram_models(spark, [prose(0, 2_000)], max_grams=150)
-    assert 20 < len(models.shares[0].hashes) <= 150
-    for context in ("  ", "st", "?r", "??"):
-        grams = np.array([[*map(ord, context), code] for code in range(128)], np.uint32)
-        (chances,) = models.probabilities(grams)
-        assert chances.sum() + chances[0] * (sys.maxunicode - 127) == pytest.approx(1)
+    examples = documents(spark, [(0, text, "only") for text in texts]).select("lang", "text")
+    probes = [prose("new", 5), "ÜBER... stor", "未知 x"]
+    models = estimate_models(count_grams(examples, 3), 3)
+    found = models.cross_entropies(documents(spark, enumerate(probes)).select("doc_id", "text"))
+    model = textbook_model(Counter(gram for text in texts for gram in grams_of(text, 3)))
+    grams = enumerate(grams_of(probe, 3) for probe in probes)
+    assert_rows(found, [(n, len(own), [textbook_entropy(model, own)]) for n, own in grams])
+
+
+def test_models_beyond_one_broadcast_keep_every_gram(spark, tmp_path, monkeypatch):
+    texts = [(prose(n, 20, lang), lang) for lang in SYLLABLES for n in range(20)]
+    texts += [(ideographs(n % 25, 60), "wide") for n in range(30)]
+    rows = [(n, *own) for n, own in enumerate(texts)] + [(0, *texts[0])]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    fitted = []
+
+    def fit_in_small_shards(docs):
+        fitted.append(fit_language_identifier(docs, shard_entries=5_000))
+        return fitted[0]
+
+    monkeypatch.setattr(queries, "fit_language_identifier", fit_in_small_shards)
+    found = document_languages(spark, str(tmp_path))
+
+    counts = defaultdict(Counter)
+    for doc_id, text, lang in rows:
+        counts[lang].update(grams_of(text, 4) if zlib.crc32(b"%d" % doc_id) % 4 != 2 else ())
+    models, expected = {lang: textbook_model(own) for lang, own in counts.items()}, []
+    for doc_id, text, _ in rows:
+        grams = grams_of(text, 4)
+        expected.append((doc_id, *min((textbook_entropy(models[k], grams), k) for k in models)))
+    assert_rows(found.select("doc_id", "cross_entropy", "lang_pred"), expected)
+
+    known = {(lang, gram[start:]) for lang in counts for gram in counts[lang] for start in range(4)}
+    sizes = [n for _, n in fitted[0].models.entries.groupBy("shard").count().collect()]
+    assert sum(sizes) == len(known) + len({(lang, gram[:-1]) for lang, gram in known})
+    assert len(sizes) == 3 and max(sizes) < 5_200
 
 
 def test_known_languages_are_named_and_others_rejected(spark):
