@@ -34,7 +34,7 @@ def training_sequences(
 ) -> DataFrame:
     """All documents, tokenized and packed into padded sequences."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = token_pieces(docs, tokenizer, tokens, end_id)
+    pieces = token_pieces(docs, tokenizer, tokens, end_id, defuse=True)
     return assemble_sequences(pack_pieces(pieces, tokens), tokens, end_id)
 
 

@@ -35,15 +35,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, defuse: bool = False
+) -> DataFrame:
     """Every document's ids and then ``end_id``, cut after each ``capacity`` of them.
 
     Gives ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the last as little-endian
-    32-bit numbers. A null or empty text is one piece with just ``end_id``, and repeated rows each
-    get their pieces. The strings of special tokens are ordinary text, so no document can forge one.
+    32-bit numbers. A null or empty text is one piece with just ``end_id``, a very long one is
+    tokenized whole into as many pieces as it takes, and repeated rows each get their pieces.
+
+    The ids are the tokenizer's own, so the string of a special token becomes that token. With
+    ``defuse`` it is ordinary text instead, and no document can forge the end of another.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
-    cut = partial(_cut, definition, capacity, end_id)
+    cut = partial(_cut, definition, capacity, end_id, defuse)
     return docs.select(doc_id(), readable()).mapInArrow(cut, _PIECES)
 
 
@@ -55,17 +60,17 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self._specials = [] if tokenizer.encode_special_tokens else [own.content for own in added]
         self._tokenizer, self._model_alone = tokenizer, Tokenizer(tokenizer.model)
         self._by_word = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and all(added.special for added in tokenizer.get_added_tokens_decoder().values())
+            and all(own.special for own in added)
         )
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -73,9 +78,18 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
-        if not self._by_word:
-            each = [_ids(self._tokenizer, [text]) for text in texts.to_pylist()]
-            return np.concatenate(each), offsets_of([len(ids) for ids in each])
+        is_whole = np.full(len(texts), not self._by_word)
+        for special in self._specials:
+            is_whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        if not is_whole.any():
+            return self._encode_by_word(texts)
+        ids, offsets = self._encode_by_word(pc.if_else(is_whole, "", texts))
+        each = np.split(ids, offsets[1:-1])
+        for row in np.flatnonzero(is_whole):
+            each[row] = _ids(self._tokenizer, [texts[row].as_py()])
+        return np.concatenate(each), offsets_of([len(own) for own in each])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
@@ -131,13 +145,20 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _cut(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    definition: Broadcast,
+    capacity: int,
+    end_id: int,
+    defuse: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     # Spark gives a task one core, so the tokenizer must not start a thread for each.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for chunk in chunks(batches, size=_CHUNK_BYTES):
-        encoder = encoder or Encoder(Tokenizer.from_buffer(definition.value))
+        if not encoder:
+            tokenizer = Tokenizer.from_buffer(definition.value)
+            tokenizer.encode_special_tokens = defuse
+            encoder = Encoder(tokenizer)
         ids, offsets = encoder.encode(chunk["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         counts = -(-totals // capacity)

@@ -19,21 +19,22 @@ from tests.support import assert_rows, load
 FRAGMENTS = [*"aZ7'.-é中😀 \n\t\r\x1c\x85\xa0 　", "'s", "'ll", " the", "<|endoftext|>"]
 
 
-def load_tokenizer(name: str = TOKENIZER) -> Tokenizer:
+def load_tokenizer(name: str = TOKENIZER, defuse: bool = False) -> Tokenizer:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = defuse
     return tokenizer
 
 
 @pytest.fixture(scope="module")
 def ids_of():
-    tokenizer = load_tokenizer()
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+@pytest.mark.parametrize("defuse", [False, True])
 @pytest.mark.parametrize("name, examples", [(TOKENIZER, 500), ("word_bpe_49k.json", 30)])
-def test_encoding_by_words_gives_the_ids_of_whole_texts(name, examples):
-    tokenizer, encoder = load_tokenizer(name), Encoder(load_tokenizer(name))
+def test_encoding_by_words_gives_the_ids_of_whole_texts(name, examples, defuse):
+    tokenizer, encoder = load_tokenizer(name, defuse), Encoder(load_tokenizer(name, defuse))
 
     @settings(max_examples=examples, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
@@ -90,6 +91,14 @@ def test_documents_come_back_from_their_sequences(spark, ids_of):
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))
 
 
+def test_the_string_of_a_special_token_is_that_token_unless_defused(spark, tmp_path, ids_of):
+    text = "a <|endoftext|> b"
+    docs, ids = documents(spark, [(1, text)]), np.array(ids_of(text), "<u4")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(packed_pieces(spark, str(tmp_path)), [(1, 0, 5, zlib.crc32(ids), 5, 0, 0)])
+    assert token_pieces(docs, tokenizer_file(TOKENIZER), 64, 0, defuse=True).first().length == 10
+
+
 def test_any_rows_with_a_length_can_be_packed(spark):
     rows = table(spark, [(3, -1), (7, -1), (10, -1)], "length int, offset int")
     packed = pack_pieces(rows, 10).select("length", "offset", "rank")
