@@ -28,7 +28,7 @@ class LicenseRule(NamedTuple):
 # Every sentence below holds one of these, so a text without any needs no closer look.
 KEYWORDS = (
     "licen copyright © rights granted permission redistribution advertising endorse domain "
-    "warrant under terms governed misrepresented"
+    "warrant under terms governed covered misrepresented"
 ).split()
 
 # Identifier and telling words of each sentence that licence texts are made of.
@@ -73,14 +73,26 @@ SENTENCES = {
 # The ending of an identifier whose sentence opens a whole licence text.
 TITLE = "-title"
 
-# Words that grant the licences named after them, and words that take such a grant back.
+# Words that grant the licences named after them. "Governed by" does so only for a licence.
+_OFFERED = r"(?:licensed|released|distributed|available|published|provided|shared|offered)"
 GRANT = (
-    r"(?:licensed|released|distributed|available|published|provided|shared) under"
-    r"|(?:under|subject to) the terms of|governed by|spdx license identifier|^license(?= )"
+    rf"{_OFFERED}(?: to you)? under|\blicenses? (?:this|these|it|the) (?:\S+ ){{0,5}}under"
+    r"|(?:under|subject to) the terms (?:and conditions )?of|spdx license identifier"
+    r"|(?:governed|covered) by(?=(?: \S+){0,6} (?:license|[al]?gpl|mpl))"
 )
+# Words that take a grant back, and words that end the clause in which it names its licences.
 DENIAL = (
-    r"\b(not|never|no longer|isn t|cannot) (\w+ )?"
-    r"(licensed|released|distributed|available|published|provided|shared) under"
+    r"\b(?:not|never|neither|nor|no longer|\w+n t|cannot|formerly|previously) (?:\w+ )?"
+    rf"(?:{_OFFERED} under(?: the terms of)?|(?:governed|covered) by|subject to)"
+)
+CLAUSE_END = (
+    r" (?:but|not|never|rather than|instead of|unlike|whereas|while|although|because"
+    r"|(?:in)?compatible with|similar to)\b"
+)
+# A name that stands before its grant, as in "this is MIT licensed".
+NAME_FIRST = (
+    r"(?:^|\b(?:is|are) (?:an? )?)"
+    r"(\S+(?: (?:v?[\d.]+|clause|by|nc|nd|sa)){0,4}) licensed\b(?! under)"
 )
 # The identifier of a grant of some licence that is not among NAMES.
 OTHER_GRANT = "other-grant"
@@ -115,11 +127,11 @@ NAMES = (
     ("BUSL-1.1", "restricted", r"business source license|\bbusl\b"),
     ("SSPL-1.0", "restricted", r"server side public license|\bsspl\b"),
     ("Apache-2.0", "permissive", r"\bapache( software)?( license)?( version | ?v? ?)2\b"),
-    ("MIT", "permissive", r"^ (the |an? )?mit\b|\b(or|and) (the )?mit\b|\bmit (style )?license"),
+    ("MIT", "permissive", r"(^ ?|\b(or|and|either) )(the |an? )?mit\b|\bmit (style )?license"),
     ("BSD-3-Clause", "permissive", r"\b(bsd 3 clause|(3 clause|new|modified) bsd)\b"),
     ("BSD-2-Clause", "permissive", r"\b(bsd 2 clause|(2 clause|simplified) bsd)\b"),
     ("ISC", "permissive", r"\bisc\b"),
-    ("Zlib", "permissive", r"^ (the )?zlib\b|\bzlib (libpng )?license"),
+    ("Zlib", "permissive", r"^ ?(the )?zlib\b|\bzlib (libpng )?license"),
     ("BSL-1.0", "permissive", r"boost software license|\bbsl 1\.0\b"),
     ("CC-BY-NC-ND", "restricted", rf"{_CC_BY}{_NC}{_ND}\b"),
     ("CC-BY-NC-SA", "restricted", rf"{_CC_BY}{_NC}{_SA}\b"),

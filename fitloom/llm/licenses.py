@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.corpus import doc_id, let, readable
 from fitloom.llm.license_rules import (
+    CLAUSE_END,
     DENIAL,
     FAMILIES,
     GRANT,
     KEYWORDS,
+    NAME_FIRST,
     NAMES,
     OTHER_GRANT,
     RULES,
@@ -27,9 +29,16 @@ from fitloom.llm.license_rules import (
 )
 
 _COMMENT_MARKS = r"(?m)^[ \t/*#;%>!<-]+"
+# A field such as "License: MIT" is a sentence of its own, which says "licensed under MIT".
+_FIELD = (
+    r"""(?m)(?:^|(?<=[.,;|{(]))[ \t"'_]*+(?:spdx-)?licen[cs]es?(?:-identifier|-expression)?"""
+    r"""["'_* ]*+[:=]\s*+(.+)"""
+)
+_FIELD_SENTENCE = "\n\nlicensed under $1\n\n"
 # A single line break ends no sentence, since notices are usually wrapped.
 _SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.|\binc\.|\bltd\.)\s|\n[ \t\r\f]*\n"
 _NOT_A_WORD = r"[^\p{L}\p{N}+.]|(?<!\d)\.|\.(?!\d)"
+_GRANTED = f"(?:{GRANT})(?: the terms of)?(.*?)(?={CLAUSE_END}|{GRANT}|$)"
 _NO_MATCHES = "CAST(array() AS array<struct<rank: int, license: string>>)"
 
 
@@ -41,13 +50,15 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
     - ``sentence_ids``: the known sentences in the order of the text, as evidence.
 
     Merely naming a licence, or denying it, does not state it, nor does a mention in the terms of
-    another. A grant of a licence that is not known, or a known text with clauses missing, gives
-    ``unknown``. A text that states none, like a null or empty one, has empty lists, and null for
-    licence and family.
+    another. Grants and denials reach to the end of their own clause. A grant of a licence that is
+    not known, or a known text with clauses missing, gives ``unknown``. A text that states none,
+    like a null or empty one, has empty lists, and null for licence and family. Repeated rows each
+    get their result, and a text of any length is read to its end.
     """
     texts = docs.select(doc_id(), F.lower(readable()).alias("text"))
     text = F.col("text")
-    sentences = F.split(F.regexp_replace(text, _COMMENT_MARKS, ""), _SENTENCE_END)
+    plain = F.regexp_replace(F.regexp_replace(text, _COMMENT_MARKS, ""), _FIELD, _FIELD_SENTENCE)
+    sentences = F.split(plain, _SENTENCE_END)
     identifiers = F.transform(
         F.filter(sentences, _has_keyword), lambda sentence: let(_normalised(sentence), _identify)
     )
@@ -77,15 +88,18 @@ def _normalised(sentence: Column) -> Column:
 def _identify(sentence: Column) -> Column:
     """The identifiers of a sentence: several if it grants a choice, or runs on into another."""
 
-    def granted(rest: Column) -> Column:
-        named = _those_found(rest, {name: pattern for name, _, pattern in NAMES})
-        other = _those_found(sentence, {OTHER_GRANT: "licens"})
+    def granted(affirmed: Column) -> Column:
+        after_grants = F.regexp_extract_all(affirmed, F.lit(_GRANTED))
+        clauses = F.concat(after_grants, F.regexp_extract_all(affirmed, F.lit(NAME_FIRST)))
+        patterns = {name: pattern for name, _, pattern in NAMES}
+        by_clause = F.transform(clauses, lambda clause: _those_found(clause, patterns))
+        named = F.array_distinct(F.flatten(by_clause))
+        is_other = affirmed.rlike(GRANT) & affirmed.contains("licens")
+        other = F.when(is_other, F.lit([OTHER_GRANT])).otherwise(F.array())
         return let(named, lambda names: F.when(F.size(names) > 0, names).otherwise(other))
 
-    after_grant = F.regexp_extract(sentence, f"(?:{GRANT})(.*)", 1)
-    grants = sentence.rlike(GRANT) & ~sentence.rlike(DENIAL)
-    named = F.when(grants, let(after_grant, granted)).otherwise(F.array())
-    return F.concat(named, _those_found(sentence, SENTENCES))
+    affirmed = F.regexp_replace(sentence, DENIAL, "not")
+    return F.concat(let(affirmed, granted), _those_found(sentence, SENTENCES))
 
 
 def _those_found(text: Column, patterns: dict[str, str]) -> Column:
