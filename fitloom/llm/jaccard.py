@@ -2,13 +2,15 @@
 
 1. Documents with equal sets become one node, so a flood of copies is a single row from then on.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are dealt into blocks of bounded size, bucket mates together where they fit.
-4. Two blocks that share a bucket make a tile, which gets just the nodes concerned and verifies
-   them on their full sets. A pair meets in one tile only, however many bands it shares.
+3. Bucket mates form crowds. In a crowd too large for one task, each member is measured against a
+   pivot, which settles most of its pairs by counting.
+4. Candidates are dealt into blocks of bounded size. Two blocks that share a bucket and are not
+   settled make a tile, which gets just the nodes concerned and verifies them on their full sets. A
+   pair meets in one tile only, however many bands it shares.
 5. A tile reports link counts and a spanning forest, never pairs. Classes are the components.
 
-No bucket is capped. A group of m different near copies needs m squared comparisons, since each
-link is counted, but they are spread over tiles and never become rows.
+No bucket is capped. Only members of a crowd whose pairs lie so near the threshold that the pivot
+cannot settle them cost comparisons in the square of their number, spread over tiles.
 """
 
 import hashlib
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 from fitloom.llm.chunks import chunks, runs_of, whole_groups
 from fitloom.llm.components import connected_components
 from fitloom.llm.corpus import KEY_TYPE, NO_ID, doc_id, keyed_rows, readable, row_key, without
+from fitloom.llm.crowds import NO_BOUNDS, bound_gaps, is_decided, sure_links
 from fitloom.llm.minhash import Similarity, band_hashes, gram_sets, similar_pairs
 from fitloom.llm.storage import Store, join_summary, scratch_tables, stored
+from fitloom.sources.small import small_table
 
 # A block holds about this many nodes, or fewer if they have more n-grams each than the second.
 BLOCK_NODES, _GRAMS_PER_NODE = 512, 1024
@@ -43,18 +47,26 @@ def jaccard_join(
     ``n_links`` counts the other rows that are similar enough, copies and repeated rows included.
     A class is what links connect, and is named by its smallest id; null if it has no id at all.
     Words are split at white space and compared without case. A text of fewer words than an n-gram
-    is similar only to the same words. A null or wordless text has no links.
+    is similar only to the same words. A null or wordless text has no links, a very long one is
+    compared whole, and a pair exactly at the threshold is linked.
     """
-    return _classes(docs, similarity, block_nodes).drop("key", "first_key")
+    return _classes(docs, similarity, block_nodes, only_classes=False).drop("key", "first_key")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of ``jaccard_join``: that with the smallest id, and only once."""
-    later = _classes(docs, similarity, BLOCK_NODES).where(F.col("key") != F.col("first_key"))
-    return without(keyed_rows(docs).dropDuplicates(["key"]), later)
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
+    """One row of each class of ``jaccard_join``: that with the smallest id, and only once.
+
+    Links are not counted, so near copies of one page are not compared with each other at all.
+    """
+    classes = _classes(docs, similarity, block_nodes, only_classes=True)
+    return without(keyed_rows(docs).dropDuplicates(["key"]), classes.where("key != first_key"))
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, similarity: Similarity, block_nodes: int, only_classes: bool
+) -> DataFrame:
     texts = docs.select(row_key(), doc_id(), readable())
     with scratch_tables(docs.sparkSession) as store:
         signed = store(texts.mapInArrow(partial(_sign, similarity), _SIGNED))
@@ -68,14 +80,19 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        seats = _tile_seats(nodes, block_nodes, store)
-        seats = store(seats.join(nodes.select("node", "key", "copies"), "node"))
+        entries = _shared_buckets(nodes, store)
+        members = _members(entries, nodes, store).hint("merge")
+        members = store(members.join(texts.select("key", "text").dropDuplicates(["key"]), "key"))
+        bounds = _crowd_bounds(members, similarity, block_nodes, only_classes, store)
+        bounded = members.drop("key", "text").join(bounds, "node", "left").fillna(NO_BOUNDS)
+        bounded = store(bounded)
         linked = store(
-            seats.join(texts.select("key", "text").dropDuplicates(["key"]), "key")
-            .drop("key")
+            _tile_seats(entries, bounded, block_nodes, store)
+            .join(members.select("node", "copies", "text").hint("merge"), "node")
             .repartition("tile")
             .sortWithinPartitions("tile", "node")
             .mapInArrow(partial(_verify, similarity), _LINKED)
+            .unionByName(sure_links(bounded, store))
         )
         described = _describe(nodes, linked, store)
         first_key = F.coalesce("first_key", "key")
@@ -91,29 +108,60 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
         )
 
 
-def _tile_seats(nodes: DataFrame, block_nodes: int, store: Store) -> DataFrame:
-    """For each candidate node, every ``tile`` that it is needed in and its ``side`` there."""
-    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that holds several, with the first of them as ``leader``."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    candidates = store(join_summary(entries, buckets.where("n > 1").drop("n"), "bucket", store))
+    return store(join_summary(entries, buckets.where("n > 1").drop("n"), "bucket", store))
+
+
+def _members(entries: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+    """The candidates with their ``load``, and the leader of their first leader as ``crowd``."""
+    followers = store(entries.groupBy("node").agg(F.min("leader").alias("leader")))
+    crowds = followers.join(followers.toDF("leader", "crowd").hint("merge"), "leader")
+    load = F.greatest(F.col("size") / _GRAMS_PER_NODE, F.lit(1.0)).alias("load")
+    return crowds.drop("leader").join(nodes.select("node", "key", "copies", load), "node")
 
-    followers = candidates.groupBy("node", "size").agg(F.min("leader").alias("leader"))
-    load = F.sum(F.greatest(F.col("size") / _GRAMS_PER_NODE, F.lit(1.0)))
-    salts = followers.groupBy("leader").agg(F.ceil(load / block_nodes).alias("salts"))
-    salted = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("salts")))
-    blocks = join_summary(followers, salts, "leader", store).select("node", salted.alias("block"))
-    placed = store(candidates.select("bucket", "node").join(blocks, "node"))
 
-    # These lists have an entry per block, not per node, and each entry becomes a seat anyway.
-    present = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    met = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("met")
-    visits = join_summary(placed, present, "bucket", store).groupBy("node", "block").agg(met)
+def _crowd_bounds(
+    members: DataFrame, similarity: Similarity, block_nodes: int, only_classes: bool, store: Store
+) -> DataFrame:
+    """``low`` and ``high`` of each ``node`` in a crowd that fills more than two blocks."""
+    sizes = members.groupBy("crowd").agg(F.count("*").alias("n_nodes"), F.sum("load").alias("load"))
+    large = store(sizes.where(F.col("load") > 2 * block_nodes).drop("load"))
+    if large.isEmpty():
+        return small_table(members.sparkSession, [], "node long, low long, high long")
+    return bound_gaps(members.join(large, "crowd"), similarity, only_classes, store)
+
+
+def _tile_seats(
+    entries: DataFrame, members: DataFrame, block_nodes: int, store: Store
+) -> DataFrame:
+    """For each candidate node, every ``tile`` that it is needed in and its ``side`` there.
 
-    block, other = F.col("block"), F.col("other")
+    The members of a crowd with the same bounds are a squad, which is salted into blocks.
+    """
+    alike = ["crowd", "low", "high"]
+    squads = members.groupBy(*alike).agg(F.ceil(F.sum("load") / block_nodes).alias("salts"))
+    salt = F.pmod(F.xxhash64("node"), F.col("salts"))
+    blocks = join_summary(members, squads, alike, store).select(
+        "node", F.struct(*alike, "salts").alias("squad"), salt.alias("salt")
+    )
+    placed = store(entries.select("bucket", "node").join(blocks, "node"))
+
+    # These lists have an entry per squad, however many nodes it has.
+    present = placed.groupBy("bucket").agg(F.collect_set("squad").alias("squads"))
+    unsettled = F.filter("squads", lambda other: ~is_decided(F.col("squad"), other))
+    visits = (
+        join_summary(placed, present, "bucket", store)
+        .select("node", "squad", "salt", F.explode(unsettled).alias("other"))
+        .distinct()
+        .withColumn("other_salt", F.explode(F.sequence(F.lit(0), F.col("other.salts") - 1)))
+    )
+    block, other = F.xxhash64("squad", "salt"), F.xxhash64("other", "other_salt")
     tile = F.xxhash64(F.least(block, other), F.greatest(block, other))
     side = F.when(block < other, _LEFT).when(block > other, _RIGHT).otherwise(_BOTH)
-    seats = visits.withColumn("other", F.explode("met"))
-    return seats.select("node", tile.alias("tile"), side.alias("side"))
+    return visits.select("node", tile.alias("tile"), side.alias("side"))
 
 
 def _describe(nodes: DataFrame, linked: DataFrame, store: Store) -> DataFrame:

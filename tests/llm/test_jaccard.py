@@ -69,22 +69,48 @@ def test_odd_rows(spark):
     assert_rows(jaccard_join(documents(spark, odd_rows())), by_hand.jaccard_classes(odd_rows()))
 
 
-def test_a_large_group_is_verified_in_small_tiles_and_loses_no_link(spark, monkeypatch):
-    tile_sizes, tile_seats = [], jaccard._tile_seats
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """How many texts were sent to each tile."""
+    sizes, tile_seats = [], jaccard._tile_seats
 
     def measured(*arguments):
         seats = tile_seats(*arguments)
-        tile_sizes.extend(n for _, n in seats.groupBy("tile").count().collect())
+        sizes.extend(n for _, n in seats.groupBy("tile").count().collect())
         return seats
 
     monkeypatch.setattr(jaccard, "_tile_seats", measured)
-    page = prose("page", 150)
+    return sizes
+
+
+def test_a_large_group_is_verified_in_small_tiles_and_loses_no_link(spark, tile_sizes):
+    page, form = prose("page", 150), prose("form", 84)
     texts = [edited(page, 1 + n % 4, n) for n in range(150)] + [page] * 100
+    # With 80 n-grams in common, two of these are linked if they add up to 20 of their own.
+    texts += [f"{form} {prose(n // 2, 1 + n // 2 % 25, 'east')}" for n in range(120)]
     rows = list(enumerate(texts + [prose(n, 50) for n in range(50)]))
     assert_rows(jaccard_join(documents(spark, rows), block_nodes=10), by_hand.jaccard_classes(rows))
     assert max(tile_sizes) < 45
 
 
+def test_crowds_of_near_copies_and_of_filled_forms_need_no_comparisons(spark, tile_sizes):
+    page, form = prose("page", 300), prose("form", 100)
+    texts = [f"{edited(page, 1 + n % 2, n)} {n}" for n in range(2_000)]
+    texts += [f"{form} {n} {prose(n, 16, 'east')}" for n in range(2_000)]
+    found = jaccard_join(documents(spark, enumerate(texts)), block_nodes=100)
+    expected = [(n, 0, 2_000, 1_999) if n < 2_000 else (n, n, 1, 0) for n in range(4_000)]
+    assert_rows(found, expected)
+    assert sum(tile_sizes) < len(texts)
+
+
+def test_dropping_does_not_compare_near_copies_of_one_page_with_each_other(spark, tile_sizes):
+    page = prose("page", 150)
+    texts = [*(edited(page, 3, n) for n in range(1_000)), page, edited(page, 12, "far")]
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), block_nodes=50)
+    assert_rows(kept.select("doc_id"), [(0,), (1_001,)])
+    assert sum(tile_sizes) < len(texts)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, odd_rows())
     kept = drop_near_duplicates(docs)
