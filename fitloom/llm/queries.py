@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm.corpus import read_corpus_table
+from fitloom.llm.corpus import read_corpus_table, row_key
 from fitloom.llm.decontamination import find_contamination
 from fitloom.llm.divergence import distinctive_terms, pair_divergences
 from fitloom.llm.extraction import extract_main_text, fit_token_weights
@@ -12,7 +12,7 @@ from fitloom.llm.language import fit_language_identifier
 from fitloom.llm.licenses import scan_licenses
 from fitloom.llm.packing import pack_pieces
 from fitloom.llm.quality import judge_quality
-from fitloom.llm.repeats import cut_repeats
+from fitloom.llm.repeats import SEARCHED_BYTES, cut_out_spans, passages_among, with_repeats
 from fitloom.llm.sharding import shuffle_into_shards
 from fitloom.llm.term_profiles import profile_sources
 from fitloom.llm.tokens import token_pieces, tokenizer_file
@@ -104,15 +104,25 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
-    cut = cut_repeats(read_corpus_table(spark, data_dir, "documents"), REPEAT_BYTES)
+    """What is left of each document without its repeats, under two rules.
+
+    ``n_removed``, ``n_spans`` and ``kept_sha256`` follow ``cut_repeats`` at 400 bytes. ``text`` and
+    ``has_repeats`` follow ``cut_passages``, which also cuts shorter runs of over 50 words.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    text, spans = F.col("text"), F.col("spans")
+    rows = with_repeats(docs.select(row_key(), "doc_id", "text"), docs, SEARCHED_BYTES)
+    rows = rows.withColumn("passages", passages_among(text, spans)).drop("spans")
+    rows = with_repeats(rows, docs, REPEAT_BYTES).withColumns(cut_out_spans(text, spans))
     n_bytes = F.octet_length(_text()).cast("long")
-    return cut.select(
+    return rows.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
-        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.size(spans).cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        cut_out_spans(text, F.col("passages"))["kept_text"].alias("text"),
+        (F.size("passages") > 0).alias("has_repeats"),
     )
 
 

@@ -12,7 +12,7 @@
 Hashes only decide where windows meet. Whether they are equal is decided on their bytes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,10 @@ from fitloom.operators.columns import unfold
 
 # The different pieces of one anchor are sorted together up to this many bytes.
 SORT_BYTES = 1 << 20
+# A passage has more than so many words or, for scripts without spaces, at least so many bytes.
+# Half as many bytes are searched for, which is what that many words of three letters take.
+PASSAGE_WORDS, PASSAGE_BYTES, SEARCHED_BYTES = 50, 400, 200
+
 _WINDOWS_PER_SLICE = 1 << 20
 _PLACES = f"key {KEY_TYPE}, start long, anchor long, recurs boolean, size long"
 _FINER_PIECES = "key binary, start long, anchor long, recurs boolean, piece binary, copies long"
@@ -32,47 +36,65 @@ _REPEATS = "key binary, start long, stop long"
 _NO_SPANS = "CAST(array() AS array<struct<start: bigint, stop: bigint>>)"
 
 
-def cut_repeats(
-    docs: DataFrame,
-    min_bytes: int = 400,
-    only: Callable[[Column], Column] | None = None,
-    sort_bytes: int = SORT_BYTES,
-) -> DataFrame:
+def cut_repeats(docs: DataFrame, min_bytes: int = 400, sort_bytes: int = SORT_BYTES) -> DataFrame:
     """Find every byte that lies in ``min_bytes`` of UTF-8 which also start somewhere else.
 
     All occurrences count, the first too, also within one text and overlapping. Matches never cross
-    documents. Repeated rows repeat each other, and a null text is empty. Three columns are added:
+    documents. Repeated rows repeat each other, and a null text is empty. A very long text is
+    searched whole, in overlapping slices of 1 MB. Three columns are added:
 
     - ``removed_spans``: the maximal runs of such bytes, as ``start`` and ``stop``;
     - ``kept_bytes``: all other bytes;
     - ``kept_text``: the same as valid text, without the stumps of characters that a cut splits.
-
-    ``only`` is a condition on the text of a run. If it is given, the runs that fail it stay.
     """
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be at least 2")
-    joined = keyed_rows(docs).join(_repeated_spans(docs, min_bytes, sort_bytes), "key", "left")
-    data, spans = _utf8(F.col("row.text")), F.coalesce("spans", F.expr(_NO_SPANS))
-    if only:
-        spans = let(data, partial(_those_where, only, spans))
-    kept = let(data, lambda own: _between(own, F.col("spans")))
-    parts = joined.withColumn("spans", spans).withColumn("kept", kept)
-    added = {
-        "removed_spans": F.col("spans"),
-        "kept_bytes": F.concat_ws("", "kept").cast("binary"),
-        "kept_text": F.concat_ws("", F.transform("kept", _without_stumps)),
-    }
-    return unfold(parts, "row", added)
+    return _unfolded(with_repeats(keyed_rows(docs), docs, min_bytes, sort_bytes))
+
 
+def cut_passages(docs: DataFrame) -> DataFrame:
+    """Like ``cut_repeats`` at 200 bytes, but only runs of over 50 words or of 400 bytes are cut."""
+    rows = with_repeats(keyed_rows(docs), docs, SEARCHED_BYTES)
+    return _unfolded(rows.withColumn("spans", passages_among(F.col("row.text"), F.col("spans"))))
 
-def _repeated_spans(docs: DataFrame, length: int, sort_bytes: int) -> DataFrame:
-    """``key`` and ``spans`` of the documents that have any."""
+
+def with_repeats(
+    keyed: DataFrame, docs: DataFrame, length: int, sort_bytes: int = SORT_BYTES
+) -> DataFrame:
+    """Add ``spans``, the runs that ``cut_repeats`` removes, to rows with the keys of ``docs``."""
+    if length < 2:
+        raise ValueError("a repeat must have at least 2 bytes")
     texts = docs.where(F.octet_length("text") >= length).select(row_key(), "text")
     with scratch_tables(docs.sparkSession) as store:
         pieces = _candidate_pieces(texts, length, store)
         spans = stored(_spans_in(pieces, length, (length // 12, 0), sort_bytes, store))
     # This table grows with the corpus, and its compressed size is no bound for a broadcast.
-    return spans.hint("merge")
+    joined = keyed.join(spans.hint("merge"), "key", "left")
+    return joined.withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS)))
+
+
+def passages_among(text: Column, spans: Column) -> Column:
+    """Those spans of a text that are long enough to be passages."""
+
+    def is_passage(data: Column, span: Column) -> Column:
+        start, size = span.start.cast("int"), (span.stop - span.start).cast("int")
+        words = F.regexp_count(F.substring(data, start + 1, size).cast("string"), F.lit(r"\S+"))
+        return (size >= PASSAGE_BYTES) | (words > PASSAGE_WORDS)
+
+    return let(_utf8(text), lambda data: F.filter(spans, lambda span: is_passage(data, span)))
+
+
+def cut_out_spans(text: Column, spans: Column) -> dict[str, Column]:
+    """The three columns that ``cut_repeats`` adds."""
+    parts = let(_utf8(text), lambda data: _between(data, spans))
+    return {
+        "removed_spans": spans,
+        "kept_bytes": F.concat_ws("", parts).cast("binary"),
+        "kept_text": F.concat_ws("", F.transform(parts, _without_stumps)),
+    }
+
+
+def _unfolded(rows: DataFrame) -> DataFrame:
+    added = cut_out_spans(F.col("row.text"), F.col("spans"))
+    return unfold(rows.withColumns(added), "row", {name: F.col(name) for name in added})
 
 
 def _candidate_pieces(texts: DataFrame, length: int, store: Store) -> DataFrame:
@@ -161,14 +183,6 @@ def _merged(spans: Column) -> Column:
     )
 
 
-def _those_where(condition: Callable[[Column], Column], spans: Column, data: Column) -> Column:
-    def holds(span: Column) -> Column:
-        start, stop = span.start.cast("int"), span.stop.cast("int")
-        return condition(F.substring(data, start + 1, stop - start).cast("string"))
-
-    return F.filter(spans, holds)
-
-
 def _between(data: Column, spans: Column) -> Column:
     """The bytes around the spans, as strings that need not be valid UTF-8."""
     starts = F.array_prepend(spans.getField("stop").cast("array<int>"), 0)

@@ -108,11 +108,17 @@ def test_an_empty_table(spark):
     assert cut_repeats(documents(spark, [])).collect() == []
 
 
-def test_digests_of_a_whole_corpus(spark, small_dir):
-    docs = load(small_dir, "documents").to_pylist()
+def test_digests_and_remaining_texts_of_a_whole_corpus(spark, small_dir, tmp_path):
+    brief = " ".join(word[:4] for word in prose("brief", 51).split())
+    texts = load(small_dir, "documents")["text"].to_pylist() + [None, ""]
+    texts += [f"{mark}{shared}{mark}" for shared in (brief, prose("few", 30)) for mark in "(["]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     expected = []
-    for doc, spans in zip(docs, by_hand.repeat_spans([doc["text"] for doc in docs], 400)):
-        size, kept = len(doc["text"].encode()), b"".join(by_hand.parts_around(doc["text"], spans))
-        digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest))
-    assert_rows(repeated_passages(spark, small_dir), expected)
+    for text, spans, runs in zip(texts, *(by_hand.repeat_spans(texts, n) for n in (400, 200))):
+        data, kept = (text or "").encode(), b"".join(by_hand.parts_around(text, spans))
+        passages = [(a, b) for a, b in runs if b - a >= 400 or len(data[a:b].split()) > 50]
+        rest = "".join(p.decode(errors="ignore") for p in by_hand.parts_around(text, passages))
+        digest = len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        expected.append((len(expected), *digest, rest, bool(passages)))
+    assert [(row[2], row[-1]) for row in expected[-4:]] == [(0, True)] * 2 + [(0, False)] * 2
+    assert_rows(repeated_passages(spark, str(tmp_path)), expected)
