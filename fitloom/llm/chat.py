@@ -56,6 +56,30 @@ def format_conversations(
     )
 
 
+def digest_conversations(formatted: DataFrame) -> DataFrame:
+    """Read formatted conversations back, so that they can be checked against their source.
+
+    ``turns_sha256`` digests the role and the text of each of ``n_turns`` rows, each followed by a
+    line break. ``loss_chars`` and ``loss_sha256`` describe all text under the loss mask.
+    """
+    read_back = formatted.select(
+        "conv_id",
+        read_turns(F.col("text")).alias("turns"),
+        F.concat_ws("", read_loss_texts(F.col("text"), F.col("loss_spans"))).alias("trained"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    line_break = F.lit("\n")
+    said = F.transform("turns", lambda turn: F.concat(turn.role, line_break, turn.text, line_break))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", said), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def read_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each row that a formatted text was made from, in order."""
 

@@ -1,5 +1,7 @@
 """The five stages together, on a made-up corpus with a planted case for each."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,12 +44,15 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_goes_on(
     rows = [*CLEAN.items(), *PLANTED.items(), (2, CLEAN[2])]
     labels = [(n, 1) for n in range(100)] + [(201, 0)]
     docs = write_corpus(spark, tmp_path, rows, labels, [(7, ITEM)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_tables = set(shared.iterdir())
     with monkeypatch.context() as patched, pytest.raises(NameError):
         patched.delattr(corpus_pipeline, "drop_contaminated")
         corpus_pipeline.run(spark, str(tmp_path), output_dir)
     assert corpus_pipeline.stage_report(spark, str(tmp_path), output_dir).count() == 4
-    monkeypatch.delattr(corpus_pipeline, "cut_repeats")
+    monkeypatch.delattr(corpus_pipeline, "cut_passages")
     sequences = corpus_pipeline.run(spark, str(tmp_path), output_dir).collect()
+    assert set(shared.iterdir()) == earlier_tables
 
     left = {*CLEAN, *PLANTED}
     removals = [{201, 202, 203, 204}, {301, 302}, {403}, {501}]
