@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from fitloom.functions.csv_text import as_double, as_string
 from fitloom.functions.numeric import finite
 from fitloom.operators.columns import rename_columns
 from fitloom.operators.csv_records import OK, infer_field_types, parse_records
 from fitloom.plans.houses.data import NUMERIC_COLUMNS, read_houses
 from fitloom.plans.runs import open_run
 from fitloom.plans.sql_parts import each, finite_sql
-from fitloom.sources.csv_files import LINE_END, read_csv, write_csv
+from fitloom.sources.csv_files import read_csv, read_written_csv, write_csv
 from fitloom.sources.folders import OutputFolder
 from fitloom.sources.tables import read_table
 
@@ -59,10 +60,21 @@ def csv_file_round_trip(
     houses = read_houses(spark, data_dir).select("house_id", *map(finite, NUMERIC_COLUMNS), address)
     export = rename_columns(houses, EXPORT_SCHEMA.names)
     output.publish("houses_csv", lambda path: write_csv(export, path))
-    scanned = read_csv(spark, output.location("houses_csv"), EXPORT_SCHEMA, line_end=LINE_END)
+    scanned = read_written_csv(spark, output.location("houses_csv"), EXPORT_SCHEMA)
     return rename_columns(scanned, ["house_id", *HEADER])
 
 
+def load_sales_file(spark: SparkSession, path: str) -> DataFrame:
+    """The typed sales of a headed CSV file of any size, with null for gaps.
+
+    Such a file has no ids, so each sale gets its ``position`` among the records, from 0.
+    """
+    as_text = StructType([StructField(name, StringType()) for name in HEADER.values()])
+    fields = read_csv(spark, path, as_text, position="position")
+    numbers = (as_double(HEADER[name]).alias(name) for name in NUMERIC_COLUMNS)
+    return fields.select("position", *numbers, as_string(HEADER["address"]).alias("address"))
+
+
 def parse_sales(records: DataFrame) -> DataFrame:
     """Raw records with their status and typed fields. Only rejected ones keep their raw text."""
     parsed = parse_records(records, "csv_text", RECORD_SCHEMA)

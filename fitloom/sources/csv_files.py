@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.functions.csv_text import as_bigint, as_double, as_string
+from fitloom.functions.names import column
+from fitloom.sources.csv_ranges import read_records
 
 # By default Spark escapes with backslashes and NULs and trims values; RFC 4180 does none of it.
 _DIALECT = {
@@ -18,6 +20,8 @@ _DIALECT = {
 }
 
 LINE_END = "\n"
+# ``from_csv`` takes this character for the end of its input, unless it stands within quotes.
+_END_MARK = "\uffff"
 
 
 def read_csv(
@@ -25,19 +29,31 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     multiline: bool = True,
-    line_end: str | None = None,
+    line_end: str = LINE_END,
+    position: str | None = None,
 ) -> DataFrame:
     """Scan headed CSV files. A record that does not fit the schema fails the scan.
 
-    With a ``schema``, every file's header is checked against its names. Without one, an extra pass
-    makes each column bigint, double or string, taking 'NA', 'null' and the like for gaps.
+    Every file's header is checked against the names. Without a ``schema``, an extra pass makes each
+    column bigint, double or string, taking 'NA', 'null' and the like for gaps.
 
-    ``multiline`` lets quoted fields hold line breaks, at the price of one task per file. Naming
-    the files' ``line_end`` keeps other line breaks within quotes from being converted to it.
+    Many tasks share a large file, also if quoted fields hold line breaks. Without ``multiline``
+    they must not, which spares the pass that finds where records begin. The default ``line_end``
+    reads both LF and CRLF. With ``position``, a first column of that name numbers the records from
+    0, through all files in the order of their paths.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
-    scanned = reader.csv(path, schema=schema, enforceSchema=False, lineSep=line_end)
-    return _with_inferred_types(scanned) if schema is None else scanned
+    scanned = reader.csv(path, schema=schema, enforceSchema=False)
+    names = scanned.columns
+    if multiline or position:
+        scanned = _parsed(read_records(spark, path, line_end), scanned.schema, position)
+    return _with_inferred_types(scanned, names) if schema is None else scanned
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Scan what ``write_csv`` has made. Its files are small, so each is read once, by one task."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(path, schema=schema, enforceSchema=False, lineSep=LINE_END)
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -45,7 +61,44 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     df.write.options(**_DIALECT, lineSep=LINE_END, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def _with_inferred_types(texts: DataFrame) -> DataFrame:
+def _parsed(records: DataFrame, schema: StructType, position: str | None) -> DataFrame:
+    """The fields of all records but the headers, which are checked on the way."""
+    places = {f"field{at}": name for at, name in enumerate(schema.names)}
+
+    def fields(kinds: list[str]) -> Column:
+        declared = ", ".join(map(" ".join, zip([*places, "unread"], [*kinds, "string"])))
+        return F.from_csv("record", declared, _DIALECT | {"columnNameOfCorruptRecord": "unread"})
+
+    def refused(fault: str) -> Column:
+        message = f"record %d of %s {fault}: %.200s"
+        return F.raise_error(F.format_string(message, "number", "file", "record"))
+
+    header = fields(["string"] * len(schema))
+    named = F.array(*(F.lower(header[at]) == name.lower() for at, name in places.items()))
+    is_foreign = F.array_contains(named, False) | header.unread.isNotNull()
+    is_data = F.when(F.col("number") > 0, True).when(is_foreign, refused("is a foreign header"))
+    typed = fields([field.dataType.simpleString() for field in schema])
+    row = F.when(F.isnull("row.unread"), F.col("row")).otherwise(refused("does not fit the schema"))
+    rows = records.withColumn("record", _end_marks_quoted()).where(is_data).withColumn("row", typed)
+    # Exploding a one-element list pins the check, which no choice of columns can then prune.
+    rows = rows.withColumn("row", F.explode(F.array(row)))
+    numbered = [F.col("position").alias(position)] if position else []
+    return rows.select(*numbered, *(rows.row[at].alias(name) for at, name in places.items()))
+
+
+def _end_marks_quoted() -> Column:
+    def guarded(field: Column) -> Column:
+        in_quotes = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
+        is_exposed = field.contains(_END_MARK) & ~field.startswith('"')
+        return F.when(is_exposed, in_quotes).otherwise(field)
+
+    record = F.col("record")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit('((?:"[^"]*")*+[^,]*+),'))
+    mended = F.array_join(F.transform(fields, guarded), ",")
+    return F.when(record.contains(_END_MARK), mended).otherwise(record)
+
+
+def _with_inferred_types(texts: DataFrame, names: list[str]) -> DataFrame:
     """Spark's own inference knows one spelling of a gap, and makes a column with others text."""
 
     def counts(name: str) -> Column:
@@ -57,5 +110,6 @@ def _with_inferred_types(texts: DataFrame) -> DataFrame:
             return as_bigint(name)
         return as_double(name) if n_numbers == n_present else as_string(name)
 
-    found = texts.agg(*map(counts, texts.columns)).first()
-    return texts.select(*(typed(name, *own).alias(name) for name, own in zip(texts.columns, found)))
+    found = zip(names, texts.agg(*map(counts, names)).first())
+    others = (column(name) for name in texts.columns if name not in names)
+    return texts.select(*others, *(typed(name, *own).alias(name) for name, own in found))

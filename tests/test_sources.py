@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from fitloom.operators.csv_records import parse_records
-from fitloom.sources.csv_files import LINE_END, read_csv, write_csv
+from fitloom.sources.csv_files import read_csv, read_written_csv, write_csv
 from fitloom.sources.folders import OutputFolder
 from fitloom.sources.shared import checkpointed, shared_root
 from fitloom.sources.small import collect_at_most, small_table
@@ -55,7 +55,8 @@ def test_csv_files_keep_every_character_and_digit(spark, tmp_path_factory, rows)
     table = small_table(spark, rows, "x double, text string")
     path = str(tmp_path_factory.mktemp("csv") / "files")
     write_csv(table, path, rows_per_file=10)
-    assert_rows(read_csv(spark, path, table.schema, line_end=LINE_END), rows, rel=0, tiny=0)
+    for read in (read_csv, read_written_csv):
+        assert_rows(read(spark, path, table.schema), rows, rel=0, tiny=0)
 
 
 @few_examples
