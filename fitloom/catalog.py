@@ -37,6 +37,7 @@ _LISTED = (
     classifiers.forest_classifier,
     classifiers.svm_classifier,
     classifiers.forest_feature_importance,
+    classifiers.forest_depth_curve,
     classifiers.svm_hyperplanes,
     classifiers.classifier_training_history,
     classifiers.label_new_flowers,

@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.concurrency import run_together
+from fitloom.models.deep_forest import DEPTH_CURVE
+from fitloom.models.deep_forest_training import grow_deep_forest
 from fitloom.models.scoring import Model
 from fitloom.models.trees import TreeEnsemble
 from fitloom.operators import classification_metrics as metrics
 from fitloom.operators.columns import decode_label
 from fitloom.operators.scaling import Scaler, fit_standard_scaler
-from fitloom.operators.split import Split
+from fitloom.operators.split import Split, is_test
 from fitloom.plans.flowers.data import (
     CLASSES,
     FEATURES,
@@ -89,6 +91,25 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         return STUDY.train_forest(split.train).importances(spark)
 
 
+@empty_without_training_rows(DEPTH_CURVE)
+def forest_depth_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Grow an unpruned forest, and show its size and accuracies at every depth.
+
+    Where test accuracy stops rising with training accuracy, deeper trees only learn noise. Stores
+    the nodes as ``forest``, and ``depth_curve``.
+    """
+    output = open_run(spark, data_dir, output_dir, "forest_depth_curve", ["flowers"])
+
+    def curve() -> DataFrame:
+        with _standard_split(spark, data_dir) as split:
+            forest = grow_deep_forest(split.train, FEATURES, "target", CLASSES, output)
+            return forest.depth_curve(split.rows, "target", is_test())
+
+    return output.table("depth_curve", curve)
+
+
 @empty_without_training_rows(
     "class_a bigint, class_b bigint, n_train bigint, weights array<double>, intercept double, "
     "objective double"
