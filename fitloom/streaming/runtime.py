@@ -4,8 +4,8 @@ No watermark is set anywhere, because a row has to count however late it comes.
 grows with the number of distinct ids, and is kept in RocksDB instead of on the heap.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 
 from fitloom.session import default_settings
 from fitloom.sources.folders import OutputFolder
-from fitloom.sources.shared import cached
+from fitloom.sources.shared import cached, resolve
 from fitloom.sources.small import small_table
 from fitloom.sources.tables import stream_table
 
-_BATCH = "batch="
+_BATCH, _RUN = "batch=", "run="
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,6 +70,51 @@ class BatchTable:
         return self.folder.spark.read.schema(self.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """A table that every micro-batch adds to and searches, kept in few runs sorted by ``order``.
+
+    Runs merge like the digits of a binary counter. So n batches leave at most log2(n) + 1 runs,
+    whose names follow from n without listing anything, and a row is rewritten as many times.
+    A merged run is removed once no replay can need it, if this object has written it.
+    """
+
+    folder: OutputFolder
+    schema: StructType
+    order: Sequence[str]
+    _written: set[int] = field(default_factory=set)
+
+    def before(self, number: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self._scan(_runs(number))
+
+    def add(
+        self,
+        number: int,
+        rows: DataFrame,
+        still_needed: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Add a batch, once. Of the older rows that merge with it, those ``still_needed`` stay."""
+        name, earlier, later = f"{_RUN}{number + 1}", _runs(number), _runs(number + 1)
+        if not self.folder.has(name):
+            if earlier - later:
+                older = self._scan(earlier - later)
+                rows = rows.unionByName(still_needed(older) if still_needed else older)
+                rows = rows.repartitionByRange(*self.order)
+            self.folder.write(name, rows.sortWithinPartitions(*self.order))
+            self._written.add(number + 1)
+        for run in self._written - earlier - later:
+            files, own_folder = resolve(self.folder.spark, self.folder.location(f"{_RUN}{run}"))
+            files.delete(own_folder, True)
+            self._written.remove(run)
+
+    def _scan(self, runs: set[int]) -> DataFrame:
+        if not runs:
+            return small_table(self.folder.spark, [], self.schema)
+        paths = (self.folder.location(f"{_RUN}{run}") for run in runs)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """One streaming query. Its offsets and state lie in ``checkpoint``, beside its tables, so
@@ -91,6 +136,9 @@ class StreamJob:
     def table(self, name: str, schema: StructType | str) -> BatchTable:
         return BatchTable(self.output.child(name), schema)
 
+    def lookup_table(self, name: str, schema: StructType, *order: str) -> LookupTable:
+        return LookupTable(self.output.child(name), schema, order)
+
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Run the query into one table through Spark's file sink, and scan that table."""
         path = self.output.location(name)
@@ -136,3 +184,8 @@ def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
             yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
 
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([row_id])
+
+
+def _runs(n_batches: int) -> set[int]:
+    """The runs that hold so many batches, each named by the count of batches up to its end."""
+    return {n_batches >> bit << bit for bit in range(n_batches.bit_length())}

@@ -45,26 +45,31 @@ def stream_estimate_errors(
 
     Estimates and sales are both streams. ``sales`` keeps every sale, and ``waiting`` the estimates
     that came before theirs. These are tables and not the state of a join, whose layout is fixed at
-    the first start, so a house can be spread over many tasks whenever it becomes hot.
+    the first start, so a house can be spread over many tasks whenever it becomes hot. Both are
+    compacted by ranges of houses as batches pass, and matched estimates leave ``waiting`` then.
     """
     job = StreamJob.open(spark, data_dir, output_dir, "stream_estimate_errors", pace)
     estimates = job.source("price_estimates")
     estimates = estimates.where(is_finite("estimate") & F.isnotnull("estimated_at"))
     sold = job.source("houses").select("house_id", "sold_at", "price")
     sold = sold.where(is_finite("price") & F.isnotnull("sold_at"))
-    sales, waiting = job.table("sales", sold.schema), job.table("waiting", estimates.schema)
+    sales = job.lookup_table("sales", sold.schema, "house_id")
+    waiting = job.lookup_table("waiting", estimates.schema, "house_id", "estimate_id")
     errors = job.table("errors", _ERRORS_SCHEMA)
 
     def match(batch: DataFrame, number: int) -> None:
+        def with_sales(rows: DataFrame) -> DataFrame:
+            return join_delivery(rows, sales.before(number + 1), "house_id", "estimate_id", "left")
+
+        def unsold(rows: DataFrame) -> DataFrame:
+            return rows.where(F.isnull("price")).select(estimates.columns)
+
         new_sales = batch.where(F.isnotnull("price")).select(sold.columns)
-        new_estimates = batch.where(F.isnull("price")).select(estimates.columns)
-        sales.add(number, new_sales.sortWithinPartitions("house_id"))
-        earlier = near_keys(waiting.all_rows(before=number), new_sales, "house_id")
+        sales.add(number, new_sales)
+        earlier = near_keys(waiting.before(number), new_sales, "house_id")
         woken = join_delivery(earlier, new_sales, "house_id", "estimate_id")
-        fresh = join_delivery(new_estimates, sales.all_rows(), "house_id", "estimate_id", "left")
-        with cached(fresh):
-            unmatched = fresh.where(F.isnull("price")).select(estimates.columns)
-            waiting.add(number, unmatched.sortWithinPartitions("house_id"))
+        with cached(with_sales(unsold(batch))) as fresh:
+            waiting.add(number, unsold(fresh), still_needed=lambda rows: unsold(with_sales(rows)))
             errors.add(number, _timely_errors(fresh.unionByName(woken)))
 
     both = first_arrivals(estimates, "estimate_id").unionByName(sold, allowMissingColumns=True)

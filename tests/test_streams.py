@@ -119,6 +119,27 @@ def test_a_house_that_turns_hot_later_is_spread_and_matched_once(
     assert max(n for _, n in tasks.count().collect()) < 20_000 / 3
 
 
+def test_fifty_batches_leave_few_files_and_match_each_estimate_once(
+    spark, configured, own_dir, output_dir, stopping_at
+):
+    day = datetime(2024, 1, 1, tzinfo=UTC)
+    for n in range(50):
+        deliver(own_dir, "houses", [{"house_id": n, "sold_at": day, "price": 5.0}])
+        deliver(own_dir, "price_estimates", [(n, n + 3 - n % 2 * 4, "a", 7.0, day)])
+    with configured({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        with stopping_at("errors/batch=3"):
+            sales.stream_estimate_errors(spark, own_dir, output_dir, FILE_BY_FILE)
+        errors = sales.stream_estimate_errors(spark, own_dir, output_dir, FILE_BY_FILE)
+    assert sorted(errors.toPandas().estimate_id) == [n for n in range(50) if n != 48]
+    for table in ("sales", "waiting"):
+        runs = {int(run.name.removeprefix("run=")) for run in Path(output_dir, table).iterdir()}
+        # Three runs are in force, one serves a replay, and three are from before the stop.
+        assert runs == {32, 48, 50} | {49} | {2, 3, 4}
+        assert len(list(Path(output_dir, table).glob("*/*.parquet"))) <= 2 * len(runs)
+    waiting = spark.read.parquet(*(f"{output_dir}/waiting/run={run}" for run in (32, 48, 50)))
+    assert sorted(waiting.toPandas().estimate_id) == [30, 46, 48]
+
+
 def test_least_squares_goes_on_without_the_earlier_files(spark, awkward_dir, own_dir, output_dir):
     for part in [[{"house_id": 500}], *thirds(awkward_dir, "houses")]:
         deliver(own_dir, "houses", part)
