@@ -1,5 +1,6 @@
 """Fitting dense networks: by epochs with early stopping, or by exact whole-table steps."""
 
+import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from fitloom.models.network import Network
 from fitloom.models.network_passes import run_epoch, score_sides, whole_table_step
 from fitloom.models.network_progress import Progress, Record
 
+_log = logging.getLogger(__name__)
+
 # Adam's usual rate, and a higher one for epochs, where a replica takes only some of the steps.
 STEP_RATE, EPOCH_RATE = 0.001, 0.004
 
@@ -157,6 +160,7 @@ def _run_epochs(
             train, held_out = score_sides(blocks, learner.network)
         record = Record(epoch, blocks.n_train, blocks.n_held_out, *train, *held_out)
         progress = progress.after(learner, record)
+        _log.info("epoch %d of at most %d: %s", epoch, schedule.epochs, record)
         if checkpoints and (schedule.is_over(progress) or checkpoints.is_due()):
             progress.save(checkpoints)
     return progress
