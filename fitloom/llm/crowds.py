@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.chunks import chunks, offsets_of
@@ -51,7 +51,18 @@ def bound_gaps(
         high = F.when(F.col("gap") + F.col("nearest") < 1 - _MARGIN, 0)
     lowest, highest = map(F.lit, NO_BOUNDS.values())
     low, high = F.least(F.greatest(low, lowest), highest), F.least(high, highest)
-    return gaps.select("node", low.alias("low"), high.alias("high"))
+    return gaps.select("crowd", "node", low.alias("low"), high.alias("high"))
+
+
+def pool_rare_bounds(bounds: DataFrame, min_nodes: int, store: Store) -> DataFrame:
+    """Widen the bounds that few members share to common ones, which keeps their blocks full."""
+    alike = ["crowd", "low", "high"]
+    is_rare = F.col("count") < min_nodes
+    pool = Window.partitionBy("crowd", is_rare, 2 * F.col("high") <= STEPS)
+    widest = F.struct(F.min("low").over(pool).alias("low"), F.max("high").over(pool).alias("high"))
+    pooled = F.when(is_rare, widest).otherwise(F.struct("low", "high"))
+    kinds = bounds.groupBy(*alike).count().withColumn("pooled", pooled)
+    return join_summary(bounds, kinds, alike, store).select("node", "pooled.*")
 
 
 def is_decided(one: Column, other: Column) -> Column:

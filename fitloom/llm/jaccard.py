@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fitloom.llm.chunks import chunks, runs_of, whole_groups
 from fitloom.llm.components import connected_components
 from fitloom.llm.corpus import KEY_TYPE, NO_ID, doc_id, keyed_rows, readable, row_key, without
-from fitloom.llm.crowds import NO_BOUNDS, bound_gaps, is_decided, sure_links
+from fitloom.llm.crowds import NO_BOUNDS, bound_gaps, is_decided, pool_rare_bounds, sure_links
 from fitloom.llm.minhash import Similarity, band_hashes, gram_sets, similar_pairs
 from fitloom.llm.storage import Store, join_summary, scratch_tables, stored
 from fitloom.sources.small import small_table
@@ -131,7 +131,8 @@ def _crowd_bounds(
     large = store(sizes.where(F.col("load") > 2 * block_nodes).drop("load"))
     if large.isEmpty():
         return small_table(members.sparkSession, [], "node long, low long, high long")
-    return bound_gaps(members.join(large, "crowd"), similarity, only_classes, store)
+    bounds = bound_gaps(members.join(large, "crowd"), similarity, only_classes, store)
+    return pool_rare_bounds(bounds, block_nodes // 2, store)
 
 
 def _tile_seats(
@@ -151,11 +152,13 @@ def _tile_seats(
 
     # These lists have an entry per squad, however many nodes it has.
     present = placed.groupBy("bucket").agg(F.collect_set("squad").alias("squads"))
-    unsettled = F.filter("squads", lambda other: ~is_decided(F.col("squad"), other))
+    met = F.array_distinct(F.flatten(F.collect_set("squads"))).alias("met")
+    unsettled = F.filter("met", lambda other: ~is_decided(F.col("squad"), other))
     visits = (
         join_summary(placed, present, "bucket", store)
-        .select("node", "squad", "salt", F.explode(unsettled).alias("other"))
-        .distinct()
+        .groupBy("node", "squad", "salt")
+        .agg(met)
+        .withColumn("other", F.explode(unsettled))
         .withColumn("other_salt", F.explode(F.sequence(F.lit(0), F.col("other.salts") - 1)))
     )
     block, other = F.xxhash64("squad", "salt"), F.xxhash64("other", "other_salt")
