@@ -91,7 +91,7 @@ CLAUSE_END = (
 )
 # A name that stands before its grant, as in "this is MIT licensed".
 NAME_FIRST = (
-    r"(?:^|\b(?:is|are) (?:an? )?)"
+    r"(?:^|\b(?:is|are) (?:an? )?|(?<!not |never |n t |longer )\b(?=mit |bsd |isc |[al]?gpl))"
     r"(\S+(?: (?:v?[\d.]+|clause|by|nc|nd|sa)){0,4}) licensed\b(?! under)"
 )
 # The identifier of a grant of some licence that is not among NAMES.
@@ -130,6 +130,7 @@ NAMES = (
     ("MIT", "permissive", r"(^ ?|\b(or|and|either) )(the |an? )?mit\b|\bmit (style )?license"),
     ("BSD-3-Clause", "permissive", r"\b(bsd 3 clause|(3 clause|new|modified) bsd)\b"),
     ("BSD-2-Clause", "permissive", r"\b(bsd 2 clause|(2 clause|simplified) bsd)\b"),
+    ("BSD", "permissive", r"(?<!clause |new |modified |simplified )\bbsd\b(?! [23] clause)"),
     ("ISC", "permissive", r"\bisc\b"),
     ("Zlib", "permissive", r"^ ?(the )?zlib\b|\bzlib (libpng )?license"),
     ("BSL-1.0", "permissive", r"boost software license|\bbsl 1\.0\b"),

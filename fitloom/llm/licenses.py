@@ -31,7 +31,7 @@ from fitloom.llm.license_rules import (
 _COMMENT_MARKS = r"(?m)^[ \t/*#;%>!<-]+"
 # A field such as "License: MIT" is a sentence of its own, which says "licensed under MIT".
 _FIELD = (
-    r"""(?m)(?:^|(?<=[.,;|{(]))[ \t"'_]*+(?:spdx-)?licen[cs]es?(?:-identifier|-expression)?"""
+    r"""(?m)(?:^|(?<=[.,;|{(]))[ \t"'_:]*+(?:spdx-)?licen[cs]es?(?:-identifier|-expression)?"""
     r"""["'_* ]*+[:=]\s*+(.+)"""
 )
 _FIELD_SENTENCE = "\n\nlicensed under $1\n\n"
