@@ -30,7 +30,7 @@ _FIELDS = rf'(?:(?:"{_QUOTED}")?(?:[^",][^,]*)?,)*'
 _OPENS = rf'^{_FIELDS}"{_QUOTED}$'
 _STAYS_OPEN = rf'^(?:{_QUOTED}"(?:[^",][^,]*)?,{_FIELDS}")?{_QUOTED}$'
 
-_SURVEY = "file string, start long, range long, records array<long>, ends_open array<boolean>"
+_TRACES = "file string, start long, range long, records array<long>, ends_open array<boolean>"
 _PIECES = "file string, number long, position long, start long, record binary"
 
 
@@ -53,7 +53,7 @@ def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFr
     ``spark.sql.files.maxPartitionBytes`` allows, and the result does not depend on it.
     """
     lines = _lines(spark, path, line_end)
-    ranges = _chain(collect_at_most(lines.mapInArrow(_survey, _SURVEY), MAX_RANGES, "byte ranges"))
+    ranges = _chain(collect_at_most(lines.mapInArrow(_trace, _TRACES), MAX_RANGES, "byte ranges"))
     assemble = partial(_assemble, Shipped(spark, ranges), line_end.encode())
     whole, pieces = (
         lines.select("range", "line")
@@ -98,7 +98,7 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     return DataFrame(pinned, spark)
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each range holds, if it begins outside quotes and if it begins within them."""
     for _, parts in _by_range(batches):
         is_open, records = np.array([[False], [True]]), 0
@@ -110,9 +110,9 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(place | {"records": [records], "ends_open": [is_open.ravel()]})
 
 
-def _chain(surveyed: list) -> dict[int, _Range]:
+def _chain(traces: list) -> dict[int, _Range]:
     ranges, earlier = {}, 0
-    for file, own in groupby(sorted(surveyed), itemgetter(0)):
+    for file, own in groupby(sorted(traces), itemgetter(0)):
         is_open, number = False, 0
         for _, start, key, records, ends_open in own:
             ranges[key] = _Range(file, start, is_open, number, earlier + number - 1)
