@@ -1,5 +1,6 @@
 """Ties, bounds and precedence rules of the named jobs, on a few rows worked out by hand."""
 
+import math
 from datetime import UTC, datetime, timedelta
 
 import pandas as pd
@@ -7,8 +8,9 @@ import pytest
 
 from fitloom.catalog import JOBS
 from fitloom.operators.classification_metrics import confusion_matrix
+from fitloom.plans.flowers.data import species_names
 from tests import by_hand
-from tests.support import NAN, assert_rows, deliver
+from tests.support import INF, NAN, assert_rows, deliver
 
 DAY = datetime(2024, 3, 31, 12, tzinfo=UTC)
 LATER = DAY + timedelta(days=1)
@@ -49,6 +51,113 @@ def test_field_types(run):
     )
 
 
+def test_a_bad_shape_outranks_a_bad_number_and_neither_keeps_values(run):
+    nothing, address = (None,) * 7, ' a,\r\n"b"\\'
+    cases = [
+        ('1, 2e1 ,"-.5",NA,,null," a,\r\n""b""\\"', "ok", 1.0, 20.0, -0.5, *nothing[:3], address),
+        ("1,2,3,4,5,6, n/a ", "ok", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, None),
+        ("1,2,3,4,5,$6,x", "bad_number", *nothing),
+        ("1,2,3,4,5,1e999,x", "bad_number", *nothing),
+        ("1,2,3,4,5,$6,x,extra", "bad_shape", *nothing),
+        ('1,2,3,4,5,6,"left open', "bad_shape", *nothing),
+        ("", "bad_shape", *nothing),
+    ]
+    found = run("house_csv_ingest", house_records=numbered([("a.csv", c[0]) for c in cases]))
+    assert_rows(found, numbered([case[1:] for case in cases]))
+
+
+def test_an_export_keeps_every_character_and_only_finite_numbers(run):
+    address = ' "Ł",\\\r\n🏠\n '
+    houses = [
+        {"house_id": 1, "income": 0.1 + 0.2, "rooms": NAN, "price": -1e300, "address": address},
+        {"house_id": 2, "income": INF, "address": ""},
+        {"house_id": 3, "address": "NA"},
+    ]
+    nothing = (None,) * 6
+    assert_rows(
+        run("csv_file_round_trip", houses=houses),
+        [(1, 0.1 + 0.2, *nothing[:4], -1e300, address), (2, *nothing, None), (3, *nothing, "NA")],
+        rel=0,
+        tiny=0,
+    )
+
+
+def test_only_lists_of_four_become_columns(run):
+    lists = [[1.0, NAN, None, -4.0], [INF, 2.0, 3.0, 4.0], [1.0] * 5, [], None]
+    feed = numbered([(None, DAY, DAY, values, 99) for values in lists])
+    expected = [(True, 1.0, None, None, -4.0, 99), (True, None, 2.0, 3.0, 4.0, 99)]
+    expected += [(False, None, None, None, None, 99)] * 3
+    assert_rows(run("matrix_to_table", flower_feed=[*feed, feed[0]]), numbered(expected))
+
+
+def test_the_first_of_the_most_probable_classes_wins(run):
+    lists = [[0.25, 0.5, 0.5], [0.0, 0.0, 0.0, 2.0], [], [1.0, NAN], [1.0, None], [INF], None]
+    guesses = numbered([(1, "a", None, None, values) for values in lists])
+    found = run("most_probable_class", flower_guesses=[*guesses, guesses[0]])
+    assert_rows(found, numbered([(1, 0.5), (3, 2.0), *[(None, None)] * 4]))
+
+
+def test_the_loss_is_clipped_and_not_renormalised(run):
+    flowers = [{"flower_id": 1, "target": 1}, {"flower_id": 2, "target": 99}]
+    lists = [[0.5, 0.5, 0.5], [1.0, 0.0, 0.0], [0.0, 2.0, 0.0], [0.0, 1.0], [0.0, 1.0, NAN]]
+    guesses = numbered([(flower, "a", None, None, own) for flower in (1, 2, 3) for own in lists])
+    found = run("loss_and_accuracy", flowers=flowers, flower_guesses=[*guesses, guesses[0]])
+    assert_rows(found, [("a", 3, -math.log(0.5 * 1e-7 * (1 - 1e-7)) / 3, 1 / 3)])
+
+
+def test_the_gap_is_signed_and_a_guess_outranks_probabilities(run):
+    guesses = [
+        (1, "a", "train", 0, [0.0, 1.0, 0.0]),
+        (1, "a", "train", None, [0.0, 0.5, 0.5]),
+        (1, "a", "test", 1, None),
+        (1, "a", "test", None, [1.0]),
+        (1, "a", "Test", 0, None),
+        (1, "A", "test", -1, None),
+        (1, "b", None, 1, None),
+    ]
+    flowers = [{"flower_id": 1, "target": 1}]
+    found = run("generalization_gap", flowers=flowers, flower_guesses=numbered(guesses))
+    assert_rows(found, [("a", 2, 1, 0.5, 1.0, -0.5), ("A", 0, 1, None, 0.0, None)])
+
+
+def test_scatter_points_are_unrounded_and_have_one_zero(spark, run, own_dir):
+    points = [(0.0, 1.0, 0), (-0.0, 1.0, 0), (1e-6, 1.0, 0), (0.0, 1.0, 1)]
+    points += [(NAN, 1.0, 0), (0.0, None, 0), (0.0, 1.0, 3), (0.0, 1.0, None)]
+    flowers = numbered([(None, None, x, y, None, None, code) for x, y, code in points])
+    first, second, _ = species_names(spark, own_dir)
+    expected = [(first, 0.0, 1.0, 2), (first, 1e-6, 1.0, 1), (second, 0.0, 1.0, 1)]
+    assert_rows(run("sepal_scatter_points", flowers=flowers), expected)
+
+
+def test_the_preview_has_the_five_smallest_ids_whatever_their_values(spark, run, own_dir):
+    flowers = [(n, None, None, 5.0, 3.0, 6.0, float(n), n - 1) for n in range(7, -1, -1)]
+    found = run("preview_flowers", flowers=flowers)
+    names = [None, *species_names(spark, own_dir), None]
+    expected = zip(range(5), [0.0, 6.0, 12.0, 18.0, 24.0], [None, 6.0, 3.0, 2.0, 1.5], names)
+    assert_rows(found.select("flower_id", "petal_area", "petal_ratio", "name"), expected)
+
+
+def test_sizes_are_cut_toward_zero_and_each_mean_skips_its_own_gaps(run):
+    houses = [
+        {"house_id": 1, "rooms": 2.9, "bedrooms": -0.9, "income": 1.0, "price": 10.0},
+        {"house_id": 2, "rooms": 2.0, "bedrooms": 0.9, "income": 4.0, "price": INF},
+        {"house_id": 3, "rooms": -1.5, "bedrooms": 1.0, "house_age": 7.0, "population": NAN},
+        {"house_id": 4, "rooms": 1e19, "bedrooms": 1.0},
+        {"house_id": 5, "rooms": 2.0, "bedrooms": NAN},
+    ]
+    expected = [(2, 0, 2, 2.5, None, None, 10.0), (-1, 1, 1, None, 7.0, None, None)]
+    assert_rows(run("price_by_house_size", houses=houses), expected)
+
+
+def test_each_correlation_uses_the_houses_that_have_both_values(run):
+    values = [(1.0, 3.0, 1.0), (2.0, 1.0, 3.0), (3.0, NAN, 2.0), (9.0, 9.0, None)]
+    houses = [(None, None, income, age, 4.0, None, None, price) for income, age, price in values]
+    found = run("house_correlations", houses=numbered(houses)).where("feature_x = 'price'")
+    expected = [("income", 3, 0.5), ("house_age", 2, -1.0), ("rooms", 3, None), ("price", 3, 1.0)]
+    expected += [("bedrooms", 0, None), ("population", 0, None)]
+    assert_rows(found.drop("feature_x"), expected)
+
+
 def test_an_anomaly_needs_two_models_and_its_lowest_commonest_guess_wins(run):
     said = {
         1: [("a", 2), ("b", 1)],
