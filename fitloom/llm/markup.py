@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import compress, groupby
+from itertools import compress, groupby, pairwise
 from typing import NamedTuple
 
 # In the marked article and beside it; in the densest prose of a page without one and around it;
@@ -36,6 +36,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
 _HOLD_NO_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+_TABLE_ELEMENTS = {"table", "thead", "tbody", "tfoot", "tr", "td", "th"}
 
 # Elements, and words in a class, id or role, by which pages name their parts.
 _CLUTTER_ELEMENTS = set(
@@ -51,7 +52,15 @@ _CLUTTER_WORDS = set(
 _CONTENT_WORDS = set("main content article post entry story".split())
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _QUALIFIERS = set("has with without no and tag category".split())
+# Headings by which pages announce what follows their article.
+_CLUTTER_HEADING = re.compile(
+    r"(?:(?:readers?'? |user |your )?comments(?: \(\d+\))?|\d+ (?:comments?|replies|responses)"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)):?",
+    re.IGNORECASE,
+)
 _LONG_WORDS = 10
+# So many containers that look alike, side by side, are a thread or a list of teasers.
+_THREAD_LENGTH = 3
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -85,6 +94,14 @@ class Element:
     words: int = 0
     link_words: int = 0
 
+    @property
+    def plain_words(self) -> int:
+        return self.words - self.link_words
+
+    @property
+    def look(self) -> tuple[int, str, str]:
+        return self.parent, self.name, self.classes
+
 
 class Token(NamedTuple):
     """A tag, which has no ``text``, or the text between two. ``block`` counts blocks of text."""
@@ -102,7 +119,7 @@ class Page:
         self.tokens: list[Token] = []
         self._elements = [Element("", "container")]
         self._open, self._open_names, self._block = [0], Counter(), 0
-        position = 0
+        self._elements_at_last_word, position = 1, 0
         for match in _MARKUP.finditer(source):
             self._add_text(source[position : match.start()])
             position = match.end()
@@ -120,29 +137,21 @@ class Page:
         prose, titles = [0] * len(elements), [0] * len(elements)
         for element, is_clutter in zip(elements, cluttered):
             if element.words and not is_clutter:
-                prose[element.container] += element.words - element.link_words
+                prose[element.container] += element.plain_words
                 titles[element.container] += element.role == "title"
 
-        def promise(n: int) -> int:
-            return prose[n] * (3 if titles[n] else 1) * (3 if hints[n] else 1)
-
-        core = max(range(len(elements)), key=promise)
+        densest = self._core(prose, titles, hints, openings={})
         within, titled = self._with_descendants(prose), self._with_descendants(titles)
         marked = [n for n, hint in enumerate(hints) if hint == "article" and not cluttered[n]]
         # Pages also mark teasers as articles.
-        marked = [n for n in marked if titled[n] or 2 * within[n] > prose[core]]
-        article = max(marked, key=lambda n: (titled[n] > 0, within[n]), default=None)
-        cores = () if marked else self._parts_of_one_text(core)
-
-        zones = [BESIDE if marked else AROUND] * len(elements)
-        for n, element in enumerate(elements):
-            if n == article or zones[element.parent] == ARTICLE:
-                zones[n] = ARTICLE
-            elif element.container in cores:
-                zones[n] = CORE
-        for n, element in compress(enumerate(elements), cluttered):
-            zones[n] = INSET if zones[element.parent] in (ARTICLE, CORE, INSET) else CLUTTER
-        return [BESIDE if n == article and not text else zones[n] for n, _, text, _ in self.tokens]
+        if marked := [n for n in marked if titled[n] or 2 * within[n] > prose[densest]]:
+            article = max(marked, key=lambda n: (titled[n] > 0, within[n]))
+            return self._article_zones(article, cluttered)
+        openings = self._openings(cluttered)
+        core = self._core(prose, titles, hints, openings)
+        headline = max((n for n in openings if n < core and not titles[core]), default=core)
+        parts = self._text_containers(core, headline, hints)
+        return self._core_zones(parts | {n for n in openings if openings[n] in parts}, cluttered)
 
     def kinds(self, zones: list[str]) -> list[Kind]:
         kinds = []
@@ -161,6 +170,17 @@ class Page:
             self._elements[own.block].words += size
             self._elements[own.block].link_words += size * own.in_link
             self.tokens.append(Token(self._open[-1], self._block, text, size))
+            if size:
+                self._heed_heading(own, text)
+                self._elements_at_last_word = len(self._elements)
+
+    def _heed_heading(self, own: Element, text: str) -> None:
+        """A container that begins with a heading such as "12 comments" is clutter."""
+        container = self._elements[own.container]
+        is_first = own.container >= self._elements_at_last_word and container.name != "body"
+        is_heading = self._elements[own.block].role == "heading"
+        if is_first and is_heading and _CLUTTER_HEADING.fullmatch(text.strip()):
+            container.hint = "clutter"
 
     def _begin(self, name: str, attributes: str) -> None:
         elements, role = self._elements, _ROLE_OF.get(name, "inline")
@@ -200,7 +220,10 @@ class Page:
         self._block += _is_block(name)
 
     def _trusted_hints(self) -> list[str | None]:
-        """The elements' hints, except that what wraps the whole page is no clutter."""
+        """The elements' hints, except that what wraps the whole page is no clutter.
+
+        Nor is what has a mixed name, such as "content-sidebar-wrap", and holds all titles.
+        """
         elements = self._elements
         words = self._with_descendants(element.words for element in elements)
         titles = self._with_descendants(element.role == "title" for element in elements)
@@ -210,6 +233,8 @@ class Page:
         )
         hints = [element.hint for element in elements]
         for n, hint in enumerate(hints):
+            if hint == "mixed":
+                hint = hints[n] = None if titles[n] == titles[0] > 0 and not mains[n] else "clutter"
             holds_most = hint == "clutter" and titles[n] and 5 * words[n] > 4 * words[0]
             if hint in ("clutter", "header") and (mains[n] or holds_most):
                 hints[n] = "article" if elements[n].name == "article" else None
@@ -231,6 +256,89 @@ class Page:
             places.append(place)
         return [place in ("clutter", "header") for place in places]
 
+    def _article_zones(self, article: int, cluttered: list[bool]) -> list[str]:
+        zones = [BESIDE] * len(self._elements)
+        for n, element in enumerate(self._elements):
+            if n == article or zones[element.parent] == ARTICLE:
+                zones[n] = ARTICLE
+        self._mark_clutter(zones, cluttered)
+        return [BESIDE if n == article and not text else zones[n] for n, _, text, _ in self.tokens]
+
+    def _core_zones(self, parts: set[int], cluttered: list[bool]) -> list[str]:
+        """The tags of containers are part of the core only between its first and its last word."""
+        elements, tokens = self._elements, self.tokens
+        zones = [CORE if e.container in parts or e.block in parts else AROUND for e in elements]
+        self._mark_clutter(zones, cluttered)
+        zones = [zones[token.element] for token in tokens]
+        own = [at for at, zone in enumerate(zones) if zone == CORE]
+        worded = [at for at in own if tokens[at].text and tokens[at].size]
+        span = range(worded[0], worded[-1] + 1) if worded else ()
+        for at in own:
+            if at not in span and elements[tokens[at].element].role == "container":
+                zones[at] = AROUND
+        return zones
+
+    def _mark_clutter(self, zones: list[str], cluttered: list[bool]) -> None:
+        for n, element in compress(enumerate(self._elements), cluttered):
+            zones[n] = INSET if zones[element.parent] in (ARTICLE, CORE, INSET) else CLUTTER
+
+    def _openings(self, cluttered: list[bool]) -> dict[int, int]:
+        """Each headline, with the container of the prose that follows it at once, or else its own.
+
+        Headlines are the titles that are no links or, without any, the first such subheading.
+        """
+        elements = self._elements
+        worded = (elements[n].block for n, _, text, size in self.tokens if text and size)
+        blocks = (n if elements[n].plain_words and not cluttered[n] else 0 for n in worded)
+        found = {"h1": {}, "h2": {}}
+        for block, following in pairwise([*(block for block, _ in groupby(blocks)), 0]):
+            name = elements[block].name
+            if name == "h1" or (name == "h2" and not found[name]):
+                is_prose = following and elements[following].role not in ("title", "heading")
+                found[name][block] = elements[following if is_prose else block].container
+        return found["h1"] or found["h2"]
+
+    def _core(
+        self, prose: list[int], titles: list[int], hints: list[str | None], openings: dict[int, int]
+    ) -> int:
+        """The container with most prose, which counts thrice under a headline and under a name."""
+        words, headed = list(prose), set(openings.values())
+        for headline, opening in openings.items():
+            own = self._elements[headline]
+            words[own.container] -= own.plain_words
+            words[opening] += own.plain_words
+
+        def promise(n: int) -> int:
+            return words[n] * (3 if titles[n] or n in headed else 1) * (3 if hints[n] else 1)
+
+        return max(range(len(words)), key=promise)
+
+    def _text_containers(self, core: int, headline: int, hints: list[str | None]) -> set[int]:
+        """The parts of the core's text and the tables of data within them.
+
+        If what joins the core to a headline outside it is named as content, so is all that it
+        holds, except threads.
+        """
+        elements, root = self._elements, self._common_ancestor(core, headline)
+        named = {root} if root != core and hints[root] == "content" else set()
+        found = self._parts_of_one_text(core) | named
+        looks = Counter(element.look for element in elements)
+        rows = self._with_descendants(element.name in ("tr", "th") for element in elements)
+        for n, element in enumerate(elements):
+            around = elements[element.parent].container
+            if element.name in _TABLE_ELEMENTS and (element.name != "table" or rows[n] > 1):
+                if around in found:
+                    found.add(n)
+            elif around in named and looks[element.look] < _THREAD_LENGTH:
+                named.add(n)
+                found.add(n)
+        return found
+
+    def _common_ancestor(self, a: int, b: int) -> int:
+        while a != b:
+            a, b = min(a, b), self._elements[max(a, b)].parent
+        return a
+
     def _parts_of_one_text(self, core: int) -> set[int]:
         """A container, and siblings like it if it is a section, has a class or holds one block."""
         own = self._elements[core]
@@ -239,8 +347,7 @@ class Page:
         has_breaks = any(other.name == "br" and other.block == core for other in self._elements)
         if not (own.name == "section" or own.classes or (len(blocks) == 1 and not has_breaks)):
             return {core}
-        look = own.parent, own.name, own.classes
-        return {n for n, e in enumerate(self._elements) if (e.parent, e.name, e.classes) == look}
+        return {n for n, other in enumerate(self._elements) if other.look == own.look}
 
     def _with_descendants(self, values: Iterable[int]) -> list[int]:
         sums = list(values)
@@ -270,8 +377,10 @@ def _classes_and_hint(name: str, attributes: str) -> tuple[str, str | None]:
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     if name in ("html", "body"):
         hint = None
-    elif hidden or name in _CLUTTER_ELEMENTS or words & _CLUTTER_WORDS:
+    elif hidden or name in _CLUTTER_ELEMENTS:
         hint = "clutter"
+    elif words & _CLUTTER_WORDS:
+        hint = "mixed" if words & _CONTENT_WORDS else "clutter"
     elif name == "header" or ("header" in words and _ROLE_OF.get(name) == "container"):
         hint = "header"
     elif name == "article":

@@ -30,11 +30,33 @@ LAYOUTS = {
     "flat": "<div>{menu}</div><h1>{title}</h1>{first}{rest}{menu}<hr><div>{notice}</div>",
     "sections": "<form><div>{menu}</div><div><h1>{title}</h1><section>{first}</section>"
     "<section>{rest}</section></div><div>{notice}</div></form>",
+    "mixed wrapper": "{menu}<div class=content-sidebar-wrap><div class=entry><h1>{title}</h1>"
+    "{first}{rest}</div><div class=sidebar>{advert}</div></div><div id=comments>{comments}</div>",
+    "unlike parts": "<nav>{menu}</nav><main><h1>{title}</h1><div class=lead>{first}</div>"
+    "<div class=more><div>{rest}</div></div><div>{comments}</div></main><div>{notice}</div>",
+    "named site title": "<div id=header><h1>{site}</h1>{menu}</div><div id=content><h2>{title}</h2>"
+    "<div class=text>{first}{rest}</div></div><div id=comments>{comments}</div>",
+    "linked site title": "<div><h1><a href=/>{site}</a></h1>{menu}</div><div><h2>{title}</h2>"
+    "{first}{rest}</div><div>{comments}</div><div>{notice}</div>",
+    "announced thread": "{menu}<div><h1>{title}</h1><div>{first}{rest}</div></div>"
+    "<div><h3>90 comments</h3>" + "<p>{advert}" * 90 + "</div>",
+    "thread within": "<nav>{menu}</nav><article><h1>{title}</h1>{first}{rest}<section>"
+    "<h2>Comments (9)</h2>{comments}</section></article><footer>{notice}</footer>",
+    "entry": "<div class=post><div class=entry-header><h1>{title}</h1></div><div class=entry-body>"
+    "{first}{rest}</div><div class=entry-footer>{menu}</div></div><div>{comments}</div>",
 }
 
+BLOCKS = (
+    "<p>{}</p>",
+    "<blockquote><p>{}</p></blockquote>",
+    "<h2>{}</h2><p>{}</p>",
+    "<ul><li>{}</li><li>{}<li>{}</ul>",
+    "<table><tr><th>{}</th><th>{}</th></tr><tr><td>{}</td><td>{}</td></tr></table>",
+)
 
-def made_up_page(layout: str, seed: int) -> tuple[str, str]:
-    """The page, and its main text."""
+
+def made_up_page(layout: str, seed: int, n_other_blocks: int = 0) -> tuple[str, str]:
+    """The page, and its main text: some paragraphs, and then so many short ``BLOCKS``."""
     draw = random.Random(seed)
 
     def words(low: int, high: int) -> str:
@@ -43,6 +65,11 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
     title = words(3, 8)
     paragraphs = [(words(1, 3), words(15, 50), words(1, 3)) for _ in range(draw.randint(3, 8))]
     blocks = [f"<p><a href='/x'>{a}</a>\n {b} &amp; <em>{c}</em>.</p>" for a, b, c in paragraphs]
+    texts = [title, *(f"{a} {b} & {c}." for a, b, c in paragraphs)]
+    for block in draw.choices(BLOCKS, k=n_other_blocks):
+        fillers = [words(1, 5) for _ in range(block.count("{}"))]
+        blocks.append(block.format(*fillers))
+        texts += fillers
     body = layout.format(
         site=words(1, 3),
         menu="<ul>" + "".join(f"<li><a href=/{n}/>{words(1, 3)}</a>" for n in range(6)) + "</ul>",
@@ -54,7 +81,7 @@ def made_up_page(layout: str, seed: int) -> tuple[str, str]:
         comments="".join(f"<div><b>{words(1, 2)}</b><p>{words(5, 50)}</p></div>" for _ in range(9)),
     )
     head = f"<!DOCTYPE html><head><title>{title}</title><script>let a = '<p>no</p>'</script></head>"
-    return f"{head}<body>{body}", " ".join([title, *(f"{a} {b} & {c}." for a, b, c in paragraphs)])
+    return f"{head}<body>{body}", " ".join(texts)
 
 
 @settings(deadline=None)
@@ -76,12 +103,33 @@ def test_words_score_above_zero_and_tags_below(learned):
         assert weight < 0 if is_tag else weight > 0
 
 
+@pytest.mark.parametrize("n_other_blocks", [0, 3])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_held_out_pages_in_layouts_that_were_not_learned(learned, layout):
-    pages = [made_up_page(LAYOUTS[layout], n) for n in range(100)]
+def test_held_out_pages_in_layouts_that_were_not_learned(learned, layout, n_other_blocks):
+    pages = [made_up_page(LAYOUTS[layout], n, n_other_blocks) for n in range(100)]
     assert sum(learned.main_text(page) == text for page, text in pages) >= 97
 
 
+def test_a_brief_text_under_its_headline_beats_a_longer_nameless_comment(learned):
+    text, comment = prose("text", 20), prose("comment", 50)
+    page = f"<div><h1>News</h1><div><p>{text}</div></div><div><div><p>{comment}</div></div>"
+    assert learned.main_text(page) == f"News {text}"
+
+
+@pytest.mark.parametrize(
+    "part, kept",
+    [
+        ("<div><h2>Related posts:</h2><p>Other</div>", ""),
+        ("<div class=post-comments><p>Other</div>", ""),
+        ("<div><h2>Comments on Kant</h2><p>More</div>", " Comments on Kant More"),
+        ("<h2>Comments</h2><p>More", " Comments More"),
+        ("<div><p>Comments<p>More</div>", " Comments More"),
+    ],
+)
+def test_a_heading_announces_clutter_only_as_a_whole_and_at_the_start_of_a_part(part, kept):
+    assert TokenWeights().main_text(f"<article><h1>One</h1><p>Two{part}") == f"One Two{kept}"
+
+
 def test_labelled_pages_teach_a_layout_that_the_prior_gets_wrong(spark):
     layout = "{menu}<h1>{title}</h1><div class=a>{first}</div>" + "<div>" * 9 + "{rest}{menu}"
     pages = [made_up_page(layout, n) for n in range(200)]
