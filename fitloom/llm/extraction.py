@@ -72,8 +72,9 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     columns are ignored. A page of any length is read whole, in time and memory in proportion to
     it. Nothing is shuffled.
 
-    The headline, lists and tables of data belong to the text. Clutter is known by its element, its
-    class, id or role, or an English heading that opens it, such as "Comments" or "Related posts".
+    The headline, sections at any depth, lists, listings and tables of data belong to the text.
+    Clutter is known by its element, its class, id or role, or an English heading that opens it,
+    such as "Comments" or "Related posts".
     """
     rows = pages.select("page_id", "url", readable("html").alias("text"))
     texts = rows.mapInArrow(partial(_extract, weights), rows.schema)

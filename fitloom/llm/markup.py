@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import compress, groupby, pairwise
+from itertools import compress, groupby, pairwise, takewhile
 from typing import NamedTuple
 
 # In the marked article and beside it; in the densest prose of a page without one and around it;
@@ -30,6 +30,7 @@ _ELEMENTS = {
     "inline": "",
 }
 ROLES = tuple(_ELEMENTS)
+_HEADINGS = ("title", "heading")
 _ROLE_OF = {name: role for role, names in _ELEMENTS.items() for name in names.split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open blocks that an element ends. Any block also ends a paragraph or a heading.
@@ -47,7 +48,8 @@ _CLUTTER_WORDS = set(
     "footer foot contentinfo copyright sidebar side aside complementary widget related recommended "
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner "
     "cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login "
-    "share sharing social tags byline comment comments commentlist replies reply disqus".split()
+    "share sharing social tags byline headerlink permalink "
+    "comment comments commentlist replies reply disqus".split()
 )
 _CONTENT_WORDS = set("main content article post entry story".split())
 # A class such as "has-sidebar" describes the layout around an element, not the element.
@@ -58,6 +60,8 @@ _CLUTTER_HEADING = re.compile(
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories)):?",
     re.IGNORECASE,
 )
+# Classes by which manuals mark their sections where they do not use the element.
+_SECTION_CLASS = re.compile(r"sect(?:ion|\d)|chapter", re.IGNORECASE)
 _LONG_WORDS = 10
 # So many containers that look alike, side by side, are a thread or a list of teasers.
 _THREAD_LENGTH = 3
@@ -71,6 +75,7 @@ _MARKUP = re.compile(
     re.ASCII | re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_LINK_WITHIN_PAGE = re.compile(r"""href\s*+=\s*+["']?#[^\s"']""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
@@ -81,7 +86,10 @@ Kind = tuple[bool, str, str, str]
 
 @dataclass
 class Element:
-    """``parent``, the nearest ``block`` and the nearest ``container`` are numbers of elements."""
+    """``parent``, the nearest ``block`` and the nearest ``container`` are numbers of elements.
+
+    So is ``heading``, if the element's first words lie in one.
+    """
 
     name: str
     role: str
@@ -93,6 +101,7 @@ class Element:
     in_link: bool = False
     words: int = 0
     link_words: int = 0
+    heading: int | None = None
 
     @property
     def plain_words(self) -> int:
@@ -147,10 +156,10 @@ class Page:
         if marked := [n for n in marked if titled[n] or 2 * within[n] > prose[densest]]:
             article = max(marked, key=lambda n: (titled[n] > 0, within[n]))
             return self._article_zones(article, cluttered)
-        openings = self._openings(cluttered)
-        core = self._core(prose, titles, hints, openings)
+        openings, sections = self._openings(cluttered), self._sections(cluttered)
+        core = self._outermost(self._core(prose, titles, hints, openings), sections)
         headline = max((n for n in openings if n < core and not titles[core]), default=core)
-        parts = self._text_containers(core, headline, hints)
+        parts = self._text_containers(core, headline, hints, sections)
         return self._core_zones(parts | {n for n in openings if openings[n] in parts}, cluttered)
 
     def kinds(self, zones: list[str]) -> list[Kind]:
@@ -175,7 +184,11 @@ class Page:
                 self._elements_at_last_word = len(self._elements)
 
     def _heed_heading(self, own: Element, text: str) -> None:
-        """A container that begins with a heading such as "12 comments" is clutter."""
+        """Note what begins with a heading. With one such as "12 comments", that is clutter."""
+        if self._elements[own.block].role not in _HEADINGS:
+            return
+        for n in takewhile(lambda n: n >= self._elements_at_last_word, reversed(self._open)):
+            self._elements[n].heading = own.block
         container = self._elements[own.container]
         is_first = own.container >= self._elements_at_last_word and container.name != "body"
         is_heading = self._elements[own.block].role == "heading"
@@ -192,6 +205,7 @@ class Page:
                     break
                 self._end(around)
         number, parent = len(elements), elements[self._open[-1]]
+        is_link = role == "link" and _leads_away(attributes, elements[parent.block])
         elements.append(
             Element(
                 name,
@@ -200,7 +214,7 @@ class Page:
                 parent=self._open[-1],
                 block=number if is_block else parent.block,
                 container=number if role == "container" else parent.container,
-                in_link=parent.in_link or (role == "link" and "href" in attributes.lower()),
+                in_link=parent.in_link or is_link,
             )
         )
         self.tokens.append(Token(number, self._block, None, 1))
@@ -250,7 +264,7 @@ class Page:
             elif hint == "header":
                 place = "header" if place else "clutter"
             elif place == "header":
-                place = "content" if element.role in ("title", "heading") else place
+                place = "content" if element.role in _HEADINGS else place
             elif place != "article":
                 place = hint or place
             places.append(place)
@@ -294,7 +308,7 @@ class Page:
         for block, following in pairwise([*(block for block, _ in groupby(blocks)), 0]):
             name = elements[block].name
             if name == "h1" or (name == "h2" and not found[name]):
-                is_prose = following and elements[following].role not in ("title", "heading")
+                is_prose = following and elements[following].role not in _HEADINGS
                 found[name][block] = elements[following if is_prose else block].container
         return found["h1"] or found["h2"]
 
@@ -313,27 +327,57 @@ class Page:
 
         return max(range(len(words)), key=promise)
 
-    def _text_containers(self, core: int, headline: int, hints: list[str | None]) -> set[int]:
-        """The parts of the core's text and the tables of data within them.
-
-        If what joins the core to a headline outside it is named as content, so is all that it
-        holds, except threads.
+    def _sections(self, cluttered: list[bool]) -> set[int]:
+        """The containers that call themselves sections and open with a heading that is no link."""
+        return {
+            n
+            for n, own in enumerate(self._elements)
+            if own.heading
+            if own.name == "section" or (own.name == "div" and _SECTION_CLASS.search(own.classes))
+            if self._elements[own.heading].plain_words and not cluttered[own.heading]
+        }
+
+    def _outermost(self, core: int, sections: set[int]) -> int:
+        """The widest of the sections around the core or, without any, the core itself."""
+        around = core
+        while around := self._elements[around].parent:
+            core = around if around in sections else core
+        return core
+
+    def _text_containers(
+        self, core: int, headline: int, hints: list[str | None], sections: set[int]
+    ) -> set[int]:
+        """The parts of the core's text and the sections, listings and tables of data within them.
+
+        A section counts whole, except for threads. So does what joins the core to a headline
+        outside it, if it is named as content.
         """
         elements, root = self._elements, self._common_ancestor(core, headline)
-        named = {root} if root != core and hints[root] == "content" else set()
-        found = self._parts_of_one_text(core) | named
-        looks = Counter(element.look for element in elements)
+        whole = {root} if root != core and hints[root] == "content" else set()
+        found = self._parts_of_one_text(core) | whole
+        words = self._with_descendants(element.words for element in elements)
+        listed = self._with_descendants(e.words * (e.name in ("pre", "td", "th")) for e in elements)
+        threads = self._threads(words)
         rows = self._with_descendants(element.name in ("tr", "th") for element in elements)
         for n, element in enumerate(elements):
             around = elements[element.parent].container
             if element.name in _TABLE_ELEMENTS and (element.name != "table" or rows[n] > 1):
                 if around in found:
                     found.add(n)
-            elif around in named and looks[element.look] < _THREAD_LENGTH:
-                named.add(n)
+            elif (n in sections and found & {n, around}) or (around in whole and n not in threads):
+                whole.add(n)
+                found.add(n)
+            elif around in found and element.name == "div" and listed[n] == words[n] > 0:
                 found.add(n)
         return found
 
+    def _threads(self, words: list[int]) -> set[int]:
+        """The elements that stand in a row of lookalikes, with no other words between them."""
+        elements = self._elements
+        siblings = sorted(compress(range(len(elements)), words), key=lambda n: elements[n].parent)
+        rows = (list(row) for _, row in groupby(siblings, lambda n: elements[n].look))
+        return {n for row in rows if len(row) >= _THREAD_LENGTH for n in row}
+
     def _common_ancestor(self, a: int, b: int) -> int:
         while a != b:
             a, b = min(a, b), self._elements[max(a, b)].parent
@@ -367,8 +411,17 @@ def _is_block(name: str) -> bool:
     return name in _ROLE_OF and name != "a"
 
 
+def _leads_away(attributes: str, block: Element) -> bool:
+    """Whether an anchor is a link. That of a heading to its own place in the page is none."""
+    is_bookmark = block.role in _HEADINGS and _LINK_WITHIN_PAGE.search(attributes)
+    return "href" in attributes.lower() and not is_bookmark
+
+
 def _classes_and_hint(name: str, attributes: str) -> tuple[str, str | None]:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    # On a heading, an id such as "side-effects" only repeats its words.
+    if _ROLE_OF.get(name) in _HEADINGS and len(_NAME_PART.findall(values.get("id", ""))) > 1:
+        del values["id"]
     words = set()
     for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         parts = {part.lower() for part in _NAME_PART.findall(label)}

@@ -54,6 +54,29 @@ BLOCKS = (
     "<table><tr><th>{}</th><th>{}</th></tr><tr><td>{}</td><td>{}</td></tr></table>",
 )
 
+SECTIONS = {
+    "element": "<section><h{rank}>{title}<a class=headerlink href='#x'>¶</a></h{rank}>{body}"
+    "</section>",
+    "class": "<div class=section><h{rank} id=side-effects><a href='#x'>{title}</a></h{rank}>{body}"
+    "</div>",
+    "numbered class": "<div class=sect{rank}><div><div><h{rank}>{title}</h{rank}></div></div>"
+    "<div class=inner>{body}</div></div>",
+}
+
+
+def made_up_section(style: str, draw: random.Random, rank: int = 1) -> tuple[str, str]:
+    """A section of a manual, with listings and sections within it, and its text."""
+    title = prose(draw.random(), draw.randint(1, 5))
+    blocks = []
+    for _ in range(draw.randint(1, 4)):
+        text, code = prose(draw.random(), draw.randint(15, 60)), prose(draw.random(), 6)
+        listing = f"<div class=highlight><div><pre>{code}</pre></div></div>"
+        blocks.append((f"<p>{text}</p>{listing}", f"{text} {code}"))
+    if rank < 4:
+        blocks += [made_up_section(style, draw, rank + 1) for _ in range(draw.randint(0, 4))]
+    bodies, texts = zip(*blocks)
+    return style.format(rank=rank, title=title, body="".join(bodies)), " ".join([title, *texts])
+
 
 def made_up_page(layout: str, seed: int, n_other_blocks: int = 0) -> tuple[str, str]:
     """The page, and its main text: some paragraphs, and then so many short ``BLOCKS``."""
@@ -110,6 +133,39 @@ def test_held_out_pages_in_layouts_that_were_not_learned(learned, layout, n_othe
     assert sum(learned.main_text(page) == text for page, text in pages) >= 97
 
 
+@pytest.mark.parametrize("style", SECTIONS)
+def test_a_manual_in_nested_sections_is_kept_whole(learned, style):
+    for seed in range(40):
+        manual, text = made_up_section(SECTIONS[style], random.Random(seed))
+        layout = f"<div>{{menu}}</div><div>{manual}</div><div>{{comments}}</div><p>{{notice}}"
+        assert learned.main_text(made_up_page(layout, seed)[0]) == text
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<section><h1>{title}</h1>{first}{rest}<div>{comments}</div></section><div>{notice}</div>",
+        "<section><h1><a href=/>{site}</a></h1>{menu}<div><h1>{title}</h1>{first}{rest}</div>"
+        "<div>{notice}</div></section>",
+        "<body class=section-news><h2>{site}</h2>{menu}<div><h1>{title}</h1>{first}{rest}</div>"
+        "<div>{notice}</div>",
+        "<div><h1>{title}</h1>{first}{rest}<section><h2><a href=/next>{site}</a></h2><p>{advert}"
+        "</section></div>",
+    ],
+    ids=["thread", "page wrapper", "page class", "teaser"],
+)
+def test_a_section_does_not_bring_in_what_is_no_part_of_the_text(learned, layout):
+    for page, text in (made_up_page(layout, n) for n in range(40)):
+        assert learned.main_text(page) == text
+
+
+def test_wrapped_listings_and_tables_belong_to_the_text_around_them(learned):
+    first, last = prose("first", 30), prose("last", 30)
+    wrapped = "<div><pre>x = 1</pre></div><div><table><tr><td>a<tr><td>b</table></div>"
+    page = f"<div><h1>Title</h1><p>{first}</p>{wrapped}<p>{last}</p>{wrapped}</div>"
+    assert learned.main_text(page) == f"Title {first} x = 1 a b {last} x = 1 a b"
+
+
 def test_a_brief_text_under_its_headline_beats_a_longer_nameless_comment(learned):
     text, comment = prose("text", 20), prose("comment", 50)
     page = f"<div><h1>News</h1><div><p>{text}</div></div><div><div><p>{comment}</div></div>"
