@@ -9,9 +9,11 @@ from collections.abc import Callable, Sequence
 from fitloom.catalog import JOBS
 from fitloom.plans import own_tables
 from fitloom.session import build_session
+from fitloom.sources.csv_files import DELIMITERS
 from fitloom.streaming.runtime import Pace
 
 _OWN_TABLE_COMMANDS = {
+    "load": own_tables.load,
     "describe": own_tables.describe,
     "profile": own_tables.profile,
     "classify": own_tables.classify,
@@ -28,6 +30,7 @@ _FLAGS = {
     "features": "--features",
     "key": "--key",
     "multiline": "--single-line",
+    "delimiter": "--delimiter",
     "study_dir": "--study",
 }
 
@@ -80,6 +83,10 @@ def _parser() -> argparse.ArgumentParser:
     option(run, "pace", "keep a stream running at this interval, e.g. '1 minute'", type=Pace)
     for name, job in _OWN_TABLE_COMMANDS.items():
         own = commands.add_parser(name, parents=[common], help=_purpose(job))
+        if name == "load":
+            own.add_argument("data", metavar="FILES", help="a headed CSV file or a folder of them")
+            option(own, "delimiter", "a comma (the default), ';', '|' or a tab", choices=DELIMITERS)
+            continue
         own.add_argument("data", metavar="TABLE", help="a file or folder: *.csv, or else Parquet")
         option(own, "multiline", "no CSV field has a line break", action="store_const", const=False)
         if name == "predict":

@@ -1,9 +1,10 @@
 """The studies on a table of the user's own, given as CSV or Parquet files.
 
 A path that ends in '.csv' is read as CSV. ``multiline=False`` promises that no field holds a line
-break, which lets many tasks share one large file.
+break, which spares the passes that find where records begin.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.names import column
 from fitloom.operators.columns import encode_label, numeric_columns
 from fitloom.operators.profile import column_profile, describe_columns
-from fitloom.sources.csv_files import read_csv
+from fitloom.sources.csv_files import load_csv, read_csv
 from fitloom.sources.folders import OutputFolder
 from fitloom.sources.small import collect_at_most
 from fitloom.sources.tables import SchemaError
@@ -22,10 +23,26 @@ from fitloom.studies.profiling import profile_table
 from fitloom.studies.regression import RegressionStudy
 from fitloom.studies.stages import with_settings
 
+_log = logging.getLogger(__name__)
+
 _ROW_KEY = "_row"
 _MAX_CLASSES = 100
 
 
+def load(
+    spark: SparkSession, path: str, output_dir: str | None = None, delimiter: str = ","
+) -> DataFrame:
+    """Store CSV files as typed Parquet, and misfit records in a quarantine; describes the columns.
+
+    The other commands take ``<output_dir>/rows`` as their table.
+    """
+    output = _open(spark, path, output_dir, "load", delimiter)
+    rows = load_csv(output, path, delimiter=delimiter)
+    if n_misfits := output.read("quarantine").count():
+        _log.warning("records that do not fit: %d, in %s", n_misfits, output.location("quarantine"))
+    return describe_columns(rows)
+
+
 def describe(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Say of each column what type it loads as, how many values it lacks and what they span."""
     return describe_columns(_scan(spark, path, multiline))

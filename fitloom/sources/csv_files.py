@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from fitloom.functions.csv_text import as_bigint, as_double, as_string
 from fitloom.functions.names import column
 from fitloom.sources.csv_ranges import read_records
+from fitloom.sources.folders import OutputFolder
+from fitloom.sources.shared import scratch_folder
 
 # By default Spark escapes with backslashes and NULs and trims values; RFC 4180 does none of it.
 _DIALECT = {
@@ -20,6 +22,7 @@ _DIALECT = {
 }
 
 LINE_END = "\n"
+DELIMITERS = (",", ";", "\t", "|")
 # ``from_csv`` takes this character for the end of its input, unless it stands within quotes.
 _END_MARK = "\uffff"
 
@@ -31,6 +34,7 @@ def read_csv(
     multiline: bool = True,
     line_end: str = LINE_END,
     position: str | None = None,
+    delimiter: str = ",",
 ) -> DataFrame:
     """Scan headed CSV files. A record that does not fit the schema fails the scan.
 
@@ -40,16 +44,45 @@ def read_csv(
     Many tasks share a large file, also if quoted fields hold line breaks. Without ``multiline``
     they must not, which spares the pass that finds where records begin. The default ``line_end``
     reads both LF and CRLF. With ``position``, a first column of that name numbers the records from
-    0, through all files in the order of their paths.
+    0, through all files in the order of their paths. The ``delimiter`` is one of ``DELIMITERS``.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
-    scanned = reader.csv(path, schema=schema, enforceSchema=False)
+    scanned = _plain_scan(spark, path, schema, multiline, delimiter)
     names = scanned.columns
     if multiline or position:
-        scanned = _parsed(read_records(spark, path, line_end), scanned.schema, position)
+        parsed = _parsed(read_records(spark, path, line_end, delimiter), scanned.schema, delimiter)
+        scanned = _as_columns(_failing_on_misfits(parsed), names, position)
     return _with_inferred_types(scanned, names) if schema is None else scanned
 
 
+def load_csv(
+    output: OutputFolder,
+    path: str,
+    schema: StructType | str | None = None,
+    line_end: str = LINE_END,
+    position: str | None = None,
+    delimiter: str = ",",
+) -> DataFrame:
+    """Store what ``read_csv`` would scan as ``rows``, without failing on records that do not fit.
+
+    Those have too many or too few fields, or a value of the wrong type. They go to ``quarantine``
+    with their ``file``, their ``number`` there, their ``position`` and the whole ``record``, and
+    have no say in the inferred types. The files are parsed once, also without a ``schema``, and a
+    finished load is not repeated. A foreign header, or a file that ends within quotes, still fails.
+    """
+    if output.has("rows"):
+        return output.read("rows")
+    spark, place = output.spark, ("file", "number", "position")
+    declared = _plain_scan(spark, path, schema, True, delimiter).schema
+    parsed = _parsed(read_records(spark, path, line_end, delimiter), declared, delimiter)
+    misfit = F.when(F.isnotnull("row.unread"), F.col("record")).alias("record")
+    with scratch_folder(spark) as scratch:
+        parsed = OutputFolder(spark, scratch).write("parsed", parsed.select(*place, misfit, "row"))
+        output.write("quarantine", parsed.where(F.isnotnull("record")).drop("row"))
+        rows = _as_columns(parsed.where(F.isnull("record")), declared.names, position)
+        typed = _with_inferred_types(rows, declared.names) if schema is None else rows
+        return output.write("rows", typed)
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Scan what ``write_csv`` has made. Its files are small, so each is read once, by one task."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
@@ -61,40 +94,67 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     df.write.options(**_DIALECT, lineSep=LINE_END, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def _parsed(records: DataFrame, schema: StructType, position: str | None) -> DataFrame:
-    """The fields of all records but the headers, which are checked on the way."""
-    places = {f"field{at}": name for at, name in enumerate(schema.names)}
+def _plain_scan(
+    spark: SparkSession, path: str, schema: StructType | str | None, multiline: bool, delimiter: str
+) -> DataFrame:
+    """Spark's own scan. Without a ``schema`` it has a string column for each name in the header."""
+    if delimiter not in DELIMITERS:
+        raise ValueError(f"expected one of {DELIMITERS} as delimiter, found {delimiter!r}")
+    reader = spark.read.options(**_DIALECT, sep=delimiter, multiLine=multiline, mode="FAILFAST")
+    return reader.csv(path, schema=schema, enforceSchema=False)
+
+
+def _parsed(records: DataFrame, schema: StructType, delimiter: str) -> DataFrame:
+    """All records but the headers, which are checked on the way, with their fields in ``row``.
+
+    Fields are named by their places. A last one, ``unread``, is null if the record fits the schema.
+    """
+    places = _places(schema.names)
+    options = _DIALECT | {"sep": delimiter, "columnNameOfCorruptRecord": "unread"}
 
     def fields(kinds: list[str]) -> Column:
         declared = ", ".join(map(" ".join, zip([*places, "unread"], [*kinds, "string"])))
-        return F.from_csv("record", declared, _DIALECT | {"columnNameOfCorruptRecord": "unread"})
-
-    def refused(fault: str) -> Column:
-        message = f"record %d of %s {fault}: %.200s"
-        return F.raise_error(F.format_string(message, "number", "file", "record"))
+        return F.from_csv(_end_marks_quoted(delimiter), declared, options)
 
     header = fields(["string"] * len(schema))
     named = F.array(*(F.lower(header[at]) == name.lower() for at, name in places.items()))
     is_foreign = F.array_contains(named, False) | header.unread.isNotNull()
-    is_data = F.when(F.col("number") > 0, True).when(is_foreign, refused("is a foreign header"))
+    is_data = F.when(F.col("number") > 0, True).when(is_foreign, _refused("is a foreign header"))
     typed = fields([field.dataType.simpleString() for field in schema])
-    row = F.when(F.isnull("row.unread"), F.col("row")).otherwise(refused("does not fit the schema"))
-    rows = records.withColumn("record", _end_marks_quoted()).where(is_data).withColumn("row", typed)
+    return records.where(is_data).withColumn("row", typed)
+
+
+def _failing_on_misfits(parsed: DataFrame) -> DataFrame:
+    fits = F.isnull("row.unread")
+    row = F.when(fits, F.col("row")).otherwise(_refused("does not fit the schema"))
     # Exploding a one-element list pins the check, which no choice of columns can then prune.
-    rows = rows.withColumn("row", F.explode(F.array(row)))
+    return parsed.withColumn("row", F.explode(F.array(row)))
+
+
+def _as_columns(parsed: DataFrame, names: list[str], position: str | None) -> DataFrame:
     numbered = [F.col("position").alias(position)] if position else []
-    return rows.select(*numbered, *(rows.row[at].alias(name) for at, name in places.items()))
+    fields = (parsed.row[at].alias(name) for at, name in _places(names).items())
+    return parsed.select(*numbered, *fields)
+
+
+def _places(names: list[str]) -> dict[str, str]:
+    return {f"field{at}": name for at, name in enumerate(names)}
+
+
+def _refused(fault: str) -> Column:
+    message = f"record %d of %s {fault}: %.200s"
+    return F.raise_error(F.format_string(message, "number", "file", "record"))
 
 
-def _end_marks_quoted() -> Column:
+def _end_marks_quoted(delimiter: str) -> Column:
     def guarded(field: Column) -> Column:
         in_quotes = F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""')))
         is_exposed = field.contains(_END_MARK) & ~field.startswith('"')
         return F.when(is_exposed, in_quotes).otherwise(field)
 
-    record = F.col("record")
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit('((?:"[^"]*")*+[^,]*+),'))
-    mended = F.array_join(F.transform(fields, guarded), ",")
+    record, field = F.col("record"), f'((?:"[^"]*")*+[^{delimiter}]*+)[{delimiter}]'
+    fields = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field))
+    mended = F.array_join(F.transform(fields, guarded), delimiter)
     return F.when(record.contains(_END_MARK), mended).otherwise(record)
 
 

@@ -23,13 +23,6 @@ from fitloom.sources.small import Shipped, collect_at_most
 
 MAX_RANGES = 2_000_000
 
-# A line that ends within quotes, if it begins outside them and if it begins within them. As in
-# Python's csv module, a quote opens a field only at its start.
-_QUOTED = r'(?:[^"]|"")*'
-_FIELDS = rf'(?:(?:"{_QUOTED}")?(?:[^",][^,]*)?,)*'
-_OPENS = rf'^{_FIELDS}"{_QUOTED}$'
-_STAYS_OPEN = rf'^(?:{_QUOTED}"(?:[^",][^,]*)?,{_FIELDS}")?{_QUOTED}$'
-
 _TRACES = "file string, start long, range long, records array<long>, ends_open array<boolean>"
 _PIECES = "file string, number long, position long, start long, record binary"
 
@@ -44,7 +37,9 @@ class _Range(NamedTuple):
     position: int
 
 
-def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, line_end: str = "\n", delimiter: str = ","
+) -> DataFrame:
     """Each ``record`` without its line end, its ``file``, and its ``number`` there, from 0.
 
     ``position`` counts the records after each file's first, through all files in the order of their
@@ -53,8 +48,9 @@ def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFr
     ``spark.sql.files.maxPartitionBytes`` allows, and the result does not depend on it.
     """
     lines = _lines(spark, path, line_end)
-    ranges = _chain(collect_at_most(lines.mapInArrow(_trace, _TRACES), MAX_RANGES, "byte ranges"))
-    assemble = partial(_assemble, Shipped(spark, ranges), line_end.encode())
+    traces = lines.mapInArrow(partial(_trace, delimiter), _TRACES)
+    ranges = _chain(collect_at_most(traces, MAX_RANGES, "byte ranges"))
+    assemble = partial(_assemble, Shipped(spark, ranges), line_end.encode(), delimiter)
     whole, pieces = (
         lines.select("range", "line")
         .mapInArrow(partial(assemble, wanted), _PIECES)
@@ -69,7 +65,9 @@ def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> DataFr
     return records.withColumn("record", F.rtrim("record", F.lit("\r")))
 
 
-def ends_within_quotes(lines: pa.Array, is_open: np.ndarray | bool) -> np.ndarray:
+def ends_within_quotes(
+    lines: pa.Array, is_open: np.ndarray | bool, delimiter: str = ","
+) -> np.ndarray:
     """Whether a quoted field is open after each line, given whether one was before the first.
 
     A line keeps that state, flips it or, with a stray quote, settles it. So the state is that of
@@ -77,13 +75,24 @@ def ends_within_quotes(lines: pa.Array, is_open: np.ndarray | bool) -> np.ndarra
     """
     opens, stays_open = (
         pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
-        for pattern in (_OPENS, _STAYS_OPEN)
+        for pattern in _open_line_patterns(delimiter)
     )
     parity = np.logical_xor.accumulate(opens & ~stays_open)
     settled = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
     return np.where(settled >= 0, (opens ^ parity)[settled], is_open) ^ parity
 
 
+def _open_line_patterns(delimiter: str) -> tuple[str, str]:
+    """A line that ends within quotes, if it begins outside them and if it begins within them.
+
+    As in Python's csv module, a quote opens a field only at its start.
+    """
+    quoted = '(?:[^"]|"")*'
+    field_end = f'(?:[^"{delimiter}][^{delimiter}]*)?[{delimiter}]'
+    fields = f'(?:(?:"{quoted}")?{field_end})*'
+    return f'^{fields}"{quoted}$', f'^(?:{quoted}"{field_end}{fields}")?{quoted}$'
+
+
 def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     scan = spark.read.text(path, lineSep=line_end).select(
@@ -98,12 +107,12 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     return DataFrame(pinned, spark)
 
 
-def _trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trace(delimiter: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each range holds, if it begins outside quotes and if it begins within them."""
     for _, parts in _by_range(batches):
         is_open, records = np.array([[False], [True]]), 0
         for part in parts:
-            states = ends_within_quotes(part["line"], is_open)
+            states = ends_within_quotes(part["line"], is_open, delimiter)
             records += (~states & ~_is_empty(part["line"])).sum(axis=1)
             is_open = states[:, -1:]
         place = part.drop_columns("line").slice(0, 1).to_pydict()
@@ -124,12 +133,13 @@ def _chain(traces: list) -> dict[int, _Range]:
 
 
 def _assemble(
-    ranges: Shipped, line_end: bytes, whole: bool, batches: Iterator[pa.RecordBatch]
+    ranges: Shipped, line_end: bytes, delimiter: str, whole: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Either the whole records of each range, or its pieces of the others."""
     for key, parts in _by_range(batches):
         own, done = ranges.value[key], 0
-        for records, are_whole in _records((part["line"] for part in parts), own.is_open):
+        lines = (part["line"] for part in parts)
+        for records, are_whole in _records(lines, own.is_open, delimiter):
             nth, done = np.arange(done, done + len(records)), done + len(records)
             if are_whole == whole:
                 yield pa.record_batch(
@@ -143,11 +153,13 @@ def _assemble(
                 )
 
 
-def _records(parts: Iterator[pa.Array], is_open: bool) -> Iterator[tuple[pa.ListArray, bool]]:
+def _records(
+    parts: Iterator[pa.Array], is_open: bool, delimiter: str
+) -> Iterator[tuple[pa.ListArray, bool]]:
     """Runs of a range's records, each as a list of its lines, and whether they are whole."""
     pending, is_cut = [], is_open
     for lines in parts:
-        states = ends_within_quotes(lines, is_open)
+        states = ends_within_quotes(lines, is_open, delimiter)
         is_open, counts = states[-1], states | ~_is_empty(lines)
         stops = np.flatnonzero(~states[counts]) + 1 + sum(map(len, pending))
         pending.append(lines.filter(counts))

@@ -11,27 +11,31 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fitloom.cli import main
 from fitloom.operators.profile import describe_columns
 from fitloom.plans.houses.ingest import HEADER, load_sales_file
-from fitloom.sources.csv_files import read_csv
+from fitloom.sources.csv_files import load_csv, read_csv
 from fitloom.sources.csv_ranges import ends_within_quotes
+from fitloom.sources.folders import OutputFolder
 from tests.support import assert_rows
 
 TEXTS = "a string, b string"
 RANGE_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
-def tricky_file(seed: int, n_records: int, line_end: str) -> str:
+def tricky_file(seed: int, n_records: int, line_end: str, delimiter: str = ",") -> str:
     draw, text = random.Random(seed), io.StringIO()
     pieces = [*'ab ,"\\\n\té中🏠', '""', "\r\n", "\n\n"]
+    pieces += [] if delimiter in pieces else [delimiter]
     fields = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(2 * n_records)]
     rows = [("a", "b"), *zip(fields[::2], fields[1::2])]
-    csv.writer(text, lineterminator=line_end).writerows(rows)
+    csv.writer(text, lineterminator=line_end, delimiter=delimiter).writerows(rows)
     return text.getvalue()
 
 
-def by_python(*texts: str) -> list[tuple]:
-    files = ([row for row in csv.reader(io.StringIO(text, newline="")) if row] for text in texts)
+def by_python(*texts: str, delimiter: str = ",") -> list[tuple]:
+    readers = (csv.reader(io.StringIO(text, newline=""), delimiter=delimiter) for text in texts)
+    files = ([row for row in reader if row] for reader in readers)
     records = (row for rows in files for row in rows[1:])
     return [(n, *(field or None for field in row)) for n, row in enumerate(records)]
 
@@ -61,6 +65,57 @@ def test_many_tasks_read_one_file_wherever_it_is_divided(
     assert len({row.task for row in rows}) > 1_500 // range_bytes
 
 
+@pytest.mark.parametrize("delimiter", ";\t|")
+def test_other_delimiters_make_the_comma_an_ordinary_character(
+    spark, configured, tmp_path, delimiter
+):
+    odd = [f'1,"5{delimiter}x', f"a,b{delimiter}\uffff,z", delimiter]
+    text = tricky_file(3, 60, "\n", delimiter) + "\n".join(odd)
+    (tmp_path / "one.txt").write_bytes(text.encode())
+    with configured({RANGE_BYTES: "200"}):
+        loaded = read_csv(spark, str(tmp_path), TEXTS, position="at", delimiter=delimiter)
+    assert_rows(loaded, by_python(text, delimiter=delimiter))
+
+
+def test_a_quote_is_no_delimiter(spark, tmp_path):
+    with pytest.raises(ValueError, match="as delimiter"):
+        read_csv(spark, str(tmp_path), TEXTS, delimiter='"')
+
+
+def test_a_load_puts_every_record_in_the_rows_or_in_the_quarantine(
+    spark, configured, stopping_at, tmp_path, output_dir
+):
+    misfits = {7: "7", 20: '20,"a\nb",c', 21: 'x,"' + "long\r\n" * 60 + '"', 39: "39,\uffff,"}
+    records = [misfits.get(n, f'{n},"line\n{n}"') for n in range(40)]
+    path, output = tmp_path / "one.csv", OutputFolder(spark, output_dir)
+    path.write_bytes("\n".join(["number,record", *records]).encode())
+    arguments = output, str(path), "number long, record string"
+    with configured({RANGE_BYTES: "150"}):
+        with stopping_at("rows"):
+            load_csv(*arguments, position="at")
+        rows = load_csv(*arguments, position="at")
+    assert_rows(rows, [(n, n, f"line\n{n}") for n in range(40) if n not in misfits])
+    quarantine = output.read("quarantine").where(F.col("file").endswith("one.csv")).drop("file")
+    assert_rows(quarantine, [(n + 1, n, record) for n, record in misfits.items()])
+
+
+def test_misfits_have_no_say_in_the_types_of_a_load(spark, tmp_path, output_dir, caplog):
+    path = tmp_path / "sales.txt"
+    path.write_text('Rooms;Avg. Price\n3;1.5\n"4";NA\ntotal;of;two\n')
+    main(["load", str(path), "--delimiter", ";", "--output", output_dir])
+    assert "records that do not fit: 1," in caplog.text
+    rows = load_csv(OutputFolder(spark, output_dir), "a finished load reads nothing")
+    assert rows.dtypes == [("Rooms", "bigint"), ("Avg. Price", "double")]
+    assert_rows(rows, [(3, 1.5), (4, None)])
+
+
+def test_a_load_of_a_header_alone_has_its_columns_and_no_rows(spark, tmp_path, output_dir):
+    path, output = tmp_path / "one.csv", OutputFolder(spark, output_dir)
+    path.write_text("a,b")
+    rows = load_csv(output, str(path))
+    assert (rows.columns, rows.count(), output.read("quarantine").count()) == (["a", "b"], 0, 0)
+
+
 def test_positions_run_through_all_files_and_ranges_outlast_settings(spark, configured, tmp_path):
     texts = [tricky_file(1, 40, "\n"), "a,b\n", "", tricky_file(2, 40, "\r\n"), "A,B\nx,y"]
     for n, text in enumerate(texts):
