@@ -12,7 +12,14 @@ from fitloom.llm.language import fit_language_identifier
 from fitloom.llm.licenses import scan_licenses
 from fitloom.llm.packing import pack_pieces
 from fitloom.llm.quality import judge_quality
-from fitloom.llm.repeats import SEARCHED_BYTES, cut_out_spans, passages_among, with_repeats
+from fitloom.llm.repeats import (
+    SEARCHED_BYTES,
+    cut_out_spans,
+    find_repeats,
+    narrow_repeats,
+    passages_among,
+    with_spans,
+)
 from fitloom.llm.sharding import shuffle_into_shards
 from fitloom.llm.term_profiles import profile_sources
 from fitloom.llm.tokens import token_pieces, tokenizer_file
@@ -111,9 +118,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     text, spans = F.col("text"), F.col("spans")
-    rows = with_repeats(docs.select(row_key(), "doc_id", "text"), docs, SEARCHED_BYTES)
+    shorter = find_repeats(docs, SEARCHED_BYTES)
+    longer = narrow_repeats(docs, shorter, REPEAT_BYTES)
+    rows = with_spans(docs.select(row_key(), "doc_id", "text"), shorter)
     rows = rows.withColumn("passages", passages_among(text, spans)).drop("spans")
-    rows = with_repeats(rows, docs, REPEAT_BYTES).withColumns(cut_out_spans(text, spans))
+    rows = with_spans(rows, longer).withColumns(cut_out_spans(text, spans))
     n_bytes = F.octet_length(_text()).cast("long")
     return rows.select(
         "doc_id",

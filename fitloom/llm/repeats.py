@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.corpus import KEY_TYPE, keyed_rows, let, row_key
+from fitloom.llm.corpus import keyed_rows, let, row_key
 from fitloom.llm.repeat_windows import anchor_by_core, anchor_by_phrase, repeats_in_pieces
 from fitloom.llm.storage import Store, join_summary, scratch_tables, stored
 from fitloom.operators.columns import unfold
@@ -30,7 +30,7 @@ SORT_BYTES = 1 << 20
 PASSAGE_WORDS, PASSAGE_BYTES, SEARCHED_BYTES = 50, 400, 200
 
 _WINDOWS_PER_SLICE = 1 << 20
-_PLACES = f"key {KEY_TYPE}, start long, anchor long, recurs boolean, size long"
+_PLACES = "key {}, start long, anchor long, recurs boolean, size long"
 _FINER_PIECES = "key binary, start long, anchor long, recurs boolean, piece binary, copies long"
 _REPEATS = "key binary, start long, stop long"
 _NO_SPANS = "CAST(array() AS array<struct<start: bigint, stop: bigint>>)"
@@ -47,27 +47,46 @@ def cut_repeats(docs: DataFrame, min_bytes: int = 400, sort_bytes: int = SORT_BY
     - ``kept_bytes``: all other bytes;
     - ``kept_text``: the same as valid text, without the stumps of characters that a cut splits.
     """
-    return _unfolded(with_repeats(keyed_rows(docs), docs, min_bytes, sort_bytes))
+    return _unfolded(with_spans(keyed_rows(docs), find_repeats(docs, min_bytes, sort_bytes)))
 
 
 def cut_passages(docs: DataFrame) -> DataFrame:
     """Like ``cut_repeats`` at 200 bytes, but only runs of over 50 words or of 400 bytes are cut."""
-    rows = with_repeats(keyed_rows(docs), docs, SEARCHED_BYTES)
+    rows = with_spans(keyed_rows(docs), find_repeats(docs, SEARCHED_BYTES))
     return _unfolded(rows.withColumn("spans", passages_among(F.col("row.text"), F.col("spans"))))
 
 
-def with_repeats(
-    keyed: DataFrame, docs: DataFrame, length: int, sort_bytes: int = SORT_BYTES
-) -> DataFrame:
-    """Add ``spans``, the runs that ``cut_repeats`` removes, to rows with the keys of ``docs``."""
+def find_repeats(docs: DataFrame, length: int, sort_bytes: int = SORT_BYTES) -> DataFrame:
+    """``key`` and ``spans``, the runs that ``cut_repeats`` removes, of documents that have any."""
     if length < 2:
         raise ValueError("a repeat must have at least 2 bytes")
-    texts = docs.where(F.octet_length("text") >= length).select(row_key(), "text")
     with scratch_tables(docs.sparkSession) as store:
-        pieces = _candidate_pieces(texts, length, store)
-        spans = stored(_spans_in(pieces, length, (length // 12, 0), sort_bytes, store))
+        return stored(_search(_texts(docs, length), length, sort_bytes, store))
+
+
+def narrow_repeats(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
+    """What ``find_repeats`` gives at ``length``, from the ``repeats`` that it gave at a lesser one.
+
+    All occurrences of a longer repeat lie within runs of the shorter ones. So only the distinct
+    runs are searched, and one that occurs twice is repeated as a whole.
+    """
+    long_spans = F.filter("spans", lambda span: span.stop - span.start >= length)
+    places = F.transform(long_spans, lambda span: _place(span.start, span.stop - span.start))
+    wanted = repeats.select("key", places.alias("places")).where(F.size("places") > 0)
+    touched = _texts(docs, length).join(wanted.hint("merge"), "key")
+    with scratch_tables(docs.sparkSession) as store:
+        runs = store(_cut_out(touched, F.col("places")))
+        distinct = store(runs.groupBy("piece").count().withColumn("key", _digest()))
+        texts = distinct.select("key", F.col("piece").cast("string").alias("text"))
+        whole = distinct.where("count > 1").select("key", F.lit(0), F.length("piece"))
+        partly = _search(texts, length, SORT_BYTES, store).join(whole, "key", "left_anti")
+        return stored(_traced_back(runs, partly.select("key", F.inline("spans")).union(whole)))
+
+
+def with_spans(keyed: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Add the ``spans`` of ``repeats`` to rows with a ``key``. All others get an empty list."""
     # This table grows with the corpus, and its compressed size is no bound for a broadcast.
-    joined = keyed.join(spans.hint("merge"), "key", "left")
+    joined = keyed.join(repeats.hint("merge"), "key", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS)))
 
 
@@ -97,18 +116,24 @@ def _unfolded(rows: DataFrame) -> DataFrame:
     return unfold(rows.withColumns(added), "row", {name: F.col(name) for name in added})
 
 
+def _texts(docs: DataFrame, length: int) -> DataFrame:
+    return docs.where(F.octet_length("text") >= length).select(row_key(), "text")
+
+
+def _search(texts: DataFrame, length: int, sort_bytes: int, store: Store) -> DataFrame:
+    pieces = _candidate_pieces(texts, length, store)
+    return _spans_in(pieces, length, (length // 12, 0), sort_bytes, store)
+
+
 def _candidate_pieces(texts: DataFrame, length: int, store: Store) -> DataFrame:
     """The pieces whose anchor occurs more than once in the corpus, with their bytes."""
     last_window = (F.octet_length("text") - length).cast("long")
     slices = F.transform(
         F.sequence(F.lit(0), last_window, F.lit(_WINDOWS_PER_SLICE)),
-        lambda start: F.struct(
-            start.alias("start"),
-            F.lit(_WINDOWS_PER_SLICE + length - 1).alias("size"),
-            F.lit(0).alias("anchor"),
-        ),
+        lambda start: _place(start, F.lit(_WINDOWS_PER_SLICE + length - 1)),
     )
-    places = store(_cut_out(texts, slices).mapInArrow(partial(anchor_by_phrase, length), _PLACES))
+    schema = _PLACES.format(texts.schema["key"].dataType.simpleString())
+    places = store(_cut_out(texts, slices).mapInArrow(partial(anchor_by_phrase, length), schema))
     recurs = (F.count("*") > 1) | F.bool_or("recurs")
     recurring = places.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
     wanted = store(
@@ -127,9 +152,9 @@ def _spans_in(
 
     Crowded anchors are narrowed by each of the ``slacks`` in turn. At 0 only equal windows meet.
     """
-    pieces, digest = store(pieces), F.unhex(F.sha2("piece", 256))
+    pieces = store(pieces)
     counted = F.sum("copies").alias("copies"), F.bool_or("recurs").alias("recurs")
-    variants = store(pieces.groupBy("anchor", "piece").agg(*counted).withColumn("key", digest))
+    variants = store(pieces.groupBy("anchor", "piece").agg(*counted).withColumn("key", _digest()))
     loads = variants.groupBy("anchor").agg(F.sum(F.length("piece")).alias("bytes"))
     crowded = store(loads.where((F.col("bytes") > sort_bytes) & F.lit(bool(slacks))))
 
@@ -142,8 +167,12 @@ def _spans_in(
         )
         spans = _spans_in(finer, length, slacks[1:], sort_bytes, store)
         found = found.unionByName(spans.select("key", F.inline("spans")))
+    return _traced_back(pieces, found)
+
 
-    origins = pieces.select("key", "start", digest.alias("digest"))
+def _traced_back(pieces: DataFrame, found: DataFrame) -> DataFrame:
+    """Carry spans, each a piece's digest, a start and a stop, to wherever that piece was cut."""
+    origins = pieces.select("key", "start", _digest().alias("digest"))
     span = F.struct(F.expr("start + low AS start"), F.expr("start + high AS stop"))
     return (
         origins.join(found.toDF("digest", "low", "high"), "digest")
@@ -168,6 +197,15 @@ def _cut_out(texts: DataFrame, places: Column) -> DataFrame:
     return texts.select("key", F.inline(pieces))
 
 
+def _place(start: Column, size: Column) -> Column:
+    """Some bytes of a text that have no anchor yet."""
+    return F.struct(start.alias("start"), size.alias("size"), F.lit(0).alias("anchor"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("piece", 256))
+
+
 def _utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 

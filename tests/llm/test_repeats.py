@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from fitloom.llm import repeats
 from fitloom.llm.chunks import flat_bytes
+from fitloom.llm.corpus import keyed_rows
 from fitloom.llm.prefix_free import Parser
 from fitloom.llm.queries import repeated_passages
-from fitloom.llm.repeats import cut_repeats
+from fitloom.llm.repeats import cut_repeats, find_repeats, narrow_repeats, with_spans
 from tests.llm import by_hand
 from tests.llm.support import documents, edited, prose, strings
 from tests.support import assert_rows, load
@@ -48,8 +49,7 @@ def assert_cut_exactly(spark, rows, length, **options):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-def test_odd_texts_at_the_usual_length(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "_WINDOWS_PER_SLICE", 50_000)
+def odd_rows() -> list[tuple]:
     passage, other, long = prose(1, 200), prose(2, 200), prose(3, 40_000)
     texts = [
         None,
@@ -76,8 +76,23 @@ def test_odd_texts_at_the_usual_length(spark, monkeypatch):
         long[49_700:50_500] + long[-450:],
     ]
     twice = (50, prose(8, 90))
-    rows = [*enumerate(texts), twice, twice, (50, prose(9, 90)), (None, passage), (None, None)]
-    assert_cut_exactly(spark, rows, 400)
+    return [*enumerate(texts), twice, twice, (50, prose(9, 90)), (None, passage), (None, None)]
+
+
+def test_odd_texts_at_the_usual_length(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_WINDOWS_PER_SLICE", 50_000)
+    assert_cut_exactly(spark, odd_rows(), 400)
+
+
+def test_narrowing_shorter_repeats_gives_exactly_the_longer_ones(spark):
+    draw, parts = random.Random(0), [prose(f"part {n}", 40)[:110] for n in range(4)]
+    # Few parts in random orders make runs that overlap, nest, recur and stand alone.
+    rows = odd_rows() + [(n, "".join(draw.choices(parts, k=n % 9))) for n in range(100, 160)]
+    docs = documents(spark, rows)
+    found = with_spans(keyed_rows(docs), narrow_repeats(docs, find_repeats(docs, 200), 400))
+    found = [((r.row.doc_id, r.row.text), list(map(tuple, r.spans))) for r in found.collect()]
+    expected = zip(rows, by_hand.repeat_spans([text for _, text in rows], 400))
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("length, sort_bytes", [(2, 1 << 20), (13, 40)])
@@ -105,7 +120,9 @@ def test_a_passage_and_a_page_in_a_third_of_all_rows_are_sorted_in_small_groups(
 
 
 def test_an_empty_table(spark):
-    assert cut_repeats(documents(spark, [])).collect() == []
+    empty = documents(spark, [])
+    assert cut_repeats(empty).collect() == []
+    assert narrow_repeats(empty, find_repeats(empty, 200), 400).collect() == []
 
 
 def test_digests_and_remaining_texts_of_a_whole_corpus(spark, small_dir, tmp_path):
