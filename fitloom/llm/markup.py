@@ -156,7 +156,8 @@ class Page:
         if marked := [n for n in marked if titled[n] or 2 * within[n] > prose[densest]]:
             article = max(marked, key=lambda n: (titled[n] > 0, within[n]))
             return self._article_zones(article, cluttered)
-        openings, sections = self._openings(cluttered), self._sections(cluttered)
+        openings = self._openings(cluttered)
+        sections = set() if bare else self._sections(cluttered)
         core = self._outermost(self._core(prose, titles, hints, openings), sections)
         headline = max((n for n in openings if n < core and not titles[core]), default=core)
         parts = self._text_containers(core, headline, hints, sections)
@@ -206,11 +207,12 @@ class Page:
                 self._end(around)
         number, parent = len(elements), elements[self._open[-1]]
         is_link = role == "link" and _leads_away(attributes, elements[parent.block])
+        is_code = not is_block and elements[parent.block].name == "pre"
         elements.append(
             Element(
                 name,
                 role,
-                *_classes_and_hint(name, attributes),
+                *_classes_and_hint(name, attributes, is_code),
                 parent=self._open[-1],
                 block=number if is_block else parent.block,
                 container=number if role == "container" else parent.container,
@@ -328,12 +330,12 @@ class Page:
         return max(range(len(words)), key=promise)
 
     def _sections(self, cluttered: list[bool]) -> set[int]:
-        """The containers that call themselves sections and open with a heading that is no link."""
+        """What calls itself a section or the main part, and opens with a heading, not a link."""
         return {
             n
             for n, own in enumerate(self._elements)
-            if own.heading
-            if own.name == "section" or (own.name == "div" and _SECTION_CLASS.search(own.classes))
+            if own.heading and own.name in ("main", "section", "div")
+            if own.name != "div" or _SECTION_CLASS.search(own.classes)
             if self._elements[own.heading].plain_words and not cluttered[own.heading]
         }
 
@@ -417,11 +419,14 @@ def _leads_away(attributes: str, block: Element) -> bool:
     return "href" in attributes.lower() and not is_bookmark
 
 
-def _classes_and_hint(name: str, attributes: str) -> tuple[str, str | None]:
+def _classes_and_hint(name: str, attributes: str, is_code: bool) -> tuple[str, str | None]:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     # On a heading, an id such as "side-effects" only repeats its words.
     if _ROLE_OF.get(name) in _HEADINGS and len(_NAME_PART.findall(values.get("id", ""))) > 1:
         del values["id"]
+    # In a listing, a class such as "comment" only colours the code.
+    if is_code:
+        values.pop("class", None)
     words = set()
     for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         parts = {part.lower() for part in _NAME_PART.findall(label)}

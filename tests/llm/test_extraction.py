@@ -166,6 +166,12 @@ def test_wrapped_listings_and_tables_belong_to_the_text_around_them(learned):
     assert learned.main_text(page) == f"Title {first} x = 1 a b {last} x = 1 a b"
 
 
+def test_a_main_part_keeps_its_boxes_and_the_comments_in_its_code(learned):
+    text, code = prose("text", 30), "<button>Copy</button>x <span class=hljs-comment># one</span>"
+    page = f"<main><h1>Title</h1><p>{text}<pre>{code}</pre><div>A box</div></main><div>Bye</div>"
+    assert learned.main_text(page) == f"Title {text} x # one A box"
+
+
 def test_a_brief_text_under_its_headline_beats_a_longer_nameless_comment(learned):
     text, comment = prose("text", 20), prose("comment", 50)
     page = f"<div><h1>News</h1><div><p>{text}</div></div><div><div><p>{comment}</div></div>"
