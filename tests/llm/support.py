@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm import latent
 from fitloom.sources.small import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -32,6 +33,11 @@ def prose(seed, n_words: int, lang: str = "north") -> str:
     )
 
 
+def sixteen_words(seed, n_words: int) -> str:
+    """A text with so small a vocabulary that a latent space loses nothing of it."""
+    return " ".join(random.Random(seed).choices("abcdefghijklmnop", k=n_words))
+
+
 def edited(text: str, n_edits: int, seed) -> str:
     """The text with some of its words replaced by others."""
     words = text.split(" ")
@@ -58,3 +64,16 @@ def strings(texts) -> pa.Array:
 
 def by_id(result: DataFrame) -> dict:
     return {row.doc_id: row for row in result.collect()}
+
+
+def fitted_weights(monkeypatch) -> list[float]:
+    """Gets each SVD's sum of squared singular values: at full rank, the weight of its passages."""
+    weights, svd = [], latent.randomized_svd
+
+    def recorded(*arguments):
+        values, vectors = svd(*arguments)
+        weights.append(float(values @ values))
+        return values, vectors
+
+    monkeypatch.setattr(latent, "randomized_svd", recorded)
+    return weights

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fitloom.llm import latent
 from fitloom.llm.cells import Cells
 from fitloom.llm.decontamination import drop_contaminated, find_contamination
 from fitloom.llm.latent import randomized_svd
@@ -14,7 +15,7 @@ from fitloom.llm.leak_search import Search, common_share
 from fitloom.llm.queries import benchmark_leaks
 from fitloom.sources.small import small_table
 from tests.llm import by_hand
-from tests.llm.support import by_id, documents, edited, prose, table
+from tests.llm.support import by_id, documents, edited, fitted_weights, prose, sixteen_words, table
 from tests.support import assert_rows, load
 
 ITEMS = "item_id long, text string"
@@ -49,6 +50,31 @@ def test_the_distributed_svd_matches_a_dense_one(spark):
     assert np.linalg.svdvals(exact_vectors[:6] @ vectors).min() > 0.99
 
 
+def test_the_svd_of_whole_texts_matches_a_dense_one_of_their_passages(spark, monkeypatch):
+    monkeypatch.setattr(latent, "_STRIDES_AT_ONCE", 50)
+    monkeypatch.setattr(latent, "_FAN_IN", 2)
+    draw = np.random.default_rng(0)
+    texts = [draw.zipf(1.3, 16 * draw.integers(2, 30)) % 60 for _ in range(40)]
+    idf = draw.uniform(1, 5, 60).astype(np.float32)
+    passages = [text[at : at + 32] for text in texts for at in range(0, len(text) - 16, 16)]
+    matrix = np.array([np.bincount(row, minlength=60) for row in passages]) * idf
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    packed = [(text.astype("<u2").tobytes(), 1.0) for text in texts]
+    rows = small_table(spark, packed, f"{latent.PASSAGES}, weight double")
+    values, _ = randomized_svd(rows.repartition(5), idf, rank=50, seed=1)
+    np.testing.assert_allclose(values, np.linalg.svdvals(matrix)[:50], rtol=1e-3)
+
+
+def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    weights = fitted_weights(monkeypatch)
+    texts = [sixteen_words(n, 1_616) for n in range(600)]
+    docs = documents(spark, enumerate([*texts, texts[0], "", None]))
+    find_contamination(docs, table(spark, [(1, prose(0, 12))], ITEMS), Search(rank=32))
+    # Each distinct text has 100 passages, and the item weighs as much as all 601 texts.
+    assert weights == [pytest.approx(60_000 + 60_100, abs=5)]
+
+
 def test_recall_of_reworded_items_in_a_space_smaller_than_the_benchmark(spark):
     items = [prose(f"item {n}", 12 + n % 50) for n in range(120)]
     reworded = [edited(item, len(item.split()) * (n % 4) // 10, n) for n, item in enumerate(items)]
