@@ -8,7 +8,8 @@ Here a new tree starts in every pass while the earlier ones go on growing, so 10
 take 104 passes instead of 500. A tree chooses its upper splits against the earlier trees as far as
 they have grown. They are complete by the time its leaves are fitted, so the leaves are exact.
 
-During training, features are replaced by the numbers of their bins, and so are thresholds.
+During training, features are replaced by the numbers of their bins, and so are thresholds. The
+histograms stay on the executors: a pass returns only the split that it chose for each leaf.
 """
 
 import json
@@ -16,6 +17,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -111,9 +113,9 @@ class _Booster:
     finished: list[Tree] = field(default_factory=list)
     growing: list[_Growing] = field(default_factory=lambda: [_Growing()])
 
-    def advance(self, histograms: Iterator[np.ndarray]) -> None:
+    def advance(self, splits: Iterator[Tree]) -> None:
         """Add a level to each growing tree, and start the next tree."""
-        self.growing = [_deepened(own, next(histograms), self.settings) for own in self.growing]
+        self.growing = [_deepened(own, list(islice(splits, own.leaves))) for own in self.growing]
         if self.growing and self.growing[0].levels == self.settings.max_depth:
             self.finished.append(self.growing.pop(0).tree)
         started = len(self.finished) + len(self.growing)
@@ -173,16 +175,32 @@ def _grow(binned: RowBlocks, fit: _Fit) -> None:
                 return
             work = [(b.finished[len(done) :], b.growing) for b, done in zip(boosters, applied)]
             shape = (2, width, sum(sizes), _BINS)
-            sums = residuals.sum_blocks(partial(_histograms, work), math.prod(shape)).reshape(shape)
-            histograms = iter(np.split(sums, np.cumsum(sizes), axis=2))
+            settings = [booster.settings for booster in boosters for _ in booster.growing]
+            choose = partial(_chosen_splits, shape, sizes, settings)
+            chosen = residuals.sum_blocks(partial(_histograms, work), math.prod(shape), choose)
+            splits = (
+                left if feature < 0 else Branch(int(feature), int(last_bin), left, right)
+                for feature, last_bin, left, right in chosen.reshape(sum(sizes), -1).tolist()
+            )
             for booster in boosters:
-                booster.advance(histograms)
+                booster.advance(splits)
             fit.passes += 1
 
 
-def _deepened(growing: _Growing, histogram: np.ndarray, settings: Boosting) -> _Growing:
+def _chosen_splits(
+    shape: tuple[int, ...], sizes: list[int], settings: list[Boosting], sums: np.ndarray
+) -> np.ndarray:
+    """The ``_best_splits`` of all growing trees, as rows with the fields of a ``Branch``.
+
+    A leaf that stays one has the feature -1, and its value on both sides.
+    """
+    histograms = np.split(sums.reshape(shape), np.cumsum(sizes), axis=2)
+    splits = (split for tree in map(_best_splits, histograms, settings) for split in tree)
+    return np.array([own if isinstance(own, Branch) else (-1, 0, own, own) for own in splits])
+
+
+def _deepened(growing: _Growing, splits: list[Tree]) -> _Growing:
     """The tree with each of its leaves replaced by its entry of ``_best_splits``."""
-    splits = list(_best_splits(histogram, settings))
     from_the_left = iter(splits)
 
     def grown(tree: Tree) -> Tree:

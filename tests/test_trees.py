@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from fitloom.models import boosting
+from fitloom.models import boosting, examples
 from fitloom.models.boosting import Boosting, fit_boosted_grid, fit_boosted_trees
 from fitloom.models.checkpoints import Checkpoints
 from fitloom.models.forest import Bagging, fit_random_forest
@@ -205,3 +205,27 @@ def test_a_forest_without_splits_has_no_importances(spark):
     table = spark.range(20).withColumn("kind", F.lit(0))
     forest = fit_random_forest(table, ["id"], "kind", 3, Bagging(trees=2))
     assert_rows(forest.importances(spark), [("id", 0.0)])
+
+
+def test_boosting_fetches_splits_and_no_histograms_however_many_tasks_it_has(spark, monkeypatch):
+    table = spark.range(0, 200, 1, 4).withColumn("y", F.sqrt("id"))
+    grid = [Boosting(trees=2, max_depth=2), Boosting(trees=1, max_depth=3, learning_rate=0.3)]
+    fetched, collect = [], type(table).collect
+
+    def measured(df):
+        rows = collect(df)
+        fetched.extend(len(row.sums) for row in rows if "sums" in row)
+        return rows
+
+    def fit(tasks: int) -> tuple[int, list]:
+        fetched.clear()
+        monkeypatch.setattr(examples, "partitions_for", lambda rows, cores: tasks)
+        models = fit_boosted_grid(table, ["id"], "y", grid)
+        inputs = np.arange(200.0)[None]
+        return sum(fetched), [boosting._sum_of_leaves(model.trees, inputs) for model in models]
+
+    monkeypatch.setattr(type(table), "collect", measured)
+    (bytes_of_one, alone), (bytes_of_four, together) = fit(1), fit(4)
+    # Four numbers for each of the 13 leaves that get split, and each task's sum of the labels.
+    assert (bytes_of_one, bytes_of_four) == (8 * (4 * 13 + 1), 8 * (4 * 13 + 4))
+    np.testing.assert_allclose(together, alone, rtol=1e-12)
