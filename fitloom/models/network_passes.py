@@ -5,6 +5,7 @@ network train on their own rows with ordinary mini-batch Adam, and are then aver
 Hall and Mann, 2010). An epoch is one job, and no row is shuffled.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from fitloom.models.network import Network, softmax
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _FIRST_DECAY, _SECOND_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
-_SLICE_ROWS = 4_096
+_SLICE_ROWS, _STEPS_AT_ONCE = 4_096, 32
 
 
 class Scores(NamedTuple):
@@ -107,14 +108,8 @@ def _train_replicas(
 
     They step together in stacked arrays, in which rows of weight 0 fill up the last batches.
     """
-    sizes = np.array([len(order) for order in orders], int)
-    steps = -(-sizes // batch_size)
-    slots = np.arange(steps.max(initial=0) * batch_size).reshape(-1, 1, batch_size)
-    real = (slots < sizes[:, None])[:, :, None, :]
-    shares = real / np.maximum(real.sum(axis=-1, keepdims=True), 1)
-    firsts = (sizes.cumsum() - sizes)[:, None]
-    picked = np.concatenate([*orders, [0]]).take(firsts + slots, mode="clip")
-    batches = zip(inputs.take(picked, axis=1).transpose(1, 2, 0, 3), labels.take(picked), shares)
+    steps = np.array([-(-len(order) // batch_size) for order in orders], int)
+    batches = _stacked_batches(inputs, labels, orders, batch_size, steps.max(initial=0))
 
     network, endings = learner.network, set(steps.tolist())
     state = np.repeat(learner.stacked()[:, None, :], len(orders), axis=1)
@@ -129,6 +124,22 @@ def _train_replicas(
     return steps, final
 
 
+def _stacked_batches(
+    inputs: np.ndarray, labels: np.ndarray, orders: list[np.ndarray], batch_size: int, steps: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each step's inputs, labels and row weights for all replicas, copied a few steps at a time."""
+    sizes = np.array([len(order) for order in orders], int)
+    rows, firsts = np.concatenate([*orders, [0]]), (sizes.cumsum() - sizes)[:, None]
+    all_slots = np.arange(steps * batch_size).reshape(-1, 1, batch_size)
+    for first in range(0, steps, _STEPS_AT_ONCE):
+        slots = all_slots[first : first + _STEPS_AT_ONCE]
+        real = (slots < sizes[:, None])[:, :, None, :]
+        shares = real / np.maximum(real.sum(axis=-1, keepdims=True), 1)
+        picked = rows.take(firsts + slots, mode="clip")
+        features = inputs.take(picked, axis=1).transpose(1, 2, 0, 3)
+        yield from zip(features, labels.take(picked), shares)
+
+
 def _side_sums(network: Network, block: Block) -> np.ndarray:
     """The sums of loss and metric over a block's training rows, then over its held-out rows."""
     layers, sums = network.layers(), np.zeros((2, 2))
