@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fitloom.llm.queries import TOKENIZER
 from fitloom.llm.tokens import tokenizer_file
-from tests.llm.support import documents, edited, prose, table
+from tests.llm.support import documents, edited, fitted_weights, prose, sixteen_words, table
 
 ITEM, QUOTE = prose("item", 30), prose("quote", 45)
 # Shorter than the quote in bytes, but long in words.
@@ -88,3 +88,13 @@ def test_every_stage_takes_tables_without_text(spark, tmp_path, rows):
     docs = write_corpus(spark, tmp_path, rows, labels=[], items=[])
     counts = [stage(spark, docs, str(tmp_path)).count() for _, stage in corpus_pipeline.STAGES]
     assert counts == ([0, 3, 3, 3, 1] if rows else [0] * 5)
+
+
+def test_leaks_are_searched_in_a_space_fitted_on_all_documents(spark, tmp_path, monkeypatch):
+    weights, item = fitted_weights(monkeypatch), prose("item", 12)
+    rows = [(n, sixteen_words(n, 1_616)) for n in range(600)] + [(600, item)]
+    docs = write_corpus(spark, tmp_path, rows, [], [(7, item)])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(600))
+    # The corpus has 60,001 passages, and the item weighs as much again.
+    assert weights == [pytest.approx(2 * 60_001, abs=5)]
