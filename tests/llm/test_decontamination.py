@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitloom.llm import latent
+from fitloom.llm import decontamination, latent, term_pairs
 from fitloom.llm.cells import Cells
 from fitloom.llm.decontamination import drop_contaminated, find_contamination
 from fitloom.llm.latent import randomized_svd
@@ -66,6 +66,48 @@ def test_the_svd_of_whole_texts_matches_a_dense_one_of_their_passages(spark, mon
     np.testing.assert_allclose(values, np.linalg.svdvals(matrix)[:50], rtol=1e-3)
 
 
+def zipf_rows(spark, n_terms: int):
+    """Rows of weighted texts, an IDF that rises with the terms, their TF-IDF matrix and words."""
+    draw = np.random.default_rng(0)
+    texts = [draw.zipf(1.3, 16 * draw.integers(2, 30)) % (n_terms - 5) for _ in range(40)]
+    texts += [np.full(64, 1), np.full(32, n_terms - 1)]
+    idf, weights = np.linspace(0, 5, n_terms, dtype=np.float32), draw.uniform(1, 9, len(texts))
+    matrix = []
+    for text, weight in zip(texts, weights):
+        for at in range(0, len(text) - 16, 16):
+            vector = np.bincount(text[at : at + 32], minlength=n_terms) * idf
+            matrix.append(vector * weight**0.5 / np.linalg.norm(vector))
+    packed = zip((text.astype("<u2").tobytes() for text in texts), weights)
+    rows = small_table(spark, packed, f"{latent.PASSAGES}, weight double")
+    return rows, idf, np.array(matrix), np.concatenate(texts)
+
+
+def test_the_svd_visits_each_common_word_in_only_one_of_its_passes(spark, monkeypatch):
+    rows, idf, _, words = zipf_rows(spark, 400)
+    visits, gram_rows = spark.sparkContext.accumulator(0), latent.gram_rows
+
+    def counted(block, wanted, **options):
+        visits.add(int(wanted[block.strides].sum()))
+        return gram_rows(block, wanted, **options)
+
+    monkeypatch.setattr(latent, "gram_rows", counted)
+    randomized_svd(rows.coalesce(2), idf, rank=6, seed=1)
+    assert visits.value == np.sum(words < 50) + 3 * np.sum(words >= 50) < 1.5 * len(words)
+
+
+def test_products_with_a_kept_corner_are_exact_however_the_rows_are_divided(spark, monkeypatch):
+    for name, size in {"_STRIDES_AT_ONCE": 23, "_BLOCK_STRIDES": 70, "_CELLS_PER_BAND": 99}.items():
+        monkeypatch.setattr(latent, name, size)
+    for name, size in {"_HOLDERS_AT_ONCE": 7, "_SORTED_AT_ONCE": 11, "_ROWS_AT_ONCE": 13}.items():
+        monkeypatch.setattr(term_pairs, name, size)
+    rows, idf, matrix, _ = zipf_rows(spark, 400)
+    corner = None
+    for tasks in (2, 5):
+        basis = np.random.default_rng(tasks).random((400, 9), np.float32)
+        product, corner = latent._gram_product(rows.repartition(tasks), idf, basis, corner)
+        np.testing.assert_allclose(product, matrix.T @ matrix @ basis, rtol=1e-5)
+
+
 def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
     weights = fitted_weights(monkeypatch)
     texts = [sixteen_words(n, 1_616) for n in range(600)]
@@ -164,6 +206,24 @@ def test_a_large_benchmark_takes_no_more_scans_and_keeps_its_recall(spark):
         assert np.mean([found[n].item_ids == [n] for n in wanted]) >= 0.9
 
 
+def test_only_texts_whose_terms_suggest_a_leak_are_split_into_words_again(spark, monkeypatch):
+    question, short = prose("question", 30), "Who wrote the novel Grey Fjord?"
+    texts = [within(0, question), within(0, question), within(1, edited(question, 4, 0)), short]
+    docs = documents(spark, enumerate(texts + [within(n, "") for n in range(2, 200)]))
+    confirmed, find = spark.sparkContext.accumulator(0), decontamination._find
+
+    def counted(index, batches):
+        for batch in batches:
+            confirmed.add(len(batch))
+            yield from find(index, [batch])
+
+    monkeypatch.setattr(decontamination, "_find", counted)
+    benchmark = table(spark, [(1, question), (2, short)], ITEMS)
+    found = find_contamination(docs, benchmark, Search(rank=32)).where("contaminated")
+    assert_rows(found.select("doc_id", "item_ids"), [(0, [1]), (1, [1]), (2, [1]), (3, [2])])
+    assert confirmed.value == 4
+
+
 def test_a_vector_meets_few_members_of_the_cells_and_nearly_always_its_own():
     draw = np.random.default_rng(0)
     directions, noise = draw.normal(size=(2, 20_000, 192)).astype(np.float32) / 192**0.5
