@@ -108,6 +108,17 @@ def test_products_with_a_kept_corner_are_exact_however_the_rows_are_divided(spar
         np.testing.assert_allclose(product, matrix.T @ matrix @ basis, rtol=1e-5)
 
 
+@pytest.mark.parametrize("n_rows, rank", [(1_001, 12), (1_001, 3), (1_001, 0), (12, 12), (49, 12)])
+def test_a_basis_made_in_panels_is_orthonormal_and_spans_its_matrix(n_rows, rank):
+    draw = np.random.default_rng(0)
+    matrix = (draw.normal(size=(n_rows, rank)) @ draw.normal(size=(rank, 12))).astype(np.float32)
+    matrix[: n_rows // 3] = 0
+    basis = matrix.copy()
+    latent._orthonormalize(basis)
+    np.testing.assert_allclose(basis.T @ basis, np.eye(12), atol=1e-6)
+    np.testing.assert_allclose(basis @ np.triu(basis.T @ matrix), matrix, atol=1e-4)
+
+
 def test_the_space_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
     weights = fitted_weights(monkeypatch)
     texts = [sixteen_words(n, 1_616) for n in range(600)]
